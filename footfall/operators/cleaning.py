@@ -63,7 +63,8 @@ def clean_views(log: DataFrame, rules: TrafficRules = TRAFFIC) -> DataFrame:
 
 def timed(views: DataFrame) -> DataFrame:
     """The views whose time is readable."""
-    return evaluate_once(views, "second", F.col("second")).where(F.col("second").isNotNull())
+    readable = evaluate_once(views, "second", F.col("second")).where(F.col("second").isNotNull())
+    return readable.withColumn("view_time", time_at("second"))
 
 
 def campaign_views(log: DataFrame, rules: TrafficRules = TRAFFIC) -> DataFrame:

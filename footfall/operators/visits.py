@@ -7,10 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import time_at
+from footfall.functions.dates import second_of_day, time_at
 from footfall.operators.cleaning import timed
 from footfall.operators.rows import repeat_rows
-from footfall.operators.sessions import Measure, cut_sessions, fold_spans, mark_sessions, mark_spans, session_id
+from footfall.operators.sessions import (
+    Measure,
+    cut_sessions,
+    fold_spans,
+    mark_sessions,
+    mark_spans,
+    merge_spans,
+    session_id,
+)
 from footfall.rules import TRAFFIC, TrafficRules
 
 # The visitor comes first because Spark sorts fastest when the first key differs between rows.
@@ -88,6 +96,25 @@ def device_sessions(views: DataFrame, rules: TrafficRules = TRAFFIC, measures: S
     )
 
 
+def extend_sessions(sessions: DataFrame, spans: DataFrame, rules: TrafficRules = TRAFFIC) -> DataFrame:
+    """Merge new ``landing_spans`` into known sessions, given by their times, ``views`` and ``landing_site``."""
+    start = second_of_day(F.col("session_start"))
+    known = sessions.withColumns({"second": start, "site": F.col("landing_site")}).select(
+        *DEVICE_DAY,
+        start.alias("first_second"),
+        second_of_day(F.col("session_end")).alias("last_second"),
+        "views",
+        _time_and_site(rules).alias("landing"),
+    )
+    return merge_spans(known.unionByName(spans), DEVICE_DAY, rules.timeout_s, [landing(rules)]).select(
+        *DEVICE_DAY,
+        time_at("first_second").alias("session_start"),
+        time_at("last_second").alias("session_end"),
+        "views",
+        site_of("landing", rules).alias("landing_site"),
+    )
+
+
 def label_views(views: DataFrame, rules: TrafficRules = TRAFFIC) -> DataFrame:
     """Every clean view with its gap (``diff_ss``), ``session_id``, position (``visit``) and session size (``pv``).
 

@@ -54,6 +54,13 @@ class VersionedFolder:
                 break
         return versions
 
+    def latest(self) -> str:
+        """The folder of the latest committed version."""
+        versions = self.in_force()
+        if not versions:
+            raise FileNotFoundError(f"Nothing has been committed in {self.root}")
+        return versions[-1].path
+
     def has_applied(self, label: str) -> bool:
         return any(version.label == label and self._is_committed(version) for version in self._started())
 
@@ -121,9 +128,14 @@ class VersionedTable(VersionedFolder):
         """
         if self.has_applied(label):
             return
-        changes = changes.select(self.schema.names)
         depth = len(self.in_force())
+        self._write(changes, label, whole=depth == 0)
         if depth > self.max_pending:
-            self.replace(self._overlay(self.read(), changes), label)
-        else:
-            self._write(changes, label, whole=depth == 0)
+            self.replace(self.read(), "compacted")
+
+
+def store_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Replace the versioned table in a folder by the rows, and return the stored copy."""
+    table = VersionedTable(rows.sparkSession, folder, rows.schema)
+    table.replace(rows, "replaced")
+    return table.read()
