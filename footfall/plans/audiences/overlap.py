@@ -12,7 +12,7 @@ from footfall.operators.similarity import similar_users
 from footfall.plans.audiences.feeds import read_feeds
 from footfall.sources.scratch import materialize, output_folder
 from footfall.sources.tables import Inputs, read_table
-from footfall.sources.versions import VersionedTable
+from footfall.sources.versions import store_table
 
 
 def _members(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
@@ -62,9 +62,8 @@ def estimate_overlaps(sketches: DataFrame) -> DataFrame:
 
 def approx_audience_overlap(spark: SparkSession, inputs: Inputs | str, output: str | None = None) -> DataFrame:
     """Store one sketch per audience, and estimate from those alone how many users any two reach together and share."""
-    sketches = VersionedTable(spark, output_folder(spark, output), "code string, sketch binary")
-    sketches.replace(_members(spark, inputs).groupBy("code").agg(set_sketch("uida").alias("sketch")), "sketches")
-    return estimate_overlaps(sketches.read())
+    sketches = _members(spark, inputs).groupBy("code").agg(set_sketch("uida").alias("sketch"))
+    return estimate_overlaps(store_table(sketches, output_folder(spark, output)))
 
 
 def frequent_interest_sets(

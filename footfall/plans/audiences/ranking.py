@@ -79,7 +79,7 @@ def audience_export(
     """Deliver each category's ``top`` active users, leaving out those who may not be targeted before counting.
 
     Every run writes a whole new version of ``output``, which holds ``audiences/code=<code>`` with one CSV file in
-    ``position`` order, and a ``manifest`` of row counts. ``current_export`` finds the latest finished one.
+    ``position`` order, and a ``manifest`` of row counts. ``VersionedFolder.latest`` finds the current one.
     """
     tree = read_table(spark, inputs, "taxonomy").select(F.col("code").alias("unique_key"), "depth4")
     feeds = read_feeds(spark, inputs).where(is_filled("uida")).join(tree, "unique_key", "left_semi")
@@ -99,14 +99,6 @@ def audience_export(
     return best
 
 
-def current_export(spark: SparkSession, output: str) -> str:
-    """The folder of the latest finished delivery of ``audience_export``."""
-    versions = VersionedFolder(spark, output).in_force()
-    if not versions:
-        raise FileNotFoundError(f"No export has been finished in {output}")
-    return versions[-1].path
-
-
 def audience_tier_changes(spark: SparkSession, inputs: Inputs | str, *, tier_size: int = TIER_SIZE) -> DataFrame:
     """List the users whose tier differs once feed B is added to feed A, so that only those need to be sent again."""
     versions = F.when(F.col("feed") == "a", F.lit(["old", "new"])).otherwise(F.lit(["new"]))

@@ -13,7 +13,7 @@ from footfall.period import ALL_DAYS, Period
 from footfall.rules import INTEREST, InterestRules
 from footfall.sources.scratch import output_folder
 from footfall.sources.tables import External, Inputs, read_table
-from footfall.sources.versions import VersionedTable
+from footfall.sources.versions import store_table
 
 
 def read_ad_dimension(spark: SparkSession, inputs: Inputs | str, rules: InterestRules, *, strict: bool = False) -> DataFrame:
@@ -36,10 +36,7 @@ def ad_dimension_load(
     types are checked before anything is written. ``taxonomy_rows`` is how often the taxonomy lists the category.
     """
     inputs = Inputs.of(inputs, ad_catalog=ad_catalog, campaign_catalog=campaign_catalog)
-    dimension = read_ad_dimension(spark, inputs, rules, strict=True)
-    lookup = VersionedTable(spark, output_folder(spark, output), dimension.schema)
-    lookup.replace(dimension, "ads")
-    return lookup.read()
+    return store_table(read_ad_dimension(spark, inputs, rules, strict=True), output_folder(spark, output))
 
 
 def ad_click_losses(
