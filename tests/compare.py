@@ -30,6 +30,11 @@ def spark_rows(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text; after an action on ``result``, as adaptive execution left it."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns))
     exact_first = sorted(range(table.num_columns), key=lambda index: pa.types.is_floating(table.schema.types[index]))
