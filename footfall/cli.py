@@ -189,12 +189,14 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         InterestRules: config.interest,
         Period: Period(given.get("start"), given.get("end")),
     }
-    arguments = {}
-    for name, annotation in typing.get_type_hints(options.job).items():
-        if annotation in by_type:
-            arguments[name] = by_type[annotation]
+    arguments, annotations = {}, typing.get_type_hints(options.job)
+    for name, parameter in inspect.signature(options.job).parameters.items():
+        if annotations[name] in by_type:
+            arguments[name] = by_type[annotations[name]]
         elif name in given:
             arguments[name] = given[name]
+        elif parameter.default is inspect.Parameter.empty:
+            raise ValueError(f"{options.job.__name__} needs a [sources.{name}] section in the file given as --config")
 
     result = options.job(**arguments)
     if options.output is None:

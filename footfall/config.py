@@ -45,12 +45,18 @@ def _source(kind: str, **settings: Any) -> Source:
     return _SOURCE_KINDS[kind](**settings)
 
 
-def load_config(path: str | Path) -> Config:
-    """Read a configuration file. A setting that does not exist is an error, so that a typo cannot pass unnoticed."""
-    settings = _resolve(tomllib.loads(Path(path).read_text(encoding="utf-8")))
+def _config(settings: dict[str, Any]) -> Config:
     traffic = settings.pop("traffic", {})
     if "sites" in traffic:
         traffic["sites"] = tuple(SiteRule(**site) for site in traffic["sites"])
     sources = {name: _source(**source) for name, source in settings.pop("sources", {}).items()}
     interest = InterestRules(**settings.pop("interest", {}))
     return Config(sources=sources, traffic=TrafficRules(**traffic), interest=interest, **settings)
+
+
+def load_config(path: str | Path) -> Config:
+    """Read a configuration file. A setting that does not exist is an error, so that a typo cannot pass unnoticed."""
+    try:
+        return _config(_resolve(tomllib.loads(Path(path).read_text(encoding="utf-8"))))
+    except (TypeError, ValueError) as error:
+        raise ValueError(f"Cannot use {path}: {error}") from error

@@ -16,7 +16,7 @@ from footfall.functions.text import first_match
 
 UTM_TAGS = ("utm_source", "utm_medium", "utm_campaign")
 
-_THROUGH_HOST = r"^(?i:https?)://(?:[^/?#]*@)?+(\[[^/?#\]]*\]|[^/?#:]++)"
+_THROUGH_HOST = r"^(?i:https?)://(?:[^/?#@]*+@)*+(\[[^/?#\]]*\]|[^/?#:]++)"
 
 
 def url_host(url: Column) -> Column:

@@ -90,11 +90,14 @@ def conform(rows: DataFrame, name: str, *, strict: bool = False) -> DataFrame:
             columns.append(F.lit(None).cast(declared.dataType).alias(declared.name))
         elif len(found) != 1:
             problems.append(f"column {declared.name} is {'ambiguous' if found else 'missing'}")
-        elif not _is_lossless(found[0].dataType, declared):
+        elif found[0].dataType == declared.dataType:
+            # Even a cast to the same type would keep filters on a VARCHAR column from reaching its database.
+            columns.append(F.col(found[0].name).alias(declared.name))
+        elif _is_lossless(found[0].dataType, declared):
+            columns.append(F.col(found[0].name).cast(declared.dataType).alias(declared.name))
+        else:
             actual, expected = found[0].dataType.simpleString(), declared.dataType.simpleString()
             problems.append(f"column {declared.name} is {actual}, not {expected}")
-        else:
-            columns.append(F.col(found[0].name).cast(declared.dataType).alias(declared.name))
     if problems:
         raise SchemaError(f"Cannot read {name}: {'; '.join(problems)}")
     return rows.select(columns)
