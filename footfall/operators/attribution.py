@@ -85,10 +85,10 @@ def dwell_per_user(attributed: DataFrame, timeout_s: int, *, round_per_session:
 
     A visitor without such a gap has no row. The day's total is rounded once, or with ``round_per_session`` each visit.
     """
-    visits = campaign_visits(attributed, timeout_s).where(F.col("seconds") > 0)
-    seconds = F.col("seconds")
-    minutes = F.sum(whole_minutes(seconds)) if round_per_session else whole_minutes(F.sum(seconds))
-    return visits.groupBy(*CAMPAIGN_DAY).agg(minutes.alias("minutes"))
+    pauses = mark_sessions(attributed, CAMPAIGN_DAY, timeout_s).where(~F.col("opens"))
+    rounded_over = [*CAMPAIGN_DAY, "session_no"] if round_per_session else CAMPAIGN_DAY
+    rounded = pauses.groupBy(*rounded_over).agg(whole_minutes(F.sum("gap")).alias("minutes"))
+    return rounded.groupBy(*CAMPAIGN_DAY).agg(F.sum("minutes").alias("minutes"))
 
 
 def dwell_per_campaign(users: DataFrame) -> DataFrame:

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.sketches import intersection_size, union_size
 from footfall.functions.text import is_filled
-from footfall.operators.rows import collect_bounded, numbered
+from footfall.operators.rows import collect_bounded, numbered, shuffle_partitions, spread
+from footfall.sources.scratch import materialize
 
 # A report on pairs of more audiences than this would run to billions of rows.
 MAX_CODES = 100_000
@@ -29,40 +31,78 @@ def user_baskets(members: DataFrame) -> DataFrame:
     return members.groupBy("uida").agg(F.sort_array(F.collect_set("code")).alias("codes"))
 
 
-def sorted_codes(rows: DataFrame) -> list[str]:
+def _sorted_codes(rows: DataFrame) -> list[str]:
     """The codes of a table with one row per code."""
     return sorted(row.code for row in collect_bounded(rows.select("code"), MAX_CODES, "category codes"))
 
 
-def shared_users(baskets: DataFrame, codes: list[str]) -> DataFrame:
-    """The number of users ``shared`` by ``code_a`` and ``code_b``, where there are any. Equal codes give the audience size.
+def _count_codes(holders: DataFrame, group: str, codes: list[str]) -> DataFrame:
+    """Per group of baskets, the number of ``users`` who hold each ``code``, where there are any.
 
-    No user is expanded into pairs of codes. Each basket becomes a sparse 0/1 vector, and the sum of the vectors of
-    an audience's members is that audience's row of the result. Tasks add up their own share first.
+    No basket is expanded into rows. Each becomes a sparse 0/1 vector, and every task adds up its share of a group's.
     """
-    as_vectors = CountVectorizerModel.from_vocabulary(codes or [""], inputCol="codes", outputCol="held")
+    as_vectors = CountVectorizerModel.from_vocabulary(codes or [""], inputCol="codes", outputCol="flags")
     return (
-        as_vectors.transform(baskets)
-        .select(F.explode("codes").alias("code_a"), "held")
-        .groupBy("code_a")
-        .agg(vector_to_array(Summarizer.sum(F.col("held"))).alias("counts"))
-        .select("code_a", F.posexplode("counts").alias("position", "shared"))
-        .where(F.col("shared") > 0)
-        .join(numbered(baskets.sparkSession, codes, "code_b"), "position")
-        .select("code_a", "code_b", F.col("shared").cast("long"))
+        as_vectors.transform(holders)
+        .groupBy(group)
+        .agg(vector_to_array(Summarizer.sum(F.col("flags"))).alias("counts"))
+        .select(group, F.posexplode("counts").alias("position", "users"))
+        .where(F.col("users") > 0)
+        .select(group, F.get(F.lit(codes).cast("array<string>"), "position").alias("code"), F.col("users").cast("long"))
     )
 
 
-def frequent_sets(baskets: DataFrame, min_users: int, min_support: float) -> DataFrame:
-    """Every set of two or more ``codes`` that at least ``min_users`` and ``min_support`` of the stored baskets hold."""
-    population = baskets.count()
+def shared_users(baskets: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """The users ``shared`` by ``code_a`` and ``code_b``, where there are any. Equal codes give the audience's size."""
+    members = baskets.select(F.explode("codes").alias("code_a"), "codes")
+    return _count_codes(members, "code_a", _sorted_codes(taxonomy)).toDF("code_a", "code_b", "shared")
+
+
+def estimate_overlaps(sketches: DataFrame) -> DataFrame:
+    """The ``combined`` and ``shared`` reach of every two audiences, from one stored ``sketch`` per ``code``.
+
+    The triangle of pairs is cut into about one tile per task, so a sketch travels once per tile, not once per partner.
+    """
+    spark, codes = sketches.sparkSession, _sorted_codes(sketches)
+    bands = math.isqrt(2 * shuffle_partitions(spark))
+    placed = sketches.join(numbered(spark, codes, "code"), "code")
+    band = F.floor(F.col("position") / max(len(codes), 1) * bands)
+
+    def side(name: str, other: str, first: Column, last: Column) -> DataFrame:
+        in_tiles = placed.select("code", "sketch", band, F.explode(F.sequence(first, last)))
+        return spread(in_tiles.toDF(f"code_{name}", f"sketch_{name}", f"band_{name}", f"band_{other}"), "band_a", "band_b")
+
+    combined = union_size("sketch_a", "sketch_b")
+    shared = F.least(intersection_size("sketch_a", "sketch_b"), combined)
+    return (
+        side("a", "b", band, F.lit(bands - 1))
+        .join(side("b", "a", F.lit(0), band).hint("merge"), ["band_a", "band_b"])
+        .where(F.col("code_a") < F.col("code_b"))
+        .select("code_a", "code_b", combined.alias("combined"), shared.alias("shared"))
+    )
+
+
+def frequent_sets(baskets: DataFrame, taxonomy: DataFrame, min_users: int, min_support: float) -> DataFrame:
+    """Every set of two or more ``codes`` that at least ``min_users`` and ``min_support`` of the stored baskets hold.
+
+    Sets grow by one code per pass, and only frequent ones grow (Agrawal and Srikant, 1994). Spark's FP-growth would
+    instead keep a tree of all of a task's baskets in memory, which cannot spill.
+    """
+    population, codes = baskets.count(), _sorted_codes(taxonomy)
     needed = max(min_users, math.ceil(Fraction(str(min_support)) * population))
-    # FP-growth takes a fraction and rounds up, so aim half a user low and apply the exact count afterwards.
-    fraction = min(1.0, (needed - 0.5) / max(population, 1))
-    found = FPGrowth(itemsCol="codes", minSupport=fraction).fit(baskets).freqItemsets
-    return found.where((F.size("items") >= 2) & (F.col("freq") >= needed)).select(
-        F.sort_array("items").alias("codes"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("users"),
-        (F.col("freq") / population).alias("support"),
+    extended = F.array_append("chosen", F.col("code"))
+
+    holders = baskets.select(F.explode("codes").alias("code"), "codes").select(F.array("code").alias("chosen"), "codes")
+    levels = []
+    while not levels or not levels[-1].isEmpty():
+        counts = _count_codes(holders, "chosen", codes)
+        levels.append(materialize(counts.where((F.col("users") >= needed) & (F.col("code") > F.array_max("chosen")))))
+        additions = levels[-1].groupBy("chosen").agg(F.collect_list("code").alias("additions"))
+        holders = (
+            holders.join(additions, "chosen")
+            .withColumn("code", F.explode(F.array_intersect("additions", "codes")))
+            .select(extended.alias("chosen"), "codes")
+        )
+    return reduce(DataFrame.union, levels).select(
+        extended.alias("codes"), F.size(extended).alias("set_size"), "users", (F.col("users") / population).alias("support")
     )

@@ -1,7 +1,7 @@
 """The wide user-by-feature matrix of one week, and the way back to long rows.
 
 Feature text cannot serve as a column name, since Spark and Hive ignore case there. Columns are ``f0``, ``f1``, ... in
-the order of their text, and each carries that text in its metadata, which Parquet stores with the data.
+the order of their text. The list of texts is metadata of the ``uida`` column, which Parquet stores in every file.
 """
 
 from __future__ import annotations
@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import feature_name, split_feature_name
-from footfall.operators.rows import collect_bounded, numbered
+from footfall.operators.rows import collect_bounded, numbered, spread
 
-_FEATURE_KEY = "feature"
+_FEATURES = "features"
 
 
 def pivot_signals(signals: DataFrame) -> DataFrame:
-    """One row per ``week`` and ``uida`` and one column per feature, with 0 where the user has no signal.
+    """From one week's signals, a row per ``uida`` and a column per feature, with 0 where the user has no signal.
 
     Only the filled cells are shuffled; the zeros are added afterwards. ``spark.sql.pivotMaxValues`` bounds the width.
     """
@@ -26,21 +26,16 @@ def pivot_signals(signals: DataFrame) -> DataFrame:
     found = collect_bounded(named.select("feature").distinct(), widest, "features; raise spark.sql.pivotMaxValues")
     features = sorted(row.feature for row in found)
 
-    sparse = (
-        named.join(numbered(spark, features, "feature"), "feature")
-        .groupBy("uida", "week")
-        .agg(F.map_from_entries(F.collect_list(F.struct("position", "ck"))).alias("cells"))
-    )
-    columns = (
-        F.expr(f"coalesce(cells[{position}], 0)").alias(f"f{position}", metadata={_FEATURE_KEY: feature})
-        for position, feature in enumerate(features)
-    )
-    return sparse.select("week", "uida", *columns)
+    filled = spread(named.join(numbered(spark, features, "feature"), "feature"), "uida")
+    sparse = filled.groupBy("uida").agg(F.map_from_entries(F.collect_list(F.struct("position", "ck"))).alias("cells"))
+    columns = (f"coalesce(cells[{position}], 0) AS f{position}" for position in range(len(features)))
+    return sparse.withMetadata("uida", {_FEATURES: features}).selectExpr("uida", *columns)
 
 
 def feature_columns(matrix: DataFrame) -> dict[str, str]:
     """The feature text of each of a matrix's feature columns."""
-    return {field.name: field.metadata[_FEATURE_KEY] for field in matrix.schema if _FEATURE_KEY in field.metadata}
+    features = matrix.select("uida").schema["uida"].metadata.get(_FEATURES, [])
+    return {f"f{position}": feature for position, feature in enumerate(features)}
 
 
 def cells(matrix: DataFrame) -> Column:

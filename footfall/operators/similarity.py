@@ -108,8 +108,9 @@ def similar_users(baskets: DataFrame, neighbours: int, min_jaccard: float, *, wi
     found = _pairs_by_subset(kinds, keep, min_jaccard, widest_listed).union(
         _pairs_by_rare_codes(kinds, min_jaccard, widest_listed)
     )
-    others = first_rows(found.where(F.col("kind") != F.col("other_kind")).distinct(), ["kind"], ["other_kind"], neighbours)
-    pairs = others.select("kind", "other_kind").union(kinds.select("kind", "kind"))
+    place = F.dense_rank().over(Window.partitionBy("kind").orderBy("other_kind"))
+    others = found.where(F.col("kind") != F.col("other_kind")).withColumn("place", place)
+    pairs = others.where(F.col("place") <= neighbours).drop("place").distinct().union(kinds.select("kind", "kind"))
 
     overlap = F.size(F.array_intersect("codes", "other_codes"))
     jaccard = overlap / (F.col("size") + F.col("other_size") - overlap)

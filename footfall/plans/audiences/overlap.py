@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.sketches import intersection_size, set_sketch, union_size
-from footfall.operators.baskets import frequent_sets, memberships, shared_users, sorted_codes, user_baskets
-from footfall.operators.rows import numbered, spread
+from footfall.functions.sketches import set_sketch
+from footfall.operators.baskets import estimate_overlaps, frequent_sets, memberships, shared_users, user_baskets
 from footfall.operators.similarity import similar_users
 from footfall.plans.audiences.feeds import read_feeds
 from footfall.sources.scratch import materialize, output_folder
@@ -21,13 +20,13 @@ def _members(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
 
 def audience_overlap(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     """For every two audiences that share a user: how many, their Jaccard similarity, and the ``lift`` over chance."""
-    baskets = materialize(user_baskets(_members(spark, inputs)))
+    baskets = materialize(user_baskets(_members(spark, inputs)).select("codes"))
     population = float(baskets.count())
 
     own_size = F.max(F.when(F.col("code_a") == F.col("code_b"), F.col("shared")))
     users_a, users_b, shared = F.col("users_a"), F.col("users_b"), F.col("shared")
     return (
-        shared_users(baskets, sorted_codes(read_table(spark, inputs, "taxonomy")))
+        shared_users(baskets, read_table(spark, inputs, "taxonomy"))
         .withColumns({f"users_{side}": own_size.over(Window.partitionBy(f"code_{side}")) for side in "ab"})
         .where(F.col("code_a") < F.col("code_b"))
         .select(
@@ -42,24 +41,6 @@ def audience_overlap(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
     )
 
 
-def estimate_overlaps(sketches: DataFrame) -> DataFrame:
-    """The ``combined`` and ``shared`` reach of every two audiences, from one stored ``sketch`` per ``code``."""
-    spark, codes = sketches.sparkSession, sorted_codes(sketches)
-    placed = sketches.join(numbered(spark, codes, "code"), "code")
-    earlier = F.explode(F.sequence(F.lit(0), F.col("position") - 1))
-    # Each task lists the partners of its own sketches, so a sketch is not shuffled once per partner.
-    later = spread(placed.where(F.col("position") > 0), "position").select(
-        F.col("code").alias("code_b"), F.col("sketch").alias("sketch_b"), earlier.alias("position")
-    )
-    combined = union_size("sketch", "sketch_b")
-    return later.join(materialize(placed), "position").select(
-        F.col("code").alias("code_a"),
-        "code_b",
-        combined.alias("combined"),
-        F.least(intersection_size("sketch", "sketch_b"), combined).alias("shared"),
-    )
-
-
 def approx_audience_overlap(spark: SparkSession, inputs: Inputs | str, output: str | None = None) -> DataFrame:
     """Store one sketch per audience, and estimate from those alone how many users any two reach together and share."""
     sketches = _members(spark, inputs).groupBy("code").agg(set_sketch("uida").alias("sketch"))
@@ -70,7 +51,8 @@ def frequent_interest_sets(
     spark: SparkSession, inputs: Inputs | str, *, min_users: int = 5, min_support: float = 0.005
 ) -> DataFrame:
     """Find every combination of categories that enough users share for it to be sold as a bundle."""
-    return frequent_sets(materialize(user_baskets(_members(spark, inputs)).select("codes")), min_users, min_support)
+    baskets = materialize(user_baskets(_members(spark, inputs)).select("codes"))
+    return frequent_sets(baskets, read_table(spark, inputs, "taxonomy"), min_users, min_support)
 
 
 def approx_similar_users(

@@ -48,7 +48,8 @@ def interest_matrix_weekly(
     signals = materialize(interest_signals(spark, inputs, period=period, rules=rules))
     weeks = [str(monday) for monday in period.days()[::7]] if period.is_closed else distinct_days(signals, "week")
     for week in weeks:
-        replace_partitions(pivot_signals(signals.where(F.col("week") == week)), output, [week], "week")
+        matrix = pivot_signals(signals.where(F.col("week") == week))
+        replace_partitions(matrix.withColumn("week", F.lit(week)), output, [week], "week")
 
     packed = (matrix.select("week", "uida", cells(matrix).alias("cells")) for matrix in read_matrices(spark, output, weeks))
     total = F.aggregate("cells", F.lit(0).cast("long"), lambda subtotal, cell: subtotal + cell)
