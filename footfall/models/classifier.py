@@ -1,4 +1,4 @@
-"""Training, storing and judging a yes-or-no model."""
+"""Training, storing and measuring a yes-or-no model."""
 
 from __future__ import annotations
 

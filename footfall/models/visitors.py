@@ -108,7 +108,7 @@ def return_visit_prediction(
 ) -> DataFrame:
     """Predict for every visitor seen before the log's last days whether they come back during them.
 
-    The model learns from the same question asked that many days earlier, so the held-out days only serve to judge
+    The model learns from the same question asked that many days earlier, so the held-out days only serve to measure
     it. Its quality goes to ``<output>/quality``.
     """
     output = output_folder(spark, output)

@@ -64,7 +64,7 @@ def estimate_overlaps(sketches: DataFrame) -> DataFrame:
     The triangle of pairs is cut into about one tile per task, so a sketch travels once per tile, not once per partner.
     """
     spark, codes = sketches.sparkSession, _sorted_codes(sketches)
-    bands = math.isqrt(2 * shuffle_partitions(spark))
+    bands = math.isqrt(min(2 * shuffle_partitions(spark), len(codes) + 1))
     placed = sketches.join(numbered(spark, codes, "code"), "code")
     band = F.floor(F.col("position") / max(len(codes), 1) * bands)
 

@@ -23,10 +23,11 @@ def pivot_signals(signals: DataFrame) -> DataFrame:
     spark = signals.sparkSession
     named = signals.withColumn("feature", feature_name(F.col("category"), F.col("type")))
     widest = int(spark.conf.get("spark.sql.pivotMaxValues"))
-    found = collect_bounded(named.select("feature").distinct(), widest, "features; raise spark.sql.pivotMaxValues")
+    found = collect_bounded(named.groupBy("feature").count(), widest, "features; raise spark.sql.pivotMaxValues")
     features = sorted(row.feature for row in found)
 
-    filled = spread(named.join(numbered(spark, features, "feature"), "feature"), "uida")
+    placed = named.join(numbered(spark, features, "feature"), "feature")
+    filled = spread(placed, "uida", count=sum(row["count"] for row in found))
     sparse = filled.groupBy("uida").agg(F.map_from_entries(F.collect_list(F.struct("position", "ck"))).alias("cells"))
     columns = (f"coalesce(cells[{position}], 0) AS f{position}" for position in range(len(features)))
     return sparse.withMetadata("uida", {_FEATURES: features}).selectExpr("uida", *columns)

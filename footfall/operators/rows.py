@@ -11,18 +11,20 @@ from pyspark.sql import functions as F
 from footfall.sources.scratch import materialize
 
 _COPIES_PER_PIECE = 10_000
+_ROWS_WORTH_A_TASK = 10_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share the rows among all tasks ahead of a step that is costly per row.
+def spread(rows: DataFrame, *keys: str, count: int | None = None) -> DataFrame:
+    """Share the rows among many tasks ahead of a step that is costly per row; fewer if their ``count`` is small.
 
     Adaptive execution sizes tasks by the bytes they read, and would otherwise give small rows to very few of them.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    tasks = shuffle_partitions(rows.sparkSession)
+    return rows.repartition(tasks if count is None else min(tasks, count // _ROWS_WORTH_A_TASK + 1), *keys)
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -40,7 +40,7 @@ def _pairs_by_subset(kinds: DataFrame, keep: int, min_jaccard: float, widest: in
     subset = reduce(lambda combined, code_hash: combined.bitwiseXOR(code_hash), chosen)
     choices = F.sequence(F.lit(1), F.call_function("shiftleft", F.lit(1), F.col("size")) - 1)
     subsets = (
-        spread(kinds.where(F.col("size") <= widest), "kind")
+        spread(kinds.where(F.col("size") <= widest), "kind", count=kinds.count())
         .withColumns(hashes)
         .withColumn("choice", F.explode(choices))
         .withColumn("overlap", F.bit_count("choice"))

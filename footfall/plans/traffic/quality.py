@@ -66,12 +66,12 @@ def page_view_validation(
     """
     output = output_folder(spark, output)
     log = read_table(spark, inputs, "page_views", period, strict=True)
-    judged = evaluate_once(parse_views(log, rules), "verdict", verdict(rules))
-    rejects = judged.where(F.col("verdict") != KEPT).select(*log.columns, "verdict")
+    checked = evaluate_once(parse_views(log, rules), "verdict", verdict(rules))
+    rejects = checked.where(F.col("verdict") != KEPT).select(*log.columns, "verdict")
     publish_days(rejects, f"{output}/quarantine", period, log)
 
     report = (
-        judged.groupBy("dt", "verdict", fingerprint(PAGE_VIEW_TEXT).alias("view"))
+        checked.groupBy("dt", "verdict", fingerprint(PAGE_VIEW_TEXT).alias("view"))
         .agg(
             F.count("*").alias("views"),
             F.count_if(F.col("second").isNull()).alias("no_time"),

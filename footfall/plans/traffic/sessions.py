@@ -66,7 +66,7 @@ def session_timeout_sweep(
 ) -> DataFrame:
     """Sessions, bounces and time spent per device under several timeouts, to show how much the choice matters.
 
-    The log is folded and ordered once, at the shortest timeout. Every timeout then only judges the same gaps.
+    The log is folded and ordered once, at the shortest timeout. Every timeout then only looks at the same gaps.
     """
     views = timed(clean_views(read_table(spark, inputs, "page_views", period), rules))
     shortest = min(timeouts_s)

@@ -77,8 +77,8 @@ class PageViewIngest(PageViewJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = distinct_days(batch)
-        judged = evaluate_once(parse_views(batch, self.rules), "verdict", verdict(self.rules))
-        rejects = judged.where(F.col("verdict") != KEPT)
+        checked = evaluate_once(parse_views(batch, self.rules), "verdict", verdict(self.rules))
+        rejects = checked.where(F.col("verdict") != KEPT)
         self._append_unseen(rejects, [*PAGE_VIEW_TEXT, "verdict"], "quarantine", days, batch_id)
         self._append_unseen(clean_views(batch, self.rules), CLEAN_COLUMNS, "views", days, batch_id)
 
