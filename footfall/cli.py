@@ -180,7 +180,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run the chosen job. One that stores nothing itself has its result written to ``--output`` as new Parquet files."""
+    """Run the chosen job. If it stores nothing itself, its result goes to ``--output`` as a new Parquet table."""
     config = load_config(options.config) if options.config else Config()
     given = {**vars(options), **config.sources, "inputs": Inputs(options.inputs or config.folder, **config.sources)}
     by_type = {

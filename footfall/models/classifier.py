@@ -33,7 +33,7 @@ def train_classifier(examples: DataFrame, features: Sequence[str], output: str,
     each label is added, which keeps the model defined when the data lack a label or are empty.
     """
     spark = examples.sparkSession
-    prior = spark.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"), F.lit(1.0).alias("weight"))
+    prior = spark.range(2, numPartitions=1).toDF("label").withColumn("weight", F.lit(1.0))
     weighted = examples.select(*features, F.col("label").cast("double"), F.col("weight").cast("double"))
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from footfall.functions.text import is_filled
 from footfall.models.classifier import measure_quality
 from footfall.operators.catalogs import LEAF, first_listings
-from footfall.operators.rows import first_rows
+from footfall.operators.rows import first_rows, rank_rows
 from footfall.period import ALL_DAYS, Period
 from footfall.plans.interests.profiles import positive_signals
 from footfall.rules import INTEREST, InterestRules
@@ -21,9 +21,11 @@ from footfall.sources.versions import store_table
 
 # How many users' worth of the overall rate is mixed into a rate that was measured on a few.
 _PRIOR_USERS = 20
+_EVERYONE = "everyone"
 
 
 def _assign_clusters(users: DataFrame, clusters: int, seed: int) -> DataFrame:
+    """Fit on the commonest categories, of which Spark keeps 2**18, so that the centres have a bounded size."""
     if users.isEmpty():
         return users.withColumn("cluster", F.lit(0))
     stages = [
@@ -64,12 +66,14 @@ def interest_clusters(
         f"{output_folder(spark, output)}/model",
     )
 
-    squared_length = F.sum(F.col("mean") ** 2).over(Window.partitionBy("cluster"))
-    distance = 1 - 2 * F.sum(cell * F.col("mean")) + F.max("squared_length")
+    lengths = personas.groupBy("cluster").agg(F.sum(F.col("mean") ** 2).alias("squared_length"))
+    distance = F.greatest(1 - 2 * F.col("dot_product") + F.col("squared_length"), F.lit(0.0))
     return (
-        cells.join(personas.withColumn("squared_length", squared_length), ["cluster", "category"])
+        cells.join(personas, ["cluster", "category"])
         .groupBy("uida", "categories", "cluster")
-        .agg(F.greatest(distance, F.lit(0.0)).alias("distance"))
+        .agg(F.sum(cell * F.col("mean")).alias("dot_product"))
+        .join(lengths, "cluster")
+        .select("uida", "categories", "cluster", distance.alias("distance"))
     )
 
 
@@ -84,23 +88,41 @@ def _peer_groups(held: DataFrame, taxonomy: DataFrame) -> DataFrame:
     )
 
 
-_EVERYONE = "everyone"
-
-
 def _category_charts(users: DataFrame) -> DataFrame:
-    """For each group of peers, and for everyone, the categories in order (``place``) of the share who hold them."""
+    """For each group of peers, and for everyone, the categories with their ``rank`` by the share who hold them."""
     population = users.count()
+    sizes = users.groupBy("peers").agg(F.count("*").alias("size"))
     holders = users.select("peers", F.explode("held").alias("category")).groupBy("peers", "category").count()
     overall = F.sum("count").over(Window.partitionBy("category")) / population
-    shares = holders.withColumn("overall", overall).join(users.groupBy("peers").agg(F.count("*").alias("size")), "peers")
 
     among_peers = (F.col("count") + _PRIOR_USERS * F.col("overall")) / (F.col("size") + _PRIOR_USERS)
     # No more than a category would score that none of the peers hold, so this chart only ever fills up.
-    fallback = _PRIOR_USERS * F.col("overall") / (population + _PRIOR_USERS)
-    charts = shares.select("peers", "category", among_peers.alias("score")).union(
-        shares.select(F.lit(_EVERYONE), "category", fallback).distinct()
+    among_everyone = _PRIOR_USERS * F.col("overall") / (population + _PRIOR_USERS)
+    scores = F.create_map("peers", among_peers, F.lit(_EVERYONE), among_everyone)
+    charts = (
+        holders.withColumn("overall", overall)
+        .join(sizes, "peers")
+        .select("category", F.explode(scores).alias("peers", "score"))
+        .distinct()
+    )
+    return rank_rows(charts, ["peers"], [F.desc("score"), "category"]).drop("group_size")
+
+
+def _new_categories(users: DataFrame, charts: DataFrame, top: int) -> DataFrame:
+    """Candidates for each user. Someone who holds ``n`` categories finds the best others in the first ``n + top``."""
+    offered = (
+        users.withColumn("peers", F.explode(F.array("peers", F.lit(_EVERYONE))))
+        .select("uida", "peers", F.explode(F.sequence(F.lit(0), F.size("held") + top - 1)).alias("rank"))
+        .join(charts, ["peers", "rank"])
+        .select("uida", "category", "score")
+    )
+    return (
+        offered.unionByName(users.select("uida", F.explode("held").alias("category")), allowMissingColumns=True)
+        .repartition("uida")
+        .groupBy("uida", "category")
+        .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("is_held"))
+        .where(~F.col("is_held"))
     )
-    return charts.withColumn("place", F.row_number().over(Window.partitionBy("peers").orderBy(F.desc("score"), "category")))
 
 
 def category_recommendations(
@@ -114,48 +136,39 @@ def category_recommendations(
 ) -> DataFrame:
     """Recommend to each user the ``top`` categories that they lack and that most of their peers hold.
 
-    The latest week is held out, so that the recommendations can be checked against it. Users are not scored against
-    every category: someone who holds ``n`` finds their best new ones among a chart's first ``n + top``.
+    Peers are the users with the same main top-level category. The latest week is held out, so that the
+    recommendations can be checked against it.
     """
     signals = positive_signals(spark, inputs, period, rules).where(is_filled("uida"))
-    first_held = materialize(signals.groupBy("uida", "category").agg(F.min("week").alias("first"), F.max("week").alias("last")))
-    held_out_week = first_held.agg(F.max("last")).first()[0]
-    training = first_held.where(F.col("first") < F.lit(held_out_week))
+    held = materialize(
+        signals.groupBy("uida", "category").agg(F.min("week").alias("first_week"), F.max("week").alias("last_week"))
+    )
+    held_out_week = held.agg(F.max("last_week")).first()[0]
+    training = held.where(F.col("first_week") < F.lit(held_out_week))
     users = materialize(_peer_groups(training, read_table(spark, inputs, "taxonomy")))
     charts = store_table(_category_charts(users), f"{output_folder(spark, output)}/model")
 
-    places = users.select("uida", F.size("held").alias("depth"), F.explode(F.array("peers", F.lit(_EVERYONE))).alias("peers"))
-    offered = places.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("depth") + top))).join(charts, ["peers", "place"])
-    already_held = users.select("uida", F.explode("held").alias("category"), F.lit(None).cast("double").alias("score"))
-    new = (
-        offered.select("uida", "category", "score")
-        .union(already_held)
-        .repartition("uida")
-        .groupBy("uida", "category")
-        .agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("is_held"))
-        .where(~F.col("is_held"))
-    )
-    return first_rows(new, ["uida"], [F.desc("score"), "category"], top).select("uida", "position", "category", "score")
+    best = first_rows(_new_categories(users, charts, top), ["uida"], [F.desc("score"), "category"], top)
+    return best.select("uida", "position", "category", "score")
 
 
 def _log_odds(chance: Column) -> Column:
     return F.log(chance / (1 - chance))
 
 
-def _lookalike_weights(uses: DataFrame, seeds: DataFrame, departments: DataFrame, folds: int) -> DataFrame:
+def _lookalike_weights(uses: DataFrame, seeds: DataFrame, folds: int) -> DataFrame:
     """Naive Bayes weights per ``fold``, ``department`` and ``trait``, each counted on the users of the other folds."""
-
-    def outside_fold(count: str, *keys: str) -> Column:
-        return F.sum(count).over(Window.partitionBy(*keys)) - F.col(count)
-
-    every_fold = departments.withColumn("fold", F.explode(F.lit(list(range(folds)))))
+    cell = ["fold", "trait", "department"]
+    departments = seeds.select("department").distinct().withColumn("fold", F.explode(F.lit(list(range(folds)))))
+    seed_counts = uses.join(seeds, "uida").groupBy(cell).agg(F.count("*").alias("seeds"))
+    all_folds = Window.partitionBy("trait", "department")
     counts = (
         uses.groupBy("fold", "trait")
         .agg(F.count("*").alias("users"))
-        .join(every_fold, "fold")
-        .join(uses.join(seeds, "uida").groupBy("fold", "trait", "department").count(), ["fold", "trait", "department"], "left")
-        .fillna({"count": 0})
-        .withColumns({"users": outside_fold("users", "trait", "department"), "seeds": outside_fold("count", "trait", "department")})
+        .join(departments, "fold")
+        .join(seed_counts, cell, "left")
+        .fillna({"seeds": 0})
+        .withColumns({name: F.sum(name).over(all_folds) - F.col(name) for name in ("users", "seeds")})
     )
     base_rate = F.when(F.col("trait.is_base"), (F.col("seeds") + 1) / (F.col("users") + 2))
     prior = F.max(base_rate).over(Window.partitionBy("fold", "department"))
@@ -186,7 +199,7 @@ def lookalike_audiences(
         .distinct()
         .withColumn("fold", F.pmod(F.xxhash64("uida"), F.lit(folds)).cast("int"))
     )
-    weights = store_table(_lookalike_weights(uses, seeds, seeds.select("department").distinct(), folds), f"{output}/model")
+    weights = store_table(_lookalike_weights(uses, seeds, folds), f"{output}/model")
 
     scored = materialize(
         uses.repartition("uida")

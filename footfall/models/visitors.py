@@ -24,6 +24,9 @@ from footfall.sources.scratch import materialize, output_folder
 from footfall.sources.tables import Inputs, read_table
 from footfall.sources.versions import store_table
 
+_HABITS = ("active_share", "recent_activity", "absence", "views_per_day", "is_known", "known_absence")
+_DAILY_DECAY = 0.85
+
 _CRAWLER_AGENT = r"(?i)bot\b|crawl|spider"
 _QUICK_S = 10
 _READING_S = 60
@@ -70,9 +73,6 @@ def bounce_prediction(
     return scored.select("dt", "zuid", "device", "session_start", "bounced", "probability")
 
 
-_HABITS = ("active_share", "recent_activity", "absence", "views_per_day", "is_known", "known_absence")
-
-
 def _habits(visits: DataFrame, last_visits: DataFrame, cutoff: date, horizon: int) -> DataFrame:
     """Each visitor's habits before ``cutoff``, and whether they ``returned`` in the ``horizon`` days from then on."""
     days_ago = F.datediff(F.lit(cutoff), "dt")
@@ -87,7 +87,7 @@ def _habits(visits: DataFrame, last_visits: DataFrame, cutoff: date, horizon: in
         .agg(
             F.bool_or(days_ago <= 0).alias("returned"),
             (F.count_if(days_ago.between(1, 7)) / 7).alias("active_share"),
-            F.sum(before(F.pow(0.85, days_ago))).alias("recent_activity"),
+            F.sum(before(F.pow(_DAILY_DECAY, days_ago))).alias("recent_activity"),
             F.log(F.min(before(days_ago))).alias("absence"),
             F.log(F.avg(before(F.col("views")))).alias("views_per_day"),
         )
@@ -132,13 +132,13 @@ def _pace(views: DataFrame, rules: TrafficRules) -> DataFrame:
     """
     seconds = timed(views).select(*DEVICE_DAY, "second").distinct()
     pause = F.col("gap")
-    kinds = {"quick": pause <= _QUICK_S, "steady": F.abs(pause - F.col("next_gap")) <= 1, "reading": pause >= _READING_S}
-    return (
-        mark_sessions(seconds, DEVICE_DAY, rules.timeout_s)
-        .where(~F.col("opens"))
-        .groupBy("zuid")
-        .agg(*((F.count_if(test) / (F.count("*") + _DOUBT_PAUSES)).alias(f"{kind}_share") for kind, test in kinds.items()))
-    )
+    kinds = {
+        "quick_share": pause <= _QUICK_S,
+        "steady_share": F.abs(pause - F.col("next_gap")) <= 1,
+        "reading_share": pause >= _READING_S,
+    }
+    shares = ((F.count_if(test) / (F.count("*") + _DOUBT_PAUSES)).alias(name) for name, test in kinds.items())
+    return mark_sessions(seconds, DEVICE_DAY, rules.timeout_s).where(~F.col("opens")).groupBy("zuid").agg(*shares)
 
 
 def automated_visitor_detection(
@@ -149,7 +149,7 @@ def automated_visitor_detection(
     period: Period = ALL_DAYS,
     rules: TrafficRules = TRAFFIC,
 ) -> DataFrame:
-    """Give every visitor id a ``verdict``: ``person``, ``crawler`` or ``shared_cookie``, stored in ``<output>/verdicts``.
+    """Store in ``<output>/verdicts`` whether each visitor id is a ``person``, a ``crawler`` or a ``shared_cookie``.
 
     Crawlers that name themselves in their user agent teach a model what crawling looks like in pace and paths. That
     model never sees a user agent, so its ``crawler_score`` also finds crawlers that pose as browsers. An id is a

@@ -1 +1 @@
-"""Transformations from DataFrames to a DataFrame. They know no paths and store no results."""
+"""Transformations from DataFrames to a DataFrame. They know nothing of where inputs and results are kept."""

@@ -49,10 +49,11 @@ def attribute_last_touch(seconds: DataFrame, *, per_medium: bool = True) -> Data
     channels = F.when(speaks_for_second, F.collect_set(own_channel).over(on_host)).when(
         own_channel.isNotNull(), F.array(own_channel)
     )
+    own_touch = F.when(own_channel == F.col("channel"), _touch())
     by_channel = (
         seconds.withColumn("channels", channels)
         .withColumn("channel", F.explode("channels"))
-        .select(*VISITOR_DAY, "channel", "host", "second", F.when(own_channel == F.col("channel"), _touch()).alias("touch"))
+        .select(*VISITOR_DAY, "channel", "host", "second", own_touch.alias("touch"))
         .repartition(*VISITOR_DAY, "channel")
     )
 

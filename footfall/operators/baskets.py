@@ -69,8 +69,13 @@ def estimate_overlaps(sketches: DataFrame) -> DataFrame:
     band = F.floor(F.col("position") / max(len(codes), 1) * bands)
 
     def side(name: str, other: str, first: Column, last: Column) -> DataFrame:
-        in_tiles = placed.select("code", "sketch", band, F.explode(F.sequence(first, last)))
-        return spread(in_tiles.toDF(f"code_{name}", f"sketch_{name}", f"band_{name}", f"band_{other}"), "band_a", "band_b")
+        in_tiles = placed.select(
+            F.col("code").alias(f"code_{name}"),
+            F.col("sketch").alias(f"sketch_{name}"),
+            band.alias(f"band_{name}"),
+            F.explode(F.sequence(first, last)).alias(f"band_{other}"),
+        )
+        return spread(in_tiles, "band_a", "band_b")
 
     combined = union_size("sketch_a", "sketch_b")
     shared = F.least(intersection_size("sketch_a", "sketch_b"), combined)
@@ -104,5 +109,8 @@ def frequent_sets(baskets: DataFrame, taxonomy: DataFrame, min_users: int, min_s
             .select(extended.alias("chosen"), "codes")
         )
     return reduce(DataFrame.union, levels).select(
-        extended.alias("codes"), F.size(extended).alias("set_size"), "users", (F.col("users") / population).alias("support")
+        extended.alias("codes"),
+        F.size(extended).alias("set_size"),
+        "users",
+        (F.col("users") / population).alias("support"),
     )

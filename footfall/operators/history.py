@@ -24,7 +24,10 @@ def successive_visits(history: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("zuid").orderBy("last_visit")
     days = history.select("zuid", "last_visit").dropna().distinct()
     return days.withColumns(
-        {"previous_visit": F.lag("last_visit").over(in_order), "is_latest": F.lead("last_visit").over(in_order).isNull()}
+        {
+            "previous_visit": F.lag("last_visit").over(in_order),
+            "is_latest": F.lead("last_visit").over(in_order).isNull(),
+        }
     )
 
 

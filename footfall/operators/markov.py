@@ -47,7 +47,8 @@ def count_transitions(steps: DataFrame) -> DataFrame:
     )
     into_day = F.struct(move(F.col("before"), F.col("first")))
     ending = F.struct(move(F.col("last"), F.lit(None).cast("string"), F.col("converted")))
-    between_days = days.select(F.inline(F.when(F.col("is_last_day"), F.array(into_day, ending)).otherwise(F.array(into_day))))
+    links = F.when(F.col("is_last_day"), F.array(into_day, ending)).otherwise(F.array(into_day))
+    between_days = days.select(F.inline(links))
 
     return (
         within_days.union(between_days)
@@ -100,7 +101,7 @@ def _reach_by_squaring(chain: DataFrame) -> DataFrame:
     def by_medium(matrix: DataFrame, side: str, name: str) -> DataFrame:
         return matrix.select(F.col(side).alias("medium"), F.col("chance").alias(name))
 
-    return (
+    return materialize(
         by_medium(_product(start, visits), "target", "visits")
         .join(by_medium(visits.where(F.col("origin") == F.col("target")), "origin", "revisits"), "medium")
         .join(by_medium(_product(visits, success), "origin", "converts"), "medium", "left")
@@ -122,8 +123,9 @@ def removal_effects(transitions: DataFrame, *, small_chain: int = 500) -> DataFr
     ).first()
 
     counted = F.when(F.col("target").isNull(), F.col("conversions")).otherwise(F.col("moves"))
-    chain = transitions.select("origin", "target", (counted / F.sum("moves").over(Window.partitionBy("origin"))).alias("chance"))
-    reach = _reach_by_inversion(chain) if mediums <= small_chain else materialize(_reach_by_squaring(materialize(chain)))
+    chance = counted / F.sum("moves").over(Window.partitionBy("origin"))
+    chain = transitions.select("origin", "target", chance.alias("chance"))
+    reach = _reach_by_inversion(chain) if mediums <= small_chain else _reach_by_squaring(materialize(chain))
 
     # A chain fitted to whole journeys succeeds exactly as often as those journeys did.
     success_chance = conversions / journeys if conversions else None

@@ -49,9 +49,8 @@ def page_rank(
     if not 0 <= damping < 1:
         raise ValueError(f"The walk only settles for a damping from 0 to below 1, not {damping}")
 
-    origins = materialize(
-        edges.groupBy("origin").agg(F.sum("weight").alias("total"), F.ceil(F.count("*") / links_per_part).alias("parts"))
-    )
+    parts = F.ceil(F.count("*") / links_per_part)
+    origins = materialize(edges.groupBy("origin").agg(F.sum("weight").alias("total"), parts.alias("parts")))
     links = materialize(
         edges.join(origins, "origin").select(
             "origin",

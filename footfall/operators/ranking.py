@@ -31,7 +31,8 @@ def common_columns(feed: DataFrame) -> DataFrame:
 
 def stack_feeds(**feeds: DataFrame) -> DataFrame:
     """The rows of all feeds, still as text, each with its feed's name in ``feed``."""
-    return reduce(DataFrame.union, (common_columns(rows).withColumn("feed", F.lit(name)) for name, rows in feeds.items()))
+    named = (common_columns(rows).withColumn("feed", F.lit(name)) for name, rows in feeds.items())
+    return reduce(DataFrame.union, named)
 
 
 def measure_values() -> dict[str, Column]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import percent, score_band
 from footfall.operators.catalogs import LEAF, LEAF_AND_PARENT, first_listings
+from footfall.operators.rows import rank_rows
 from footfall.operators.signals import FEATURE
 from footfall.sources.scratch import materialize
 
@@ -22,13 +23,23 @@ Scorer = Callable[[DataFrame], DataFrame]
 INTEREST_BAND_WIDTH = 20
 
 
-def percentile(signals: DataFrame) -> DataFrame:
-    """Score by the percentage of peers whose ``ck`` is no larger. One outsized account cannot flatten the others."""
-    feature = Window.partitionBy(*FEATURE)
-    scoring = percent(F.sum("users").over(feature.orderBy("ck")), F.sum("users").over(feature))
-    histogram = signals.groupBy(*FEATURE, "ck").agg(F.count("*").alias("users"))
-    scores = materialize(histogram.select(*FEATURE, "ck", scoring.alias("scoring")))
-    return signals.join(scores, [*FEATURE, "ck"]).select(*signals.columns, "scoring")
+def percentile(signals: DataFrame, *, short_histogram: int = 2_000_000) -> DataFrame:
+    """Score by the percentage of peers whose ``ck`` is no larger. One outsized account cannot flatten the others.
+
+    Counts take few values, so a running total over their histogram does it. Should the histogram have more than
+    ``short_histogram`` rows, the signals are ranked across the cluster instead.
+    """
+    value = [*FEATURE, "ck"]
+    histogram = materialize(signals.groupBy(value).count())
+    if histogram.count() <= short_histogram:
+        peers = Window.partitionBy(*FEATURE)
+        scoring = percent(F.sum("count").over(peers.orderBy("ck")), F.sum("count").over(peers))
+        scores = histogram.select(*value, scoring.alias("scoring"))
+    else:
+        scoring = percent(F.max("rank") + 1, F.max("group_size"))
+        ranked = rank_rows(signals, FEATURE, ["ck", "uida"])
+        scores = materialize(ranked.groupBy(value).agg(scoring.alias("scoring")))
+    return signals.join(scores, value).select(*signals.columns, "scoring")
 
 
 def share_of_peak(signals: DataFrame) -> DataFrame:
@@ -69,10 +80,9 @@ def standard_scores(signals: DataFrame) -> DataFrame:
     )
     held, holder_mean = F.col("holders") / F.col("population"), F.col("holder_mean")
     variance = held * (F.col("holder_variance") + (1 - held) * holder_mean * holder_mean)
-    deviation = F.when(F.col("holders_differ") | (held < 1), F.sqrt(variance))
-    moments = materialize(
-        holders.join(population, "week").select(*FEATURE, (held * holder_mean).alias("mean"), deviation.alias("deviation"))
-    )
+    mean = (held * holder_mean).alias("mean")
+    deviation = F.when(F.col("holders_differ") | (held < 1), F.sqrt(variance)).alias("deviation")
+    moments = materialize(holders.join(population, "week").select(*FEATURE, mean, deviation))
 
-    z_score = F.try_divide(F.col("ck") - F.col("mean"), "deviation")
-    return signals.where(F.col("ck") != 0).join(moments, list(FEATURE)).select(*signals.columns, z_score.alias("z_score"))
+    z_score = F.try_divide(F.col("ck") - F.col("mean"), "deviation").alias("z_score")
+    return signals.where(F.col("ck") != 0).join(moments, list(FEATURE)).select(*signals.columns, z_score)

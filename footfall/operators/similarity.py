@@ -34,7 +34,7 @@ def _as_other(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _pairs_by_subset(kinds: DataFrame, keep: int, min_jaccard: float, widest: int) -> DataFrame:
-    """Similar pairs of kinds with at most ``widest`` codes each: enough for every kind with fewer than ``keep`` members."""
+    """Enough similar partners for each kind of under ``keep`` members, among kinds of at most ``widest`` codes."""
     hashes = {f"hash_{place}": F.xxhash64(F.get("codes", place)) for place in range(widest)}
     chosen = (F.getbit("choice", F.lit(place)) * F.col(name) for place, name in enumerate(hashes))
     subset = reduce(lambda combined, code_hash: combined.bitwiseXOR(code_hash), chosen)
@@ -76,7 +76,8 @@ def _pairs_by_rare_codes(kinds: DataFrame, min_jaccard: float, widest: int) -> D
     wide = rare.where(F.col("size") > widest).withColumn("part", F.explode(F.lit(list(range(_PARTS_PER_CODE)))))
     partners = _as_other(rare.withColumn("part", F.pmod(F.hash("kind"), F.lit(_PARTS_PER_CODE))), "code", "part")
     # Every bit that is set for only one of the baskets is at least one code that they do not share.
-    most_by_bits = (F.col("size") + F.col("other_size") - F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits")))) / 2
+    lone_bits = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits")))
+    most_by_bits = (F.col("size") + F.col("other_size") - lone_bits) / 2
     both_ways = F.array(
         F.struct("kind", "other_kind"), F.struct(F.col("other_kind").alias("kind"), F.col("kind").alias("other_kind"))
     )
@@ -90,7 +91,7 @@ def _pairs_by_rare_codes(kinds: DataFrame, min_jaccard: float, widest: int) -> D
 
 
 def similar_users(baskets: DataFrame, neighbours: int, min_jaccard: float, *, widest_listed: int = 10) -> DataFrame:
-    """Up to ``neighbours`` similar users for each ``uida``, with the exact ``jaccard``. They need not be the most similar.
+    """Up to ``neighbours`` similar users for each ``uida``, not always the nearest, with the exact ``jaccard``.
 
     Args:
         baskets: One row per ``uida`` with sorted, distinct ``codes``.

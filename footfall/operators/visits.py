@@ -79,8 +79,8 @@ def device_sessions(views: DataFrame, rules: TrafficRules = TRAFFIC, measures: S
         Measure(f"saw_site_{index}", F.max((F.col("site") == name).cast("long")), F.max)
         for index, name in enumerate(rules.site_names)
     ]
-    exit_view = Measure("exit", F.max(_time_and_site(rules)), F.max)
-    sessions = cut_sessions(timed(views), DEVICE_DAY, rules.timeout_s, [landing(rules), exit_view, *saw_site, *measures])
+    own = [landing(rules), Measure("exit", F.max(_time_and_site(rules)), F.max), *saw_site]
+    sessions = cut_sessions(timed(views), DEVICE_DAY, rules.timeout_s, [*own, *measures])
     return sessions.select(
         "dt",
         "zuid",

@@ -38,7 +38,11 @@ def read_feeds(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
 
 def _problem() -> Column:
     unreadable = any_of(F.col(name).isNotNull() & value.isNull() for name, value in measure_values().items())
-    return F.when(F.col("uida").isNull(), "no_user").when(F.col("unique_key").isNull(), "no_code").when(unreadable, "bad_number")
+    return (
+        F.when(F.col("uida").isNull(), "no_user")
+        .when(F.col("unique_key").isNull(), "no_code")
+        .when(unreadable, "bad_number")
+    )
 
 
 def _typed(rows: DataFrame) -> DataFrame:
@@ -133,7 +137,9 @@ def audience_feed_upsert(
         .otherwise("kept")
     )
     totals = totals_table(spark, output).read()
-    return totals.select(*PAIR, "pageview", "click", F.col("scoring").cast("double"), total_activity(), change.alias("change"))
+    return totals.select(
+        *PAIR, "pageview", "click", F.col("scoring").cast("double"), total_activity(), change.alias("change")
+    )
 
 
 def score_feed_agreement(spark: SparkSession, inputs: Inputs | str) -> DataFrame:

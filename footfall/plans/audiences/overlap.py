@@ -58,7 +58,7 @@ def frequent_interest_sets(
 def approx_similar_users(
     spark: SparkSession, inputs: Inputs | str, *, neighbours: int = 5, min_jaccard: float = 0.5, min_codes: int = 3
 ) -> DataFrame:
-    """Give each user with at least ``min_codes`` categories some others with much the same ones, to widen small audiences.
+    """Match each user of ``min_codes`` or more categories with others who have much the same, to widen audiences.
 
     A user gets ``neighbours`` of them, or all if there are fewer. They are similar enough, but not always the nearest.
     """

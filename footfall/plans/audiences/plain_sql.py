@@ -17,7 +17,9 @@ def count_of(column: str) -> str:
     return f"CASE WHEN regexp_full_match({column}, ' *-?[0-9]{{1,9}} *') THEN CAST({column} AS BIGINT) END"
 
 
-SCORE = "CASE WHEN regexp_full_match(scoring, ' *-?[0-9]{1,9}([.][0-9]{1,6})? *') THEN CAST(scoring AS DECIMAL(15, 6)) END"
+SCORE = """
+CASE WHEN regexp_full_match(scoring, ' *-?[0-9]{1,9}([.][0-9]{1,6})? *') THEN CAST(scoring AS DECIMAL(15, 6)) END
+"""
 
 _NUMBERS = f"{count_of('pageview')} AS pageview, {count_of('click')} AS click, {SCORE} AS scoring"
 
@@ -134,7 +136,9 @@ FROM ({_SIDE_BY_SIDE})
 GROUP BY unique_key
 """
 
-AUDIENCE_MEMBERS = f"SELECT DISTINCT uida, code FROM ({_BOTH_FEEDS}) JOIN taxonomy ON code = unique_key WHERE uida <> ''"
+AUDIENCE_MEMBERS = f"""
+SELECT DISTINCT uida, code FROM ({_BOTH_FEEDS}) JOIN taxonomy ON code = unique_key WHERE uida <> ''
+"""
 
 AUDIENCE_OVERLAP = f"""
 WITH members AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY code) AS users FROM ({AUDIENCE_MEMBERS}))
@@ -176,7 +180,8 @@ WHERE uida <> ''
 
 LOGS_TO_AUDIENCE_TIERS = f"""
 WITH latest AS MATERIALIZED (SELECT * FROM ({INTEREST_SCORES_WEEKLY}) QUALIFY dt = max(dt) OVER ())
-SELECT (SELECT max(dt) FROM latest) AS dt, code, rank_group, depth4, count(*) AS users, CAST(sum(pvck) AS BIGINT) AS pvck
+SELECT (SELECT max(dt) FROM latest) AS dt, code, rank_group, depth4,
+       count(*) AS users, CAST(sum(pvck) AS BIGINT) AS pvck
 FROM ({_ranked(_LATEST_SCORES_AND_FEED_B, 10_000)}) JOIN taxonomy ON code = unique_key
 WHERE EXISTS (SELECT 1 FROM latest)
 GROUP BY code, rank_group, depth4

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +13,7 @@ from footfall.operators.rows import exclude_users
 from footfall.sources.schemas import TABLES
 from footfall.sources.scratch import output_folder
 from footfall.sources.tables import Inputs, read_table
-from footfall.sources.versions import VersionedTable
+from footfall.sources.versions import VersionedTable, store_table
 
 ACCOUNT_TABLES = ("service_activity", "ad_events", "shopping_logs", "score_feed_a", "score_feed_b")
 
@@ -64,7 +64,7 @@ def excluded_user_purge(
 
     A copy that does not exist yet is first made from ``inputs``, which are never changed. A stopped purge leaves each
     copy whole and can be repeated. Earlier versions still hold the users until retention drops the folders that
-    ``VersionedTable.superseded`` names.
+    ``VersionedTable.superseded`` names. Every run's counts are kept as a version of ``<output>/report``.
     """
     output = output_folder(spark, output)
     excluded = read_table(spark, inputs, "excluded_users")
@@ -73,6 +73,5 @@ def excluded_user_purge(
         copy = VersionedTable(spark, f"{output}/{name}", TABLES[name].schema)
         if not copy.in_force():
             copy.replace(read_table(spark, inputs, name), "copy")
-        counts = (F.lit(count).cast("long").alias(figure) for figure, count in purge_table(copy, excluded)._asdict().items())
-        report.append(spark.range(1, numPartitions=1).select(F.lit(name).alias("table_name"), *counts))
-    return reduce(DataFrame.union, report)
+        report.append({"table_name": name, **purge_table(copy, excluded)._asdict()})
+    return store_table(spark.createDataFrame(pa.Table.from_pylist(report)), f"{output}/report")

@@ -78,22 +78,24 @@ def audience_export(
 ) -> DataFrame:
     """Deliver each category's ``top`` active users, leaving out those who may not be targeted before counting.
 
-    Every run writes a whole new version of ``output``, which holds ``audiences/code=<code>`` with one CSV file in
-    ``position`` order, and a ``manifest`` of row counts. ``VersionedFolder.latest`` finds the current one.
+    Every run writes a whole new version of ``output``, which holds ``audiences/audience=<code>`` with one CSV file
+    in ``position`` order, and a ``manifest`` of row counts. ``VersionedFolder.latest`` finds the current one.
     """
-    tree = read_table(spark, inputs, "taxonomy").select(F.col("code").alias("unique_key"), "depth4")
+    tree = read_table(spark, inputs, "taxonomy").select(F.col("code").alias("unique_key"), "code", "depth4")
     feeds = read_feeds(spark, inputs).where(is_filled("uida")).join(tree, "unique_key", "left_semi")
     targetable = exclude_users(sum_scores(feeds).where(~F.col("inactive")), read_table(spark, inputs, "excluded_users"))
     best = materialize(
         rank_audiences(targetable)
         .where(F.col("rank") < top)
         .join(tree, "unique_key")
-        .select(F.col("unique_key").alias("code"), "depth4", (F.col("rank") + 1).alias("position"), "uida", "pvck", "score_scaling")
+        .select("code", "depth4", (F.col("rank") + 1).alias("position"), "uida", "pvck", "score_scaling")
     )
 
     with VersionedFolder(spark, output_folder(spark, output)).writing("export") as folder:
-        in_order = spread(best, "code").sortWithinPartitions("code", "position")
-        in_order.write.options(**CSV_DIALECT).partitionBy("code").csv(f"{folder}/audiences")
+        # The code stays inside the files too, where no reader takes it for a number and drops its zeros.
+        by_audience = spread(best.withColumn("audience", F.col("code")), "audience", count=best.count())
+        in_order = by_audience.sortWithinPartitions("audience", "position")
+        in_order.write.options(**CSV_DIALECT).partitionBy("audience").csv(f"{folder}/audiences")
         manifest = best.groupBy("code").agg(F.count("*").alias("rows")).orderBy("code")
         manifest.write.options(**CSV_DIALECT).csv(f"{folder}/manifest")
     return best
@@ -101,10 +103,11 @@ def audience_export(
 
 def audience_tier_changes(spark: SparkSession, inputs: Inputs | str, *, tier_size: int = TIER_SIZE) -> DataFrame:
     """List the users whose tier differs once feed B is added to feed A, so that only those need to be sent again."""
-    versions = F.when(F.col("feed") == "a", F.lit(["old", "new"])).otherwise(F.lit(["new"]))
+    versions = F.when(F.col("feed") == "a", F.lit(["old_group", "new_group"])).otherwise(F.lit(["new_group"]))
     feeds = read_feeds(spark, inputs).dropna(subset="unique_key").withColumn("version", F.explode(versions))
     ranked = rank_audiences(sum_scores(feeds, by=["version"]), tier_size, by=["version"])
-    tiers = (F.max(F.when(F.col("version") == name, F.col("rank_group"))).alias(f"{name}_group") for name in ("old", "new"))
+    by_pair = ranked.dropna(subset="uida").repartition(*PAIR).groupBy(*PAIR)
+    tiers = by_pair.pivot("version", ["old_group", "new_group"]).max("rank_group")
 
     old, new = F.col("old_group"), F.col("new_group")
     change = (
@@ -114,7 +117,7 @@ def audience_tier_changes(spark: SparkSession, inputs: Inputs | str, *, tier_siz
         .when(F.abs(new) < F.abs(old), "up")
         .otherwise("down")
     )
-    return ranked.dropna(subset="uida").groupBy(*PAIR).agg(*tiers).where(~old.eqNullSafe(new)).withColumn("change", change)
+    return tiers.where(~old.eqNullSafe(new)).withColumn("change", change)
 
 
 def audience_decile_profile(spark: SparkSession, inputs: Inputs | str) -> DataFrame:
@@ -131,7 +134,8 @@ def audience_decile_profile(spark: SparkSession, inputs: Inputs | str) -> DataFr
             F.avg("score_scaling").alias("avg_score"),
         )
         .withColumn(
-            "cumulative_share", F.try_divide(F.sum("pvck").over(category.orderBy("decile")), F.sum("pvck").over(category))
+            "cumulative_share",
+            F.try_divide(F.sum("pvck").over(category.orderBy("decile")), F.sum("pvck").over(category)),
         )
     )
 
@@ -141,6 +145,6 @@ def approx_audience_ranks(spark: SparkSession, inputs: Inputs | str, *, tier_siz
 
     A user who ranks ahead of another never gets the larger estimate.
     """
-    totals = sum_scores(read_feeds(spark, inputs).dropna(subset="unique_key")).select(*PAIR, "pvck", "inactive", "scoring")
-    tier = tier_number(F.col("approx_rank"), F.col("inactive"), tier_size)
-    return estimate_ranks(materialize(totals)).drop("scoring").withColumn("approx_group", tier)
+    totals = sum_scores(read_feeds(spark, inputs).dropna(subset="unique_key"))
+    estimated = estimate_ranks(materialize(totals.select(*PAIR, "pvck", "inactive", "scoring"))).drop("scoring")
+    return estimated.withColumn("approx_group", tier_number(F.col("approx_rank"), F.col("inactive"), tier_size))

@@ -66,7 +66,8 @@ def logs_to_audience_tiers(
     if scored:
         day = date.fromisoformat(scored[0])
     else:
-        day = last_day(interest_scores_weekly(spark, inputs, f"{output}/scores", period=period, scorer=scorer, rules=rules))
+        scores = interest_scores_weekly(spark, inputs, f"{output}/scores", period=period, scorer=scorer, rules=rules)
+        day = last_day(scores)
         if day is None:
             return no_rows(spark, tiers_schema)
         finished.record(f"{_SCORED}{day}")

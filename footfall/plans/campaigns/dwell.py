@@ -31,7 +31,7 @@ def dwell_report(
     per_medium: bool = True,
     round_per_session: bool = False,
 ) -> DataFrame:
-    """The rows of ``campaign_dwell_daily`` for any raw log. The history is joined last, to one row per visitor and campaign."""
+    """The rows of ``campaign_dwell_daily`` for any raw log. The history is joined once the views are summed up."""
     seconds = attribution.view_seconds(timed(campaign_views(log, rules)))
     attributed = attribution.attribute_last_touch(seconds, per_medium=per_medium)
     users = attribution.dwell_per_user(attributed, rules.timeout_s, round_per_session=round_per_session)

@@ -87,7 +87,8 @@ CAMPAIGN_DWELL_DAILY = campaign_dwell_of("true")
 _LAST_VISITS_BY_DAY = """
 SELECT zuid, dt, max(day) AS last_visit
 FROM (SELECT DISTINCT zuid, dt FROM page_views)
-JOIN (SELECT zuid, last_visit AS day FROM visit_history UNION SELECT zuid, CAST(dt AS DATE) FROM page_views) USING (zuid)
+JOIN (SELECT zuid, last_visit AS day FROM visit_history UNION SELECT zuid, CAST(dt AS DATE) FROM page_views)
+USING (zuid)
 WHERE day < CAST(dt AS DATE)
 GROUP BY zuid, dt
 """

@@ -16,9 +16,11 @@ from footfall.sources.tables import External, Inputs, read_table
 from footfall.sources.versions import store_table
 
 
-def read_ad_dimension(spark: SparkSession, inputs: Inputs | str, rules: InterestRules, *, strict: bool = False) -> DataFrame:
-    catalogs = (read_table(spark, inputs, name, strict=strict) for name in ("ad_catalog", "campaign_catalog", "taxonomy"))
-    return ad_dimension(*catalogs, rules)
+def read_ad_dimension(
+    spark: SparkSession, inputs: Inputs | str, rules: InterestRules, *, strict: bool = False
+) -> DataFrame:
+    names = ("ad_catalog", "campaign_catalog", "taxonomy")
+    return ad_dimension(*(read_table(spark, inputs, name, strict=strict) for name in names), rules)
 
 
 def ad_dimension_load(
@@ -42,7 +44,7 @@ def ad_dimension_load(
 def ad_click_losses(
     spark: SparkSession, inputs: Inputs | str, *, period: Period = ALL_DAYS, rules: InterestRules = INTEREST
 ) -> DataFrame:
-    """Count each week's clicks by the first lookup that fails them, or as ``mapped``, to show which catalog needs work."""
+    """Count each week's clicks by the first lookup that fails them, if any, to show which catalog needs work."""
     clicks = (
         placed_clicks(read_table(spark, inputs, "ad_events", period), rules)
         .groupBy("week", "ads_id", is_wellformed_id(F.col("uida")).alias("has_user"))

@@ -51,7 +51,8 @@ def interest_matrix_weekly(
         matrix = pivot_signals(signals.where(F.col("week") == week))
         replace_partitions(matrix.withColumn("week", F.lit(week)), output, [week], "week")
 
-    packed = (matrix.select("week", "uida", cells(matrix).alias("cells")) for matrix in read_matrices(spark, output, weeks))
+    stored = read_matrices(spark, output, weeks)
+    packed = (matrix.select("week", "uida", cells(matrix).alias("cells")) for matrix in stored)
     total = F.aggregate("cells", F.lit(0).cast("long"), lambda subtotal, cell: subtotal + cell)
     return reduce(DataFrame.union, packed).withColumn("total", total)
 

@@ -4,7 +4,9 @@ _AD_NUMBER = "CASE WHEN regexp_full_match(trim(prop_adid, ' '), '[0-9]{1,18}') T
 
 _HAS_USER = r"regexp_matches(uida, '[a-zA-Z0-9\x{1100}-\x{1112}\x{1161}-\x{3163}\x{AC00}-\x{D7A3}]')"
 
-_BAND = "CASE WHEN scoring < 20 THEN 5 WHEN scoring < 40 THEN 4 WHEN scoring < 60 THEN 3 WHEN scoring < 80 THEN 2 ELSE 1 END"
+_BAND = """
+CASE WHEN scoring < 20 THEN 5 WHEN scoring < 40 THEN 4 WHEN scoring < 60 THEN 3 WHEN scoring < 80 THEN 2 ELSE 1 END
+"""
 
 _WEEK = "CAST(date_trunc('week', day) AS DATE)"
 
@@ -48,7 +50,8 @@ FROM ({_SERVICE_AND_SHOPPING})
 WHERE category IS NOT NULL
 GROUP BY week, uida, category, type
 UNION ALL
-SELECT {_WEEK} AS week, uida, category, 'Display AD', count(DISTINCT ads_id) * taxonomy_rows, count(*), count(DISTINCT day)
+SELECT {_WEEK} AS week, uida, category, 'Display AD',
+       count(DISTINCT ads_id) * taxonomy_rows, count(*), count(DISTINCT day)
 FROM ({_CLICKS}) JOIN ({AD_DIMENSION_LOAD}) USING (ads_id)
 WHERE {_HAS_USER} AND taxonomy_rows > 0
 GROUP BY week, uida, category, taxonomy_rows

@@ -12,7 +12,8 @@ from footfall.period import ALL_DAYS, Period
 from footfall.plans.interests.signals import interest_signals
 from footfall.rules import INTEREST, InterestRules
 from footfall.sources.schemas import LEVELS
-from footfall.sources.tables import Inputs, read_table
+from footfall.sources.scratch import materialize
+from footfall.sources.tables import Inputs, distinct_days, read_table
 
 
 def positive_signals(spark: SparkSession, inputs: Inputs | str, period: Period, rules: InterestRules) -> DataFrame:
@@ -76,7 +77,7 @@ def interest_weekly_drift(
     """
     held = positive_signals(spark, inputs, period, rules).repartition("uida", "category")
     held_before = F.lag("week").over(Window.partitionBy("uida", "category").orderBy("week")) == F.date_sub("week", 7)
-    weekly = (
+    weekly = materialize(
         held.select("uida", "category", "week")
         .distinct()
         .withColumn("held_before", held_before)
@@ -84,18 +85,12 @@ def interest_weekly_drift(
         .agg(F.count("*").alias("holders"), F.count_if("held_before").alias("kept"))
     )
 
-    none = F.lit(0).cast("long")
-    as_this_week = F.struct("week", "holders", "kept", none.alias("earlier"))
-    as_week_before = F.struct(
-        F.date_add("week", 7).alias("week"), none.alias("holders"), none.alias("kept"), F.col("holders").alias("earlier")
-    )
-    whole_week = Window.partitionBy("week")
+    weeks = distinct_days(weekly, "week")
+    week_before = weekly.select(F.date_add("week", 7).alias("week"), "category", F.col("holders").alias("earlier"))
     return (
-        weekly.select("category", F.inline(F.array(as_this_week, as_week_before)))
-        .groupBy("week", "category")
-        .agg(*(F.sum(name).alias(name) for name in ("holders", "kept", "earlier")))
-        .withColumn("comparable", (F.max("holders").over(whole_week) > 0) & (F.max("earlier").over(whole_week) > 0))
-        .where("comparable")
+        weekly.join(week_before, ["week", "category"], "full")
+        .fillna(0)
+        .where(F.col("week").isin(weeks) & F.date_sub("week", 7).isin(weeks))
         .select(
             "week",
             "category",

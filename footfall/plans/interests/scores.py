@@ -87,5 +87,5 @@ def interest_peak_scores(
 def interest_standard_scores(
     spark: SparkSession, inputs: Inputs | str, *, period: Period = ALL_DAYS, rules: InterestRules = INTEREST
 ) -> DataFrame:
-    """Every non-zero signal in standard deviations from the mean of all that week's users, so rare interests stand out."""
+    """Every non-zero signal in standard deviations from the mean of all that week's users, zeros included."""
     return standard_scores(materialize(interest_signals(spark, inputs, period=period, rules=rules)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.catalogs import leaves, map_categories
@@ -59,14 +59,14 @@ def unmapped_categories(spark: SparkSession, inputs: Inputs | str, *, period: Pe
     columns = ("type", "raw_category", "uida")
     service = service_use(read_table(spark, inputs, "service_activity", period)).select(*columns)
     shopping = shopping_clicks(read_table(spark, inputs, "shopping_logs", period)).select(*columns)
-    counts = (
-        service.union(shopping)
-        .groupBy("type", "raw_category")
-        .agg(F.count("*").alias("log_rows"), F.count_distinct("uida").alias("users"))
-        .withColumn("share", F.col("log_rows") / F.sum("log_rows").over(Window.partitionBy("type")))
+    used = service.union(shopping)
+    counts = used.groupBy("type", "raw_category").agg(
+        F.count("*").alias("log_rows"), F.count_distinct("uida").alias("users")
     )
+    share = F.col("log_rows") / F.col("type_rows")
     return (
         map_categories(counts, read_table(spark, inputs, "category_map"))
         .join(leaves(read_table(spark, inputs, "taxonomy")), "category", "left_anti")
-        .select("type", "raw_category", "category", "log_rows", "users", "share")
+        .join(used.groupBy("type").agg(F.count("*").alias("type_rows")), "type")
+        .select("type", "raw_category", "category", "log_rows", "users", share.alias("share"))
     )

@@ -92,7 +92,9 @@ def bounce_rate_late_rerun(
     log = read_table(spark, inputs, "page_views", period, strict=True)
     published = publish_days(bounce_report(log.where(~arrived_after(hours=24)), rules), output, period, log, ["url"])
     first = materialize(
-        published.select("dt", "url", F.col("sess_url_cnt").alias("first_sessions"), F.col("bounce").alias("first_bounce"))
+        published.select(
+            "dt", "url", F.col("sess_url_cnt").alias("first_sessions"), F.col("bounce").alias("first_bounce")
+        )
     )
     corrected = correct_bounce_report(spark, inputs, output, period=period, rules=rules).drop("bounce_rate")
 

@@ -33,7 +33,8 @@ def approx_rolling_visitors(
     """
     output = output_folder(spark, output)
     log = read_table(spark, inputs, "page_views", period)
-    daily = clean_views(log, rules).groupBy("dt", "site").agg(F.count("*").alias("views"), distinct_sketch("zuid").alias("sketch"))
+    views = clean_views(log, rules)
+    daily = views.groupBy("dt", "site").agg(F.count("*").alias("views"), distinct_sketch("zuid").alias("sketch"))
     publish_days(daily, output, period, log)
 
     by_day = Window.partitionBy("site").orderBy(day_number())
@@ -42,7 +43,8 @@ def approx_rolling_visitors(
         F.hll_sketch_estimate(F.hll_union_agg("sketch").over(by_day.rangeBetween(start, 0))).alias(name)
         for name, start in spans.items()
     )
-    return read_partitions(spark, output, daily.schema).select("dt", "site", "views", *estimates).where(period.contains("dt"))
+    stored = read_partitions(spark, output, daily.schema)
+    return stored.select("dt", "site", "views", *estimates).where(period.contains("dt"))
 
 
 def approx_session_quantiles(

@@ -23,7 +23,7 @@ def _timed_views(spark: SparkSession, inputs: Inputs | str, period: Period, rule
 def site_transitions(
     spark: SparkSession, inputs: Inputs | str, *, period: Period = ALL_DAYS, rules: TrafficRules = TRAFFIC
 ) -> DataFrame:
-    """Count each day's moves between sites, from ``(start)`` to ``(exit)``, and each move's ``share`` of its origin's."""
+    """Count each day's moves between sites, from ``(start)`` to ``(exit)``, with their ``share`` per origin."""
     moves = site_moves(_timed_views(spark, inputs, period, rules), rules.timeout_s)
     return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("dt", "from_site")))
 
@@ -58,7 +58,9 @@ def page_engagement(
     """
     pages = page_totals(page_steps(_timed_views(spark, inputs, period, rules)), rules.timeout_s)
     avg_seconds = F.try_divide("seconds", F.col("views") - F.col("exits"))
-    return pages.select("page.*", "views", "visitors", "entrances", "exits", "bounces", avg_seconds.alias("avg_seconds"))
+    return pages.select(
+        "page.*", "views", "visitors", "entrances", "exits", "bounces", avg_seconds.alias("avg_seconds")
+    )
 
 
 def page_importance(

@@ -199,7 +199,9 @@ SELECT dt, url, day_rate, sessions_7d, bounces_7d, 100 * bounces_7d / sessions_7
 
 SESSIONIZE_EVENTS = """
 WITH cut AS (
-    SELECT user_id, event_type, date_trunc('second', ts) AS moment FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL
+    SELECT user_id, event_type, date_trunc('second', ts) AS moment
+    FROM events
+    WHERE user_id IS NOT NULL AND ts IS NOT NULL
 ), starts AS (
     SELECT user_id, moment, lag(moment) OVER (PARTITION BY user_id ORDER BY moment) AS previous
     FROM (SELECT DISTINCT user_id, moment FROM cut)

@@ -100,7 +100,9 @@ def heavy_visitors(
     """
     views = clean_views(read_table(spark, inputs, "page_views", period), rules)
     hour_bit = F.call_function("shiftleft", F.lit(1), whole_quotient(F.col("second"), 3600).cast("int"))
-    by_device = views.groupBy("dt", "zuid", "device").agg(F.count("*").alias("views"), F.bit_or(hour_bit).alias("hours"))
+    by_device = views.groupBy("dt", "zuid", "device").agg(
+        F.count("*").alias("views"), F.bit_or(hour_bit).alias("hours")
+    )
 
     # The day's total rides along as a row without a visitor, which always sorts first.
     visitors = by_device.groupingSets([["dt", "zuid"], ["dt"]], "dt", "zuid").agg(
@@ -111,5 +113,11 @@ def heavy_visitors(
     busiest = first_rows(visitors, ["dt"], [F.desc("views"), F.asc_nulls_first("zuid")], top + 1)
     share = F.col("views") / F.max("views").over(Window.partitionBy("dt"))
     return busiest.select(
-        "dt", (F.col("position") - 1).alias("position"), "zuid", "views", share.alias("share"), "devices", "active_hours"
+        "dt",
+        (F.col("position") - 1).alias("position"),
+        "zuid",
+        "views",
+        share.alias("share"),
+        "devices",
+        "active_hours",
     ).where(F.col("position") > 0)

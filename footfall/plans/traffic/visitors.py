@@ -65,8 +65,12 @@ def visit_history_upsert(
         for days in (Period(end=newest - timedelta(days=1)), Period.day(newest)):
             merge_visits(history, log.where(days.contains("dt")), months)
 
-    change = F.when(F.col("stored").isNull(), "inserted").when(F.col("last_visit") > F.col("stored"), "updated")
-    return history.read().join(before, "zuid", "left").select("zuid", "last_visit", change.otherwise("kept").alias("change"))
+    change = (
+        F.when(F.col("stored").isNull(), "inserted")
+        .when(F.col("last_visit") > F.col("stored"), "updated")
+        .otherwise("kept")
+    )
+    return history.read().join(before, "zuid", "left").select("zuid", "last_visit", change.alias("change"))
 
 
 def visitor_recency_segments(
@@ -85,10 +89,10 @@ def visitor_recency_segments(
 def visitor_retention(
     spark: SparkSession, inputs: Inputs | str, *, period: Period = ALL_DAYS, rules: TrafficRules = TRAFFIC
 ) -> DataFrame:
-    """Group visitors without a history by their first day, and count those who are back on each later day of the log."""
+    """Group visitors without a history by their first day, and count those who are back on each later day."""
     log = read_table(spark, inputs, "page_views", period)
-    known = read_table(spark, inputs, "visit_history").dropna(subset="last_visit")
-    visits = clean_views(log, rules).select("zuid", "dt").distinct().join(known.select("zuid").distinct(), "zuid", "left_anti")
+    known = latest_visits(read_table(spark, inputs, "visit_history"))
+    visits = clean_views(log, rules).select("zuid", "dt").distinct().join(known, "zuid", "left_anti")
     counts = (
         visits.withColumn("cohort_dt", F.min("dt").over(Window.partitionBy("zuid")))
         .groupBy("cohort_dt", F.datediff("dt", "cohort_dt").alias("seen_offset"))

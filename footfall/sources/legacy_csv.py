@@ -113,10 +113,10 @@ def deliver_feeds(rows: DataFrame, folder: str, days: Collection[str], encoding:
 
     A day without rows gets a feed with just the header, so that its reader can tell it from a missing one.
     """
-    spark = rows.sparkSession
+    spark, options = rows.sparkSession, {**CSV_DIALECT, "encoding": encoding}
+    dated = rows.withColumn("date", F.col("dt"))
     with legacy_charsets(spark):
-        options = {**CSV_DIALECT, "encoding": encoding}
-        replace_partitions(rows.withColumn("date", F.col("dt")), folder, days, "date", file_format="csv", options=options)
+        replace_partitions(dated, folder, days, "date", file_format="csv", options=options)
     for day in days:
         path = feed_template(folder).format(dt=day)
         if files.exists(spark, path):

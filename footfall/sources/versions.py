@@ -40,7 +40,9 @@ class VersionedFolder:
 
     def _started(self) -> list[Version]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, files.names_in(self.spark, self.root)))
-        return sorted(Version(int(m["number"]), m["kind"] == "whole", m["label"], f"{self.root}/{m[0]}") for m in matches)
+        return sorted(
+            Version(int(m["number"]), m["kind"] == "whole", m["label"], f"{self.root}/{m[0]}") for m in matches
+        )
 
     def _is_committed(self, version: Version) -> bool:
         return files.exists(self.spark, f"{version.path}/{_MARKER}")

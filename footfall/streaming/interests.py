@@ -36,7 +36,8 @@ class LiveInterestSignals:
 
         of_distinct_items = F.size(F.collect_set("item")) * F.max("amount")
         ck = F.when(F.col("type") == SERVICE, F.sum("amount")).otherwise(of_distinct_items)
-        return start_batches(rows.groupBy(*SIGNAL).agg(ck.alias("ck")), self.process, self._output, every, mode="update")
+        signals = rows.groupBy(*SIGNAL).agg(ck.alias("ck"))
+        return start_batches(signals, self.process, self._output, every, mode="update")
 
     def process(self, changed: DataFrame, batch_id: int) -> None:
         """Upsert the signals that a batch changed."""

@@ -67,7 +67,9 @@ class PageViewIngest(PageViewJob):
         "view_time timestamp_ntz, first_received timestamp_ntz"
     )
 
-    def _append_unseen(self, rows: DataFrame, columns: Sequence[str], table: str, days: list[str], batch_id: int) -> None:
+    def _append_unseen(
+        self, rows: DataFrame, columns: Sequence[str], table: str, days: list[str], batch_id: int
+    ) -> None:
         journal = Journal(self.spark, f"{self.output}/{table}")
         views = rows.groupBy(fingerprint(PAGE_VIEW_TEXT).alias("fingerprint"), *columns).agg(
             F.min("received_at").alias("first_received")

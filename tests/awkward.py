@@ -111,7 +111,9 @@ def _extra_rows(chance: random.Random) -> dict[str, list[dict]]:
             for name in names
             for dt in ("2023-06-04", "2023-06-25", "2023-06-26")
         ],
-        "shopping_logs": [shop_click(user, name, chance.choice([None, "", "x"])) for user in users for name in names * 2],
+        "shopping_logs": [
+            shop_click(user, name, chance.choice([None, "", "x"])) for user in users for name in names * 2
+        ],
         "ad_events": [ad_click(user, ad) for user in users for ad in ["1", " 01 ", "2", "3", "-1", "1" * 19, "1\n"]],
         "ad_catalog": [
             {"ads_id": 1, "ads_name": "banner_x_twice"},
@@ -129,7 +131,9 @@ def _extra_rows(chance: random.Random) -> dict[str, list[dict]]:
         "score_feed_b": [score(f"tied{n}", chance.choice(["00990", "00991", "990", ""]), n % 2) for n in range(900)],
         "events": [
             {"user_id": -1, "ts": datetime.fromisoformat(time), "event_type": "view"}
-            for time in ["1969-12-31 23:59:59.9", "1970-01-01 00:00:00", "2024-03-10 01:45:00.1", "2024-03-10 02:15:00.9"]
+            for time in [
+                "1969-12-31 23:59:59.9", "1970-01-01 00:00:00", "2024-03-10 01:45:00.1", "2024-03-10 02:15:00.9"
+            ]
         ],
     }
 

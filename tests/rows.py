@@ -58,7 +58,9 @@ def ad_click(uida: str | None, ad: str | None, dt: str = DAY, event: str = "clic
     return {"dt": dt, "uida": uida, "event": event, "prop_adid": ad, "prop_pos": "bn_lefttop_big"}
 
 
-def shop_click(uida: str | None, level_2: str | None, level_3: str | None = None, dt: str = DAY, **more: object) -> dict:
+def shop_click(
+    uida: str | None, level_2: str | None, level_3: str | None = None, dt: str = DAY, **more: object
+) -> dict:
     levels = {"accounts_category_1": "Shop", "accounts_category_2": level_2, "accounts_category_3": level_3}
     return {"dt": dt.replace("-", ""), "uida": uida, **levels, "log_name": "top_picks", **more}
 

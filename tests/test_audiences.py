@@ -80,9 +80,9 @@ def test_an_export_leaves_no_holes_and_replaces_the_whole_delivery(spark, tmp_pa
     audience_export(spark, inputs, str(tmp_path), top=2)
 
     delivery = Path(VersionedFolder(spark, str(tmp_path)).latest())
-    assert [folder.name for folder in delivery.glob("audiences/code=*")] == ["code=01"]
-    delivered = csv_records(delivery / "audiences" / "code=01")
-    assert [(record["position"], record["uida"]) for record in delivered] == [("1", "u2"), ("2", "u3")]
+    assert [folder.name for folder in delivery.glob("audiences/audience=*")] == ["audience=01"]
+    delivered = csv_records(delivery / "audiences" / "audience=01")
+    assert [(row["code"], row["position"], row["uida"]) for row in delivered] == [("01", "1", "u2"), ("01", "2", "u3")]
     assert csv_records(delivery / "manifest") == [{"code": "01", "rows": "2"}]
 
 
@@ -92,7 +92,9 @@ def assert_everyone_gets_all_the_neighbours_they_can(rows, baskets, neighbours,
 
     assert len({(user, other) for user, other, _ in rows}) == len(rows)
     assert all(user != other and value == jaccard(user, other) >= min_jaccard for user, other, value in rows)
-    similar = Counter(user for user in baskets for other in baskets if user != other and jaccard(user, other) >= min_jaccard)
+    similar = Counter(
+        user for user in baskets for other in baskets if user != other and jaccard(user, other) >= min_jaccard
+    )
     assert Counter(user for user, _, _ in rows) == {user: min(neighbours, count) for user, count in similar.items()}
 
 
@@ -101,7 +103,9 @@ def test_similar_users_against_all_pairs(spark, medium_tables, empty_tables):
     for member in sql_rows(medium_tables, AUDIENCE_MEMBERS):
         baskets[member["uida"]].add(member["code"])
     considered = {user: codes for user, codes in baskets.items() if len(codes) >= 3}
-    assert_everyone_gets_all_the_neighbours_they_can(tuples(approx_similar_users(spark, medium_tables)), considered, 5, 0.5)
+    assert_everyone_gets_all_the_neighbours_they_can(
+        tuples(approx_similar_users(spark, medium_tables)), considered, 5, 0.5
+    )
     assert tuples(approx_similar_users(spark, empty_tables)) == []
 
 
@@ -114,6 +118,8 @@ def test_twins_and_wide_baskets_lose_no_neighbours(spark, min_jaccard, widest_li
         for member in range(chance.randrange(1, 7)):
             baskets[f"{family}-{member}"] = set(chance.sample(core, len(core) * 4 // 5) + chance.sample(codes[:6], 1))
 
-    table = spark.createDataFrame(pa.table({"uida": list(baskets), "codes": [sorted(held) for held in baskets.values()]}))
+    table = spark.createDataFrame(
+        pa.table({"uida": list(baskets), "codes": [sorted(held) for held in baskets.values()]})
+    )
     rows = tuples(similar_users(table, 3, min_jaccard, widest_listed=widest_listed))
     assert_everyone_gets_all_the_neighbours_they_can(rows, baskets, 3, min_jaccard)

@@ -73,7 +73,8 @@ def test_a_touch_only_reaches_views_on_its_own_host(spark):
         view("a", "10:00:05", "www"),
         view("a", "10:00:05", "m"),
     ]
-    credited = last_touch_attribution(spark, inputs_of(spark, page_views=log)).select(F.second("view_time"), "utm_campaign")
+    attributed = last_touch_attribution(spark, inputs_of(spark, page_views=log))
+    credited = attributed.select(F.second("view_time"), "utm_campaign")
     assert tuples(credited) == [(1, "desk"), (3, "phone"), (4, "desk"), (5, "phone")]
 
 
@@ -115,11 +116,14 @@ def test_removal_effects_equal_solving_the_chain_once_per_medium(spark, awkward_
 def test_a_large_chain_is_solved_with_joins_to_the_same_effects(spark):
     transitions = spark.sql(
         """VALUES (NULL, 'a', 3, 0), (NULL, 'dead end', 1, 0), ('a', 'a', 1, 0), ('a', 'b', 3, 0), ('b', 'a', 1, 0),
-                  ('a', NULL, 1, 1), ('b', NULL, 2, 1), ('dead end', NULL, 1, 0) AS t(origin, target, moves, conversions)"""
+                  ('a', NULL, 1, 1), ('b', NULL, 2, 1), ('dead end', NULL, 1, 0)
+           AS t(origin, target, moves, conversions)"""
     )
     as_matrix, with_joins = tuples(removal_effects(transitions)), tuples(removal_effects(transitions, small_chain=0))
     assert [effect for _, effect, _ in as_matrix] == pytest.approx([1.0, 0.625, 0.0])
-    assert with_joins == [(medium, pytest.approx(effect), pytest.approx(credit)) for medium, effect, credit in as_matrix]
+    assert with_joins == [
+        (medium, pytest.approx(effect), pytest.approx(credit)) for medium, effect, credit in as_matrix
+    ]
 
 
 def test_without_a_conversion_there_is_no_effect_to_measure(spark, empty_tables):

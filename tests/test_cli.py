@@ -39,17 +39,32 @@ def test_a_misspelt_setting_is_an_error(tmp_path, text):
 
 
 def test_a_job_takes_its_period_options_and_rules(spark, footfall, tmp_path):
-    log = [view("a", "10:00:00", dt=dt, device=device) for dt in ("2023-06-19", "2023-06-20") for device in ("mobile", "tablet")]
+    log = [
+        view("a", "10:00:00", dt=dt, device=device)
+        for dt in ("2023-06-19", "2023-06-20")
+        for device in ("mobile", "tablet")
+    ]
     folder = write_tables(tmp_path / "tables", page_views=log)
     config = tmp_path / "config.toml"
     config.write_text(f"folder = '{folder}'\n[traffic]\nsites = [{{ site = 'home', hosts = ['{FRONT_PAGE}'] }}]")
 
-    footfall("bounce_rate_daily", "--config", config, "--output", tmp_path / "out", "--start", "2023-06-20", "--no-merge-devices")
+    footfall(
+        "bounce_rate_daily",
+        "--config",
+        config,
+        "--output",
+        tmp_path / "out",
+        "--start",
+        "2023-06-20",
+        "--no-merge-devices",
+    )
     assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [("home", 2, 2, 100.0, date(2023, 6, 20))]
 
 
 def test_a_result_is_shown_or_written_to_a_new_folder(spark, footfall, tmp_path, capsys):
-    folder = write_tables(tmp_path / "tables", service_activity=[use("u", "X", 1), use("v", "X", 8)], taxonomy=[leaf("01", "X", 1)])
+    folder = write_tables(
+        tmp_path / "tables", service_activity=[use("u", "X", 1), use("v", "X", 8)], taxonomy=[leaf("01", "X", 1)]
+    )
     footfall("interest_scores_weekly", "--inputs", folder, "--scorer", "share_of_peak")
     assert "12.5" in capsys.readouterr().out
     footfall("interest_signals", "--inputs", folder, "--output", tmp_path / "out")

@@ -26,12 +26,20 @@ def crowded_tables(tmp_path_factory) -> str:
     """More visitors, pages and users than any of the sketches has room for."""
     chance = random.Random(5)
     log = [
-        view(f"v{n // 2}", clock_at(chance.randrange(1_800)), path=f"/{page}", dt=f"2023-06-2{n % 5 // 4}", tags="s/m/c")
+        view(
+            f"v{n // 2}", clock_at(chance.randrange(1_800)), path=f"/{page}", dt=f"2023-06-2{n % 5 // 4}", tags="s/m/c"
+        )
         for n in range(80_000)
         for page in [int(chance.paretovariate(0.7)) if n % 2 else -n]
     ]
     feed = [
-        score(f"u{n}", code, chance.choice([None, 0, 1, 1, 1, n]), 1, chance.choice([None, 7, f"{chance.uniform(-5, 99):.4f}"]))
+        score(
+            f"u{n}",
+            code,
+            chance.choice([None, 0, 1, 1, 1, n]),
+            1,
+            chance.choice([None, 7, f"{chance.uniform(-5, 99):.4f}"]),
+        )
         for code, users in {"01": range(50_000), "02": range(30_000, 70_000), "03": range(69_990, 70_100)}.items()
         for n in users
     ]

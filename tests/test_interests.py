@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from footfall import InterestRules, Period
 from footfall.operators.matrix import feature_columns
-from footfall.operators.scoring import share_of_peak
+from footfall.operators.scoring import percentile, share_of_peak
 from footfall.operators.signals import DISPLAY_AD, SERVICE, SHOPPING
 from footfall.plans.interests.matrix import interest_matrix_weekly, read_matrices, unpivot_matrices
 from footfall.plans.interests.scores import interest_scores_weekly, interest_standard_scores
 from footfall.plans.interests.signals import interest_event_counts, interest_signals
 from footfall.sources.legacy_csv import FeedCsv, feed_template
+from footfall.sources.scratch import materialize
 from tests.compare import assert_same_rows, tuples
 from tests.rows import ad_click, inputs_of, leaf, shop_click, use
 
@@ -56,8 +57,12 @@ def test_ad_rules_are_configurable(spark, thrice_listed, rules, expected):
 def test_categories_are_mapped_once_and_a_period_reads_both_date_formats(spark):
     inputs = inputs_of(
         spark,
-        service_activity=[use("u", "old", 2), use("u", "old", 2), use("u", "old", None), use("u", "old", 9, "2023-06-21")],
-        shopping_logs=[shop_click("u", "old"), shop_click("u", "old", ""), shop_click("u", "old", "x", "2023-06-21")] * 2,
+        service_activity=[
+            use("u", "old", 2), use("u", "old", 2), use("u", "old", None), use("u", "old", 9, "2023-06-21")
+        ],
+        shopping_logs=[
+            shop_click("u", "old"), shop_click("u", "old", ""), shop_click("u", "old", "x", "2023-06-21")
+        ] * 2,
         category_map=[{"raw_category": "old", "category": "newer"}, {"raw_category": "newer", "category": "newest"}],
     )
     signals = interest_signals(spark, inputs, period=Period.day(date(2023, 6, 20)))
@@ -66,9 +71,13 @@ def test_categories_are_mapped_once_and_a_period_reads_both_date_formats(spark):
 
 def test_excluded_users_still_count_as_peers(spark):
     activity = [use("small", "X", 1), use("large", "X", 4)]
-    inputs = inputs_of(spark, service_activity=activity, taxonomy=[leaf("01", "X", 1)], excluded_users=[{"uida": "large"}])
+    inputs = inputs_of(
+        spark, service_activity=activity, taxonomy=[leaf("01", "X", 1)], excluded_users=[{"uida": "large"}]
+    )
     assert tuples(interest_scores_weekly(spark, inputs)) == [("small", "01", 50.0, 3, SERVICE, "2023-06-26", 1)]
-    assert tuples(interest_scores_weekly(spark, inputs, scorer=share_of_peak).select("scoring", "quantile")) == [(25.0, 4)]
+    assert tuples(
+        interest_scores_weekly(spark, inputs, scorer=share_of_peak).select("scoring", "quantile")
+    ) == [(25.0, 4)]
 
 
 def test_an_output_date_scores_the_whole_period_as_one_feed(spark, tmp_path):
@@ -89,13 +98,20 @@ def test_rescoring_a_week_replaces_its_feed_even_by_an_empty_one(spark, tmp_path
         return tuples(FeedCsv(feed_template(str(tmp_path)), day).load(spark).select("uida"))
 
     activity = [use("first", "X"), use("second", "X", dt="2023-06-27")]
-    interest_scores_weekly(spark, inputs_of(spark, service_activity=activity, taxonomy=[leaf("01", "X", 1)]), str(tmp_path))
+    interest_scores_weekly(
+        spark, inputs_of(spark, service_activity=activity, taxonomy=[leaf("01", "X", 1)]), str(tmp_path)
+    )
     interest_scores_weekly(spark, inputs_of(spark), str(tmp_path), period=Period(date(2023, 6, 28), date(2023, 7, 4)))
 
     assert users_in_feed(date(2023, 6, 26)) == [("first",)]
     assert users_in_feed(date(2023, 7, 3)) == users_in_feed(date(2023, 7, 10)) == []
 
 
+def test_percentiles_are_the_same_when_the_histogram_is_too_long_for_a_window(spark, awkward_tables):
+    signals = materialize(interest_signals(spark, awkward_tables).where(F.col("ck") > 0))
+    assert_same_rows(percentile(signals, short_histogram=0), percentile(signals))
+
+
 def test_a_feature_on_which_everyone_agrees_has_no_standard_score(spark):
     inputs = inputs_of(spark, service_activity=[use("a", "same", 3), use("b", "same", 3), use("a", "own", 5)])
     scores = interest_standard_scores(spark, inputs).select("category", "uida", "z_score")
@@ -104,7 +120,9 @@ def test_a_feature_on_which_everyone_agrees_has_no_standard_score(spark):
 
 def test_unpivoting_stored_matrices_gives_back_the_non_zero_signals(spark, awkward_tables, tmp_path):
     interest_matrix_weekly(spark, awkward_tables, str(tmp_path))
-    assert_same_rows(unpivot_matrices(spark, str(tmp_path)), interest_signals(spark, awkward_tables).where(F.col("ck") != 0))
+    assert_same_rows(
+        unpivot_matrices(spark, str(tmp_path)), interest_signals(spark, awkward_tables).where(F.col("ck") != 0)
+    )
 
 
 def test_each_week_has_its_own_columns_and_a_rerun_replaces_only_its_own(spark, tmp_path):

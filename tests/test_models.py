@@ -38,7 +38,9 @@ def test_bounce_prediction(spark, medium_tables, tmp_path):
     sessions = f"SELECT dt, zuid, device, session_start, views = 1 AS bounced FROM ({SESSION_SUMMARIES})"
     assert_same_rows(result.drop("probability"), run_sql(medium_tables, f"{sessions} WHERE dt >= '{FIRST_HELD_OUT}'"))
 
-    rows, (quality,) = result.select("bounced", "probability").toArrow().to_pandas(), stored(spark, tmp_path / "quality")
+    rows, (quality,) = result.select("bounced", "probability").toArrow().to_pandas(), stored(
+        spark, tmp_path / "quality"
+    )
     assert auc(rows.bounced, rows.probability) >= 0.58
     assert abs(rows.probability.mean() - rows.bounced.mean()) <= 0.07
     assert quality["auc"] == pytest.approx(auc(rows.bounced, rows.probability), abs=1e-3)
@@ -63,7 +65,8 @@ def test_ad_click_prediction(spark, medium_tables):
     result = ad_click_prediction(spark, medium_tables)
     exposures = f"""SELECT uida, ads_id, prop_pos, count(*) AS shown, count(*) FILTER (event = 'click') AS n_clicks
                     FROM ({AD_EVENTS})
-                    WHERE event IN ('impression', 'click') AND uida <> '' AND ads_id IS NOT NULL AND dt >= '{FIRST_HELD_OUT}'
+                    WHERE event IN ('impression', 'click') AND uida <> '' AND ads_id IS NOT NULL
+                      AND dt >= '{FIRST_HELD_OUT}'
                     GROUP BY ALL"""
     assert_same_rows(result.drop("probability"), run_sql(medium_tables, exposures))
     events = [(n < clicks, probability) for *_, shown, clicks, probability in tuples(result) for n in range(shown)]
@@ -87,14 +90,18 @@ def test_campaign_category_inference(spark, medium_tables):
                     WHERE event = 'click' AND uida <> '' AND campaign <> ''
                     GROUP BY campaign"""
     assert_same_rows(result.drop("predicted_depth1"), run_sql(medium_tables, campaigns))
-    assert mean(listed == predicted for _, clickers, listed, predicted in tuples(result) if listed and clickers >= 10) >= 0.6
+    assert mean(
+        listed == predicted for _, clickers, listed, predicted in tuples(result) if listed and clickers >= 10
+    ) >= 0.6
 
     no_catalog = Inputs(medium_tables, campaign_catalog=read_table(spark, medium_tables, "campaign_catalog").limit(0))
     assert_same_rows(campaign_category_inference(spark, no_catalog).drop("listed_depth1"), result.drop("listed_depth1"))
 
 
 def test_interest_clusters(spark, medium_tables, tmp_path):
-    held = run_sql(medium_tables, f"SELECT DISTINCT uida, category FROM ({POSITIVE_SIGNALS}) WHERE uida <> ''").to_pandas()
+    held = run_sql(
+        medium_tables, f"SELECT DISTINCT uida, category FROM ({POSITIVE_SIGNALS}) WHERE uida <> ''"
+    ).to_pandas()
     flags = pd.crosstab(held.uida, held.category)
     vectors = flags.div(np.sqrt(flags.sum(axis=1)), axis=0)
     result = interest_clusters(spark, medium_tables, str(tmp_path)).toArrow().to_pandas().set_index("uida").sort_index()
@@ -113,7 +120,9 @@ def test_interest_clusters(spark, medium_tables, tmp_path):
 
 def test_category_recommendations_beat_the_most_popular(spark, medium_tables):
     known, later = defaultdict(set), defaultdict(set)
-    for row in sql_rows(medium_tables, f"SELECT *, week = max(week) OVER () AS is_last FROM ({POSITIVE_SIGNALS}) WHERE uida <> ''"):
+    for row in sql_rows(
+        medium_tables, f"SELECT *, week = max(week) OVER () AS is_last FROM ({POSITIVE_SIGNALS}) WHERE uida <> ''"
+    ):
         (later if row["is_last"] else known)[row["uida"]].add(row["category"])
     holders = Counter(category for held in known.values() for category in held)
     popular = sorted(holders, key=lambda category: (-holders[category], category))
@@ -135,23 +144,33 @@ def test_category_recommendations_beat_the_most_popular(spark, medium_tables):
 
 
 def test_recommendations_fill_up_from_other_groups_and_ignore_the_last_week(spark):
-    activity = [use("a", "X"), use("b", "Y"), use("b", "Z"), use("a", "Y", dt="2023-06-27"), use("c", "W", dt="2023-06-27")]
-    inputs = inputs_of(spark, service_activity=activity, taxonomy=[leaf("1", "X", 1, top="one"), leaf("2", "Y", 2, top="two")])
-    assert [row[:3] for row in tuples(category_recommendations(spark, inputs))] == [("a", 1, "Y"), ("a", 2, "Z"), ("b", 1, "X")]
+    activity = [
+        use("a", "X"), use("b", "Y"), use("b", "Z"), use("a", "Y", dt="2023-06-27"), use("c", "W", dt="2023-06-27")
+    ]
+    inputs = inputs_of(
+        spark, service_activity=activity, taxonomy=[leaf("1", "X", 1, top="one"), leaf("2", "Y", 2, top="two")]
+    )
+    assert [row[:3] for row in tuples(category_recommendations(spark, inputs))] == [
+        ("a", 1, "Y"), ("a", 2, "Z"), ("b", 1, "X")
+    ]
 
 
 def test_lookalike_audiences(spark, medium_tables, tmp_path):
     result = lookalike_audiences(spark, medium_tables, str(tmp_path))
     grid = """SELECT uida, department,
-                     EXISTS (FROM shopping_logs s WHERE s.uida = users.uida AND accounts_category_1 = department) AS is_seed
+                     EXISTS (FROM shopping_logs s WHERE s.uida = users.uida AND accounts_category_1 = department)
+                     AS is_seed
               FROM (SELECT DISTINCT uida FROM service_activity WHERE uida <> '') users,
-                   (SELECT DISTINCT accounts_category_1 AS department FROM shopping_logs WHERE department IS NOT NULL)"""
+                   (SELECT DISTINCT accounts_category_1 AS department FROM shopping_logs
+                    WHERE department IS NOT NULL)"""
     assert_same_rows(result.drop("score"), run_sql(medium_tables, grid))
 
     rows = result.toArrow().to_pandas()
     areas = {department: auc(part.is_seed, part.score) for department, part in rows.groupby("department")}
     assert rows.score.between(0, 1).all() and mean(areas.values()) >= 0.65
-    assert {row["department"]: row["auc"] for row in stored(spark, tmp_path / "quality")} == pytest.approx(areas, abs=0.005)
+    assert {
+        row["department"]: row["auc"] for row in stored(spark, tmp_path / "quality")
+    } == pytest.approx(areas, abs=0.005)
 
     is_shopper = F.col("uida").eqNullSafe(rows[rows.is_seed].uida.max())
     without_their_shopping = read_table(spark, medium_tables, "shopping_logs").where(~is_shopper)
@@ -164,7 +183,10 @@ def test_crawlers_in_disguise_and_shared_cookies_are_found(spark):
 
     def browse(zuid: str, agents: list[str], shortest: int, longest: int) -> list[dict]:
         seconds = np.cumsum([chance.randint(shortest, longest) for _ in range(40)])
-        return [view(zuid, clock_at(at), path=f"/{chance.randrange(30)}", access_useragent=chance.choice(agents)) for at in seconds]
+        return [
+            view(zuid, clock_at(at), path=f"/{chance.randrange(30)}", access_useragent=chance.choice(agents))
+            for at in seconds
+        ]
 
     log = [
         *(row for n in range(60) for row in browse(f"person{n}", ["Browser/1"], 3, 300)),
@@ -173,7 +195,9 @@ def test_crawlers_in_disguise_and_shared_cookies_are_found(spark):
         *browse("shared", [f"Browser/{n}" for n in range(20)], 1, 20),
         view("passer-by", ""),
     ]
-    verdicts = dict(tuples(automated_visitor_detection(spark, inputs_of(spark, page_views=log)).select("zuid", "verdict")))
+    verdicts = dict(
+        tuples(automated_visitor_detection(spark, inputs_of(spark, page_views=log)).select("zuid", "verdict"))
+    )
     assert (verdicts["disguised"], verdicts["shared"]) == ("crawler", "shared_cookie")
     assert Counter(verdicts.values()) == {"person": 61, "crawler": 5, "shared_cookie": 1}
 

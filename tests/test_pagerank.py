@@ -21,7 +21,8 @@ def stationary(moves: np.ndarray, damping: float) -> np.ndarray:
 
 def test_page_importance(spark, awkward_tables):
     steps = Counter(
-        ((row["host"], row["path"]), (row["next_host"], row["next_path"])) for row in sql_rows(awkward_tables, PAGE_SUCCESSORS)
+        ((row["host"], row["path"]), (row["next_host"], row["next_path"]))
+        for row in sql_rows(awkward_tables, PAGE_SUCCESSORS)
     )
     index = {page: place for place, page in enumerate(sorted({page for page, _ in steps}))}
     moves = np.zeros((len(index), len(index)))

@@ -45,12 +45,18 @@ def test_an_open_period_leaves_days_alone_that_the_log_no_longer_has(spark, tmp_
     assert stored_bounces(spark, tmp_path) == [(19, FRONT_PAGE, 1), (21, NEWS, 1)]
 
 
-@pytest.mark.parametrize(("job", "order"), [(bounce_rate_daily, ["url"]), (dwell.campaign_dwell_daily, ["utm_source", "utm_medium"])])
+@pytest.mark.parametrize(
+    ("job", "order"), [(bounce_rate_daily, ["url"]), (dwell.campaign_dwell_daily, ["utm_source", "utm_medium"])]
+)
 def test_report_files_are_in_order(spark, medium_tables, tmp_path, job, order):
     job(spark, medium_tables, str(tmp_path))
     assert len(list(tmp_path.glob("dt=*"))) == 14
     for day in tmp_path.glob("dt=*"):
-        rows = [tuple(row.values()) for file in sorted(files_in(day)) for row in pq.read_table(file, columns=order).to_pylist()]
+        rows = [
+            tuple(row.values())
+            for file in sorted(files_in(day))
+            for row in pq.read_table(file, columns=order).to_pylist()
+        ]
         assert rows == sorted(rows)
 
 
@@ -116,7 +122,9 @@ def test_history_does_not_depend_on_the_order_of_days_and_feeds_the_reports(spar
 
     changes = visit_history_upsert(spark, inputs, str(tmp_path))
     assert tuples(changes) == [("new", date(2023, 8, 31), "inserted"), ("stays", date(2023, 2, 28), "kept")]
-    merge_visits(history, frame(spark, "page_views", [view(zuid, "", dt="2023-01-01") for zuid in ("new", "long gone")]))
+    merge_visits(
+        history, frame(spark, "page_views", [view(zuid, "", dt="2023-01-01") for zuid in ("new", "long gone")])
+    )
     assert_same_rows(history.read(), changes.drop("change"))
 
     next_day = frame(spark, "page_views", [view(zuid, "", dt="2023-09-01") for zuid in ("new", "stays", "expires")])
@@ -138,7 +146,9 @@ def test_a_delivery_is_added_exactly_once(spark, tmp_path):
         ("b", "01", 1, 1, 10.0, 2, "inserted"),
         ("both", "01", 3, 3, 1.5, 6, "updated"),
     ]
-    assert tuples(spark.read.parquet(f"{output}/set_aside").select("delivery", "uida")) == [("feed-a", None), ("feed-b", "b")]
+    assert tuples(
+        spark.read.parquet(f"{output}/set_aside").select("delivery", "uida")
+    ) == [("feed-a", None), ("feed-b", "b")]
 
 
 def test_the_weekly_chain_resumes_and_refuses_a_half_written_feed(spark, tmp_path):
@@ -160,7 +170,9 @@ def test_the_weekly_chain_resumes_and_refuses_a_half_written_feed(spark, tmp_pat
     assert files_in(tmp_path) - files_in(tmp_path / "tiers") == finished
 
     tables["service_activity"] += [use(user, "X", dt="2023-06-27") for user in ("u", "w")]
-    assert tuples(weekly.logs_to_audience_tiers(spark, inputs_of(spark, **tables), output)) == [("2023-07-03", "01", 1, "X", 3, 2)]
+    assert tuples(
+        weekly.logs_to_audience_tiers(spark, inputs_of(spark, **tables), output)
+    ) == [("2023-07-03", "01", 1, "X", 3, 2)]
 
 
 def test_a_purge_removes_the_listed_users_and_nothing_else(spark, awkward_tables, tmp_path):

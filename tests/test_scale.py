@@ -57,16 +57,21 @@ def test_the_clock_bounds_what_windows_see_of_a_hot_visitor(spark):
     second = F.col("id") * 7919 % 86_400
     stamp = F.format_string("/2023:%02d:%02d:%02d", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
     one_view = frame(spark, "page_views", [view("hot", "")])
-    log = one_view.withColumn("id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(300_000)))).withColumn("access_time", stamp)
+    copies = one_view.withColumn("id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(300_000))))
+    log = copies.withColumn("access_time", stamp)
     assert landing_spans(clean_views(log)).count() == 48
     assert view_seconds(timed(campaign_views(log))).count() == 86_400
 
 
-def test_a_hot_visitors_touches_are_split_when_the_history_is_too_large_to_broadcast(spark, spark_setting, small_tables):
+def test_a_hot_visitors_touches_are_split_when_the_history_is_too_large_to_broadcast(
+    spark, spark_setting, small_tables
+):
     spark_setting("spark.sql.autoBroadcastJoinThreshold", -1)
     spark_setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     spark_setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    log = frame(spark, "page_views", [view("hot" if n % 20 else str(n), "10:00:00", tags=f"s/m/{n}") for n in range(4_000)])
+    log = frame(
+        spark, "page_views", [view("hot" if n % 20 else str(n), "10:00:00", tags=f"s/m/{n}") for n in range(4_000)]
+    )
     touches = utm_touches(spark, Inputs(small_tables, page_views=log.repartition(8)))
     assert len(touches.collect()) == 4_000
     assert "skew=true" in physical_plan(touches)

@@ -44,7 +44,13 @@ def test_sites_test_hosts_and_timeout_are_configurable(spark):
 
 
 def test_missing_times_come_first_and_ties_go_to_the_smallest_site(spark):
-    log = [view("a", "12:00:00"), view("a", "12:00:00"), view("a", "12:00:00", "news"), view("a", "10:00:00"), view("a", "")]
+    log = [
+        view("a", "12:00:00"),
+        view("a", "12:00:00"),
+        view("a", "12:00:00", "news"),
+        view("a", "10:00:00"),
+        view("a", ""),
+    ]
     labelled = sessionize_page_views(spark, inputs_of(spark, page_views=log))
     assert tuples(labelled.select("session_id", "visit", "pv", "site", "diff_ss")) == [
         ("a_0", 1, 2, FRONT_PAGE, None),
@@ -57,7 +63,10 @@ def test_missing_times_come_first_and_ties_go_to_the_smallest_site(spark):
 
 def test_a_funnel_advances_only_on_a_later_second_and_may_repeat_a_site(spark):
     log = [
-        *(view("through", clock, host) for clock, host in [("10:00:00", "www"), ("10:00:10", "news"), ("10:00:50", "www")]),
+        *(
+            view("through", clock, host)
+            for clock, host in [("10:00:00", "www"), ("10:00:10", "news"), ("10:00:50", "www")]
+        ),
         *(view("stuck", "10:00:00", host) for host in ("www", "news")),
     ]
     steps = [("front", FRONT_PAGE), ("news", NEWS), ("back", FRONT_PAGE)]
@@ -74,11 +83,15 @@ def test_a_trend_looks_back_beyond_its_period(spark):
 
 def test_any_table_can_be_sessionized_and_midnight_ends_a_session(spark):
     readings = spark.sql(
-        """VALUES ('hall', 1, TIMESTAMP_NTZ '2024-01-01 23:58:59.1', 'open'), ('hall', 1, TIMESTAMP_NTZ '2024-01-01 23:59:59.9', NULL),
-                  ('hall', 1, TIMESTAMP_NTZ '2024-01-02 00:00:00', 'shut'), ('hall', NULL, TIMESTAMP_NTZ '2024-01-02 00:00:00', 'shut')
+        """VALUES ('hall', 1, TIMESTAMP_NTZ '2024-01-01 23:58:59.1', 'open'),
+                  ('hall', 1, TIMESTAMP_NTZ '2024-01-01 23:59:59.9', NULL),
+                  ('hall', 1, TIMESTAMP_NTZ '2024-01-02 00:00:00', 'shut'),
+                  ('hall', NULL, TIMESTAMP_NTZ '2024-01-02 00:00:00', 'shut')
            AS t(room, door, seen, action)"""
     )
-    sessions = sessionize_events(spark, Inputs(events=readings), keys=["room", "door"], time="seen", kind="action", timeout_s=60)
+    sessions = sessionize_events(
+        spark, Inputs(events=readings), keys=["room", "door"], time="seen", kind="action", timeout_s=60
+    )
     assert tuples(sessions.select("session_id", "session_end", "n_events", "n_types")) == [
         ("hall_1_0", datetime(2024, 1, 1, 23, 59, 59), 2, 1),
         ("hall_1_1", datetime(2024, 1, 2), 1, 1),

@@ -37,7 +37,8 @@ def legacy_file(path, text: str, newline: str = "\n") -> str:
 
 
 def test_a_catalog_table_is_read_whatever_the_case_of_its_columns(spark):
-    log = frame(spark, "page_views", [view("a", "10:00:00"), view("b", "10:00:00", dt="2023-06-21")]).drop("received_at")
+    two_days = [view("a", "10:00:00"), view("b", "10:00:00", dt="2023-06-21")]
+    log = frame(spark, "page_views", two_days).drop("received_at")
     log.toDF(*map(str.upper, log.columns)).withColumn("DT", F.to_date("DT")).createOrReplaceTempView("raw_log")
     rows = read_table(spark, Inputs(page_views=CatalogTable("raw_log")), "page_views", Period(end=date(2023, 6, 20)))
     assert tuples(rows.select("dt", "zuid", "received_at")) == [(DAY, "a", None)]
@@ -63,7 +64,9 @@ def test_rejected_views_are_quarantined_unchanged(spark, tmp_path):
     page_view_validation(spark, inputs_of(spark, page_views=[view("a", "10:00:00"), *rejects]), str(tmp_path))
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     assert tuples(quarantine.select("verdict")) == [("anonymous",), ("no_host",), ("refresh",)]
-    assert_same_rows(read_table(spark, Inputs(page_views=quarantine), "page_views"), frame(spark, "page_views", rejects))
+    assert_same_rows(
+        read_table(spark, Inputs(page_views=quarantine), "page_views"), frame(spark, "page_views", rejects)
+    )
 
 
 def test_the_ad_lookup_is_built_from_outside_sources_and_replaced_whole(spark, small_tables, tmp_path):
@@ -105,20 +108,28 @@ def test_text_survives_a_round_trip_except_what_the_format_cannot_hold(spark, tm
     feed = FeedCsv(str(tmp_path / "feed_{dt:%Y%m%d}"), MONDAY)
     write_csv(frame(spark, "score_feed_a", [score(text, text) for text in [*kept, *lost]]), feed.path)
     assert feed.path.endswith("feed_20230703")
-    assert_same_rows(feed.load(spark), frame(spark, "score_feed_a", [score(text, text) for text in [*kept, *lost.values()]]))
+    assert_same_rows(
+        feed.load(spark), frame(spark, "score_feed_a", [score(text, text) for text in [*kept, *lost.values()]])
+    )
 
 
 @pytest.fixture
 def feed_files(tmp_path) -> tuple[FeedCsv, FeedCsv]:
-    legacy_file(tmp_path / "a_2023-07-03.csv", "code,uida,scoring,click,pageview\n001,회원, 1.5 ,1,2\n001,,1,1,1\n001,u,n/a,1,1\n")
+    legacy_file(
+        tmp_path / "a_2023-07-03.csv", "code,uida,scoring,click,pageview\n001,회원, 1.5 ,1,2\n001,,1,1,1\n001,u,n/a,1,1\n"
+    )
     legacy_file(tmp_path / "b_2023-07-02.csv", "uida,unique_key,scoring,quatile\n회원,001,2,05\nu,,1,\n")
-    return FeedCsv(str(tmp_path / "a_{dt}.csv"), MONDAY), FeedCsv(str(tmp_path / "b_{dt}.csv"), date(2023, 7, 2), multiline=False)
+    return FeedCsv(str(tmp_path / "a_{dt}.csv"), MONDAY), FeedCsv(
+        str(tmp_path / "b_{dt}.csv"), date(2023, 7, 2), multiline=False
+    )
 
 
 def test_faulty_feed_rows_are_quarantined_with_their_text(spark, feed_files, tmp_path):
     for _ in range(2):
         assert load_score_feeds(spark, *feed_files, str(tmp_path)).count() == 5
-    scores = spark.read.parquet(str(tmp_path / "scores")).select("feed", "file_date", "uida", "scoring", "quantile", "pageview")
+    scores = spark.read.parquet(str(tmp_path / "scores")).select(
+        "feed", "file_date", "uida", "scoring", "quantile", "pageview"
+    )
     assert tuples(scores) == [("a", MONDAY, "회원", 1.5, None, 2), ("b", date(2023, 7, 2), "회원", 2.0, "05", None)]
     quarantine = spark.read.parquet(str(tmp_path / "quarantine")).select("problem", "scoring")
     assert tuples(quarantine) == [("bad_number", "n/a"), ("no_code", "1"), ("no_user", "1")]
@@ -126,7 +137,9 @@ def test_faulty_feed_rows_are_quarantined_with_their_text(spark, feed_files, tmp
 
 def test_feeds_and_taxonomy_can_be_ranked_straight_from_their_files(spark, feed_files, tmp_path):
     inputs = Inputs(score_feed_a=feed_files[0], score_feed_b=feed_files[1])
-    sizes = audience_segment_sizes(spark, inputs, taxonomy=TaxonomyCsv(legacy_file(tmp_path / "tree.csv", TAXONOMY_FILE)))
+    sizes = audience_segment_sizes(
+        spark, inputs, taxonomy=TaxonomyCsv(legacy_file(tmp_path / "tree.csv", TAXONOMY_FILE))
+    )
     assert tuples(sizes) == [("001", 1, "야외", "산", None, ' 등산, "pro"', 2)]
 
 
@@ -159,7 +172,9 @@ def database(spark) -> ShoppingDatabase:
 
 def test_a_period_is_extracted_from_every_table_once(spark, database):
     rows = extract_shopping_logs(spark, database, period=Period(date(2023, 6, 19), date(2023, 6, 25)))
-    assert tuples(rows.selectExpr("log_name", "day(dt)", "uida", "length(accounts_category_2)", "accounts_category_3")) == [
+    assert tuples(
+        rows.selectExpr("log_name", "day(dt)", "uida", "length(accounts_category_2)", "accounts_category_3")
+    ) == [
         ("links", 20, "회원 ", 40_000, ""),
         ("links", 20, None, None, None),
         ("links", 20, None, None, None),
@@ -169,7 +184,9 @@ def test_a_period_is_extracted_from_every_table_once(spark, database):
 
 def test_the_period_and_columns_are_sent_to_the_database(spark, spark_setting, database, empty_tables):
     spark_setting("spark.sql.maxMetadataStringLength", 1_000)
-    signals = interest_signals(spark, Inputs(empty_tables, shopping_logs=database), period=Period(start=date(2023, 6, 24)))
+    signals = interest_signals(
+        spark, Inputs(empty_tables, shopping_logs=database), period=Period(start=date(2023, 6, 24))
+    )
     assert "*GreaterThanOrEqual(DT,20230624)" in physical_plan(signals)
     assert "NOT_NEEDED" not in physical_plan(signals)
     assert tuples(signals.select("week", "ck")) == [(date(2023, 6, 19), 2), (date(2023, 6, 26), 1)]

@@ -106,9 +106,13 @@ def test_campaign_dwell(spark, follow, log, in_time):
 
 def test_site_traffic(spark, follow, log, in_time):
     visitors = defaultdict(list)
-    for time, site, zuid in tuples(clean_views(read_table(spark, in_time, "page_views")).select("view_time", "site", "zuid").dropna()):
+    for time, site, zuid in tuples(
+        clean_views(read_table(spark, in_time, "page_views")).select("view_time", "site", "zuid").dropna()
+    ):
         for minutes in (0, 10, 20):
-            visitors[time.replace(minute=time.minute // 10 * 10, second=0) - timedelta(minutes=minutes), site].append(zuid)
+            visitors[
+                time.replace(minute=time.minute // 10 * 10, second=0) - timedelta(minutes=minutes), site
+            ].append(zuid)
     expected = sorted((*window, len(seen), len(set(seen))) for window, seen in visitors.items())
     assert tuples(follow(LiveSiteTraffic, log)) == expected
 
