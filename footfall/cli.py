@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.config import Config, load_config
 from footfall.models import ads as ad_models
+from footfall.models import automation
 from footfall.models import interests as interest_models
 from footfall.models import visitors as visitor_models
 from footfall.operators.scoring import SCORERS, Scorer
@@ -102,7 +103,8 @@ JOBS: tuple[Job, ...] = (
     purge.excluded_user_purge,
     visitor_models.bounce_prediction,
     visitor_models.return_visit_prediction,
-    visitor_models.automated_visitor_detection,
+    automation.automated_visitor_detection,
+    automation.bounce_rate_people_only,
     ad_models.ad_click_prediction,
     ad_models.campaign_category_inference,
     interest_models.interest_clusters,

@@ -1,4 +1,4 @@
-"""Models of visitor behaviour: who bounces, who comes back, and who is not a person."""
+"""Models of visitor behaviour: who bounces and who comes back."""
 
 from __future__ import annotations
 
@@ -14,10 +14,10 @@ from footfall.models.classifier import (
     train_classifier,
     with_probability,
 )
-from footfall.operators.cleaning import clean_views, timed
+from footfall.operators.cleaning import clean_views
 from footfall.operators.history import latest_visits
-from footfall.operators.sessions import Measure, mark_sessions
-from footfall.operators.visits import DEVICE_DAY, device_sessions
+from footfall.operators.sessions import Measure
+from footfall.operators.visits import device_sessions
 from footfall.period import ALL_DAYS, Period
 from footfall.rules import TRAFFIC, TrafficRules
 from footfall.sources.scratch import materialize, output_folder
@@ -27,11 +27,6 @@ from footfall.sources.versions import store_table
 _HABITS = ("active_share", "recent_activity", "absence", "views_per_day", "is_known", "known_absence")
 _DAILY_DECAY = 0.85
 
-_CRAWLER_AGENT = r"(?i)bot\b|crawl|spider"
-_QUICK_S = 10
-_READING_S = 60
-_DOUBT_PAUSES = 5
-
 
 def bounce_prediction(
     spark: SparkSession,
@@ -123,77 +118,3 @@ def return_visit_prediction(
     scored = materialize(with_probability(habits, output).select("zuid", "returned", "probability"))
     store_table(measure_quality(scored, F.col("returned"), F.lit(1)), f"{output}/quality")
     return scored
-
-
-def _pace(views: DataFrame, rules: TrafficRules) -> DataFrame:
-    """The shares of a visitor's pauses that are quick, as long as the next one, or long enough to read a page.
-
-    A few imagined pauses of no kind are counted in, so that a visitor with little to show looks like nothing special.
-    """
-    seconds = timed(views).select(*DEVICE_DAY, "second").distinct()
-    pause = F.col("gap")
-    kinds = {
-        "quick_share": pause <= _QUICK_S,
-        "steady_share": F.abs(pause - F.col("next_gap")) <= 1,
-        "reading_share": pause >= _READING_S,
-    }
-    shares = ((F.count_if(test) / (F.count("*") + _DOUBT_PAUSES)).alias(name) for name, test in kinds.items())
-    return mark_sessions(seconds, DEVICE_DAY, rules.timeout_s).where(~F.col("opens")).groupBy("zuid").agg(*shares)
-
-
-def automated_visitor_detection(
-    spark: SparkSession,
-    inputs: Inputs | str,
-    output: str | None = None,
-    *,
-    period: Period = ALL_DAYS,
-    rules: TrafficRules = TRAFFIC,
-) -> DataFrame:
-    """Store in ``<output>/verdicts`` whether each visitor id is a ``person``, a ``crawler`` or a ``shared_cookie``.
-
-    Crawlers that name themselves in their user agent teach a model what crawling looks like in pace and paths. That
-    model never sees a user agent, so its ``crawler_score`` also finds crawlers that pose as browsers. An id is a
-    shared cookie if it has over three times as many user agents as 95% of visitors stay within.
-    """
-    output = output_folder(spark, output)
-    agent = F.nullif(F.col("access_useragent"), F.lit(""))
-    views = materialize(
-        clean_views(read_table(spark, inputs, "page_views", period), rules).select(
-            *DEVICE_DAY,
-            "second",
-            F.xxhash64("host", "path").alias("page"),
-            F.when(agent.isNotNull(), F.xxhash64(agent)).alias("agent"),
-            agent.rlike(_CRAWLER_AGENT).alias("declared"),
-        )
-    )
-    pace = _pace(views, rules)
-    visitors = materialize(
-        views.groupBy("zuid")
-        .agg(
-            F.count("*").alias("views"),
-            F.count_distinct("agent").alias("user_agents"),
-            (F.count_distinct("page") / F.count("*")).alias("page_variety"),
-            (F.count_if("declared") * 2 > F.count("agent")).alias("declared_crawler"),
-        )
-        .join(pace, "zuid", "left")
-        .fillna(0.0)
-    )
-    usual_agents = visitors.agg(F.percentile_approx("user_agents", 0.95)).first()[0]
-    is_shared = F.col("user_agents") > 3 * (usual_agents or 1)
-
-    behaviour = ["page_variety", *pace.drop("zuid").columns]
-    examples = visitors.where(~is_shared).withColumns({"label": F.col("declared_crawler"), "weight": F.lit(1)})
-    train_classifier(examples, behaviour, output, penalty=1e-6)
-
-    is_crawler = F.col("declared_crawler") | (F.col("probability") > 0.5)
-    verdict = F.when(is_shared, "shared_cookie").when(is_crawler, "crawler").otherwise("person")
-    verdicts = with_probability(visitors, output).select(
-        "zuid",
-        verdict.alias("verdict"),
-        F.col("probability").alias("crawler_score"),
-        "declared_crawler",
-        "views",
-        "user_agents",
-        *behaviour,
-    )
-    return store_table(verdicts, f"{output}/verdicts")

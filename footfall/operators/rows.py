@@ -103,6 +103,29 @@ def rank_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | st
     return pieces.join(offsets, ["_group", "_piece"]).select(*rows.columns, rank.alias("rank"), "group_size")
 
 
+def subtotals(rows: DataFrame, levels: Sequence[Sequence[str]], person: str, sums: Sequence[str]) -> DataFrame:
+    """Grouping sets with ``sums`` and an exact count of distinct ``people``. ``level`` is the set's index.
+
+    Spark's own would shuffle every row once per set. Here rows are shuffled once, by person, who must therefore have a
+    bounded number of them; each task then counts its own people for all the sets.
+    """
+    keys = list(dict.fromkeys(key for level in levels for key in level))
+    in_level = {
+        key: F.when(F.col("level").isin([index for index, level in enumerate(levels) if key in level]), F.col(key))
+        for key in keys
+    }
+    totals = [F.sum(name).alias(name) for name in sums]
+    return (
+        rows.repartition(person)
+        .withColumn("level", F.explode(F.lit(list(range(len(levels))))))
+        .withColumns(in_level)
+        .groupBy(person, "level", *keys)
+        .agg(*totals)
+        .groupBy("level", *keys)
+        .agg(F.count("*").alias("people"), *totals)
+    )
+
+
 def exclude_users(rows: DataFrame, excluded: DataFrame) -> DataFrame:
     """Drop the rows whose ``uida`` is listed. A null in the list removes nobody, and rows without a user stay."""
     return rows.join(excluded.select("uida"), "uida", "left_anti").select(rows.columns)

@@ -7,8 +7,8 @@ user gets fewer neighbours than they could:
 * Two baskets of sizes ``a`` and ``b`` are similar exactly if they share a subset that is large enough for ``a + b``.
   Among the kinds that hold a subset, the smallest are therefore the best partners for all the others, and keeping
   those few loses nothing.
-* The rare baskets with too many subsets to list are matched through their rarest codes instead (prefix filtering,
-  Xiao et al., 2008), which is also exact.
+* Baskets with too many subsets to list are matched through their rarest codes instead (prefix filtering, Xiao et
+  al., 2008). Partners are tried in growing portions, and a kind stops looking as soon as it has enough.
 """
 
 from __future__ import annotations
@@ -22,10 +22,15 @@ from footfall.operators.rows import first_rows, spread
 from footfall.sources.scratch import materialize
 
 _SLACK = 1e-9
-_PARTS_PER_CODE = 16
+_PARTNERS_PER_PART = 20_000
+
+# The first portion of partners is as large as this many comparisons allow, and each next one is a multiple of it.
+_FIRST_COMPARISONS = 2_000_000
+_GROWTH = 16
 
 
 def _is_enough(overlap: Column, size: Column, other_size: Column, min_jaccard: float) -> Column:
+    """Whether baskets of these sizes are similar if they share ``overlap`` codes."""
     return overlap * (1 + min_jaccard) >= (size + other_size) * min_jaccard - _SLACK
 
 
@@ -56,40 +61,74 @@ def _pairs_by_subset(kinds: DataFrame, keep: int, min_jaccard: float, widest: in
     )
 
 
-def _pairs_by_rare_codes(kinds: DataFrame, min_jaccard: float, widest: int) -> DataFrame:
-    """The similar pairs in which a kind has more than ``widest`` codes, in both directions."""
-    held = kinds.where(F.col("size") >= min_jaccard * (widest + 1) - _SLACK).withColumn("code", F.explode("codes"))
-    rarity = held.groupBy("code").agg(F.count("*").alias("holders"))
+def _rarest_codes(kinds: DataFrame, min_jaccard: float) -> DataFrame:
+    """Each kind under its rarest codes: so many that a similar kind is sure to be listed under one of them too.
+
+    ``left`` counts the basket's codes from this one on, and ``bits`` folds all its codes into 64 bits.
+    """
+    held = kinds.withColumn("code", F.explode("codes"))
     basket = Window.partitionBy("kind")
+    left = F.col("size") - F.row_number().over(basket.orderBy("count", "code")) + 1
     code_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("code"), F.lit(64)))
-    # If this is the rarest code that two baskets share, they share at most the codes that are ``left`` from here on.
-    left = F.col("size") - F.row_number().over(basket.orderBy("holders", "code")) + 1
-    rare = materialize(
-        held.join(rarity, "code")
-        .select("code", "kind", "size", "codes", left.alias("left"), F.bit_or(code_bit).over(basket).alias("bits"))
+    return (
+        held.join(held.groupBy("code").count(), "code")
+        .withColumns({"left": left, "bits": F.bit_or(code_bit).over(basket)})
         .where(F.col("left") >= min_jaccard * F.col("size") - _SLACK)
+        .select("code", "kind", "size", "codes", "twins", "left", "bits")
     )
 
+
+def _pairs_by_rare_code(few: DataFrame, many: DataFrame, min_jaccard: float, parts: int) -> DataFrame:
+    """The similar pairs between two selections of ``_rarest_codes``, with every code's work split into ``parts``."""
+
     def is_enough(overlap: Column) -> Column:
         return _is_enough(overlap, F.col("size"), F.col("other_size"), min_jaccard)
 
-    wide = rare.where(F.col("size") > widest).withColumn("part", F.explode(F.lit(list(range(_PARTS_PER_CODE)))))
-    partners = _as_other(rare.withColumn("part", F.pmod(F.hash("kind"), F.lit(_PARTS_PER_CODE))), "code", "part")
+    in_every_part = few.withColumn("part", F.explode(F.lit(list(range(parts)))))
+    in_one_part = many.withColumn("part", F.pmod(F.hash("kind"), F.lit(parts)))
     # Every bit that is set for only one of the baskets is at least one code that they do not share.
     lone_bits = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits")))
     most_by_bits = (F.col("size") + F.col("other_size") - lone_bits) / 2
-    both_ways = F.array(
-        F.struct("kind", "other_kind"), F.struct(F.col("other_kind").alias("kind"), F.col("kind").alias("other_kind"))
-    )
     return (
-        wide.join(partners, ["code", "part"])
-        .where(F.col("other_size") <= F.col("size"))
+        in_every_part.join(_as_other(in_one_part, "code", "part"), ["code", "part"])
         .where(is_enough(F.least("left", "other_left")) & is_enough(most_by_bits))
         .where(is_enough(F.size(F.array_intersect("codes", "other_codes"))))
-        .select(F.inline(both_ways))
+        .select("kind", "other_kind")
     )
 
 
+def _few_per_kind(pairs: DataFrame, count: int) -> DataFrame:
+    place = F.dense_rank().over(Window.partitionBy("kind").orderBy("other_kind"))
+    placed = pairs.where(F.col("kind") != F.col("other_kind")).withColumn("place", place)
+    return materialize(placed.where(F.col("place") <= count).drop("place").distinct())
+
+
+def _add_wide_pairs(pairs: DataFrame, kinds: DataFrame, neighbours: int, min_jaccard: float, widest: int) -> DataFrame:
+    """Top up the kinds that are short of partners with pairs in which a basket has more than ``widest`` codes."""
+    is_wide = F.col("size") > widest
+    eligible = kinds.where(F.col("size") >= min_jaccard * (widest + 1) - _SLACK)
+    population, wide = eligible.agg(F.count("*"), F.count_if(is_wide)).first()
+    if not wide:
+        return pairs
+
+    listed = materialize(_rarest_codes(eligible, min_jaccard))
+    turn = F.pmod(F.xxhash64("kind"), F.lit(population))
+    seekers = listed.where(F.col("twins") <= neighbours)
+    tried, portion = 0, max(_GROWTH, _FIRST_COMPARISONS // wide)
+    while tried < population:
+        satisfied = pairs.groupBy("kind").count().where(F.col("count") >= neighbours)
+        seekers = materialize(seekers.join(satisfied, "kind", "left_anti"))
+        if seekers.isEmpty():
+            break
+        partners = listed.where(turn.between(tried, tried + portion - 1))
+        parts = min(portion, population - tried) // _PARTNERS_PER_PART + 1
+        for_wide = _pairs_by_rare_code(seekers.where(is_wide), partners, min_jaccard, parts)
+        for_narrow = _pairs_by_rare_code(partners.where(is_wide), seekers.where(~is_wide), min_jaccard, parts)
+        pairs = _few_per_kind(pairs.union(for_wide).union(for_narrow.select("other_kind", "kind")), neighbours)
+        tried, portion = tried + portion, portion * _GROWTH
+    return pairs
+
+
 def similar_users(baskets: DataFrame, neighbours: int, min_jaccard: float, *, widest_listed: int = 10) -> DataFrame:
     """Up to ``neighbours`` similar users for each ``uida``, not always the nearest, with the exact ``jaccard``.
 
@@ -106,12 +145,8 @@ def similar_users(baskets: DataFrame, neighbours: int, min_jaccard: float, *, wi
         .withColumns({"size": F.size("codes"), "kind": F.monotonically_increasing_id()})
     )
 
-    found = _pairs_by_subset(kinds, keep, min_jaccard, widest_listed).union(
-        _pairs_by_rare_codes(kinds, min_jaccard, widest_listed)
-    )
-    place = F.dense_rank().over(Window.partitionBy("kind").orderBy("other_kind"))
-    others = found.where(F.col("kind") != F.col("other_kind")).withColumn("place", place)
-    pairs = others.where(F.col("place") <= neighbours).drop("place").distinct().union(kinds.select("kind", "kind"))
+    pairs = _few_per_kind(_pairs_by_subset(kinds, keep, min_jaccard, widest_listed), neighbours)
+    pairs = _add_wide_pairs(pairs, kinds, neighbours, min_jaccard, widest_listed).union(kinds.select("kind", "kind"))
 
     overlap = F.size(F.array_intersect("codes", "other_codes"))
     jaccard = overlap / (F.col("size") + F.col("other_size") - overlap)

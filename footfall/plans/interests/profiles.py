@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.text import is_filled
 from footfall.operators.catalogs import LEAF, first_listings, leaves
-from footfall.operators.rows import exclude_users, first_rows
+from footfall.operators.rows import exclude_users, first_rows, subtotals
 from footfall.period import ALL_DAYS, Period
 from footfall.plans.interests.signals import interest_signals
 from footfall.rules import INTEREST, InterestRules
@@ -55,17 +55,8 @@ def interest_taxonomy_rollup(
     """
     tree = first_listings(read_table(spark, inputs, "taxonomy"), LEAF).select("category", *LEVELS)
     nodes = [["week", *LEVELS[:depth]] for depth in range(1, len(LEVELS) + 1)]
-    return (
-        positive_signals(spark, inputs, period, rules)
-        .join(tree, "category")
-        .groupingSets(nodes, "week", *LEVELS)
-        .agg(
-            (len(LEVELS) - F.bit_count(F.grouping_id())).alias("level"),
-            F.count_distinct("uida").alias("users"),
-            F.sum("ck").alias("ck"),
-        )
-        .select("week", "level", *LEVELS, "users", "ck")
-    )
+    totals = subtotals(positive_signals(spark, inputs, period, rules).join(tree, "category"), nodes, "uida", ["ck"])
+    return totals.select("week", (F.col("level") + 1).alias("level"), *LEVELS, F.col("people").alias("users"), "ck")
 
 
 def interest_weekly_drift(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import arrived_after, day_number
 from footfall.functions.numbers import percent
 from footfall.operators.cleaning import clean_views
+from footfall.operators.rows import subtotals
 from footfall.operators.visits import count_bounces, device_sessions, landing_spans, with_bounce_rate
 from footfall.period import ALL_DAYS, Period
 from footfall.rules import TRAFFIC, TrafficRules
@@ -110,15 +112,12 @@ def bounce_rate_breakdown(
     A column that is totalled over is null. ``visitors`` is exact at every level.
     """
     sessions = device_sessions(clean_views(read_table(spark, inputs, "page_views", period), rules), rules)
-    return (
-        sessions.cube("dt", "device", "landing_site")
-        .agg(
-            F.count("*").alias("sessions"),
-            F.count_if(F.col("views") == 1).alias("bounces"),
-            F.count_distinct("zuid").alias("visitors"),
-        )
-        .withColumn("bounce_rate", percent(F.col("bounces"), F.col("sessions")))
-    )
+    figures = {"sessions": F.lit(1), "bounces": (F.col("views") == 1).cast("int")}
+    keys = ("dt", "device", "landing_site")
+    every_subset = [subset for size in range(len(keys) + 1) for subset in combinations(keys, size)]
+    rate = percent(F.col("bounces"), F.col("sessions"))
+    totals = subtotals(sessions.withColumns(figures), every_subset, "zuid", list(figures))
+    return totals.select(*keys, *figures, F.col("people").alias("visitors"), rate.alias("bounce_rate"))
 
 
 def bounce_rate_trend(

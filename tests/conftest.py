@@ -18,6 +18,15 @@ pytest.register_assert_rewrite("tests.compare")
 settings.register_profile("spark", max_examples=8, deadline=None, derandomize=True, database=None)
 settings.load_profile("spark")
 
+# These cut Spark's fixed cost per job, which is nearly all the time that the tests take.
+MANY_SMALL_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseTransparentHugePages",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -27,8 +36,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=MANY_SMALL_JOBS)
         .config("spark.sql.warehouse.dir", str(work / "warehouse"))
         # A zone with daylight saving, to show that no result depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")

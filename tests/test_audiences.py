@@ -110,7 +110,9 @@ def test_similar_users_against_all_pairs(spark, medium_tables, empty_tables):
 
 
 @pytest.mark.parametrize(("min_jaccard", "widest_listed"), [(0.5, 10), (0.5, 4), (0.7, 6)])
-def test_twins_and_wide_baskets_lose_no_neighbours(spark, min_jaccard, widest_listed):
+def test_twins_and_wide_baskets_lose_no_neighbours(spark, monkeypatch, min_jaccard, widest_listed):
+    # With no comparisons to spare, even these few partners are tried in several portions.
+    monkeypatch.setattr("footfall.operators.similarity._FIRST_COMPARISONS", 0)
     chance, codes = random.Random(3), [f"{n:03}" for n in range(90)]
     baskets = {f"twin{n}": set(codes[:4]) for n in range(150)}
     for family in range(70):

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from footfall import Inputs
 from footfall.models.ads import ad_click_prediction, campaign_category_inference
+from footfall.models.automation import automated_visitor_detection, bounce_rate_people_only
 from footfall.models.interests import category_recommendations, interest_clusters, lookalike_audiences
-from footfall.models.visitors import automated_visitor_detection, bounce_prediction, return_visit_prediction
+from footfall.models.visitors import bounce_prediction, return_visit_prediction
 from footfall.plans.interests.plain_sql import AD_DIMENSION_LOAD, AD_EVENTS, POSITIVE_SIGNALS
+from footfall.plans.traffic.bounce import bounce_rate_daily
 from footfall.plans.traffic.plain_sql import KEPT_VIEWS, SESSION_SUMMARIES
 from footfall.sources.tables import read_table
 from footfall.sources.versions import VersionedFolder
@@ -195,12 +197,14 @@ def test_crawlers_in_disguise_and_shared_cookies_are_found(spark):
         *browse("shared", [f"Browser/{n}" for n in range(20)], 1, 20),
         view("passer-by", ""),
     ]
-    verdicts = dict(
-        tuples(automated_visitor_detection(spark, inputs_of(spark, page_views=log)).select("zuid", "verdict"))
-    )
+    inputs = inputs_of(spark, page_views=log)
+    verdicts = dict(tuples(automated_visitor_detection(spark, inputs).select("zuid", "verdict")))
     assert (verdicts["disguised"], verdicts["shared"]) == ("crawler", "shared_cookie")
     assert Counter(verdicts.values()) == {"person": 61, "crawler": 5, "shared_cookie": 1}
 
+    people = inputs_of(spark, page_views=[row for row in log if verdicts[row["zuid"]] == "person"])
+    assert_same_rows(bounce_rate_people_only(spark, inputs), bounce_rate_daily(spark, people))
+
 
 PREDICTED = {
     bounce_prediction: "probability",
