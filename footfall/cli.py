@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
@@ -166,6 +167,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, with the job's docstring as its help."""
     parser = argparse.ArgumentParser(prog="footfall", description="Clickstream and audience analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
@@ -208,5 +210,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("footfall").setLevel(logging.INFO)
     run(build_session(f"footfall {options.job.__name__}"), options)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tomllib
 from dataclasses import dataclass, field
+from datetime import date
 from pathlib import Path
 from typing import Any
 
@@ -12,6 +13,7 @@ from footfall.rules import INTEREST, TRAFFIC, InterestRules, SiteRule, TrafficRu
 from footfall.sources.database import ShoppingDatabase
 from footfall.sources.legacy_csv import FeedCsv, TaxonomyCsv
 from footfall.sources.tables import CatalogTable, External, Source
+from footfall.sources.versions import LatestVersion
 
 _SOURCE_KINDS = {
     "table": CatalogTable,
@@ -19,11 +21,14 @@ _SOURCE_KINDS = {
     "taxonomy_csv": TaxonomyCsv,
     "feed_csv": FeedCsv,
     "shopping_database": ShoppingDatabase,
+    "latest_version": LatestVersion,
 }
 
 
 @dataclass(frozen=True)
 class Config:
+    """The folder of input tables, the tables that come from elsewhere, and the rules."""
+
     folder: str | None = None
     sources: dict[str, Source] = field(default_factory=dict)
     traffic: TrafficRules = TRAFFIC
@@ -42,6 +47,8 @@ def _resolve(value: Any) -> Any:
 def _source(kind: str, **settings: Any) -> Source:
     if kind not in _SOURCE_KINDS:
         raise ValueError(f"Unknown kind of source {kind!r}; choose from {', '.join(_SOURCE_KINDS)}")
+    if isinstance(settings.get("day"), str):
+        settings["day"] = date.fromisoformat(settings["day"])
     return _SOURCE_KINDS[kind](**settings)
 
 

@@ -20,8 +20,10 @@ def set_sketch(column: str) -> Column:
 
 
 def union_size(first: str, second: str) -> Column:
+    """The estimated number of values in either of two ``set_sketch`` columns."""
     return F.theta_sketch_estimate(F.theta_union(first, second, _LOG2_ENTRIES))
 
 
 def intersection_size(first: str, second: str) -> Column:
+    """The estimated number of values in both of two ``set_sketch`` columns."""
     return F.theta_sketch_estimate(F.theta_intersection(first, second))

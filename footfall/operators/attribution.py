@@ -100,6 +100,7 @@ def dwell_per_campaign(users: DataFrame) -> DataFrame:
 
 
 def with_average_duration(totals: DataFrame) -> DataFrame:
+    """Add the unrounded minutes per visitor."""
     return totals.withColumn("avg_duration", F.col("total_duration") / F.col("uv"))
 
 

@@ -28,6 +28,7 @@ def memberships(feeds: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 
 def user_baskets(members: DataFrame) -> DataFrame:
+    """One row per ``uida``, with their sorted, distinct ``codes``."""
     return members.groupBy("uida").agg(F.sort_array(F.collect_set("code")).alias("codes"))
 
 

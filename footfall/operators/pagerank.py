@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.sources.scratch import materialize
 
+_logger = logging.getLogger(__name__)
+
 _STEPS_PER_CHECK = 6
 
 
@@ -79,5 +83,6 @@ def page_rank(
             F.count("*") / F.sum(F.col("weight") * F.col("jump_chance")),
             F.max(F.abs(1 - F.col("previous") / F.col("weight"))),
         ).first()
+        _logger.info("PageRank weights changed by at most %s", change)
         if change is None or change <= tolerance:
             return nodes.join(state.select("node", (F.col("weight") / total).alias("importance")), "node")

@@ -15,6 +15,7 @@ _ROWS_WORTH_A_TASK = 10_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -29,6 +29,8 @@ SIGNAL = ("week", "uida", "category", "type")
 
 
 class Catalogs(NamedTuple):
+    """The lookup tables, each under its name as an input."""
+
     ad_catalog: DataFrame
     campaign_catalog: DataFrame
     category_map: DataFrame
@@ -36,12 +38,16 @@ class Catalogs(NamedTuple):
 
 
 class ActivityLogs(NamedTuple):
+    """The three logs, stored or streaming, each under its name as an input."""
+
     service_activity: DataFrame
     shopping_logs: DataFrame
     ad_events: DataFrame
 
 
 class Evidence(NamedTuple):
+    """The usable rows of each log."""
+
     service: DataFrame
     shopping: DataFrame
     ads: DataFrame
@@ -95,6 +101,7 @@ def ad_evidence(events: DataFrame, catalogs: Catalogs, rules: InterestRules = IN
 
 
 def gather_evidence(logs: ActivityLogs, catalogs: Catalogs, rules: InterestRules = INTEREST) -> Evidence:
+    """Filter the logs and give every remaining row its category."""
     def categorized(rows: DataFrame) -> DataFrame:
         return map_categories(rows.dropna(subset="raw_category"), catalogs.category_map).drop("raw_category")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,8 @@ from footfall.sources.scratch import output_folder
 from footfall.sources.tables import Inputs, read_table
 from footfall.sources.versions import VersionedTable
 
+_logger = logging.getLogger(__name__)
+
 _TOTALS_SCHEMA = (
     "uida string, unique_key string, pageview bigint, click bigint, scoring decimal(30,6), "
     "first_delivery string, last_delivery string"
@@ -99,6 +102,7 @@ def apply_delivery(feed: DataFrame, delivery: str, folder: str) -> None:
     """
     totals = totals_table(feed.sparkSession, folder)
     if totals.has_applied(delivery):
+        _logger.warning("Delivery %s has been applied to %s before, and is skipped", delivery, folder)
         return
     rows = common_columns(feed)
     is_keyed = F.col("uida").isNotNull() & F.col("unique_key").isNotNull()

@@ -14,6 +14,7 @@ def through_csv(column: str) -> str:
 
 
 def count_of(column: str) -> str:
+    """A feed's text column as a whole number, or null."""
     return f"CASE WHEN regexp_full_match({column}, ' *-?[0-9]{{1,9}} *') THEN CAST({column} AS BIGINT) END"
 
 

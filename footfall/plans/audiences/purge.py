@@ -23,6 +23,8 @@ class PurgeError(RuntimeError):
 
 
 class PurgeCounts(NamedTuple):
+    """What a purge did to one table."""
+
     rows_before: int
     rows_removed: int
     rows_after: int

@@ -20,6 +20,7 @@ from footfall.sources.scratch import materialize, output_folder
 from footfall.sources.tables import Inputs, Source, read_table
 from footfall.sources.versions import VersionedFolder
 
+# A ranking that is given no date gets this one, so that a trial is repeatable. Scheduled runs pass their own.
 DEFAULT_OUTPUT_DATE = date(2023, 7, 3)
 
 RANKING_COLUMNS = (*PAIR, "pageview", "click", "pvck", "rank", "rank_group", "score_scaling", "quantile")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from footfall.sources.partitions import no_rows, read_partitions
 from footfall.sources.scratch import output_folder
 from footfall.sources.tables import Inputs, last_day, read_table
 
+_logger = logging.getLogger(__name__)
+
 _SCORED = "scored-"
 _RANKED = "ranked"
 _SIZED = "sized"
@@ -64,6 +67,7 @@ def logs_to_audience_tiers(
 
     scored = [step.removeprefix(_SCORED) for step in finished.steps() if step.startswith(_SCORED)]
     if scored:
+        _logger.info("Resuming after the stages %s", finished.steps())
         day = date.fromisoformat(scored[0])
     else:
         scores = interest_scores_weekly(spark, inputs, f"{output}/scores", period=period, scorer=scorer, rules=rules)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from footfall.sources.partitions import publish_days, read_partitions, replace_p
 from footfall.sources.scratch import materialize, output_folder
 from footfall.sources.tables import Inputs, distinct_days, read_table
 
+_logger = logging.getLogger(__name__)
+
 DWELL_ORDER = (*UTM_TAGS, "user_seg")
 
 
@@ -108,6 +111,7 @@ def campaign_dwell_backfill(
         report = dwell_report(log.where(in_step), last_visits.where(in_step), rules)
         replace_partitions(report.orderBy("dt", *DWELL_ORDER), output, days)
         finished.record(*days)
+        _logger.info("Backfilled %s to %s", days[0], days[-1])
     return read_partitions(spark, output, dwell_report(log, last_visits, rules).schema).where(period.contains("dt"))
 
 

@@ -19,6 +19,7 @@ from footfall.sources.versions import store_table
 def read_ad_dimension(
     spark: SparkSession, inputs: Inputs | str, rules: InterestRules, *, strict: bool = False
 ) -> DataFrame:
+    """The lookup from ad to category, computed from the current catalogs."""
     names = ("ad_catalog", "campaign_catalog", "taxonomy")
     return ad_dimension(*(read_table(spark, inputs, name, strict=strict) for name in names), rules)
 

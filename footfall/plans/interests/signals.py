@@ -22,14 +22,17 @@ from footfall.sources.tables import Inputs, read_table
 
 
 def read_catalogs(spark: SparkSession, inputs: Inputs | str) -> Catalogs:
+    """The four lookup tables that interest signals need."""
     return Catalogs(*(read_table(spark, inputs, name) for name in Catalogs._fields))
 
 
 def read_activity_logs(spark: SparkSession, inputs: Inputs | str, period: Period = ALL_DAYS) -> ActivityLogs:
+    """The period's rows of the three activity logs."""
     return ActivityLogs(*(read_table(spark, inputs, name, period) for name in ActivityLogs._fields))
 
 
 def read_evidence(spark: SparkSession, inputs: Inputs | str, period: Period, rules: InterestRules) -> Evidence:
+    """The period's log rows that count as interest, with their categories."""
     return gather_evidence(read_activity_logs(spark, inputs, period), read_catalogs(spark, inputs), rules)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 from itertools import combinations
 
@@ -19,6 +20,8 @@ from footfall.sources.partitions import publish_days, read_partitions, replace_p
 from footfall.sources.scratch import materialize, output_folder
 from footfall.sources.tables import Inputs, distinct_days, read_table
 
+_logger = logging.getLogger(__name__)
+
 
 def bounce_report(log: DataFrame, rules: TrafficRules = TRAFFIC, *, merge_devices: bool = True) -> DataFrame:
     """The rows of ``bounce_rate_daily`` for any raw log."""
@@ -71,6 +74,7 @@ def correct_bounce_report(
     if received_since is not None:
         late = late.where(F.col("received_at") >= F.lit(received_since.isoformat()).cast("timestamp_ntz"))
     days = distinct_days(late)
+    _logger.info("Correcting the days with late rows: %s", days)
 
     corrected = bounce_report(log.where(F.col("dt").isin(days)), rules)
     replace_partitions(corrected.orderBy("dt", "url"), output, days)

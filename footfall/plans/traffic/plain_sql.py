@@ -141,7 +141,9 @@ def session_views_of(condition: str, tie_break: str = "site") -> str:
         FROM placed
         WINDOW on_device AS (PARTITION BY dt, zuid, device ORDER BY place)
     )
-    SELECT *, count(*) FILTER (pause IS NULL OR pause > 1800) OVER (ORDER BY place) AS session FROM paused
+    SELECT *, max(CASE WHEN pause IS NULL OR pause > 1800 THEN place END) OVER on_device AS session
+    FROM paused
+    WINDOW on_device AS (PARTITION BY dt, zuid, device ORDER BY place)
     """
 
 

@@ -21,7 +21,7 @@ _MERGED_THROUGH = "through-"
 
 
 def history_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """The table that ``visit_history_upsert`` maintains. It can serve as the source of ``visit_history``."""
+    """The table that ``visit_history_upsert`` maintains. Other jobs read it through ``LatestVersion``."""
     return VersionedTable(spark, folder, "zuid string, last_visit date", keys=["zuid"])
 
 

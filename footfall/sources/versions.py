@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
@@ -25,6 +26,8 @@ _FOLDER_NAME = re.compile(r"v(?P<number>\d+)-(?P<kind>whole|changes)-(?P<label>[
 
 
 class Version(NamedTuple):
+    """One change. It holds either the whole result or only the rows that it inserts and replaces."""
+
     number: int
     is_whole: bool
     label: str
@@ -116,10 +119,6 @@ class VersionedTable(VersionedFolder):
         latest = F.max_by(F.struct(*self.schema.names), "_version").alias("row")
         return self._overlay(rows, reduce(DataFrame.union, changes).groupBy(self.keys).agg(latest).select("row.*"))
 
-    def load(self, spark: SparkSession) -> DataFrame:
-        """The current rows, so that the table can be the source of another job's input."""
-        return self.read()
-
     def replace(self, rows: DataFrame, label: str) -> None:
         self._write(rows, label, whole=True)
 
@@ -136,6 +135,19 @@ class VersionedTable(VersionedFolder):
             self.replace(self.read(), "compacted")
 
 
+@dataclass(frozen=True)
+class LatestVersion:
+    """A versioned table that is always replaced as a whole, such as the visit history, as the source of an input."""
+
+    folder: str
+
+    def load(self, spark: SparkSession) -> DataFrame:
+        versions = VersionedFolder(spark, self.folder)
+        if len(versions.in_force()) > 1:
+            raise ValueError(f"The table in {self.folder} has upserts; read it as a VersionedTable with its keys")
+        return spark.read.parquet(versions.latest())
+
+
 def store_table(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the versioned table in a folder by the rows, and return the stored copy."""
     table = VersionedTable(rows.sparkSession, folder, rows.schema)

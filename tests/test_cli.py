@@ -24,6 +24,7 @@ def footfall(spark):
 def test_the_example_configuration_spells_out_the_defaults(monkeypatch):
     # The password is made up for the test.
     monkeypatch.setenv("SHOP_DB_PASSWORD", "not-a-real-password")
+    monkeypatch.setenv("FEED_B_DAY", "2023-07-02")
     config = load_config(REPOSITORY / "examples" / "portal.toml")
     assert (config.traffic, config.interest) == (TRAFFIC, INTEREST)
     assert config.sources["score_feed_b"].path.endswith("article_scores_20230702.csv")

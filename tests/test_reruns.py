@@ -15,7 +15,7 @@ from footfall.plans.traffic.visitors import history_table, merge_visits, visit_h
 from footfall.rules import FRONT_PAGE, NEWS
 from footfall.sources import files
 from footfall.sources.legacy_csv import IncompleteFeedError
-from footfall.sources.versions import VersionedTable
+from footfall.sources.versions import LatestVersion, VersionedTable
 from tests.compare import assert_same_rows, tuples
 from tests.faults import stopped_at
 from tests.rows import frame, inputs_of, leaf, read_rows, score, use, view
@@ -104,6 +104,8 @@ def test_a_version_counts_only_once_committed_and_old_ones_are_folded_away(spark
         upsert(label, first, last)
     assert tuples(table.read()) == [(0, "a"), (1, "b"), (2, "c"), (3, "b")]
     assert table.superseded() == []
+    with pytest.raises(ValueError, match="has upserts"):
+        LatestVersion(str(tmp_path)).load(spark)
 
     upsert("d", 3, 4)
     assert tuples(table.read()) == [(0, "a"), (1, "b"), (2, "c"), (3, "d"), (4, "d")]
@@ -128,7 +130,7 @@ def test_history_does_not_depend_on_the_order_of_days_and_feeds_the_reports(spar
     assert_same_rows(history.read(), changes.drop("change"))
 
     next_day = frame(spark, "page_views", [view(zuid, "", dt="2023-09-01") for zuid in ("new", "stays", "expires")])
-    segments = visitor_recency_segments(spark, Inputs(page_views=next_day, visit_history=history))
+    segments = visitor_recency_segments(spark, Inputs(page_views=next_day, visit_history=LatestVersion(str(tmp_path))))
     assert tuples(segments.select("user_seg", "visitors")) == [("active", 1), ("new", 1), ("return", 1)]
 
 
