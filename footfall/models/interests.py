@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from footfall.functions.text import is_filled
 from footfall.models.classifier import measure_quality
 from footfall.operators.catalogs import LEAF, first_listings
-from footfall.operators.rows import first_rows, rank_rows
+from footfall.operators.rows import first_rows, rank_rows, spread
 from footfall.period import ALL_DAYS, Period
 from footfall.plans.interests.profiles import positive_signals
 from footfall.rules import INTEREST, InterestRules
@@ -26,14 +26,17 @@ _EVERYONE = "everyone"
 
 def _assign_clusters(users: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Fit on the commonest categories, of which Spark keeps 2**18, so that the centres have a bounded size."""
-    if users.isEmpty():
+    population = users.count()
+    if not population:
         return users.withColumn("cluster", F.lit(0))
     stages = [
         CountVectorizer(inputCol="held", outputCol="flags"),
         Normalizer(inputCol="flags", outputCol="features"),
         KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3, predictionCol="cluster"),
     ]
-    return materialize(Pipeline(stages=stages).fit(users).transform(users).select(*users.columns, "cluster"))
+    # The seed only picks the same starting centres again if the users come in the same order.
+    model = Pipeline(stages=stages).fit(spread(users, "uida", count=population).sortWithinPartitions("uida"))
+    return materialize(model.transform(users).select(*users.columns, "cluster"))
 
 
 def interest_clusters(

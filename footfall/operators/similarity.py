@@ -142,7 +142,7 @@ def similar_users(baskets: DataFrame, neighbours: int, min_jaccard: float, *, wi
         first_rows(baskets, ["codes"], ["uida"], keep)
         .groupBy("codes")
         .agg(F.collect_list("uida").alias("members"), F.count("*").alias("twins"))
-        .withColumns({"size": F.size("codes"), "kind": F.monotonically_increasing_id()})
+        .withColumns({"size": F.size("codes"), "kind": F.xxhash64("codes")})
     )
 
     pairs = _few_per_kind(_pairs_by_subset(kinds, keep, min_jaccard, widest_listed), neighbours)
@@ -150,7 +150,7 @@ def similar_users(baskets: DataFrame, neighbours: int, min_jaccard: float, *, wi
 
     overlap = F.size(F.array_intersect("codes", "other_codes"))
     jaccard = overlap / (F.col("size") + F.col("other_size") - overlap)
-    best_first = F.sort_array(F.collect_list(F.struct("jaccard", "neighbour")), asc=False)
+    best_first = F.sort_array(F.collect_set(F.struct("jaccard", "neighbour")), asc=False)
     pools = materialize(
         pairs.join(_as_other(kinds), "other_kind")
         .join(kinds, "kind")
