@@ -116,6 +116,13 @@ JOBS: tuple[Job, ...] = (
 )
 
 
+def _config_file(path: str) -> Config:
+    try:
+        return load_config(path)
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _scorer(name: str) -> Scorer:
     if name not in SCORERS:
         raise argparse.ArgumentTypeError(f"choose from {', '.join(SCORERS)}")
@@ -152,7 +159,7 @@ def _option_type(annotation: Any) -> dict[str, Any]:
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parameters, annotations = inspect.signature(job).parameters, typing.get_type_hints(job)
     needs_output = "output" in parameters and parameters["output"].default is inspect.Parameter.empty
-    parser.add_argument("--config", help="a TOML file of rules and sources")
+    parser.add_argument("--config", type=_config_file, default=Config(), help="a TOML file of rules and sources")
     parser.add_argument("--inputs", help="the folder of input tables")
     parser.add_argument("--output", required=needs_output, help="where to store the result; without it, rows are shown")
     for name, parameter in parameters.items():
@@ -185,7 +192,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the chosen job. If it stores nothing itself, its result goes to ``--output`` as a new Parquet table."""
-    config = load_config(options.config) if options.config else Config()
+    config = options.config
     given = {**vars(options), **config.sources, "inputs": Inputs(options.inputs or config.folder, **config.sources)}
     by_type = {
         SparkSession: spark,
@@ -214,4 +221,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
-    run(build_session(f"footfall {options.job.__name__}"), options)
+    run(build_session(f"footfall {options.job.__name__}", options.config.spark), options)

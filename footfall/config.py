@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tomllib
 from dataclasses import dataclass, field
 from datetime import date
@@ -27,12 +28,19 @@ _SOURCE_KINDS = {
 
 @dataclass(frozen=True)
 class Config:
-    """The folder of input tables, the tables that come from elsewhere, and the rules."""
+    """The folder of input tables, the tables that come from elsewhere, the rules, and Spark settings."""
 
     folder: str | None = None
     sources: dict[str, Source] = field(default_factory=dict)
     traffic: TrafficRules = TRAFFIC
     interest: InterestRules = INTEREST
+    spark: dict[str, str] = field(default_factory=dict)
+
+
+def _from_environment(placeholder: re.Match) -> str:
+    if placeholder[1] not in os.environ:
+        raise ValueError(f"the environment variable {placeholder[1]} is not set")
+    return os.environ[placeholder[1]]
 
 
 def _resolve(value: Any) -> Any:
@@ -41,7 +49,7 @@ def _resolve(value: Any) -> Any:
         return {key: _resolve(item) for key, item in value.items()}
     if isinstance(value, list):
         return tuple(_resolve(item) for item in value)
-    return os.path.expandvars(value) if isinstance(value, str) else value
+    return re.sub(r"\$\{(\w+)\}", _from_environment, value) if isinstance(value, str) else value
 
 
 def _source(kind: str, **settings: Any) -> Source:

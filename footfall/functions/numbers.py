@@ -35,6 +35,11 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def bit(position: Column) -> Column:
+    """The integer with only this bit, 0 to 63, set. ``bit_or`` of these is a set that Spark aggregates cheaply."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``part`` as an unrounded percentage; null if ``whole`` is 0."""
     return F.try_divide(part * 100.0, whole)

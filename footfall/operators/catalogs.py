@@ -1,7 +1,7 @@
 """Lookups in the category tree, the category map and the ad catalogs.
 
 No join here carries a broadcast hint. Spark broadcasts a catalog whose files are under its size threshold, and
-otherwise shuffles and splits hot keys. Logs are joined to one catalog at a time, so that those sizes stay known.
+otherwise joins it by a shuffle. Logs are joined to one catalog at a time, so that those sizes stay known.
 """
 
 from __future__ import annotations

@@ -51,9 +51,10 @@ def _rejections(rules: TrafficRules) -> dict[str, Column]:
     }
 
 
-def verdict(rules: TrafficRules = TRAFFIC) -> Column:
-    """For a parsed row, the first reason to reject it, or ``kept``."""
-    return F.coalesce(*(F.when(applies, reason) for reason, applies in _rejections(rules).items()), F.lit(KEPT))
+def check_views(log: DataFrame, rules: TrafficRules = TRAFFIC) -> DataFrame:
+    """Every parsed row with its ``verdict``: the first reason to reject it, or ``kept``."""
+    reasons = (F.when(applies, reason) for reason, applies in _rejections(rules).items())
+    return evaluate_once(parse_views(log, rules), "verdict", F.coalesce(*reasons, F.lit(KEPT)))
 
 
 def clean_views(log: DataFrame, rules: TrafficRules = TRAFFIC) -> DataFrame:

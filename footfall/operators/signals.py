@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import compact_date, week_of
-from footfall.functions.numbers import ad_number
+from footfall.functions.numbers import ad_number, bit
 from footfall.functions.text import is_filled, is_wellformed_id
 from footfall.operators.catalogs import campaign_categories, display_ads, leaves, map_categories
 from footfall.operators.rows import evaluate_once
@@ -123,7 +123,7 @@ def sum_signals(evidence: Evidence) -> DataFrame:
 def count_events(evidence: Evidence) -> DataFrame:
     """The log rows (``events``) behind each signal, and the ``active_days`` they fall on."""
     service, shopping, ads = (rows.select(*SIGNAL, "day") for rows in evidence)
-    weekday_bit = F.call_function("shiftleft", F.lit(1), F.weekday("day"))
+    weekday_bit = bit(F.weekday("day"))
     return (
         service.union(shopping)
         .union(ads)

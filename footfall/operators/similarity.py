@@ -18,9 +18,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import bit
 from footfall.operators.rows import first_rows, spread
 from footfall.sources.scratch import materialize
 
+# Keeps floating point from losing a pair that is exactly on the threshold.
 _SLACK = 1e-9
 _PARTNERS_PER_PART = 20_000
 
@@ -40,10 +42,11 @@ def _as_other(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _pairs_by_subset(kinds: DataFrame, keep: int, min_jaccard: float, widest: int) -> DataFrame:
     """Enough similar partners for each kind of under ``keep`` members, among kinds of at most ``widest`` codes."""
+    # The bits of ``choice`` pick a subset of the basket, which is known by the XOR of its codes' hashes.
     hashes = {f"hash_{place}": F.xxhash64(F.get("codes", place)) for place in range(widest)}
     chosen = (F.getbit("choice", F.lit(place)) * F.col(name) for place, name in enumerate(hashes))
     subset = reduce(lambda combined, code_hash: combined.bitwiseXOR(code_hash), chosen)
-    choices = F.sequence(F.lit(1), F.call_function("shiftleft", F.lit(1), F.col("size")) - 1)
+    choices = F.sequence(F.lit(1), bit(F.col("size")) - 1)
     subsets = (
         spread(kinds.where(F.col("size") <= widest), "kind", count=kinds.count())
         .withColumns(hashes)
@@ -69,7 +72,7 @@ def _rarest_codes(kinds: DataFrame, min_jaccard: float) -> DataFrame:
     held = kinds.withColumn("code", F.explode("codes"))
     basket = Window.partitionBy("kind")
     left = F.col("size") - F.row_number().over(basket.orderBy("count", "code")) + 1
-    code_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("code"), F.lit(64)))
+    code_bit = bit(F.pmod(F.hash("code"), F.lit(64)))
     return (
         held.join(held.groupBy("code").count(), "code")
         .withColumns({"left": left, "bits": F.bit_or(code_bit).over(basket)})

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import arrived_after
-from footfall.functions.numbers import whole_quotient
+from footfall.functions.numbers import bit, whole_quotient
 from footfall.functions.urls import UTM_TAGS, url_param, url_path_segment
 from footfall.functions.weblog import json_flag
-from footfall.operators.cleaning import CLEAN_COLUMNS, KEPT, clean_views, parse_views, verdict
-from footfall.operators.rows import evaluate_once, fingerprint, first_rows
+from footfall.operators.cleaning import CLEAN_COLUMNS, KEPT, check_views, clean_views
+from footfall.operators.rows import fingerprint, first_rows
 from footfall.period import ALL_DAYS, Period
 from footfall.rules import TRAFFIC, TrafficRules
 from footfall.sources.partitions import publish_days
@@ -24,12 +24,12 @@ def parsed_page_views(
 ) -> DataFrame:
     """Show how every raw row is read and whether it is kept, to trace a surprising figure back to the log."""
     url = F.col("prop_url")
-    return parse_views(read_table(spark, inputs, "page_views", period), rules).select(
+    return check_views(read_table(spark, inputs, "page_views", period), rules).select(
         *CLEAN_COLUMNS,
         url_path_segment(url, 1).alias("section"),
         *(url_param(url, tag).alias(tag) for tag in UTM_TAGS),
         json_flag(F.col("raw_json"), rules.refresh_path).alias("is_refresh"),
-        verdict(rules).alias("verdict"),
+        "verdict",
     )
 
 
@@ -66,7 +66,7 @@ def page_view_validation(
     """
     output = output_folder(spark, output)
     log = read_table(spark, inputs, "page_views", period, strict=True)
-    checked = evaluate_once(parse_views(log, rules), "verdict", verdict(rules))
+    checked = check_views(log, rules)
     rejects = checked.where(F.col("verdict") != KEPT).select(*log.columns, "verdict")
     publish_days(rejects, f"{output}/quarantine", period, log)
 
@@ -99,7 +99,7 @@ def heavy_visitors(
     ``share`` is the visitor's part of the day's views. ``devices`` and ``active_hours`` help to tell the two apart.
     """
     views = clean_views(read_table(spark, inputs, "page_views", period), rules)
-    hour_bit = F.call_function("shiftleft", F.lit(1), whole_quotient(F.col("second"), 3600).cast("int"))
+    hour_bit = bit(whole_quotient(F.col("second"), 3600))
     by_device = views.groupBy("dt", "zuid", "device").agg(
         F.count("*").alias("views"), F.bit_or(hour_bit).alias("hours")
     )

@@ -6,6 +6,7 @@ encoding lacks is written as ``?``.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ CSV_DIALECT = {
 }
 
 _ALLOW_ANY_CHARSET = "spark.sql.legacy.javaCharsets"
+_SETTING_IN_USE = threading.RLock()
 _COMPLETE = "_SUCCESS"
 
 
@@ -39,12 +41,13 @@ class IncompleteFeedError(FileNotFoundError):
 @contextmanager
 def legacy_charsets(spark: SparkSession) -> Iterator[None]:
     """Let Spark use encodings such as EUC-KR. It checks when tasks run, so the action must be inside the block."""
-    previous = spark.conf.get(_ALLOW_ANY_CHARSET)
-    spark.conf.set(_ALLOW_ANY_CHARSET, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_ALLOW_ANY_CHARSET, previous)
+    with _SETTING_IN_USE:
+        previous = spark.conf.get(_ALLOW_ANY_CHARSET)
+        spark.conf.set(_ALLOW_ANY_CHARSET, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(_ALLOW_ANY_CHARSET, previous)
 
 
 def write_csv(rows: DataFrame, path: str, encoding: str = LEGACY_ENCODING) -> None:

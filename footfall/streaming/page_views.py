@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from footfall.functions.dates import arrived_after, recency_segment
-from footfall.operators.cleaning import CLEAN_COLUMNS, KEPT, clean_views, parse_views, timed, verdict
+from footfall.operators.cleaning import CLEAN_COLUMNS, KEPT, check_views, clean_views, timed
 from footfall.operators.history import logged_visits, successive_visits
-from footfall.operators.rows import evaluate_once, fingerprint
+from footfall.operators.rows import fingerprint
 from footfall.operators.visits import extend_sessions, landing_spans
 from footfall.rules import TRAFFIC, TrafficRules
 from footfall.sources.schemas import PAGE_VIEW_TEXT
@@ -79,8 +79,7 @@ class PageViewIngest(PageViewJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = distinct_days(batch)
-        checked = evaluate_once(parse_views(batch, self.rules), "verdict", verdict(self.rules))
-        rejects = checked.where(F.col("verdict") != KEPT)
+        rejects = check_views(batch, self.rules).where(F.col("verdict") != KEPT)
         self._append_unseen(rejects, [*PAGE_VIEW_TEXT, "verdict"], "quarantine", days, batch_id)
         self._append_unseen(clean_views(batch, self.rules), CLEAN_COLUMNS, "views", days, batch_id)
 

@@ -32,7 +32,9 @@ def test_the_example_configuration_spells_out_the_defaults(monkeypatch):
     assert "not-a-real-password" not in repr(config)
 
 
-@pytest.mark.parametrize("text", ["foldr = 'x'", "[traffic]\ntimeout = 5", "[sources.taxonomy]\nkind = 'excel'"])
+@pytest.mark.parametrize(
+    "text", ["foldr = 'x'", "folder = '${NOT_SET}'", "[traffic]\ntimeout = 5", "[sources.taxonomy]\nkind = 'excel'"]
+)
 def test_a_misspelt_setting_is_an_error(tmp_path, text):
     (tmp_path / "config.toml").write_text(text)
     with pytest.raises(ValueError, match="config.toml"):

@@ -1,6 +1,7 @@
 """Reading tables, legacy CSV files and databases. The file contents are made up for the tests."""
 
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from footfall.sources import files
 from footfall.sources.database import ShoppingDatabase
 from footfall.sources.legacy_csv import FeedCsv, IncompleteFeedError, TaxonomyCsv, write_csv
 from footfall.sources.schemas import SchemaError
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import materialize, scratch_folder
 from footfall.sources.tables import CatalogTable, External, read_table
 from tests.compare import assert_same_rows, physical_plan, tuples
 from tests.rows import DAY, frame, inputs_of, score, shop_click, view
@@ -198,6 +199,14 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert shared.removeprefix("file:").lstrip("/") in file
 
 
+def test_a_cluster_without_a_shared_folder_is_refused_rather_than_given_a_local_one():
+    cluster = mock.Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "stage")
+
+
 def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.make_temporary_folder(spark, str(tmp_path))
