@@ -8,10 +8,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import bit, whole_quotient
 from footfall.sources.scratch import materialize
 
 _COPIES_PER_PIECE = 10_000
 _ROWS_WORTH_A_TASK = 10_000
+_BITMAP_WORDS = 2**21
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -127,6 +129,23 @@ def subtotals(rows: DataFrame, levels: Sequence[Sequence[str]], person: str, sum
     )
 
 
+def mark_maybe_among(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Flag every row whose keys occur in ``others``, and by chance a few more, without shuffling ``rows``.
+
+    The keys of ``others`` are hashed into a bitmap of at most 2**21 words, which bounds what is broadcast.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_BITMAP_WORDS * 64))
+    word, place = whole_quotient(slot, 64).alias("_word"), slot % 64
+    bitmap = others.groupBy(word).agg(F.bit_or(bit(place)).alias("_bits"))
+    is_set = F.getbit("_bits", place.cast("int")).eqNullSafe(1)
+    return rows.select("*", word).join(F.broadcast(bitmap), "_word", "left").select(*rows.columns, is_set.alias(name))
+
+
+def maybe_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that ``mark_maybe_among`` flags: a semi-join for work that a few extra keys cannot spoil."""
+    return mark_maybe_among(rows, others, keys, "_flagged").where("_flagged").drop("_flagged")
+
+
 def exclude_users(rows: DataFrame, excluded: DataFrame) -> DataFrame:
     """Drop the rows whose ``uida`` is listed. A null in the list removes nobody, and rows without a user stay."""
     return rows.join(excluded.select("uida"), "uida", "left_anti").select(rows.columns)

@@ -8,7 +8,7 @@ Nothing is deleted here: ``superseded`` names the folders that a retention job m
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -96,28 +96,25 @@ class VersionedTable(VersionedFolder):
         self.keys = list(keys)
         self.max_pending = max_pending
 
-    def _read(self, version: Version) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(version.path)
-
     def _write(self, rows: DataFrame, label: str, *, whole: bool) -> None:
         with self.writing(label, whole=whole) as folder:
             rows.select([F.col(field.name).cast(field.dataType) for field in self.schema]).write.parquet(folder)
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return rows.join(changes, self.keys, "left_anti").unionByName(changes).select(self.schema.names)
+    def _latest_per_key(self, changes: Sequence[DataFrame]) -> DataFrame:
+        stacked = reduce(DataFrame.union, (rows.withColumn("_order", F.lit(n)) for n, rows in enumerate(changes)))
+        latest = F.max_by(F.struct(*self.schema.names), "_order")
+        return stacked.groupBy(self.keys).agg(latest.alias("row")).select("row.*")
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first commit."""
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows; none before the first commit. ``only`` selects keys before versions are merged."""
         versions = self.in_force()
-        has_base = versions and versions[0].is_whole
-        rows = self._read(versions.pop(0)) if has_base else no_rows(self.spark, self.schema)
         if not versions:
+            return no_rows(self.spark, self.schema)
+        rows, *changes = (only(self.spark.read.schema(self.schema).parquet(version.path)) for version in versions)
+        if not changes:
             return rows
-        if len(versions) == 1:
-            return self._overlay(rows, self._read(versions[0]))
-        changes = (self._read(version).withColumn("_version", F.lit(version.number)) for version in versions)
-        latest = F.max_by(F.struct(*self.schema.names), "_version").alias("row")
-        return self._overlay(rows, reduce(DataFrame.union, changes).groupBy(self.keys).agg(latest).select("row.*"))
+        changed = changes[0] if len(changes) == 1 else self._latest_per_key(changes)
+        return rows.join(changed, self.keys, "left_anti").unionByName(changed).select(self.schema.names)
 
     def replace(self, rows: DataFrame, label: str) -> None:
         self._write(rows, label, whole=True)

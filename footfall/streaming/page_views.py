@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 from footfall.functions.dates import arrived_after, recency_segment
 from footfall.operators.cleaning import CLEAN_COLUMNS, KEPT, check_views, clean_views, timed
 from footfall.operators.history import logged_visits, successive_visits
-from footfall.operators.rows import fingerprint
-from footfall.operators.visits import extend_sessions, landing_spans
+from footfall.operators.rows import fingerprint, mark_maybe_among, maybe_among
+from footfall.operators.visits import VISITOR_DAY, extend_sessions, landing_spans
 from footfall.rules import TRAFFIC, TrafficRules
 from footfall.sources.schemas import PAGE_VIEW_TEXT
 from footfall.sources.tables import distinct_days
@@ -106,11 +106,11 @@ class LiveSessions(PageViewJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         admitted = self.admit(batch, batch_id)
         spans = landing_spans(timed(clean_views(admitted, self.rules)), self.rules)
-        touched = admitted.select("zuid", "dt").distinct()
 
         def extend(stored: DataFrame) -> DataFrame:
-            extended = extend_sessions(stored.join(touched, ["zuid", "dt"], "left_semi"), spans, self.rules)
-            return stored.join(touched, ["zuid", "dt"], "left_anti").unionByName(extended)
+            sessions = mark_maybe_among(stored, admitted, VISITOR_DAY, "touched")
+            extended = extend_sessions(sessions.where("touched"), spans, self.rules)
+            return sessions.where(~F.col("touched")).drop("touched").unionByName(extended)
 
         self._table.update(distinct_days(admitted), extend, batch_id)
 
@@ -137,8 +137,8 @@ class LiveVisitHistory(PageViewJob):
         return super().start(log, every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        visits = logged_visits(batch).dropna().distinct()
-        stored = self._table.read().join(visits, "zuid", "left_semi")
+        visits = logged_visits(batch)
+        stored = self._table.read(only=lambda rows: maybe_among(rows, visits, ["zuid"]))
         known = stored.select("zuid", F.explode(F.array("last_visit", "previous_visit")))
         self._table.upsert(successive_visits(visits.union(known)).where("is_latest"), f"batch-{batch_id}")
 

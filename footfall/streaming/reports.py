@@ -11,6 +11,7 @@ from footfall.functions.urls import UTM_TAGS
 from footfall.operators import attribution
 from footfall.operators.cleaning import campaign_views, clean_views, timed
 from footfall.operators.history import latest_visits, with_segment
+from footfall.operators.rows import maybe_among
 from footfall.operators.visits import VISITOR_DAY, count_bounces, landing_spans, with_bounce_rate
 from footfall.rules import TRAFFIC, TrafficRules
 from footfall.streaming.page_views import PageViewJob
@@ -21,8 +22,8 @@ class LiveReport(PageViewJob):
     """A report in ``<output>/report`` that every batch corrects.
 
     A late view can take figures away as well as add to them, which Spark's streaming aggregates cannot express. So
-    each batch is folded and added to a journal. For the visitors in the batch, and only for them, what they had
-    contributed is then subtracted from the report and what they contribute now is added.
+    each batch is folded and added to a journal. What the batch's visitors had contributed is then subtracted
+    from the report and what they contribute now is added. The journal's other visitors are not shuffled.
     """
 
     schema: str
@@ -53,8 +54,7 @@ class LiveReport(PageViewJob):
         days = journal.days_of(batch_id)
 
         known = journal.read(folded.schema, days)
-        touched = known.where(F.col("batch") == batch_id).select(*VISITOR_DAY).distinct()
-        affected = known.join(touched, list(VISITOR_DAY), "left_semi")
+        affected = maybe_among(known, known.where(F.col("batch") == batch_id), VISITOR_DAY)
         withdrawn = self.count(affected.where(F.col("batch") < batch_id))
         changes = self.count(affected).unionByName(withdrawn.withColumns({name: -F.col(name) for name in self.figures}))
 
@@ -63,7 +63,11 @@ class LiveReport(PageViewJob):
             totals = rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self.figures))
             return self.finish(totals.where(F.col(self.figures[0]) > 0))
 
-        self._table.update(days, correct, batch_id)
+        affected.persist()
+        try:
+            self._table.update(days, correct, batch_id)
+        finally:
+            affected.unpersist()
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -98,14 +102,15 @@ class LiveCampaignDwell(LiveReport):
 
     def __init__(self, spark: SparkSession, output: str, history: DataFrame, rules: TrafficRules = TRAFFIC) -> None:
         super().__init__(spark, output, rules)
-        self._last_visits = latest_visits(history)
+        self._history = history
 
     def fold(self, log: DataFrame) -> DataFrame:
         return attribution.view_seconds(timed(campaign_views(log, self.rules)))
 
     def count(self, folded: DataFrame) -> DataFrame:
         users = attribution.dwell_per_user(attribution.attribute_last_touch(folded), self.rules.timeout_s)
-        return attribution.dwell_per_campaign(with_segment(users, self._last_visits, self.rules))
+        last_visits = latest_visits(maybe_among(self._history, folded, ["zuid"]))
+        return attribution.dwell_per_campaign(with_segment(users, last_visits, self.rules))
 
     def finish(self, totals: DataFrame) -> DataFrame:
         return attribution.with_average_duration(totals)

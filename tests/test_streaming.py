@@ -73,7 +73,10 @@ def in_time(spark, awkward_tables, log) -> Inputs:
 
 
 @pytest.fixture
-def follow(spark, tmp_path):
+def follow(spark, tmp_path, monkeypatch):
+    # A tiny bitmap takes many visitors for touched who are not, which must change nothing.
+    monkeypatch.setattr("footfall.operators.rows._BITMAP_WORDS", 8)
+
     def run(job_class, rows, *lookups):
         source = land(spark, tmp_path / "landing", "page_views", rows)
         return run_with_a_crash(lambda: job_class(spark, str(tmp_path), *lookups), source)
