@@ -9,7 +9,7 @@ from footfall.functions.text import campaign_token, is_filled
 from footfall.models.classifier import (
     HELD_OUT_DAYS,
     first_held_out_day,
-    measure_quality,
+    report_quality,
     train_classifier,
     with_probability,
 )
@@ -19,7 +19,6 @@ from footfall.period import ALL_DAYS, Period
 from footfall.rules import INTEREST, InterestRules
 from footfall.sources.scratch import materialize, output_folder
 from footfall.sources.tables import Inputs, read_table
-from footfall.sources.versions import store_table
 
 
 def _user_interests(activity: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -82,7 +81,7 @@ def ad_click_prediction(
     )
     train_classifier(examples, features, output)
     scored = with_probability(exposures.where("held_out"), output)
-    store_table(measure_quality(scored, F.col("n_clicks"), F.col("shown")), f"{output}/quality")
+    report_quality(scored, output, positives=F.col("n_clicks"), trials=F.col("shown"))
     return scored.select("uida", "ads_id", "prop_pos", "shown", "n_clicks", "probability")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -13,12 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.sources.tables import last_day
-from footfall.sources.versions import VersionedFolder
+from footfall.sources.versions import VersionedFolder, store_table
+
+_logger = logging.getLogger(__name__)
 
 HELD_OUT_DAYS = 3
 
 _HASHED_FEATURES = 2**13
 _PROBABILITY_STEPS = 10_000
+_LOGGED_ROWS = 20
 
 
 def first_held_out_day(log: DataFrame, days: int) -> date:
@@ -75,3 +79,11 @@ def measure_quality(scored: DataFrame, positives: Column, trials: Column, by: Se
         F.try_divide(F.sum("expected"), total).alias("predicted_rate"),
         F.try_divide(area, F.sum("yes") * F.sum("no")).alias("auc"),
     )
+
+
+def report_quality(scored: DataFrame, output: str, positives: Column, trials: Column, by: Sequence[str] = ()) -> None:
+    """Store ``measure_quality`` in ``<output>/quality``, and log its first rows."""
+    quality = store_table(measure_quality(scored, positives, trials, by), f"{output}/quality")
+    if _logger.isEnabledFor(logging.INFO):
+        for row in quality.take(_LOGGED_ROWS):
+            _logger.info("Quality on held-out data: %s", row.asDict())

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.text import is_filled
-from footfall.models.classifier import measure_quality
+from footfall.models.classifier import report_quality
 from footfall.operators.catalogs import LEAF, first_listings
 from footfall.operators.rows import first_rows, rank_rows, spread
 from footfall.period import ALL_DAYS, Period
@@ -165,7 +165,7 @@ def _lookalike_weights(uses: DataFrame, seeds: DataFrame, folds: int) -> DataFra
     departments = seeds.select("department").distinct().withColumn("fold", F.explode(F.lit(list(range(folds)))))
     seed_counts = uses.join(seeds, "uida").groupBy(cell).agg(F.count("*").alias("seeds"))
     all_folds = Window.partitionBy("trait", "department")
-    counts = (
+    counts = materialize(
         uses.groupBy("fold", "trait")
         .agg(F.count("*").alias("users"))
         .join(departments, "fold")
@@ -173,11 +173,12 @@ def _lookalike_weights(uses: DataFrame, seeds: DataFrame, folds: int) -> DataFra
         .fillna({"seeds": 0})
         .withColumns({name: F.sum(name).over(all_folds) - F.col(name) for name in ("users", "seeds")})
     )
-    base_rate = F.when(F.col("trait.is_base"), (F.col("seeds") + 1) / (F.col("users") + 2))
-    prior = F.max(base_rate).over(Window.partitionBy("fold", "department"))
+    is_base, prior = F.col("trait.is_base"), F.col("prior")
+    base_rate = (F.col("seeds") + 1) / (F.col("users") + 2)
+    priors = counts.where(is_base).select("fold", "department", base_rate.alias("prior"))
     lift = _log_odds((F.col("seeds") + _PRIOR_USERS * prior) / (F.col("users") + _PRIOR_USERS)) - _log_odds(prior)
-    weight = F.when(F.col("trait.is_base"), _log_odds(prior)).otherwise(lift)
-    return counts.select("fold", "trait", "department", weight.alias("weight"))
+    weight = F.when(is_base, _log_odds(prior)).otherwise(lift)
+    return counts.join(priors, ["fold", "department"]).select(*cell, weight.alias("weight"))
 
 
 def lookalike_audiences(
@@ -212,5 +213,5 @@ def lookalike_audiences(
         .join(seeds.withColumn("is_seed", F.lit(True)), ["uida", "department"], "left")
         .fillna({"is_seed": False})
     )
-    store_table(measure_quality(scored, F.col("is_seed"), F.lit(1), by=["department"]), f"{output}/quality")
+    report_quality(scored, output, positives=F.col("is_seed"), trials=F.lit(1), by=["department"])
     return scored.select("uida", "department", "is_seed", F.col("probability").alias("score"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.models.classifier import (
     HELD_OUT_DAYS,
     first_held_out_day,
-    measure_quality,
+    report_quality,
     train_classifier,
     with_probability,
 )
@@ -22,7 +22,6 @@ from footfall.period import ALL_DAYS, Period
 from footfall.rules import TRAFFIC, TrafficRules
 from footfall.sources.scratch import materialize, output_folder
 from footfall.sources.tables import Inputs, read_table
-from footfall.sources.versions import store_table
 
 _HABITS = ("active_share", "recent_activity", "absence", "views_per_day", "is_known", "known_absence")
 _DAILY_DECAY = 0.85
@@ -64,7 +63,7 @@ def bounce_prediction(
     examples = sessions.where(~is_held_out).groupBy(*features, F.col("bounced").alias("label"))
     train_classifier(examples.agg(F.count("*").alias("weight")), list(features), output)
     scored = with_probability(sessions.where(is_held_out), output)
-    store_table(measure_quality(scored, F.col("bounced"), F.lit(1)), f"{output}/quality")
+    report_quality(scored, output, positives=F.col("bounced"), trials=F.lit(1))
     return scored.select("dt", "zuid", "device", "session_start", "bounced", "probability")
 
 
@@ -116,5 +115,5 @@ def return_visit_prediction(
     train_classifier(rehearsal.withColumns({"label": F.col("returned"), "weight": F.lit(1)}), _HABITS, output)
     habits = _habits(visits, last_visits, cutoff, held_out_days)
     scored = materialize(with_probability(habits, output).select("zuid", "returned", "probability"))
-    store_table(measure_quality(scored, F.col("returned"), F.lit(1)), f"{output}/quality")
+    report_quality(scored, output, positives=F.col("returned"), trials=F.lit(1))
     return scored

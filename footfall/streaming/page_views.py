@@ -60,6 +60,7 @@ class PageViewIngest(PageViewJob):
 
     Rows that differ in nothing but ``received_at`` are deliveries of one view, however far apart they come. Views
     are recognised by the fingerprints stored with their own day, so no state grows with the age of the stream.
+    ``first_received`` is the earliest delivery, provided that the log is read in the order in which it arrived.
     """
 
     _SCHEMA = (

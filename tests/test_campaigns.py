@@ -12,10 +12,10 @@ from footfall import Period, TrafficRules
 from footfall.operators.markov import removal_effects
 from footfall.plans.campaigns.dwell import campaign_dwell_daily, campaign_dwell_single_credit
 from footfall.plans.campaigns.outcomes import campaign_credit_models, markov_medium_attribution
-from footfall.plans.campaigns.plain_sql import MEDIUM_JOURNEYS
+from footfall.plans.campaigns.plain_sql import CAMPAIGN_DWELL_SESSIONS, LAST_TOUCH_ATTRIBUTION, MEDIUM_JOURNEYS
 from footfall.plans.campaigns.touches import last_touch_attribution
 from footfall.rules import NEWS
-from tests.compare import sql_rows, tuples
+from tests.compare import assert_same_rows, run_sql, sql_rows, tuples
 from tests.rows import DAY, inputs_of, view
 
 SHORT_VISITS = [
@@ -49,6 +49,20 @@ def test_a_view_counts_for_each_medium_unless_they_compete(spark, per_medium, fi
     assert tuples(report.select("utm_campaign", "total_duration")) == [("c1", first_campaign), ("c3", 3.0)]
 
 
+def test_competing_mediums_leave_the_latest_of_the_per_medium_touches(spark, awkward_tables):
+    latest = f"""SELECT DISTINCT ON (dt, zuid, view_time) * FROM ({LAST_TOUCH_ATTRIBUTION})
+                 ORDER BY touch_time DESC, utm_source DESC, utm_medium DESC, utm_campaign DESC"""
+    assert_same_rows(last_touch_attribution(spark, awkward_tables, per_medium=False), run_sql(awkward_tables, latest))
+
+
+def test_rounding_per_session_adds_up_the_minutes_of_the_visits(spark, awkward_tables):
+    visits = f"""SELECT dt, utm_campaign, CAST(sum(minutes) AS DOUBLE) AS minutes
+                 FROM ({CAMPAIGN_DWELL_SESSIONS}) WHERE seconds > 0 GROUP BY ALL"""
+    report = campaign_dwell_daily(spark, awkward_tables, round_per_session=True)
+    totals = report.groupBy("dt", "utm_campaign").agg(F.sum("total_duration").alias("minutes"))
+    assert_same_rows(totals, run_sql(awkward_tables, visits))
+
+
 def test_single_credit_adds_up_to_the_length_of_the_visit(spark):
     report = campaign_dwell_single_credit(spark, inputs_of(spark, page_views=INTERLEAVED))
     assert tuples(report.select("utm_campaign", "seconds")) == [("c1", 420), ("c2", 300), ("c3", 180)]
