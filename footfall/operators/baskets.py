@@ -101,17 +101,19 @@ def frequent_sets(baskets: DataFrame, taxonomy: DataFrame, min_users: int, min_s
     holders = baskets.select(F.explode("codes").alias("code"), "codes").select(F.array("code").alias("chosen"), "codes")
     levels = []
     while not levels or not levels[-1].isEmpty():
-        counts = _count_codes(holders, "chosen", codes)
-        levels.append(materialize(counts.where((F.col("users") >= needed) & (F.col("code") > F.array_max("chosen")))))
-        additions = levels[-1].groupBy("chosen").agg(F.collect_list("code").alias("additions"))
+        level = materialize(
+            _count_codes(holders, "chosen", codes)
+            .where((F.col("users") >= needed) & (F.col("code") > F.array_max("chosen")))
+            .groupBy("chosen")
+            .agg(F.collect_list(F.struct("code", "users")).alias("additions"))
+        )
+        levels.append(level)
         holders = (
-            holders.join(additions, "chosen")
-            .withColumn("code", F.explode(F.array_intersect("additions", "codes")))
+            holders.join(level, "chosen")
+            .withColumn("code", F.explode(F.array_intersect("additions.code", "codes")))
             .select(extended.alias("chosen"), "codes")
         )
-    return reduce(DataFrame.union, levels).select(
-        extended.alias("codes"),
-        F.size(extended).alias("set_size"),
-        "users",
-        (F.col("users") / population).alias("support"),
-    )
+
+    found = reduce(DataFrame.union, levels).select("chosen", F.inline("additions"))
+    support = F.col("users") / population
+    return found.select(extended.alias("codes"), F.size(extended).alias("set_size"), "users", support.alias("support"))
