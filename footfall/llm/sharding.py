@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from footfall.operators.rows import shuffle_partitions
+from footfall.operators.rows import evaluate_once, shuffle_partitions
 from footfall.sources.scratch import materialize
 
 # A row's key along a dimension is its coordinate, then a hash of its text, then a hash of its id.
@@ -47,10 +47,10 @@ class _Node:
         return [left, _Node(self.middle, self.leaves - left.leaves, self.bytes_before_cut)]
 
 
-def _per_node(values: dict[int, int], node: Column | str = "shard") -> Column:
+def _per_node(values: dict[int, int]) -> Column:
     """Look up a row's node in a constant array; null for the nodes that are not listed."""
     listed = [values.get(first) for first in range(max(values) + 1)]
-    return F.get(F.from_json(F.lit(json.dumps(listed)), "array<long>"), node)
+    return F.get(F.from_json(F.lit(json.dumps(listed)), "array<long>"), "shard")
 
 
 def _hash_bits(value: Column | str, bits: int) -> Column:
@@ -127,7 +127,7 @@ def _descend(rows: DataFrame, level: list[_Node]) -> DataFrame:
     key = F.get("keys", _per_node({node.first: node.axis for node in level}).cast("int"))
     goes_right = key >= _per_node({node.first: node.cut for node in level})
     right = _per_node({node.first: node.middle for node in level}).cast("int")
-    return rows.withColumn("shard", F.when(goes_right, right).otherwise(F.col("shard")))
+    return evaluate_once(rows, "shard", F.when(goes_right, right).otherwise(F.col("shard")))
 
 
 def assign_shards(
