@@ -48,6 +48,19 @@ def text_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return (batch[rows] for batch in batches for rows in _portions(batch["text"], PORTION_BYTES))
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Small batches joined into tables of about ``rows`` rows."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= rows:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def batch_function(
     compute: Callable[[pa.Array], pa.Array], returns: str | StructType, portion_size: int = PORTION_BYTES
 ) -> Callable[[Column], Column]:

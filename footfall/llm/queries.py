@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import exact_dedup, mixing, sentence_pieces, sharding
+from footfall.llm import exact_dedup, mixing, ngram_join, sentence_pieces, sharding
 from footfall.llm.token_counts import count_tokens
 from footfall.sources.scratch import output_folder
 
@@ -52,6 +52,11 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.find_exact_duplicates(read_documents(spark, folder))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near-copies: those linked by sharing nine tenths of their three-word shingles."""
+    return ngram_join.find_near_duplicates(read_documents(spark, folder), words=3, threshold=0.9)
+
+
 def plan_training_mix(docs: DataFrame) -> DataFrame:
     """One and a half times the words, nothing more than twice, and documents as long on average as before."""
     weights = mixing.cyclic_weights(docs, SOURCE_WEIGHTS)
