@@ -28,7 +28,7 @@ def _stars(links: pa.Table) -> pa.RecordBatch:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return map(_stars, gathered(batches, _LINKS_AT_ONCE))
+    return (_stars(pa.Table.from_batches(some)) for some in gathered(batches, _LINKS_AT_ONCE))
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sized
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,6 +38,17 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def wrapped_row() -> Column:
+    """All columns as one, ``row``, so that working columns beside it cannot clash with them."""
+    return F.struct("*").alias("row")
+
+
+def unwrap_row(rows: DataFrame, *added: str) -> DataFrame:
+    """The columns inside ``row``, followed by the ``added`` ones, which replace any of the same name."""
+    names = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
+    return rows.select(*(F.col("row")[name].alias(name) for name in names), *added)
+
+
 def _portions(cells: pa.Array, limit: int) -> Iterator[slice]:
     sizes = pc.list_value_length(cells) if pa.types.is_nested(cells.type) else pc.binary_length(cells)
     return portions(sizes.to_numpy(), limit)
@@ -48,17 +59,17 @@ def text_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return (batch[rows] for batch in batches for rows in _portions(batch["text"], PORTION_BYTES))
 
 
-def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Small batches joined into tables of about ``rows`` rows."""
+def gathered(parts: Iterable[Sized], rows: int) -> Iterator[list]:
+    """Small batches or arrays in lists of about ``rows`` rows altogether."""
     held, count = [], 0
-    for batch in batches:
-        held.append(batch)
-        count += len(batch)
+    for part in parts:
+        held.append(part)
+        count += len(part)
         if count >= rows:
-            yield pa.Table.from_batches(held)
+            yield held
             held, count = [], 0
     if held:
-        yield pa.Table.from_batches(held)
+        yield held
 
 
 def batch_function(

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.frames import spare_name
+from footfall.llm.frames import spare_name, unwrap_row, wrapped_row
 from footfall.operators.rows import rank_rows
 from footfall.sources.scratch import materialize
 
@@ -176,7 +176,7 @@ def plan_mix(
     """
     sized = docs.withColumn("size", word_count())
     rows = sized.select(
-        F.struct("*").alias("row"),
+        wrapped_row(),
         _key(),
         "size",
         F.array(*(each.cast("double") for each in hold)).cast("array<double>").alias("features"),
@@ -207,9 +207,8 @@ def plan_mix(
     sources = materialize(sources.join(_cutoffs(_with_rates(narrow, sources, slopes, max_copies)), "key", "left"))
 
     copies = F.floor("rate") + F.when(F.col("priority") <= F.col("cutoff"), 1).otherwise(0)
-    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in _ADDED_COLUMNS]
     planned = _with_rates(rows, sources, slopes, max_copies).withColumn("copies", copies.cast("int"))
-    return planned.select(*kept, *_ADDED_COLUMNS)
+    return unwrap_row(planned, *_ADDED_COLUMNS)
 
 
 def take_copies(planned: DataFrame) -> DataFrame:

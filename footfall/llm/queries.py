@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import exact_dedup, mixing, ngram_join, sentence_pieces, sharding
+from footfall.llm import exact_dedup, mixing, ngram_join, personal_data, sentence_pieces, sharding, toxicity
+from footfall.llm.cross_entropy import cross_entropy_difference
 from footfall.llm.token_counts import count_tokens
 from footfall.sources.scratch import output_folder
 
@@ -29,6 +30,15 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def is_held_out() -> Column:
+    """True for the fifth of the documents whose labels no model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_labels(spark, folder).where(~is_held_out())
+
+
 def document_shards(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the documents as 16 shards of nearly equal bytes, and list what the files hold, with a checksum per text.
 
@@ -57,6 +67,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.find_near_duplicates(read_documents(spark, folder), words=3, threshold=0.9)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being toxic, the verdict at one half, and the labelled examples behind it."""
+    docs = read_documents(spark, folder)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, training_labels(spark, folder)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "evidence")
+
+
 def plan_training_mix(docs: DataFrame) -> DataFrame:
     """One and a half times the words, nothing more than twice, and documents as long on average as before."""
     weights = mixing.cyclic_weights(docs, SOURCE_WEIGHTS)
@@ -80,6 +98,31 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
     )
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much better a model of the documents labelled as good predicts each document than a model of all does."""
+    good = training_labels(spark, folder).where("quality = 1")
+    return cross_entropy_difference(read_documents(spark, folder), good)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data by kind, its spans as ``kind:start:end``, and a digest of its sanitised text."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = [kind.name for kind in personal_data.KINDS]
+    return personal_data.sanitise(read_documents(spark, folder).select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.sha2("sanitised", 256).alias("sanitised_sha256"),
+    )
+
+
 def encode_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     encoded = sentence_pieces.encode_pieces(docs, tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
     return encoded.select("doc_id", "piece_ids", "n_pieces", "round_trip")

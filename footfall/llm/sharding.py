@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from footfall.llm.frames import unwrap_row, wrapped_row
 from footfall.operators.rows import evaluate_once, shuffle_partitions
 from footfall.sources.scratch import materialize
 
@@ -154,7 +155,7 @@ def assign_shards(
     if (target_bytes is None) == (shards is None) or (target_bytes or shards or 0) < 1 or not dimensions:
         raise ValueError("Give at least one dimension, and either target_bytes or shards as a positive number")
     rows = docs.select(
-        F.struct("*").alias("row"),
+        wrapped_row(),
         document_size().alias("size"),
         _keys(docs, dimensions).alias("keys"),
         F.lit(0).alias("shard"),
@@ -183,9 +184,8 @@ def assign_shards(
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("piece")) - F.col("count")
     offsets = materialize(points.groupBy("shard", piece).count().select("shard", "piece", earlier.alias("offset")))
     place = F.row_number().over(Window.partitionBy("shard", "piece").orderBy("row.doc_id", F.col("keys")[0])) - 1
-    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
     placed = rows.select("row", "keys", "shard", piece).join(offsets, ["shard", "piece"])
-    return placed.select(*kept, "shard", (F.col("offset") + place).alias("slot"))
+    return unwrap_row(placed.withColumn("slot", F.col("offset") + place), "shard", "slot")
 
 
 def write_shards(placed: DataFrame, folder: str) -> DataFrame:

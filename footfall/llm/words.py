@@ -24,8 +24,8 @@ class Words:
         is_edge[text.offsets] = True
         self._starts = np.flatnonzero(is_edge & inside[1:])
         self._eight_bytes_at = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
-        self.sizes = np.flatnonzero(is_edge & inside[:-1]) - self._starts
-        self.offsets = np.searchsorted(self._starts, text.offsets)
+        self._sizes = np.flatnonzero(is_edge & inside[:-1]) - self._starts
+        self._offsets = np.searchsorted(self._starts, text.offsets)
 
     @classmethod
     def between_spaces(cls, texts: pa.Array) -> Words:
@@ -37,16 +37,20 @@ class Words:
         """Runs of letters, marks and digits of any script, in lower case."""
         return cls(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " "), _ALPHANUMERIC)
 
-    def hashes(self, leading_bytes: int | None = None) -> Lists:
-        """Per text, the hash of each word, or of its first ``leading_bytes`` bytes."""
-        sizes = self.sizes if leading_bytes is None else np.minimum(self.sizes, leading_bytes)
+    def beginnings(self, size: int) -> np.ndarray:
+        """The first ``size`` bytes of each word, at most 8, as a number; 0 for a shorter word."""
+        return (self._eight_bytes_at[self._starts] << 8 * (8 - size)) * (self._sizes >= size)
+
+    def hashes(self) -> Lists:
+        """Per text, the hash of each word."""
+        sizes = self._sizes
         blocks = (sizes + 7) >> 3
         offsets = running_total(blocks)
         place = ranges(0, blocks)
         block = self._eight_bytes_at[np.repeat(self._starts, blocks) + 8 * place]
         block[offsets[1:] - 1] <<= (8 * (-sizes & 7)).astype(np.uint64)
         terms = scramble(scramble(block) + place.view(np.uint64) * MULTIPLIER)
-        return Lists(scramble(Lists(terms, offsets).sums() + sizes.view(np.uint64)), self.offsets)
+        return Lists(scramble(Lists(terms, offsets).sums() + sizes.view(np.uint64)), self._offsets)
 
 
 def shingles(words: Lists, width: int) -> Lists:
