@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Lists
-from footfall.llm.frames import batch_function, whole_text, wrapped_row
+from footfall.llm.frames import batch_function, restore, set_aside, whole_text
 from footfall.llm.packing import PACKED, pack, records_of, unpack
 from footfall.sources.scratch import materialize
 
@@ -111,7 +111,7 @@ def drop_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BY
     text, so a huge group of copies never meets in one place.
     """
     may_repeat = repeat_filter(materialize(docs.select(_digest())), max_filter_bytes)(F.col("digest"))
-    rows = docs.select(wrapped_row(), _digest())
-    best_first = Window.partitionBy("digest").orderBy(F.desc("row.doc_id"), F.xxhash64(F.col("row").cast("string")))
+    rows = docs.select(*set_aside(docs), "doc_id", _digest())
+    best_first = Window.partitionBy("digest").orderBy(F.desc("doc_id"), F.xxhash64(F.struct(rows.columns).cast("string")))
     winners = rows.where(may_repeat).withColumn("place", F.row_number().over(best_first)).where("place = 1")
-    return rows.where(~may_repeat).select("row.*").union(winners.select("row.*"))
+    return restore(rows.where(~may_repeat).union(winners.drop("place")), docs)

@@ -38,15 +38,15 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def wrapped_row() -> Column:
-    """All columns as one, ``row``, so that working columns beside it cannot clash with them."""
-    return F.struct("*").alias("row")
+def set_aside(docs: DataFrame) -> list[Column]:
+    """All columns under numbered names, so that working columns beside them cannot clash with them."""
+    return [F.col(f"`{name.replace('`', '``')}`").alias(f"aside_{place}") for place, name in enumerate(docs.columns)]
 
 
-def unwrap_row(rows: DataFrame, *added: str) -> DataFrame:
-    """The columns inside ``row``, followed by the ``added`` ones, which replace any of the same name."""
-    names = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
-    return rows.select(*(F.col("row")[name].alias(name) for name in names), *added)
+def restore(rows: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
+    """The columns of ``docs`` that were set aside in ``rows``, then the ``added`` ones, which replace their namesakes."""
+    kept = (F.col(f"aside_{place}").alias(name) for place, name in enumerate(docs.columns) if name.lower() not in added)
+    return rows.select(*kept, *added)
 
 
 def _portions(cells: pa.Array, limit: int) -> Iterator[slice]:

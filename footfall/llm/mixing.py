@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.frames import spare_name, unwrap_row, wrapped_row
+from footfall.llm.frames import restore, set_aside, spare_name
 from footfall.operators.rows import rank_rows
 from footfall.sources.scratch import materialize
 
@@ -176,13 +176,13 @@ def plan_mix(
     """
     sized = docs.withColumn("size", word_count())
     rows = sized.select(
-        wrapped_row(),
+        *set_aside(docs),
         _key(),
         "size",
         F.array(*(each.cast("double") for each in hold)).cast("array<double>").alias("features"),
         ((F.shiftrightunsigned(F.xxhash64("doc_id", "size", F.lit(seed)), 12) + 0.5) / 2**52).alias("draw"),
     )
-    narrow = materialize(rows.drop("row"))
+    narrow = materialize(rows.select("key", "size", "features", "draw"))
 
     size, raw = F.col("size"), [F.col("features")[axis] for axis in range(len(hold))]
     known = [F.sum(F.when(each.isNotNull(), size)) for each in raw]
@@ -208,7 +208,7 @@ def plan_mix(
 
     copies = F.floor("rate") + F.when(F.col("priority") <= F.col("cutoff"), 1).otherwise(0)
     planned = _with_rates(rows, sources, slopes, max_copies).withColumn("copies", copies.cast("int"))
-    return unwrap_row(planned, *_ADDED_COLUMNS)
+    return restore(planned, docs, *_ADDED_COLUMNS)
 
 
 def take_copies(planned: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.frames import unwrap_row, whole_text, wrapped_row
+from footfall.llm.frames import restore, set_aside, whole_text
 from footfall.operators.rows import evaluate_once, first_rows
 from footfall.sources.scratch import materialize
 
@@ -193,20 +193,18 @@ def sanitise(
     """
     if alpha < 1:
         raise ValueError(f"alpha must be at least 1, not {alpha}")
-    rows = docs.select(wrapped_row())
-    text = whole_text("row.text")
+    rows, text = docs.select(*set_aside(docs), whole_text().alias("text")), F.col("text")
     mentioning = materialize(rows.where(_mentions_entity(text)).withColumn("digest", F.unhex(F.sha2(text, 256))))
-    distinct = first_rows(mentioning.select("digest", text.alias("text")), ["digest"], [F.octet_length("text")], 1)
+    distinct = first_rows(mentioning.select("digest", "text"), ["digest"], [F.octet_length("text")], 1)
     texts = materialize(distinct.join(mentioning.groupBy("digest").agg(F.count("*").alias("copies")), "digest"))
 
     is_valid = F.coalesce(*(F.when(F.col("kind") == kind.name, kind.is_valid(F.col("value"))) for kind in KINDS))
     label = F.concat(F.lit("["), F.upper("kind"), F.lit("]"))
     matches = _located(texts, {kind.name: kind.pattern for kind in KINDS})
     entities = materialize(matches.where(is_valid).withColumn("replacement", label))
-    corpus = rows.select(text.alias("text"))
-    risky = materialize(_disclosing_terms(corpus, texts, entities, _terms(generalise), alpha, min_texts))
+    risky = materialize(_disclosing_terms(rows, texts, entities, _terms(generalise), alpha, min_texts))
     results = materialize(_rewritten(texts, entities.unionByName(_term_spans(texts, risky, generalise))))
 
     no_spans = F.array().cast(results.schema["spans"].dataType)
     clean = rows.where(~_mentions_entity(text)).withColumns({"spans": no_spans, "sanitised": text})
-    return unwrap_row(clean.unionByName(mentioning.join(results, "digest").drop("digest")), "spans", "sanitised")
+    return restore(clean.unionByName(mentioning.join(results, "digest").drop("digest")), docs, "spans", "sanitised")

@@ -21,16 +21,15 @@ _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
 class PieceCodec:
-    """A model's tables, as tasks use them. ``surfaces`` holds the bytes that each id decodes to."""
+    """A model's tables. An id decodes to its entry in ``surfaces``, or at the start of a text to that in ``openings``."""
 
-    def __init__(self, segmenter: Segmenter, surfaces: list[bytes], byte_ids: list[int], prefix: str) -> None:
+    def __init__(
+        self, segmenter: Segmenter, surfaces: list[bytes], openings: list[bytes], byte_ids: list[int], prefix: str
+    ) -> None:
         self._segmenter = segmenter
         self._byte_ids = np.array(byte_ids, np.int32)
         self._prefix = prefix
         self._size = len(surfaces)
-        # A second set of surfaces, without the space that encoding put in front, serves a text's first piece.
-        raw = set(byte_ids)
-        openings = [text.removeprefix(b" ") if prefix and n not in raw else text for n, text in enumerate(surfaces)]
         self._surfaces = Lists.of_bytes(pa.array(surfaces + openings, pa.binary()))
 
     def _with_byte_fallback(self, words: Lists, pieces: Lists) -> Lists:
@@ -80,7 +79,8 @@ def load_codec(model_file: str) -> PieceCodec:
     if reasons := [reason for reason, applies in unsupported.items() if applies]:
         raise ValueError(f"Cannot use {model_file}: the model {' and '.join(reasons)}")
 
-    surfaces, byte_ids = [], [0] * 256
+    prefix = _SPACE if normalising.add_dummy_prefix else ""
+    surfaces, openings, byte_ids = [], [], [0] * 256
     for number, entry in enumerate(model.pieces):
         if entry.type == kinds.BYTE:
             surfaces.append(bytes.fromhex(entry.piece[3:5]))
@@ -88,8 +88,9 @@ def load_codec(model_file: str) -> PieceCodec:
         else:
             shown = {kinds.CONTROL: "", kinds.UNKNOWN: training.unk_surface}.get(entry.type, entry.piece)
             surfaces.append(shown.replace(_SPACE, " ").encode())
+        openings.append(surfaces[-1][1:] if entry.piece[0] == prefix else surfaces[-1])
     segmenter = Segmenter(ids, [entry.score for entry in model.pieces], is_bpe=training.model_type == TrainerSpec.BPE)
-    return PieceCodec(segmenter, surfaces, byte_ids, _SPACE if normalising.add_dummy_prefix else "")
+    return PieceCodec(segmenter, surfaces, openings, byte_ids, prefix)
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:

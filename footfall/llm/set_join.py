@@ -126,10 +126,11 @@ def _indexed_sets(
         postings = postings.take(run_offsets(postings["token"], postings["doc"])[:-1])
         docs = Lists(postings, run_offsets(postings["doc"]))
         heads = postings[docs.offsets[:-1]]
-        rows = np.flatnonzero(docs.lengths - 1 >= least_overlap(heads["token"].astype(np.int64), threshold))
+        sizes = heads["token"].astype(np.int64)
+        rows = np.flatnonzero((sizes > 0) & (docs.lengths - 1 >= least_overlap(sizes, threshold)))
         docs = docs.take(rows)
         docs = docs.where(docs.values["level"] != _SET_SIZE)
-        sets = OrderedSets(docs.holding(docs.values["token"]), docs.values["level"], heads["token"][rows].astype(np.int64))
+        sets = OrderedSets(docs.holding(docs.values["token"]), docs.values["level"], sizes[rows])
         found = [(part.rows, part.keys.view(np.int64), part.reach) for part in scheme(sets, threshold)]
         owner, key, reach = map(np.concatenate, zip(*found))
         order = np.argsort(owner, kind="stable")

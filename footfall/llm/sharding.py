@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from footfall.llm.frames import unwrap_row, wrapped_row
+from footfall.llm.frames import restore, set_aside
 from footfall.operators.rows import evaluate_once, shuffle_partitions
 from footfall.sources.scratch import materialize
 
@@ -155,12 +155,13 @@ def assign_shards(
     if (target_bytes is None) == (shards is None) or (target_bytes or shards or 0) < 1 or not dimensions:
         raise ValueError("Give at least one dimension, and either target_bytes or shards as a positive number")
     rows = docs.select(
-        wrapped_row(),
+        *set_aside(docs),
+        "doc_id",
         document_size().alias("size"),
         _keys(docs, dimensions).alias("keys"),
         F.lit(0).alias("shard"),
     )
-    points = materialize(rows.drop("row"))
+    points = materialize(rows.select("size", "keys", "shard"))
     total, largest = (value or 1 for value in points.agg(F.sum("size"), F.max("size")).first())
     shards = shards or -(-total // target_bytes)
     shard_bytes = total / shards
@@ -183,9 +184,9 @@ def assign_shards(
     piece = F.pmod(F.xxhash64("keys"), F.lit(pieces)).alias("piece")
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("piece")) - F.col("count")
     offsets = materialize(points.groupBy("shard", piece).count().select("shard", "piece", earlier.alias("offset")))
-    place = F.row_number().over(Window.partitionBy("shard", "piece").orderBy("row.doc_id", F.col("keys")[0])) - 1
-    placed = rows.select("row", "keys", "shard", piece).join(offsets, ["shard", "piece"])
-    return unwrap_row(placed.withColumn("slot", F.col("offset") + place), "shard", "slot")
+    place = F.row_number().over(Window.partitionBy("shard", "piece").orderBy("doc_id", F.col("keys")[0])) - 1
+    placed = rows.select("*", piece).join(offsets, ["shard", "piece"])
+    return restore(placed.withColumn("slot", F.col("offset") + place), docs, "shard", "slot")
 
 
 def write_shards(placed: DataFrame, folder: str) -> DataFrame:

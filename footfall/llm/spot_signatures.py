@@ -75,15 +75,14 @@ def fingerprint_text(signatures: Column | str) -> Column:
 
 
 def likeness(first: Column | str, second: Column | str, at_least: float = 0.0) -> Column:
-    """The Jaccard similarity of two fingerprints, 1 for two empty ones, and 0 if it is below ``at_least``.
+    """The Jaccard similarity of two fingerprints, and 1 for two empty ones.
 
-    Fingerprints whose lengths already rule that out are not compared.
+    Fingerprints whose lengths already rule out a similarity of ``at_least`` are not compared, and get 0.
     """
     shorter, longer = F.least(F.size(first), F.size(second)), F.greatest(F.size(first), F.size(second))
     common = F.size(F.array_intersect(first, second))
-    jaccard = F.transform(F.array(common), lambda shared: shared / (shorter + longer - shared))
-    reached = F.zeroifnull(F.get(F.filter(jaccard, lambda value: value >= at_least), 0))
-    return F.when(longer == 0, 1.0).when(shorter / longer < at_least, 0.0).otherwise(reached)
+    jaccard = common / (shorter + longer - common)
+    return F.when(longer == 0, 1.0).when(shorter / longer < at_least, 0.0).otherwise(jaccard)
 
 
 def length_partitions(threshold: Fraction, longest: int) -> np.ndarray:
