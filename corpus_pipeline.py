@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm import exact_dedup, mixing, ngram_join, queries, toxicity
-from footfall.llm.frames import unwrap_row, wrapped_row
+from footfall.llm.frames import restore, set_aside
 from footfall.sources.scratch import materialize
 
 
@@ -31,8 +31,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document not at all, once or twice, to meet the sources' weights. Copies keep their id."""
-    rows = docs.select("doc_id", "text", "source", wrapped_row())
-    return unwrap_row(mixing.take_copies(queries.plan_training_mix(rows)))
+    rows = docs.select("doc_id", "text", "source", *set_aside(docs))
+    return restore(mixing.take_copies(queries.plan_training_mix(rows)), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
