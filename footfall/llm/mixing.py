@@ -25,8 +25,10 @@ from footfall.sources.scratch import materialize
 
 _TOLERANCE = 1e-7
 _MAX_STEPS = 100
-# A penalty on the slopes, relative to the mix's words. It keeps them finite if the sources cannot meet a feature's mean.
-_RIDGE = 1e-4
+# The steepest slope per standard deviation. It keeps rates sensible if the targets rule out a feature's mean.
+_MAX_SLOPE = 1.0
+# Makes the Hessian invertible when a feature is constant or repeats another.
+_RIDGE = 1e-6
 # A multiplier beyond which rates are at their limits whatever the slopes.
 _SATURATED = 1e6
 
@@ -71,6 +73,14 @@ def _rate(slopes: np.ndarray, max_copies: int) -> Column:
     return F.least(F.exp(F.col("multiplier") + _dot("features", slopes)), F.lit(float(max_copies)))
 
 
+def _slope_step(slopes: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+    """The Newton step of those slopes that are not pressed against their bound."""
+    free = (np.abs(slopes) < _MAX_SLOPE - _TOLERANCE) | (slopes * gradient > 0)
+    step = np.zeros(len(slopes))
+    step[free] = -np.linalg.solve(hessian[free][:, free] + _RIDGE * np.eye(free.sum()), gradient[free])
+    return np.clip(slopes + step, -_MAX_SLOPE, _MAX_SLOPE) - slopes
+
+
 def _balance(cells: DataFrame, sources: DataFrame, features: int, max_copies: int) -> tuple[DataFrame, np.ndarray]:
     """Newton's method: each source's ``multiplier``, and the slopes at which every feature's mean in the mix is 0."""
     target, size, axes = F.col("target"), F.col("source_size"), range(features)
@@ -82,6 +92,7 @@ def _balance(cells: DataFrame, sources: DataFrame, features: int, max_copies: in
     def sums(terms: Sequence[Column]) -> Column:
         return F.array(*(F.coalesce(F.sum(term), F.lit(0.0)) for term in terms)).cast("array<double>")
 
+    stride, last_step = 0.5, np.zeros(features)
     for _ in range(_MAX_STEPS):
         mass = F.col("words") * _rate(slopes, max_copies)
         free_mass = F.when(_rate(slopes, max_copies) < max_copies, mass).otherwise(0.0)
@@ -103,19 +114,22 @@ def _balance(cells: DataFrame, sources: DataFrame, features: int, max_copies: in
             sums([F.col("gradient")[axis] + F.zeroifnull(coupling[axis] * gap / curvature) for axis in axes]),
             sums([F.col("hessian")[cell] - term for cell, term in enumerate(eliminated)]),
         ).first()
-        hessian = np.reshape(hessian, (features, features)) / words + _RIDGE * np.eye(features)
-        step = -np.linalg.solve(hessian, np.array(gradient) / words + _RIDGE * slopes)
+        step = _slope_step(slopes, np.array(gradient) / words, np.reshape(hessian, (features, features)) / words)
         if max(worst_gap, np.abs(step).max(initial=0)) < _TOLERANCE:
             # Sums differ in their last bits from run to run. Rounding keeps that out of the rates.
             return moments.select(sources.columns).withColumn("multiplier", F.round("multiplier", 8)), slopes.round(8)
 
-        # Steps are damped: slopes move by a bounded length, and only while the sources are near their targets.
-        step = step / max(2 * np.linalg.norm(step), 1) if worst_gap < 0.01 else np.zeros(features)
+        # Slopes move only while the sources are near their targets, and less far each time they have to turn back.
+        if worst_gap < 0.01:
+            stride = stride / 2 if step @ last_step < 0 else stride
+            step = last_step = step / max(np.linalg.norm(step) / stride, 1)
+        else:
+            step = np.zeros(features)
         growth = F.coalesce(1 + gap / curvature, F.when(gap < -_TOLERANCE * target, 0.0).otherwise(1.0))
         change = F.log(F.greatest(growth, F.lit(1 / math.e))) - F.zeroifnull(_dot("coupling", step) / curvature)
         sources = moments.withColumn("multiplier", F.col("multiplier") + change).select(sources.columns)
         slopes = slopes + step
-    raise ArithmeticError(f"The rates did not settle in {_MAX_STEPS} steps; the targets may rule out a feature's mean")
+    raise ArithmeticError(f"The rates did not settle in {_MAX_STEPS} Newton steps")
 
 
 def _with_rates(rows: DataFrame, sources: DataFrame, slopes: np.ndarray, max_copies: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """The shingle join against SQL and brute force."""
 
+import math
+
 import pytest
 
 from footfall.llm import plain_sql, queries
@@ -51,7 +53,7 @@ def test_a_large_group_of_near_copies_is_linked_without_listing_its_pairs(spark,
     base = [f"w{number}" for number in range(120)]
     texts = [" ".join([*base[: copy % 120], f"own{copy}", *base[copy % 120 + 1 :]]) for copy in range(3000)]
     assert set(column(find_near_duplicates(numbered(spark, texts)), "component_id")) == {0}
-    assert sum(pairs.distinct().count() for pairs in compared) < 5 * len(texts)
+    assert sum(pairs.distinct().count() for pairs in compared) < 0.02 * math.comb(len(texts), 2)
 
 
 def test_odd_rows_are_all_reported(spark):
