@@ -25,12 +25,13 @@ _EVERYONE = "everyone"
 
 
 def _assign_clusters(users: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Fit on the commonest categories, of which Spark keeps 2**18, so that the centres have a bounded size."""
+    """Fit on all users, with a dimension for every category."""
     population = users.count()
     if not population:
         return users.withColumn("cluster", F.lit(0))
+    categories = users.select(F.explode("held")).distinct().count()
     stages = [
-        CountVectorizer(inputCol="held", outputCol="flags"),
+        CountVectorizer(vocabSize=categories, inputCol="held", outputCol="flags"),
         Normalizer(inputCol="flags", outputCol="features"),
         KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3, predictionCol="cluster"),
     ]

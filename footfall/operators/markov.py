@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import epoch_second
 from footfall.sources.scratch import materialize
 
-_REACH_SCHEMA = "medium string, entered double, converts double"
+# Below this, the chance of all longer paths together no longer changes a double.
 _NEGLIGIBLE = 1e-15
 
 
@@ -57,29 +55,6 @@ def count_transitions(steps: DataFrame) -> DataFrame:
     )
 
 
-def _reach_by_inversion(chain: DataFrame) -> DataFrame:
-    """Solve a chain that is known to be small by inverting its matrix."""
-    rows = chain.collect()
-    mediums = sorted({row.origin for row in rows} - {None})
-    index = {medium: position for position, medium in enumerate(mediums)}
-    start, success, onward = np.zeros(len(index)), np.zeros(len(index)), np.zeros((len(index), len(index)))
-    for row in rows:
-        if row.origin is None:
-            start[index[row.target]] = row.chance
-        elif row.target is None:
-            success[index[row.origin]] = row.chance
-        else:
-            onward[index[row.origin], index[row.target]] = row.chance
-
-    visits = np.linalg.inv(np.eye(len(index)) - onward)
-    reach = {
-        "medium": pa.array(mediums, pa.string()),
-        "entered": start @ visits / np.diag(visits),
-        "converts": visits @ success,
-    }
-    return chain.sparkSession.createDataFrame(pa.table(reach), _REACH_SCHEMA)
-
-
 def _total(matrix: DataFrame) -> DataFrame:
     return matrix.groupBy("origin", "target").agg(F.sum("chance").alias("chance"))
 
@@ -89,14 +64,14 @@ def _product(left: DataFrame, right: DataFrame) -> DataFrame:
     return _total(paths.withColumn("chance", F.col("first") * F.col("second")))
 
 
-def _reach_by_squaring(chain: DataFrame) -> DataFrame:
-    """Solve a chain of any size with joins. Each pass doubles the length of the paths that have been counted."""
+def _reach(chain: DataFrame) -> DataFrame:
+    """Solve the chain with joins. Each pass doubles the length of the paths that have been counted."""
     start, success = chain.where(F.col("origin").isNull()), chain.where(F.col("target").isNull())
     power = chain.dropna()
     visits = chain.select("origin", F.col("origin").alias("target"), F.lit(1.0).alias("chance")).dropna().distinct()
-    while not power.isEmpty():
+    while (power.agg(F.sum("chance")).first()[0] or 0) > _NEGLIGIBLE:
         visits = materialize(_total(visits.union(_product(visits, power))))
-        power = materialize(_product(power, power).where(F.col("chance") > _NEGLIGIBLE))
+        power = materialize(_product(power, power))
 
     def by_medium(matrix: DataFrame, side: str, name: str) -> DataFrame:
         return matrix.select(F.col(side).alias("medium"), F.col("chance").alias(name))
@@ -110,22 +85,20 @@ def _reach_by_squaring(chain: DataFrame) -> DataFrame:
     )
 
 
-def removal_effects(transitions: DataFrame, *, small_chain: int = 500) -> DataFrame:
+def removal_effects(transitions: DataFrame) -> DataFrame:
     """Per ``medium``, the share of conversions lost without it (``removal_effect``) and its ``credit`` of them all.
 
     The conversions lost are those of walks that enter the medium at least once and then succeed. Both chances follow
-    from the chain's expected numbers of visits, so one solution serves every medium. Chains of up to ``small_chain``
-    mediums are solved as a matrix, larger ones on the cluster.
+    from the chain's expected numbers of visits, so one solution serves every medium.
     """
     transitions = materialize(transitions)
-    mediums, journeys, conversions = transitions.agg(
-        F.count_distinct("origin"), F.sum(F.when(F.col("origin").isNull(), F.col("moves"))), F.sum("conversions")
-    ).first()
+    started = F.when(F.col("origin").isNull(), F.col("moves"))
+    journeys, conversions = transitions.agg(F.sum(started), F.sum("conversions")).first()
 
     counted = F.when(F.col("target").isNull(), F.col("conversions")).otherwise(F.col("moves"))
     chance = counted / F.sum("moves").over(Window.partitionBy("origin"))
     chain = transitions.select("origin", "target", chance.alias("chance"))
-    reach = _reach_by_inversion(chain) if mediums <= small_chain else _reach_by_squaring(materialize(chain))
+    reach = _reach(materialize(chain))
 
     # A chain fitted to whole journeys succeeds exactly as often as those journeys did.
     success_chance = conversions / journeys if conversions else None

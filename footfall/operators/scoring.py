@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import percent, score_band
 from footfall.operators.catalogs import LEAF, LEAF_AND_PARENT, first_listings
-from footfall.operators.rows import rank_rows
 from footfall.operators.signals import FEATURE
 from footfall.sources.scratch import materialize
 
@@ -22,23 +21,24 @@ Scorer = Callable[[DataFrame], DataFrame]
 
 INTEREST_BAND_WIDTH = 20
 
+_BANDS_PER_DOUBLING = 256
 
-def percentile(signals: DataFrame, *, short_histogram: int = 2_000_000) -> DataFrame:
+
+def percentile(signals: DataFrame) -> DataFrame:
     """Score by the percentage of peers whose ``ck`` is no larger. One outsized account cannot flatten the others.
 
-    Counts take few values, so a running total over their histogram does it. Should the histogram have more than
-    ``short_histogram`` rows, the signals are ranked across the cluster instead.
+    It is a running total over the histogram of ``ck``, taken within narrow bands of values and then across the bands,
+    so that many tasks share even a very long histogram.
     """
-    value = [*FEATURE, "ck"]
-    histogram = materialize(signals.groupBy(value).count())
-    if histogram.count() <= short_histogram:
-        peers = Window.partitionBy(*FEATURE)
-        scoring = percent(F.sum("count").over(peers.orderBy("ck")), F.sum("count").over(peers))
-        scores = histogram.select(*value, scoring.alias("scoring"))
-    else:
-        scoring = percent(F.max("rank") + 1, F.max("group_size"))
-        ranked = rank_rows(signals, FEATURE, ["ck", "uida"])
-        scores = materialize(ranked.groupBy(value).agg(scoring.alias("scoring")))
+    value, band = [*FEATURE, "ck"], [*FEATURE, "band"]
+    histogram = signals.groupBy(value).count().withColumn("band", F.floor(F.log2("ck") * _BANDS_PER_DOUBLING))
+    peers, in_band = Window.partitionBy(*FEATURE), F.sum("count")
+    offsets = histogram.groupBy(band).agg(
+        (F.sum(in_band).over(peers.orderBy("band")) - in_band).alias("below"), F.sum(in_band).over(peers).alias("peers")
+    )
+    so_far = F.col("below") + in_band.over(Window.partitionBy(band).orderBy("ck"))
+    scoring = percent(so_far, F.col("peers"))
+    scores = materialize(histogram.join(offsets, band).select(*value, scoring.alias("scoring")))
     return signals.join(scores, value).select(*signals.columns, "scoring")
 
 

@@ -1,168 +1,72 @@
 """A few similar users for every user, by the Jaccard similarity of their category codes.
 
-Popular codes put millions of users next to each other, so listing all similar pairs is out of the question. Yet no
-user gets fewer neighbours than they could:
-
-* Users with equal codes are folded into one *kind*, of which only a few members are ever needed.
-* Two baskets of sizes ``a`` and ``b`` are similar exactly if they share a subset that is large enough for ``a + b``.
-  Among the kinds that hold a subset, the smallest are therefore the best partners for all the others, and keeping
-  those few loses nothing.
-* Baskets with too many subsets to list are matched through their rarest codes instead (prefix filtering, Xiao et
-  al., 2008). Partners are tried in growing portions, and a kind stops looking as soon as it has enough.
+Popular codes put millions of users next to each other, so listing all similar pairs is out of the question. Users with
+equal codes are first folded into one *kind*. The kinds are then sorted several times, each time by other MinHashes of
+their codes, and compared with the few that follow them. The more crowded a region is, the more hashes such neighbours
+share, so the work per kind is the same for every basket width and table size.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import bit
-from footfall.operators.rows import first_rows, spread
+from footfall.operators.rows import evaluate_once, first_rows, spread
 from footfall.sources.scratch import materialize
 
-# Keeps floating point from losing a pair that is exactly on the threshold.
-_SLACK = 1e-9
-_PARTNERS_PER_PART = 20_000
-
-# The first portion of partners is as large as this many comparisons allow, and each next one is a multiple of it.
-_FIRST_COMPARISONS = 2_000_000
-_GROWTH = 16
-
-
-def _is_enough(overlap: Column, size: Column, other_size: Column, min_jaccard: float) -> Column:
-    """Whether baskets of these sizes are similar if they share ``overlap`` codes."""
-    return overlap * (1 + min_jaccard) >= (size + other_size) * min_jaccard - _SLACK
-
-
-def _as_other(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.toDF(*(name if name in keys else f"other_{name}" for name in rows.columns))
-
-
-def _pairs_by_subset(kinds: DataFrame, keep: int, min_jaccard: float, widest: int) -> DataFrame:
-    """Enough similar partners for each kind of under ``keep`` members, among kinds of at most ``widest`` codes."""
-    # The bits of ``choice`` pick a subset of the basket, which is known by the XOR of its codes' hashes.
-    hashes = {f"hash_{place}": F.xxhash64(F.get("codes", place)) for place in range(widest)}
-    chosen = (F.getbit("choice", F.lit(place)) * F.col(name) for place, name in enumerate(hashes))
-    subset = reduce(lambda combined, code_hash: combined.bitwiseXOR(code_hash), chosen)
-    choices = F.sequence(F.lit(1), bit(F.col("size")) - 1)
-    subsets = (
-        spread(kinds.where(F.col("size") <= widest), "kind", count=kinds.count())
-        .withColumns(hashes)
-        .withColumn("choice", F.explode(choices))
-        .withColumn("overlap", F.bit_count("choice"))
-        .where(_is_enough(F.col("overlap"), F.col("size"), F.col("overlap"), min_jaccard))
-        .select(subset.alias("subset"), "overlap", "kind", "size", "twins")
-    )
-    smallest = first_rows(subsets.select("subset", "size", "kind"), ["subset"], ["size", "kind"], keep)
-    return (
-        subsets.where(F.col("twins") < keep)
-        .join(_as_other(smallest, "subset").hint("merge"), "subset")
-        .where(_is_enough(F.col("overlap"), F.col("size"), F.col("other_size"), min_jaccard))
-        .select("kind", "other_kind")
-    )
-
 
-def _rarest_codes(kinds: DataFrame, min_jaccard: float) -> DataFrame:
-    """Each kind under its rarest codes: so many that a similar kind is sure to be listed under one of them too.
-
-    ``left`` counts the basket's codes from this one on, and ``bits`` folds all its codes into 64 bits.
-    """
-    held = kinds.withColumn("code", F.explode("codes"))
-    basket = Window.partitionBy("kind")
-    left = F.col("size") - F.row_number().over(basket.orderBy("count", "code")) + 1
-    code_bit = bit(F.pmod(F.hash("code"), F.lit(64)))
-    return (
-        held.join(held.groupBy("code").count(), "code")
-        .withColumns({"left": left, "bits": F.bit_or(code_bit).over(basket)})
-        .where(F.col("left") >= min_jaccard * F.col("size") - _SLACK)
-        .select("code", "kind", "size", "codes", "twins", "left", "bits")
+def _similar_kinds(kinds: DataFrame, min_jaccard: float, orders: int, reach: int) -> DataFrame:
+    """Pairs of ``kind`` and ``other`` with their exact ``jaccard``, in both directions."""
+    minhashes = F.sort_array(F.transform("hashes", lambda code: F.hash("order", code)))
+    band = Window.partitionBy("order", F.hash(F.slice("minhashes", 1, 2))).orderBy("minhashes", "kind")
+    following = F.array(*(F.lead(F.struct("kind", "hashes"), step).over(band) for step in range(1, reach + 1)))
+    candidates = (
+        spread(kinds, "kind", count=kinds.count() * orders)
+        .select("kind", F.transform("codes", lambda code: F.xxhash64(code)).alias("hashes"))
+        .withColumn("order", F.explode(F.lit(list(range(orders)))))
+        .withColumn("minhashes", minhashes)
+        .withColumn("following", following)
+        .select("kind", "hashes", F.explode("following").alias("next"))
+        .dropna(subset="next")
     )
-
-
-def _pairs_by_rare_code(few: DataFrame, many: DataFrame, min_jaccard: float, parts: int) -> DataFrame:
-    """The similar pairs between two selections of ``_rarest_codes``, with every code's work split into ``parts``."""
-
-    def is_enough(overlap: Column) -> Column:
-        return _is_enough(overlap, F.col("size"), F.col("other_size"), min_jaccard)
-
-    in_every_part = few.withColumn("part", F.explode(F.lit(list(range(parts)))))
-    in_one_part = many.withColumn("part", F.pmod(F.hash("kind"), F.lit(parts)))
-    # Every bit that is set for only one of the baskets is at least one code that they do not share.
-    lone_bits = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits")))
-    most_by_bits = (F.col("size") + F.col("other_size") - lone_bits) / 2
+    jaccard = F.col("shared") / (F.size("hashes") + F.size("next.hashes") - F.col("shared"))
+    both_ways = F.stack(F.lit(2), "kind", "next.kind", "next.kind", "kind").alias("kind", "other")
     return (
-        in_every_part.join(_as_other(in_one_part, "code", "part"), ["code", "part"])
-        .where(is_enough(F.least("left", "other_left")) & is_enough(most_by_bits))
-        .where(is_enough(F.size(F.array_intersect("codes", "other_codes"))))
-        .select("kind", "other_kind")
+        evaluate_once(candidates, "shared", F.size(F.array_intersect("hashes", "next.hashes")))
+        .where(jaccard >= min_jaccard)
+        .select(both_ways, jaccard.alias("jaccard"))
+        .distinct()
     )
 
 
-def _few_per_kind(pairs: DataFrame, count: int) -> DataFrame:
-    place = F.dense_rank().over(Window.partitionBy("kind").orderBy("other_kind"))
-    placed = pairs.where(F.col("kind") != F.col("other_kind")).withColumn("place", place)
-    return materialize(placed.where(F.col("place") <= count).drop("place").distinct())
-
-
-def _add_wide_pairs(pairs: DataFrame, kinds: DataFrame, neighbours: int, min_jaccard: float, widest: int) -> DataFrame:
-    """Top up the kinds that are short of partners with pairs in which a basket has more than ``widest`` codes."""
-    is_wide = F.col("size") > widest
-    eligible = kinds.where(F.col("size") >= min_jaccard * (widest + 1) - _SLACK)
-    population, wide = eligible.agg(F.count("*"), F.count_if(is_wide)).first()
-    if not wide:
-        return pairs
-
-    listed = materialize(_rarest_codes(eligible, min_jaccard))
-    turn = F.pmod(F.xxhash64("kind"), F.lit(population))
-    seekers = listed.where(F.col("twins") <= neighbours)
-    tried, portion = 0, max(_GROWTH, _FIRST_COMPARISONS // wide)
-    while tried < population:
-        satisfied = pairs.groupBy("kind").count().where(F.col("count") >= neighbours)
-        seekers = materialize(seekers.join(satisfied, "kind", "left_anti"))
-        if seekers.isEmpty():
-            break
-        partners = listed.where(turn.between(tried, tried + portion - 1))
-        parts = min(portion, population - tried) // _PARTNERS_PER_PART + 1
-        for_wide = _pairs_by_rare_code(seekers.where(is_wide), partners, min_jaccard, parts)
-        for_narrow = _pairs_by_rare_code(partners.where(is_wide), seekers.where(~is_wide), min_jaccard, parts)
-        pairs = _few_per_kind(pairs.union(for_wide).union(for_narrow.select("other_kind", "kind")), neighbours)
-        tried, portion = tried + portion, portion * _GROWTH
-    return pairs
-
-
-def similar_users(baskets: DataFrame, neighbours: int, min_jaccard: float, *, widest_listed: int = 10) -> DataFrame:
+def similar_users(
+    baskets: DataFrame, neighbours: int, min_jaccard: float, *, orders: int = 48, reach: int = 4
+) -> DataFrame:
     """Up to ``neighbours`` similar users for each ``uida``, not always the nearest, with the exact ``jaccard``.
 
     Args:
         baskets: One row per ``uida`` with sorted, distinct ``codes``.
-        widest_listed: The largest basket whose subsets are listed. It affects the cost, never the number of rows.
+        orders: How often the kinds are sorted. More orders miss fewer neighbours.
+        reach: With how many of the following kinds each is compared.
     """
     keep = neighbours + 1
     baskets = materialize(baskets)
     kinds = materialize(
         first_rows(baskets, ["codes"], ["uida"], keep)
         .groupBy("codes")
-        .agg(F.collect_list("uida").alias("members"), F.count("*").alias("twins"))
-        .withColumns({"size": F.size("codes"), "kind": F.xxhash64("codes")})
+        .agg(F.collect_list("uida").alias("members"))
+        .withColumn("kind", F.xxhash64("codes"))
     )
+    similar = _similar_kinds(kinds, min_jaccard, orders, reach).union(kinds.select("kind", "kind", F.lit(1.0)))
 
-    pairs = _few_per_kind(_pairs_by_subset(kinds, keep, min_jaccard, widest_listed), neighbours)
-    pairs = _add_wide_pairs(pairs, kinds, neighbours, min_jaccard, widest_listed).union(kinds.select("kind", "kind"))
-
-    overlap = F.size(F.array_intersect("codes", "other_codes"))
-    jaccard = overlap / (F.col("size") + F.col("other_size") - overlap)
-    best_first = F.sort_array(F.collect_set(F.struct("jaccard", "neighbour")), asc=False)
+    best_first = F.sort_array(F.collect_list(F.struct("jaccard", "neighbour")), asc=False)
     pools = materialize(
-        pairs.join(_as_other(kinds), "other_kind")
-        .join(kinds, "kind")
-        .select("kind", "codes", jaccard.alias("jaccard"), F.explode("other_members").alias("neighbour"))
-        .where(F.col("jaccard") >= min_jaccard)
-        .groupBy("kind", "codes")
+        first_rows(similar, ["kind"], [F.desc("jaccard"), "other"], keep)
+        .join(kinds.select(F.col("kind").alias("other"), F.explode("members").alias("neighbour")), "other")
+        .groupBy("kind")
         .agg(F.slice(best_first, 1, keep).alias("pool"))
     )
 
     without_self = F.filter("pool", lambda candidate: candidate["neighbour"] != F.col("uida"))
-    matched = baskets.join(pools, "codes").select("uida", F.inline(F.slice(without_self, 1, neighbours)))
-    return matched.select("uida", "neighbour", "jaccard")
+    matched = baskets.withColumn("kind", F.xxhash64("codes")).join(pools, "kind")
+    return matched.select("uida", F.inline(F.slice(without_self, 1, neighbours))).select("uida", "neighbour", "jaccard")

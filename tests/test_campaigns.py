@@ -127,16 +127,15 @@ def test_removal_effects_equal_solving_the_chain_once_per_medium(spark, awkward_
     ]
 
 
-def test_a_large_chain_is_solved_with_joins_to_the_same_effects(spark):
+def test_a_chain_with_loops_and_a_dead_end(spark):
     transitions = spark.sql(
         """VALUES (NULL, 'a', 3, 0), (NULL, 'dead end', 1, 0), ('a', 'a', 1, 0), ('a', 'b', 3, 0), ('b', 'a', 1, 0),
                   ('a', NULL, 1, 1), ('b', NULL, 2, 1), ('dead end', NULL, 1, 0)
            AS t(origin, target, moves, conversions)"""
     )
-    as_matrix, with_joins = tuples(removal_effects(transitions)), tuples(removal_effects(transitions, small_chain=0))
-    assert [effect for _, effect, _ in as_matrix] == pytest.approx([1.0, 0.625, 0.0])
-    assert with_joins == [
-        (medium, pytest.approx(effect), pytest.approx(credit)) for medium, effect, credit in as_matrix
+    effects = {"a": 1.0, "b": 0.625, "dead end": 0.0}
+    assert tuples(removal_effects(transitions)) == [
+        (medium, pytest.approx(effect), pytest.approx(2 * effect / 1.625)) for medium, effect in effects.items()
     ]
 
 
