@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.sketches import intersection_size, union_size
 from footfall.functions.text import is_filled
-from footfall.operators.rows import collect_bounded, numbered, shuffle_partitions, spread
+from footfall.operators.rows import numbered, shuffle_partitions, spread
 from footfall.sources.scratch import materialize
 
-# A report on pairs of more audiences than this would run to billions of rows.
-MAX_CODES = 100_000
-
 
 def memberships(feeds: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """The ``uida`` and ``code`` of the feed rows that put a user into a known category's audience, repeats included."""
@@ -33,8 +30,8 @@ def user_baskets(members: DataFrame) -> DataFrame:
 
 
 def _sorted_codes(rows: DataFrame) -> list[str]:
-    """The codes of a table with one row per code."""
-    return sorted(row.code for row in collect_bounded(rows.select("code"), MAX_CODES, "category codes"))
+    """The codes of a table with one row per code. The taxonomy does not grow with the data."""
+    return sorted(row.code for row in rows.select("code").collect())
 
 
 def _count_codes(holders: DataFrame, group: str, codes: list[str]) -> DataFrame:
@@ -88,31 +85,44 @@ def estimate_overlaps(sketches: DataFrame) -> DataFrame:
     )
 
 
-def frequent_sets(baskets: DataFrame, taxonomy: DataFrame, min_users: int, min_support: float) -> DataFrame:
+def _choose_next(holders: DataFrame) -> DataFrame:
+    """Add each ``open`` code in turn to the ``chosen`` ones. Only greater codes stay open, and equal rows are folded."""
+    return materialize(
+        holders.select("*", F.posexplode("open").alias("position", "code"))
+        .where(F.col("position") + 1 < F.size("open"))
+        .groupBy(
+            F.array_append("chosen", F.col("code")).alias("chosen"),
+            F.slice("open", F.col("position") + 2, F.size("open")).alias("open"),
+        )
+        .agg(F.sum("users").alias("users"))
+    )
+
+
+def frequent_sets(baskets: DataFrame, min_users: int, min_support: float) -> DataFrame:
     """Every set of two or more ``codes`` that at least ``min_users`` and ``min_support`` of the stored baskets hold.
 
-    Sets grow by one code per pass, and only frequent ones grow (Agrawal and Srikant, 1994). Spark's FP-growth would
-    instead keep a tree of all of a task's baskets in memory, which cannot spill.
+    Sets grow by one code per pass. A code that does not make a set frequent cannot do so for any of its supersets, and
+    leaves their baskets. Spark's FP-growth would instead keep a tree of all of a task's baskets in memory.
     """
-    population, codes = baskets.count(), _sorted_codes(taxonomy)
+    population = baskets.count()
     needed = max(min_users, math.ceil(Fraction(str(min_support)) * population))
     extended = F.array_append("chosen", F.col("code"))
 
-    holders = baskets.select(F.explode("codes").alias("code"), "codes").select(F.array("code").alias("chosen"), "codes")
+    nothing = F.array().cast("array<string>").alias("chosen")
+    holders = baskets.groupBy(F.col("codes").alias("open")).agg(F.count("*").alias("users")).select("*", nothing)
     levels = []
     while not levels or not levels[-1].isEmpty():
+        holders = _choose_next(holders)
         level = materialize(
-            _count_codes(holders, "chosen", codes)
-            .where((F.col("users") >= needed) & (F.col("code") > F.array_max("chosen")))
+            holders.withColumn("code", F.explode("open"))
+            .groupBy("chosen", "code")
+            .agg(F.sum("users").alias("users"))
+            .where(F.col("users") >= needed)
             .groupBy("chosen")
             .agg(F.collect_list(F.struct("code", "users")).alias("additions"))
         )
         levels.append(level)
-        holders = (
-            holders.join(level, "chosen")
-            .withColumn("code", F.explode(F.array_intersect("additions.code", "codes")))
-            .select(extended.alias("chosen"), "codes")
-        )
+        holders = holders.join(level, "chosen").withColumn("open", F.array_intersect("open", "additions.code"))
 
     found = reduce(DataFrame.union, levels).select("chosen", F.inline("additions"))
     support = F.col("users") / population

@@ -52,7 +52,7 @@ def frequent_interest_sets(
 ) -> DataFrame:
     """Find every combination of categories that enough users share for it to be sold as a bundle."""
     baskets = materialize(user_baskets(_members(spark, inputs)).select("codes"))
-    return frequent_sets(baskets, read_table(spark, inputs, "taxonomy"), min_users, min_support)
+    return frequent_sets(baskets, min_users, min_support)
 
 
 def approx_similar_users(
@@ -60,7 +60,7 @@ def approx_similar_users(
 ) -> DataFrame:
     """Match each user of ``min_codes`` or more categories with others who have much the same, to widen audiences.
 
-    A user gets ``neighbours`` of them, or all if there are fewer. They are similar enough, but not always the nearest.
+    A user gets up to ``neighbours`` of them. They are similar enough, but not always the nearest, and a few are missed.
     """
     baskets = user_baskets(_members(spark, inputs)).where(F.size("codes") >= min_codes)
     return similar_users(baskets, neighbours, min_jaccard)
