@@ -6,28 +6,38 @@ the order of their text. The list of texts is metadata of the ``uida`` column, w
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import feature_name, split_feature_name
-from footfall.operators.rows import collect_bounded, numbered, spread
+from footfall.operators.rows import numbered, spread
 
 _FEATURES = "features"
 
 
-def pivot_signals(signals: DataFrame) -> DataFrame:
+def _feature() -> Column:
+    return feature_name(F.col("category"), F.col("type")).alias("feature")
+
+
+def weekly_features(signals: DataFrame) -> defaultdict[str, dict[str, int]]:
+    """Per week, the number of signals of each feature. These become column names, so they have to be fetched."""
+    features = defaultdict(dict)
+    for week, feature, count in signals.groupBy("week", _feature()).count().collect():
+        features[str(week)][feature] = count
+    return features
+
+
+def pivot_signals(signals: DataFrame, signals_per_feature: Mapping[str, int]) -> DataFrame:
     """From one week's signals, a row per ``uida`` and a column per feature, with 0 where the user has no signal.
 
-    Only the filled cells are shuffled; the zeros are added afterwards. ``spark.sql.pivotMaxValues`` bounds the width.
+    Only the filled cells are shuffled; the zeros are added afterwards.
     """
-    spark = signals.sparkSession
-    named = signals.withColumn("feature", feature_name(F.col("category"), F.col("type")))
-    widest = int(spark.conf.get("spark.sql.pivotMaxValues"))
-    found = collect_bounded(named.groupBy("feature").count(), widest, "features; raise spark.sql.pivotMaxValues")
-    features = sorted(row.feature for row in found)
-
-    placed = named.join(numbered(spark, features, "feature"), "feature")
-    filled = spread(placed, "uida", count=sum(row["count"] for row in found))
+    features = sorted(signals_per_feature)
+    placed = signals.select("uida", "ck", _feature()).join(numbered(signals.sparkSession, features, "feature"), "feature")
+    filled = spread(placed, "uida", count=sum(signals_per_feature.values()))
     sparse = filled.groupBy("uida").agg(F.map_from_entries(F.collect_list(F.struct("position", "ck"))).alias("cells"))
     columns = (f"coalesce(cells[{position}], 0) AS f{position}" for position in range(len(features)))
     return sparse.withMetadata("uida", {_FEATURES: features}).selectExpr("uida", *columns)

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.operators.matrix import cells, pivot_signals, unpivot_nonzero
+from footfall.operators.matrix import cells, pivot_signals, unpivot_nonzero, weekly_features
 from footfall.period import ALL_DAYS, Period
-from footfall.plans.interests.signals import interest_signals
+from footfall.plans.interests.signals import interest_signals, owned_weeks
 from footfall.rules import INTEREST, InterestRules
 from footfall.sources.partitions import no_rows, replace_partitions, stored_partitions
 from footfall.sources.scratch import materialize, output_folder
-from footfall.sources.tables import Inputs, distinct_days
+from footfall.sources.tables import Inputs
 
 
 def read_matrices(spark: SparkSession, folder: str, weeks: Iterable[str] | None = None) -> list[DataFrame]:
@@ -45,10 +45,10 @@ def interest_matrix_weekly(
     and its ``total``.
     """
     output, period = output_folder(spark, output), period.whole_weeks()
-    signals = materialize(interest_signals(spark, inputs, period=period, rules=rules))
-    weeks = [str(monday) for monday in period.days()[::7]] if period.is_closed else distinct_days(signals, "week")
+    signals = materialize(interest_signals(spark, inputs, period=period, rules=rules), "week")
+    weeks, features = [str(monday) for monday in owned_weeks(spark, inputs, period)], weekly_features(signals)
     for week in weeks:
-        matrix = pivot_signals(signals.where(F.col("week") == week))
+        matrix = pivot_signals(signals.where(F.col("week") == week), features[week])
         replace_partitions(matrix.withColumn("week", F.lit(week)), output, [week], "week")
 
     stored = read_matrices(spark, output, weeks)

@@ -64,9 +64,9 @@ def interest_weekly_drift(
 ) -> DataFrame:
     """The users that each category gained, kept and lost since the week before, to show how fast audiences go stale.
 
-    A week is only reported if there is interest both in it and in the week before.
+    Every week that the period touches is reported, if there is interest both in it and in the week before.
     """
-    held = positive_signals(spark, inputs, period, rules).repartition("uida", "category")
+    held = positive_signals(spark, inputs, period.whole_weeks().with_lead_in(7), rules).repartition("uida", "category")
     held_before = F.lag("week").over(Window.partitionBy("uida", "category").orderBy("week")) == F.date_sub("week", 7)
     weekly = materialize(
         held.select("uida", "category", "week")

@@ -12,11 +12,11 @@ from footfall.operators.rows import exclude_users
 from footfall.operators.scoring import Scorer, percentile, share_of_peak, standard_scores, with_band, with_codes
 from footfall.operators.signals import Evidence, sum_signals
 from footfall.period import ALL_DAYS, Period
-from footfall.plans.interests.signals import interest_signals, read_evidence
+from footfall.plans.interests.signals import interest_signals, owned_weeks, read_evidence
 from footfall.rules import INTEREST, InterestRules
 from footfall.sources.legacy_csv import deliver_feeds
 from footfall.sources.scratch import materialize, output_folder
-from footfall.sources.tables import Inputs, Source, distinct_days, read_table
+from footfall.sources.tables import Inputs, Source, read_table
 
 _WEEK = timedelta(days=7)
 
@@ -54,7 +54,7 @@ def interest_scores_weekly(
     if output_date is None:
         period = period.whole_weeks()
         signals = _stored_positive(interest_signals(spark, inputs, period=period, rules=rules))
-        weeks = period.days()[::7] if period.is_closed else map(date.fromisoformat, distinct_days(signals, "week"))
+        weeks = owned_weeks(spark, inputs, period)
     else:
         weeks = [output_date - _WEEK]
         one_span = (rows.withColumn("week", F.lit(weeks[0])) for rows in read_evidence(spark, inputs, period, rules))
@@ -62,9 +62,8 @@ def interest_scores_weekly(
 
     coded = with_codes(with_band(scorer(signals)), tree, unique_leaf=rules.unique_leaf)
     dt = F.date_add("week", _WEEK.days).cast("string").alias("dt")
-    scores = exclude_users(coded, read_table(spark, inputs, "excluded_users")).select(
-        "uida", "code", "scoring", "quantile", "type", dt, "ck"
-    )
+    allowed = exclude_users(coded, read_table(spark, inputs, "excluded_users"))
+    scores = materialize(allowed.select("uida", "code", "scoring", "quantile", "type", dt, "ck"))
     feed = scores.drop("ck").withColumn("scoring", score_text(F.col("scoring")))
     deliver_feeds(feed, output_folder(spark, output), [str(week + _WEEK) for week in weeks])
     return scores

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.dates import compact_date
 from footfall.operators.catalogs import leaves, map_categories
 from footfall.operators.signals import (
     ActivityLogs,
@@ -18,7 +21,7 @@ from footfall.operators.signals import (
 )
 from footfall.period import ALL_DAYS, Period
 from footfall.rules import INTEREST, InterestRules
-from footfall.sources.tables import Inputs, read_table
+from footfall.sources.tables import Inputs, distinct_days, read_table
 
 
 def read_catalogs(spark: SparkSession, inputs: Inputs | str) -> Catalogs:
@@ -31,6 +34,20 @@ def read_activity_logs(spark: SparkSession, inputs: Inputs | str, period: Period
     return ActivityLogs(*(read_table(spark, inputs, name, period) for name in ActivityLogs._fields))
 
 
+def logged_days(spark: SparkSession, inputs: Inputs | str, period: Period) -> list[date]:
+    """The days of the period on which any activity log has rows."""
+    logs = read_activity_logs(spark, inputs, period)
+    shopping_days = logs.shopping_logs.select(compact_date(F.col("dt")).cast("string"))
+    days = logs.service_activity.select("dt").union(logs.ad_events.select("dt")).union(shopping_days)
+    return [date.fromisoformat(day) for day in distinct_days(days)]
+
+
+def owned_weeks(spark: SparkSession, inputs: Inputs | str, period: Period) -> list[date]:
+    """The Mondays of the weeks that a run replaces: all of a closed period, and of an open one those with log rows."""
+    days = period.days() if period.is_closed else logged_days(spark, inputs, period)
+    return sorted({Period.day(day).whole_weeks().start for day in days})
+
+
 def read_evidence(spark: SparkSession, inputs: Inputs | str, period: Period, rules: InterestRules) -> Evidence:
     """The period's log rows that count as interest, with their categories."""
     return gather_evidence(read_activity_logs(spark, inputs, period), read_catalogs(spark, inputs), rules)

@@ -33,7 +33,7 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return scratch_folder(spark, "output") if output is None else str(output)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once and read them back from a scratch table.
 
     The copy survives the loss of any executor. Spark also knows its true size, so a join broadcasts it when it is
@@ -41,5 +41,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)

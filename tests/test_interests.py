@@ -107,9 +107,27 @@ def test_rescoring_a_week_replaces_its_feed_even_by_an_empty_one(spark, tmp_path
     assert users_in_feed(date(2023, 7, 3)) == users_in_feed(date(2023, 7, 10)) == []
 
 
-def test_percentiles_are_the_same_when_the_histogram_is_too_long_for_a_window(spark, awkward_tables):
-    signals = materialize(interest_signals(spark, awkward_tables).where(F.col("ck") > 0))
-    assert_same_rows(percentile(signals, short_histogram=0), percentile(signals))
+def test_percentiles_run_on_within_and_across_bands_of_values(spark):
+    amounts = [1, 1, 2, 10**6, 10**6 + 1, 10**6 + 1, 10**6 + 2, 10**18]
+    inputs = inputs_of(spark, service_activity=[use(f"u{n}", "X", amount) for n, amount in enumerate(amounts)])
+    scores = percentile(materialize(interest_signals(spark, inputs)))
+    assert [scoring for (scoring,) in tuples(scores.select("scoring"))] == [25, 25, 37.5, 50, 75, 75, 87.5, 100]
+
+
+def test_a_week_that_loses_all_its_signals_loses_its_feed_and_its_matrix(spark, tmp_path):
+    for uida in ("u", None):
+        inputs = inputs_of(spark, service_activity=[use(uida, "X")], taxonomy=[leaf("01", "X", 1)])
+        interest_scores_weekly(spark, inputs, str(tmp_path / "feeds"))
+        interest_matrix_weekly(spark, inputs, str(tmp_path / "matrices"))
+        feed = FeedCsv(feed_template(str(tmp_path / "feeds")), SECOND_WEEK).load(spark)
+        (matrix,) = read_matrices(spark, str(tmp_path / "matrices"))
+        assert feed.count() == matrix.count() == (1 if uida else 0)
+
+
+def test_a_matrix_may_be_wider_than_a_pivot(spark, spark_setting):
+    spark_setting("spark.sql.pivotMaxValues", 2)
+    inputs = inputs_of(spark, service_activity=[use("u", category) for category in "XYZ"])
+    assert tuples(interest_matrix_weekly(spark, inputs)) == [(FIRST_WEEK, "u", [1, 1, 1], 3)]
 
 
 def test_a_feature_on_which_everyone_agrees_has_no_standard_score(spark):
