@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.rows import exclude_users
-from footfall.sources.schemas import TABLES
+from footfall.sources.ledger import Ledger, current_attempt
 from footfall.sources.scratch import output_folder
 from footfall.sources.tables import Inputs, read_table
-from footfall.sources.versions import VersionedTable, store_table
+from footfall.sources.versions import store_table
 
 ACCOUNT_TABLES = ("service_activity", "ad_events", "shopping_logs", "score_feed_a", "score_feed_b")
 
+_CHECKED = "checked"
+_REWRITTEN = "rewritten"
+
 
 class PurgeError(RuntimeError):
-    """A purged table failed its check, and was not put in force."""
+    """The purged rows of a table failed their check."""
 
 
 class PurgeCounts(NamedTuple):
@@ -31,49 +34,66 @@ class PurgeCounts(NamedTuple):
     users_removed: int
 
 
-def purge_table(table: VersionedTable, excluded: DataFrame) -> PurgeCounts:
-    """Write a version of the table without the excluded users, and put it in force once it has been checked.
+def _checked_counts(before: DataFrame, after: DataFrame, excluded: DataFrame) -> PurgeCounts:
+    """Fail unless no listed user has a row left and everyone else has all theirs."""
+    users = (
+        before.select("uida", F.lit(1).alias("before"), F.lit(0).alias("after"))
+        .union(after.select("uida", F.lit(0), F.lit(1)))
+        .groupBy("uida")
+        .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+        .join(excluded.select("uida", F.lit(True).alias("listed")).distinct(), "uida", "left")
+    )
+    rows_before, rows_after, users_removed, users_wrong = users.agg(
+        F.coalesce(F.sum("before"), F.lit(0)),
+        F.coalesce(F.sum("after"), F.lit(0)),
+        F.count("listed"),
+        F.count_if(F.col("after") != F.when(F.col("listed"), 0).otherwise(F.col("before"))),
+    ).first()
+    if users_wrong:
+        raise PurgeError(f"{users_wrong} users would have the wrong number of rows")
+    return PurgeCounts(rows_before, rows_before - rows_after, rows_after, users_removed)
+
+
+def purge_table(spark: SparkSession, folder: str, excluded: DataFrame) -> PurgeCounts:
+    """Rewrite the Parquet table in ``<folder>/rows`` without the excluded users, leaving no file that holds them.
 
-    The check reads the new files back: no listed user may have a row in them, and everyone else must have all theirs.
+    The remaining rows go to ``<folder>/spare`` first, and replace the table only after they have been read back and
+    checked. A purge that stops while it rewrites the table is completed from there by the next one.
     """
-    before = table.read()
-    with table.writing("purge") as folder:
-        exclude_users(before, excluded).write.parquet(folder)
-        after = table.spark.read.schema(table.schema).parquet(folder)
-
-        users = (
-            before.select("uida", F.lit(1).alias("before"), F.lit(0).alias("after"))
-            .union(after.select("uida", F.lit(0), F.lit(1)))
-            .groupBy("uida")
-            .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
-            .join(excluded.select("uida", F.lit(True).alias("listed")).distinct(), "uida", "left")
-        )
-        rows_before, rows_after, users_removed, users_wrong = users.agg(
-            F.coalesce(F.sum("before"), F.lit(0)),
-            F.coalesce(F.sum("after"), F.lit(0)),
-            F.count("listed"),
-            F.count_if(F.col("after") != F.when(F.col("listed"), 0).otherwise(F.col("before"))),
-        ).first()
-        if users_wrong:
-            raise PurgeError(f"{users_wrong} users have the wrong number of rows in {folder}")
-    return PurgeCounts(rows_before, rows_before - rows_after, rows_after, users_removed)
+    rows, spare = f"{folder}/rows", f"{folder}/spare"
+
+    def rewrite(attempt: Ledger) -> None:
+        spark.read.parquet(spare).write.mode("overwrite").parquet(rows)
+        attempt.record(_REWRITTEN)
+
+    if _CHECKED in (stopped := current_attempt(spark, f"{folder}/_purges", _REWRITTEN)):
+        rewrite(stopped)
+
+    attempt = current_attempt(spark, f"{folder}/_purges", _REWRITTEN)
+    exclude_users(spark.read.parquet(rows), excluded).write.mode("overwrite").parquet(spare)
+    counts = _checked_counts(spark.read.parquet(rows), spark.read.parquet(spare), excluded)
+    if counts.rows_removed:
+        attempt.record(_CHECKED)
+        rewrite(attempt)
+    if not spark.read.parquet(folder, recursiveFileLookup=True).join(excluded, "uida", "left_semi").isEmpty():
+        raise PurgeError(f"A file under {folder} still holds an excluded user")
+    return counts
 
 
 def excluded_user_purge(
     spark: SparkSession, inputs: Inputs | str, output: str | None = None, *, tables: Sequence[str] = ACCOUNT_TABLES
 ) -> DataFrame:
-    """Delete every excluded user's rows from the stored copies in ``<output>/<table>``, and report what went.
+    """Delete every excluded user's rows from the stored copies in ``<output>/<table>/rows``, and report what went.
 
-    A copy that does not exist yet is first made from ``inputs``, which are never changed. A stopped purge leaves each
-    copy whole and can be repeated. Earlier versions still hold the users until retention drops the folders that
-    ``VersionedTable.superseded`` names. Every run's counts are kept as a version of ``<output>/report``.
+    A copy that does not exist yet is first made from ``inputs``, which are never changed. A stopped purge can be
+    repeated and loses no other row. Every run's counts are kept as a version of ``<output>/report``.
     """
     output = output_folder(spark, output)
-    excluded = read_table(spark, inputs, "excluded_users")
+    excluded, copied = read_table(spark, inputs, "excluded_users"), Ledger(spark, f"{output}/_copied")
     report = []
     for name in tables:
-        copy = VersionedTable(spark, f"{output}/{name}", TABLES[name].schema)
-        if not copy.in_force():
-            copy.replace(read_table(spark, inputs, name), "copy")
-        report.append({"table_name": name, **purge_table(copy, excluded)._asdict()})
+        if name not in copied:
+            read_table(spark, inputs, name).write.mode("overwrite").parquet(f"{output}/{name}/rows")
+            copied.record(name)
+        report.append({"table_name": name, **purge_table(spark, f"{output}/{name}", excluded)._asdict()})
     return store_table(spark.createDataFrame(pa.Table.from_pylist(report)), f"{output}/report")

@@ -6,10 +6,8 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.functions.dates import compact_date
 from footfall.functions.text import is_filled
 from footfall.operators.ranking import TIER_SIZE, rank_audiences, size_tiers, sum_scores
 from footfall.operators.scoring import Scorer, percentile
@@ -17,9 +15,9 @@ from footfall.period import ALL_DAYS, Period
 from footfall.plans.audiences.feeds import read_feeds
 from footfall.plans.audiences.ranking import RANKING_COLUMNS, publish_dated
 from footfall.plans.interests.scores import interest_scores_weekly
-from footfall.plans.interests.signals import read_activity_logs
+from footfall.plans.interests.signals import logged_days
 from footfall.rules import INTEREST, InterestRules
-from footfall.sources.ledger import Ledger
+from footfall.sources.ledger import current_attempt
 from footfall.sources.legacy_csv import FeedCsv, feed_template
 from footfall.sources.partitions import no_rows, read_partitions
 from footfall.sources.scratch import output_folder
@@ -37,11 +35,7 @@ _TIERS_SCHEMA = "dt string, code string, rank_group bigint, depth4 string, users
 
 def _run_name(spark: SparkSession, inputs: Inputs | str, period: Period) -> str:
     """A run is known by the days it covers, so new days in the logs make an open period a new run."""
-    end = period.end
-    if end is None:
-        logs = read_activity_logs(spark, inputs, period)
-        shopping_days = logs.shopping_logs.select(compact_date(F.col("dt")).cast("string"))
-        end = last_day(logs.service_activity.select("dt").union(logs.ad_events.select("dt")).union(shopping_days))
+    end = period.end or max(logged_days(spark, inputs, period), default=None)
     return f"{period.start or 'start'}_{end}"
 
 
@@ -60,9 +54,10 @@ def logs_to_audience_tiers(
     The stages write ``scores``, ``ranking`` and ``tiers`` under ``output``, and each reads what the one before it
     stored. The scores travel as the same EUC-KR file that other teams get, and are not ranked unless that file is
     complete. Finished stages are recorded under ``_finished``, so a run for the same days resumes where one stopped.
+    After a finished run, the next starts afresh and so takes in late rows, new exclusions and a new feed B.
     """
     output = output_folder(spark, output)
-    finished = Ledger(spark, f"{output}/_finished/{_run_name(spark, inputs, period)}")
+    finished = current_attempt(spark, f"{output}/_finished/{_run_name(spark, inputs, period)}", _SIZED)
     tiers_schema = StructType.fromDDL(_TIERS_SCHEMA)
 
     scored = [step.removeprefix(_SCORED) for step in finished.steps() if step.startswith(_SCORED)]

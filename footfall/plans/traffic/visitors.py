@@ -18,6 +18,7 @@ from footfall.sources.versions import VersionedTable
 HISTORY_MONTHS = 6
 
 _MERGED_THROUGH = "through-"
+_MIDWAY = ".midway"
 
 
 def history_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -25,20 +26,22 @@ def history_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, folder, "zuid string, last_visit date", keys=["zuid"])
 
 
-def merge_visits(history: VersionedTable, log: DataFrame, months: int = HISTORY_MONTHS) -> None:
+def merge_visits(
+    history: VersionedTable, log: DataFrame, months: int = HISTORY_MONTHS, *, more_follows: bool = False
+) -> None:
     """Merge log rows into the history, and drop visitors not seen for ``months`` before the latest day ever merged.
 
-    Days can be merged in any order and more than once.
+    Days can be merged in any order and more than once. ``more_follows`` marks the version as a step within a run.
     """
     latest = last_day(log)
     if latest is None:
         return
     for version in history.in_force():
         if version.label.startswith(_MERGED_THROUGH):
-            latest = max(latest, date.fromisoformat(version.label.removeprefix(_MERGED_THROUGH)))
+            latest = max(latest, date.fromisoformat(version.label.removeprefix(_MERGED_THROUGH).removesuffix(_MIDWAY)))
     merged = latest_visits(history.read().unionByName(logged_visits(log)))
     current = merged.where(F.col("last_visit") >= F.add_months(F.lit(latest), -months))
-    history.replace(current, f"{_MERGED_THROUGH}{latest}")
+    history.replace(current, f"{_MERGED_THROUGH}{latest}{_MIDWAY if more_follows else ''}")
 
 
 def visit_history_upsert(
@@ -52,18 +55,21 @@ def visit_history_upsert(
     """Bring the stored last-visit table up to date, and return it with each visitor's ``change``.
 
     The first run starts the table from ``visit_history``. The period's last day is merged in a step of its own, so
-    the version before it is the history that the same day's reports need. A stopped run can simply be repeated.
+    the version before it is the history that the same day's reports need. A stopped run can simply be repeated:
+    ``change`` compares with the table that the last finished run left.
     """
     history = history_table(spark, output_folder(spark, output))
     if not history.in_force():
         history.replace(latest_visits(read_table(spark, inputs, "visit_history")), "start")
-    before = history.read().withColumnRenamed("last_visit", "stored")
+    settled = next(version for version in history.committed() if not version.label.endswith(_MIDWAY))
+    before = spark.read.schema(history.schema).parquet(settled.path).withColumnRenamed("last_visit", "stored")
 
     log = read_table(spark, inputs, "page_views", period)
     newest = last_day(log)
     if newest is not None:
-        for days in (Period(end=newest - timedelta(days=1)), Period.day(newest)):
-            merge_visits(history, log.where(days.contains("dt")), months)
+        earlier = Period(end=newest - timedelta(days=1))
+        merge_visits(history, log.where(earlier.contains("dt")), months, more_follows=True)
+        merge_visits(history, log.where(Period.day(newest).contains("dt")), months)
 
     change = (
         F.when(F.col("stored").isNull(), "inserted")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +36,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def remove_own_files(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Remove single files that the caller has written in this run."""
+    for path in paths:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, False)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Make a new folder that goes away with the application. An existing path is refused, never adopted."""
     file_system, location = _locate(spark, path)

@@ -23,3 +23,10 @@ class Ledger:
     def record(self, *steps: str) -> None:
         for step in steps:
             files.touch(self._spark, f"{self._folder}/{step}")
+
+
+def current_attempt(spark: SparkSession, folder: str, last_step: str) -> Ledger:
+    """The ledger of a job that is run again and again: that of a stopped run, or else an empty one for a new run."""
+    number = max(map(int, files.names_in(spark, folder)), default=1)
+    is_finished = last_step in Ledger(spark, f"{folder}/{number}")
+    return Ledger(spark, f"{folder}/{number + 1 if is_finished else number}")

@@ -2,7 +2,7 @@
 
 Each change goes into a new numbered folder and counts only once a marker file is in it, so a stopped run leaves the
 previous state in force. This needs no atomic rename and so works on object stores. There is one writer at a time.
-Nothing is deleted here: ``superseded`` names the folders that a retention job may drop.
+A run removes only data files that it wrote itself; ``superseded`` names the folders that a retention job may drop.
 """
 
 from __future__ import annotations
@@ -50,10 +50,14 @@ class VersionedFolder:
     def _is_committed(self, version: Version) -> bool:
         return files.exists(self.spark, f"{version.path}/{_MARKER}")
 
+    def committed(self) -> Iterator[Version]:
+        """The committed versions, newest first."""
+        return filter(self._is_committed, reversed(self._started()))
+
     def in_force(self) -> list[Version]:
         """The latest whole version and the changes committed after it, oldest first."""
         versions = []
-        for version in filter(self._is_committed, reversed(self._started())):
+        for version in self.committed():
             versions.insert(0, version)
             if version.is_whole:
                 break
@@ -95,10 +99,12 @@ class VersionedTable(VersionedFolder):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.max_pending = max_pending
+        self._own_files: list[str] = []
 
     def _write(self, rows: DataFrame, label: str, *, whole: bool) -> None:
         with self.writing(label, whole=whole) as folder:
             rows.select([F.col(field.name).cast(field.dataType) for field in self.schema]).write.parquet(folder)
+            self._own_files += [f"{folder}/{name}" for name in files.names_in(self.spark, folder)]
 
     def _latest_per_key(self, changes: Sequence[DataFrame]) -> DataFrame:
         stacked = reduce(DataFrame.union, (rows.withColumn("_order", F.lit(n)) for n, rows in enumerate(changes)))
@@ -122,14 +128,17 @@ class VersionedTable(VersionedFolder):
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Insert or replace one row per key. A label that has been applied before changes nothing.
 
-        Only the changed rows are written. After ``max_pending`` upserts the table is rewritten, to keep reads quick.
+        Only the changed rows are written. After ``max_pending`` upserts the table is rewritten, to keep reads quick,
+        and the earlier files that this object wrote are removed, so that a stream does not pile up copies.
         """
         if self.has_applied(label):
             return
         depth = len(self.in_force())
         self._write(changes, label, whole=depth == 0)
         if depth > self.max_pending:
+            outdated, self._own_files = self._own_files, []
             self.replace(self.read(), "compacted")
+            files.remove_own_files(self.spark, outdated)
 
 
 @dataclass(frozen=True)

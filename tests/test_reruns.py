@@ -110,10 +110,32 @@ def test_a_version_counts_only_once_committed_and_old_ones_are_folded_away(spark
     upsert("d", 3, 4)
     assert tuples(table.read()) == [(0, "a"), (1, "b"), (2, "c"), (3, "d"), (4, "d")]
     assert (len(table.in_force()), len(table.superseded())) == (1, 5)
+    assert {file.parent.name for file in files_in(tmp_path)} == {"v00000006-whole-compacted"}
+    assert table.has_applied("b")
     with pytest.raises(ValueError, match="label"):
         upsert("../e", 0, 0)
 
 
+def test_versions_from_an_earlier_run_are_never_removed(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), "id bigint", keys=["id"]).upsert(spark.range(2), "earlier")
+    earlier = files_in(tmp_path)
+    VersionedTable(spark, str(tmp_path), "id bigint", keys=["id"], max_pending=0).upsert(spark.range(3), "later")
+    assert earlier < files_in(tmp_path)
+
+
+def test_a_stop_between_the_two_history_merges_changes_no_verdict(spark, tmp_path):
+    start = [{"zuid": zuid, "last_visit": date(2023, 6, 1)} for zuid in ("back", "away")]
+    log = [view("new", "", dt=DAYS[0]), view("back", "", dt=DAYS[0]), view("newest", "", dt=DAYS[1])]
+    inputs = inputs_of(spark, visit_history=start, page_views=log)
+    with stopped_at(files, "touch", call=3):
+        visit_history_upsert(spark, inputs, str(tmp_path))
+    assert history_table(spark, str(tmp_path)).read().count() == 3
+
+    changes = dict(tuples(visit_history_upsert(spark, inputs, str(tmp_path)).select("zuid", "change")))
+    assert changes == {"away": "kept", "back": "updated", "new": "inserted", "newest": "inserted"}
+    assert tuples(visit_history_upsert(spark, inputs, str(tmp_path)).select("change").distinct()) == [("kept",)]
+
+
 def test_history_does_not_depend_on_the_order_of_days_and_feeds_the_reports(spark, tmp_path):
     start = [{"zuid": "expires", "last_visit": date(2023, 2, 27)}, {"zuid": "stays", "last_visit": date(2023, 2, 28)}]
     inputs = inputs_of(spark, visit_history=start, page_views=[view("new", "", dt="2023-08-31")])
@@ -177,6 +199,17 @@ def test_the_weekly_chain_resumes_and_refuses_a_half_written_feed(spark, tmp_pat
     ) == [("2023-07-03", "01", 1, "X", 3, 2)]
 
 
+def test_the_weekly_chain_takes_in_an_exclusion_made_after_it_finished(spark, tmp_path):
+    tables = {"service_activity": [use(user, "X") for user in "uvw"], "taxonomy": [leaf("01", "X", 1)]}
+    for excluded, users in [([], 3), ([{"uida": "v"}], 2)]:
+        tiers = weekly.logs_to_audience_tiers(spark, inputs_of(spark, **tables, excluded_users=excluded), str(tmp_path))
+        assert tuples(tiers.select("users")) == [(users,)]
+
+
+def users_in_any_file(folder: Path) -> set[str | None]:
+    return {user for file in files_in(folder) for user in pq.read_table(file)["uida"].to_pylist()}
+
+
 def test_a_purge_removes_the_listed_users_and_nothing_else(spark, awkward_tables, tmp_path):
     excluded = {row["uida"] for row in read_rows(awkward_tables, "excluded_users")} - {None}
     expected = []
@@ -189,14 +222,31 @@ def test_a_purge_removes_the_listed_users_and_nothing_else(spark, awkward_tables
     with stopped_at(files, "touch", call=2):
         purge.excluded_user_purge(spark, awkward_tables, str(tmp_path))
     assert tuples(purge.excluded_user_purge(spark, awkward_tables, str(tmp_path))) == expected
+    assert not any(users_in_any_file(tmp_path / name) & excluded for name in purge.ACCOUNT_TABLES)
     again = purge.excluded_user_purge(spark, awkward_tables, str(tmp_path))
     assert tuples(again) == [(name, left, 0, left, 0) for name, _, _, left, _ in expected]
 
 
-def test_a_purge_that_fails_its_check_is_not_put_in_force(spark, tmp_path, monkeypatch):
-    table = VersionedTable(spark, str(tmp_path), "uida string")
-    table.replace(frame(spark, "excluded_users", [{"uida": "listed"}]), "copy")
-    monkeypatch.setattr(purge, "exclude_users", lambda rows, excluded: rows)
+def listed(spark, users: str):
+    return frame(spark, "excluded_users", [{"uida": user} for user in users])
+
+
+def test_a_purge_that_stops_while_rewriting_the_table_loses_no_other_rows(spark, tmp_path):
+    listed(spark, "abcd").write.parquet(str(tmp_path / "rows"))
+    with stopped_at(files, "touch", call=2):
+        purge.purge_table(spark, str(tmp_path), listed(spark, "a"))
+    # Stands for a rewrite that got only half way.
+    listed(spark, "b").write.mode("overwrite").parquet(str(tmp_path / "rows"))
+
+    assert purge.purge_table(spark, str(tmp_path), listed(spark, "ab")) == (3, 1, 2, 1)
+    assert tuples(spark.read.parquet(str(tmp_path / "rows"))) == [("c",), ("d",)]
+    assert users_in_any_file(tmp_path) == {"c", "d"}
+
+
+def test_a_purge_that_fails_its_check_leaves_the_table_alone(spark, tmp_path, monkeypatch):
+    listed(spark, "ab").write.parquet(str(tmp_path / "rows"))
+    before = files_in(tmp_path / "rows")
+    monkeypatch.setattr(purge, "exclude_users", lambda rows, excluded: rows.limit(0))
     with pytest.raises(purge.PurgeError):
-        purge.purge_table(table, table.read())
-    assert not table.has_applied("purge")
+        purge.purge_table(spark, str(tmp_path), listed(spark, "a"))
+    assert files_in(tmp_path / "rows") == before
