@@ -1,7 +1,7 @@
 """Crediting page views, time and goals to the campaign touches that came before them.
 
-Pairing every touch with every later view is quadratic for a busy visitor. These operators fold views to one row per
-second and carry the latest touch forward along the day instead.
+Pairing every touch with every later view is quadratic for a busy visitor. These operators fold views by the clock
+and carry the latest touch forward along the day instead.
 """
 
 from __future__ import annotations
@@ -12,54 +12,61 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import SECONDS_PER_DAY, day_number, epoch_second
-from footfall.functions.numbers import whole_minutes
+from footfall.functions.numbers import bit, whole_minutes, whole_quotient
 from footfall.functions.urls import UTM_TAGS
+from footfall.operators.rows import spread
 from footfall.operators.sessions import mark_sessions
 from footfall.operators.visits import VISITOR_DAY
 
 CAMPAIGN_DAY = (*VISITOR_DAY, *UTM_TAGS)
 
 
-def _touch() -> Column:
-    """A struct whose greatest value is the latest touch, ties going to the greatest tags."""
-    return F.struct(F.col("second").alias("touch_second"), "utm.*")
-
-
-def view_seconds(views: DataFrame) -> DataFrame:
-    """Fold timed campaign views to one row per visitor, host, second and medium, with the greatest tags in ``utm``.
+def view_minutes(views: DataFrame) -> DataFrame:
+    """Fold timed campaign views to one row per visitor, host, minute and ``utm``, with a bit per second in ``seconds``.
 
     This is all that attribution needs. The results of separate deliveries can be stacked.
     """
-    medium = F.col("utm.utm_medium").alias("medium")
-    return views.groupBy(*VISITOR_DAY, "host", "second", medium).agg(F.max("utm").alias("utm")).drop("medium")
+    minute = whole_quotient(F.col("second"), 60).cast("int").alias("minute")
+    return views.groupBy(*VISITOR_DAY, "host", minute, "utm").agg(F.bit_or(bit(F.col("second") % 60)).alias("seconds"))
 
 
-def attribute_last_touch(seconds: DataFrame, *, per_medium: bool = True) -> DataFrame:
-    """A backward as-of join of ``view_seconds`` with the touches among them.
+def attribute_last_touch(minutes: DataFrame, *, per_medium: bool = True) -> DataFrame:
+    """A backward as-of join of the seconds in ``view_minutes`` with the touches among them.
 
     Every second takes the latest touch of each medium made on the same host and day, at or before it, so it can count
     for several mediums or for none. Without ``per_medium`` all mediums compete and it takes one touch at most.
     Returns the visitor, day, ``second``, ``touch_second`` and the three tags.
+
+    A visitor's minutes are dealt to their mediums first and unfolded into seconds only there, so the tasks share a busy
+    visitor with many mediums.
     """
     own_channel = F.col("utm.utm_medium") if per_medium else F.when(F.col("utm").isNotNull(), "any")
-    on_host = Window.partitionBy(*VISITOR_DAY, "host").orderBy("second")
+    on_host = Window.partitionBy(*VISITOR_DAY, "host").orderBy("minute")
 
-    # One row of each second asks every channel opened so far; the others only announce their own touch.
-    speaks_for_second = ~F.lead("second").over(on_host).eqNullSafe(F.col("second"))
-    channels = F.when(speaks_for_second, F.collect_set(own_channel).over(on_host)).when(
+    # One row of each minute takes its seconds to every channel opened so far; the others only announce their own touch.
+    speaks_for_minute = ~F.lead("minute").over(on_host).eqNullSafe(F.col("minute"))
+    channels = F.when(speaks_for_minute, F.collect_set(own_channel).over(on_host)).when(
         own_channel.isNotNull(), F.array(own_channel)
     )
-    own_touch = F.when(own_channel == F.col("channel"), _touch())
+    whole_minute = F.bit_or("seconds").over(on_host.rangeBetween(Window.currentRow, Window.currentRow))
+    asking = F.when(speaks_for_minute, whole_minute).otherwise(F.col("seconds"))
+    dealt = minutes.withColumns({"channels": channels, "asking": asking}).withColumn("channel", F.explode("channels"))
+
+    # The greatest value of this struct is the latest touch, ties going to the greatest tags.
+    second = F.col("minute") * 60 + F.col("place")
+    touch = F.struct(second.alias("touch_second"), "utm.*")
+    is_touch = (own_channel == F.col("channel")) & (F.getbit("seconds", "place") == 1)
     by_channel = (
-        seconds.withColumn("channels", channels)
-        .withColumn("channel", F.explode("channels"))
-        .select(*VISITOR_DAY, "channel", "host", "second", own_touch.alias("touch"))
-        .repartition(*VISITOR_DAY, "channel")
+        spread(dealt.drop("channels"), *VISITOR_DAY, "channel")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(59))))
+        .where(F.getbit("asking", "place") == 1)
+        .select(*VISITOR_DAY, "channel", "host", second.alias("second"), F.when(is_touch, touch).alias("touch"))
     )
 
     in_channel = Window.partitionBy(*VISITOR_DAY, "channel", "host").orderBy("second")
     latest = (
         by_channel.withColumn("touch", F.max("touch").over(in_channel))
+        .where(F.col("touch").isNotNull())
         .groupBy(*VISITOR_DAY, "channel", "second")
         .agg(F.max("touch").alias("touch"))
     )

@@ -35,8 +35,8 @@ def dwell_report(
     round_per_session: bool = False,
 ) -> DataFrame:
     """The rows of ``campaign_dwell_daily`` for any raw log. The history is joined once the views are summed up."""
-    seconds = attribution.view_seconds(timed(campaign_views(log, rules)))
-    attributed = attribution.attribute_last_touch(seconds, per_medium=per_medium)
+    minutes = attribution.view_minutes(timed(campaign_views(log, rules)))
+    attributed = attribution.attribute_last_touch(minutes, per_medium=per_medium)
     users = attribution.dwell_per_user(attributed, rules.timeout_s, round_per_session=round_per_session)
     return attribution.with_average_duration(attribution.dwell_per_campaign(with_segment(users, last_visits, rules)))
 
@@ -119,8 +119,8 @@ def campaign_dwell_users(
     spark: SparkSession, inputs: Inputs | str, *, period: Period = ALL_DAYS, rules: TrafficRules = TRAFFIC
 ) -> DataFrame:
     """The visitors behind each row of the daily dwell report, with their ``minutes``, to see who makes up a figure."""
-    seconds = attribution.view_seconds(timed(campaign_views(read_table(spark, inputs, "page_views", period), rules)))
-    users = attribution.dwell_per_user(attribution.attribute_last_touch(seconds), rules.timeout_s)
+    minutes = attribution.view_minutes(timed(campaign_views(read_table(spark, inputs, "page_views", period), rules)))
+    users = attribution.dwell_per_user(attribution.attribute_last_touch(minutes), rules.timeout_s)
     segmented = with_segment(users, latest_visits(read_table(spark, inputs, "visit_history")), rules)
     return segmented.select("dt", "zuid", "user_seg", *UTM_TAGS, "minutes")
 
@@ -132,8 +132,8 @@ def campaign_dwell_sessions(
 
     ``view_seconds`` counts the seconds in which a page was viewed, and ``seconds`` is the visit's length.
     """
-    seconds = attribution.view_seconds(timed(campaign_views(read_table(spark, inputs, "page_views", period), rules)))
-    return attribution.campaign_visits(attribution.attribute_last_touch(seconds), rules.timeout_s).select(
+    minutes = attribution.view_minutes(timed(campaign_views(read_table(spark, inputs, "page_views", period), rules)))
+    return attribution.campaign_visits(attribution.attribute_last_touch(minutes), rules.timeout_s).select(
         "dt",
         "zuid",
         *UTM_TAGS,

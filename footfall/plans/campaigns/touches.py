@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import time_at
 from footfall.functions.sketches import distinct_sketch
 from footfall.functions.urls import UTM_TAGS
-from footfall.operators.attribution import attribute_last_touch, count_later_views, view_seconds
+from footfall.operators.attribution import attribute_last_touch, count_later_views, view_minutes
 from footfall.operators.cleaning import campaign_touches, campaign_views, timed
 from footfall.operators.history import latest_visits, with_segment
 from footfall.period import ALL_DAYS, Period
@@ -64,7 +64,7 @@ def last_touch_attribution(
     Without ``per_medium``, only the latest touch of any medium is credited.
     """
     views = timed(campaign_views(read_table(spark, inputs, "page_views", period), rules))
-    return attribute_last_touch(view_seconds(views), per_medium=per_medium).select(
+    return attribute_last_touch(view_minutes(views), per_medium=per_medium).select(
         "dt",
         "zuid",
         "utm_medium",

@@ -105,7 +105,7 @@ class LiveCampaignDwell(LiveReport):
         self._history = history
 
     def fold(self, log: DataFrame) -> DataFrame:
-        return attribution.view_seconds(timed(campaign_views(log, self.rules)))
+        return attribution.view_minutes(timed(campaign_views(log, self.rules)))
 
     def count(self, folded: DataFrame) -> DataFrame:
         users = attribution.dwell_per_user(attribution.attribute_last_touch(folded), self.rules.timeout_s)

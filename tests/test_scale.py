@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall import Inputs, Period
-from footfall.operators.attribution import view_seconds
+from footfall.operators.attribution import attribute_last_touch, view_minutes
 from footfall.operators.cleaning import campaign_views, clean_views, timed
 from footfall.operators.history import latest_visits
 from footfall.operators.visits import landing_spans
@@ -17,7 +17,7 @@ from footfall.plans.interests.signals import interest_signals
 from footfall.plans.traffic.bounce import bounce_report
 from footfall.sources.tables import read_table
 from tests.compare import assert_same_rows, physical_plan
-from tests.rows import frame, view
+from tests.rows import clock_at, frame, view
 
 
 @pytest.fixture(autouse=True)
@@ -60,7 +60,17 @@ def test_the_clock_bounds_what_windows_see_of_a_hot_visitor(spark):
     copies = one_view.withColumn("id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(300_000))))
     log = copies.withColumn("access_time", stamp)
     assert landing_spans(clean_views(log)).count() == 48
-    assert view_seconds(timed(campaign_views(log))).count() == 86_400
+    assert view_minutes(timed(campaign_views(log))).count() == 1_440
+
+
+def test_many_tasks_share_the_seconds_of_one_visitor_with_many_mediums(spark):
+    touches = [view("hot", "00:00:00", tags=f"s/medium{n}/c") for n in range(100)]
+    log = frame(spark, "page_views", [*touches, *(view("hot", clock_at(second)) for second in range(3_600))])
+    attributed = attribute_last_touch(view_minutes(timed(campaign_views(log))))
+    per_task = [rows for _, rows in attributed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 360_000 and max(per_task) < 360_000 / 4
+    plan = physical_plan(attributed)
+    assert plan.index("[place#") < re.search(r"Exchange hashpartitioning\([^)]*channel#", plan).start()
 
 
 def test_a_hot_visitors_touches_are_split_when_the_history_is_too_large_to_broadcast(
