@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import bit, whole_quotient
@@ -30,14 +30,6 @@ def spread(rows: DataFrame, *keys: str, count: int | None = None) -> DataFrame:
     return rows.repartition(tasks if count is None else min(tasks, count // _ROWS_WORTH_A_TASK + 1), *keys)
 
 
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch a list that must be short, such as column names, and fail rather than fetch or cut a long one."""
-    fetched = rows.limit(limit + 1).collect()
-    if len(fetched) > limit:
-        raise ValueError(f"There are more than {limit:,} {what}")
-    return fetched
-
-
 def numbered(spark: SparkSession, values: Sequence[str], name: str) -> DataFrame:
     """A short list as a table, with each value's ``position`` from 0."""
     columns = {"position": pa.array(range(len(values)), pa.int32()), name: pa.array(values, pa.string())}
@@ -61,11 +53,17 @@ def fingerprint(columns: Sequence[str]) -> Column:
 
 
 def repeat_rows(rows: DataFrame, times: str, index: str) -> DataFrame:
-    """Undo a count: emit each row ``times`` times, numbered from 0 in ``index``. Many tasks share a large count."""
+    """Undo a count: emit each row ``times`` times, numbered from 0 in ``index``.
+
+    A row's first piece of copies is made where the row is. Only further pieces are shuffled, so that many tasks share
+    a large count.
+    """
     last = F.col(times) - 1
-    pieces = rows.withColumn("_start", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_PIECE))))
+    later_starts = F.explode(F.sequence(F.lit(_COPIES_PER_PIECE), last, F.lit(_COPIES_PER_PIECE)))
+    later = rows.where(last >= _COPIES_PER_PIECE).withColumn("_start", later_starts)
+    pieces = rows.withColumn("_start", F.lit(0)).union(spread(later, *later.columns))
     numbers = F.sequence("_start", F.least(F.col("_start") + _COPIES_PER_PIECE - 1, last))
-    return spread(pieces, *pieces.columns).withColumn(index, F.explode(numbers)).drop("_start")
+    return pieces.withColumn(index, F.explode(numbers)).drop("_start")
 
 
 def first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -129,21 +127,16 @@ def subtotals(rows: DataFrame, levels: Sequence[Sequence[str]], person: str, sum
     )
 
 
-def mark_maybe_among(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Flag every row whose keys occur in ``others``, and by chance a few more, without shuffling ``rows``.
+def maybe_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``others``, and by chance a few more: a semi-join that does not shuffle ``rows``.
 
     The keys of ``others`` are hashed into a bitmap of at most 2**21 words, which bounds what is broadcast.
     """
     slot = F.pmod(F.xxhash64(*keys), F.lit(_BITMAP_WORDS * 64))
     word, place = whole_quotient(slot, 64).alias("_word"), slot % 64
     bitmap = others.groupBy(word).agg(F.bit_or(bit(place)).alias("_bits"))
-    is_set = F.getbit("_bits", place.cast("int")).eqNullSafe(1)
-    return rows.select("*", word).join(F.broadcast(bitmap), "_word", "left").select(*rows.columns, is_set.alias(name))
-
-
-def maybe_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that ``mark_maybe_among`` flags: a semi-join for work that a few extra keys cannot spoil."""
-    return mark_maybe_among(rows, others, keys, "_flagged").where("_flagged").drop("_flagged")
+    is_set = F.getbit("_bits", place.cast("int")) == 1
+    return rows.select("*", word).join(F.broadcast(bitmap), "_word").where(is_set).select(rows.columns)
 
 
 def exclude_users(rows: DataFrame, excluded: DataFrame) -> DataFrame:

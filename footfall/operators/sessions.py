@@ -115,7 +115,7 @@ def event_sessions(
     dated = events.dropna(subset=[*keys, time]).select(
         *keys, F.col(kind).alias("_kind"), F.to_date(time).alias("_day"), second_of_day(F.col(time)).alias("second")
     )
-    spans = fold_spans(dated, [*keys, "_day", "_kind"], timeout_s).repartition(*keys)
+    spans = fold_spans(dated, [*keys, "_day", "_kind"], timeout_s).repartition(*keys, "_day")
     sessions = (
         mark_spans(spans, [*keys, "_day"], timeout_s)
         .groupBy(*keys, "_day", "session_no")

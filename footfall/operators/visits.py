@@ -96,17 +96,21 @@ def device_sessions(views: DataFrame, rules: TrafficRules = TRAFFIC, measures: S
     )
 
 
-def extend_sessions(sessions: DataFrame, spans: DataFrame, rules: TrafficRules = TRAFFIC) -> DataFrame:
-    """Merge new ``landing_spans`` into known sessions, given by their times, ``views`` and ``landing_site``."""
+def session_spans(sessions: DataFrame, rules: TrafficRules = TRAFFIC) -> DataFrame:
+    """``landed_sessions`` as spans again, so that those of separate deliveries can be joined."""
     start = second_of_day(F.col("session_start"))
-    known = sessions.withColumns({"second": start, "site": F.col("landing_site")}).select(
+    return sessions.withColumns({"second": start, "site": F.col("landing_site")}).select(
         *DEVICE_DAY,
         start.alias("first_second"),
         second_of_day(F.col("session_end")).alias("last_second"),
         "views",
         _time_and_site(rules).alias("landing"),
     )
-    return merge_spans(known.unionByName(spans), DEVICE_DAY, rules.timeout_s, [landing(rules)]).select(
+
+
+def landed_sessions(spans: DataFrame, rules: TrafficRules = TRAFFIC) -> DataFrame:
+    """The sessions that ``landing_spans`` form, with their times, ``views`` and ``landing_site``."""
+    return merge_spans(spans, DEVICE_DAY, rules.timeout_s, [landing(rules)]).select(
         *DEVICE_DAY,
         time_at("first_second").alias("session_start"),
         time_at("last_second").alias("session_end"),

@@ -53,7 +53,8 @@ def session_summaries(
 ) -> DataFrame:
     """Store by day one row per session and device: when it ran, how much it saw, where it landed and where it left."""
     log = read_table(spark, inputs, "page_views", period)
-    return publish_days(device_sessions(clean_views(log, rules), rules), output, period, log)
+    sessions = device_sessions(clean_views(log, rules), rules)
+    return publish_days(sessions.hint("rebalance", "dt"), output, period, log)
 
 
 def session_timeout_sweep(

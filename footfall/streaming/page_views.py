@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,13 @@ from pyspark.sql.types import StructType
 from footfall.functions.dates import arrived_after, recency_segment
 from footfall.operators.cleaning import CLEAN_COLUMNS, KEPT, check_views, clean_views, timed
 from footfall.operators.history import logged_visits, successive_visits
-from footfall.operators.rows import fingerprint, mark_maybe_among, maybe_among
-from footfall.operators.visits import VISITOR_DAY, extend_sessions, landing_spans
+from footfall.operators.rows import fingerprint, maybe_among
+from footfall.operators.visits import landed_sessions, landing_spans, session_spans
 from footfall.rules import TRAFFIC, TrafficRules
 from footfall.sources.schemas import PAGE_VIEW_TEXT
 from footfall.sources.tables import distinct_days
 from footfall.sources.versions import VersionedTable
-from footfall.streaming.runtime import DailyTable, Journal, start_batches
+from footfall.streaming.runtime import Journal, start_batches
 
 OPEN_HOURS = 48
 
@@ -91,8 +92,8 @@ class PageViewIngest(PageViewJob):
 class LiveSessions(PageViewJob):
     """Keep every session of a visitor, day and device, open ones included, in ``<output>/sessions``.
 
-    New views extend or join the stored sessions of their visitor. The table is the only state, and a day that gets no
-    more rows is never read again.
+    A batch adds the sessions of its own views and reads nothing, so its cost follows its size. While a day is open,
+    ``result`` joins these pieces. Once rows arrive after the day has closed, it is rewritten as its final sessions.
     """
 
     _SCHEMA = (
@@ -101,22 +102,26 @@ class LiveSessions(PageViewJob):
     )
 
     @property
-    def _table(self) -> DailyTable:
-        return DailyTable(self.spark, f"{self.output}/sessions", self._SCHEMA)
+    def _table(self) -> Journal:
+        return Journal(self.spark, f"{self.output}/sessions")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        admitted = self.admit(batch, batch_id)
-        spans = landing_spans(timed(clean_views(admitted, self.rules)), self.rules)
+    def _stored(self, days: Sequence[str] | None = None) -> DataFrame:
+        return self._table.read(StructType.fromDDL(self._SCHEMA), days).drop("batch")
+
+    def _joined(self, days: Sequence[str]) -> DataFrame:
+        return landed_sessions(session_spans(self._stored(days), self.rules), self.rules)
 
-        def extend(stored: DataFrame) -> DataFrame:
-            sessions = mark_maybe_among(stored, admitted, VISITOR_DAY, "touched")
-            extended = extend_sessions(sessions.where("touched"), spans, self.rules)
-            return sessions.where(~F.col("touched")).drop("touched").unionByName(extended)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spans = landing_spans(timed(clean_views(self.admit(batch, batch_id), self.rules)), self.rules)
+        self._table.append(landed_sessions(spans, self.rules), batch_id)
 
-        self._table.update(distinct_days(admitted), extend, batch_id)
+        last_closed = batch.agg(F.to_date(F.max("received_at") - F.lit(timedelta(hours=OPEN_HOURS)))).first()[0]
+        closed = [day for day in self._table.days_in_pieces() if last_closed and day <= str(last_closed)]
+        self._table.consolidate(closed, lambda: self._joined(closed), batch_id)
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        in_pieces = self._table.days_in_pieces()
+        return self._stored().where(~F.col("dt").isin(in_pieces)).unionByName(self._joined(in_pieces))
 
 
 class LiveVisitHistory(PageViewJob):

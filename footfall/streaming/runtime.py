@@ -33,6 +33,10 @@ def start_batches(
     return writer.foreachBatch(process).trigger(**trigger).start()
 
 
+def _rewrite(rows: DataFrame, path: str, column: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
+
+
 class Journal:
     """An append-only table partitioned by ``dt`` and ``batch``. A repeated batch replaces its own folders."""
 
@@ -41,7 +45,26 @@ class Journal:
         self._path = path
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(rows.withColumn("batch", F.lit(batch_id)), self._path, "dt", "batch")
+        by_day = rows.hint("rebalance", "dt").withColumn("batch", F.lit(batch_id))
+        overwrite_partitions(by_day, self._path, "dt", "batch")
+
+    def days_in_pieces(self) -> list[str]:
+        """The days that more than one batch has added rows to."""
+        days = stored_partitions(self._spark, self._path)
+        return [day for day in days if len(stored_partitions(self._spark, f"{self._path}/dt={day}", "batch")) > 1]
+
+    def consolidate(self, days: Collection[str], merged: Callable[[], DataFrame], batch_id: int) -> None:
+        """Replace the pieces of some days by their ``merged`` rows, which are staged first as in ``DailyTable``."""
+        stage = f"{self._path}.next"
+        marker = f"{stage}/_batch-{batch_id}"
+        if not files.exists(self._spark, marker):
+            if not days:
+                return
+            _rewrite(merged().hint("rebalance", "dt"), stage, "dt")
+            files.touch(self._spark, marker)
+        for day in stored_partitions(self._spark, stage):
+            whole = self._spark.read.parquet(f"{stage}/dt={day}").withColumn("batch", F.lit(-1))
+            _rewrite(whole, f"{self._path}/dt={day}", "batch")
 
     def days_of(self, batch_id: int) -> list[str]:
         """The days that a batch added rows to."""

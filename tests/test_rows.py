@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from footfall.operators.rows import collect_bounded, fingerprint, maybe_among, rank_rows, repeat_rows
+from footfall.operators.rows import fingerprint, maybe_among, rank_rows, repeat_rows
 from tests.compare import assert_same_rows
 
 
@@ -36,9 +36,3 @@ def test_a_bitmap_semi_join_misses_nothing_however_full_it_is(spark, monkeypatch
     monkeypatch.setattr("footfall.operators.rows._BITMAP_WORDS", words)
     kept = [row.id for row in maybe_among(spark.range(10_000), spark.range(0, 10_000, 10), ["id"]).collect()]
     assert set(range(0, 10_000, 10)) <= set(kept) and len(set(kept)) == len(kept) < most
-
-
-def test_a_list_over_its_bound_is_refused_rather_than_cut(spark):
-    assert len(collect_bounded(spark.range(3), 3, "things")) == 3
-    with pytest.raises(ValueError, match="more than 3 things"):
-        collect_bounded(spark.range(4), 3, "things")

@@ -98,6 +98,24 @@ def test_sessions(spark, follow, log, in_time, tmp_path):
     assert_same_rows(too_late, frame(spark, "page_views", [row for row in log if not is_in_time(row)]))
 
 
+def test_a_batch_writes_only_its_own_sessions_and_a_closed_day_is_one_piece(spark, tmp_path):
+    job, day = LiveSessions(spark, str(tmp_path)), tmp_path / "sessions" / f"dt={DAY}"
+    job.process(frame(spark, "page_views", [view(str(n), at) for n in range(500) for at in ("10:00:00", "11:00:00")]), 0)
+    stored = set(day.rglob("part-*"))
+    job.process(frame(spark, "page_views", [view("7", "10:30:00")]), 1)
+    assert [pq.read_table(file).num_rows for file in set(day.rglob("part-*")) ^ stored] == [1]
+    assert job.result().count() == 999
+
+    closing = frame(spark, "page_views", [view("8", "10:30:00"), view("a", "00:00:00", dt="2023-06-22")])
+    with stopped_at(runtime, "_rewrite", call=2):
+        job.process(closing, 2)
+    for _ in range(2):
+        job.process(closing, 2)
+    (piece,) = day.glob("batch=*")
+    assert spark.read.parquet(str(piece)).agg(F.count("*"), F.sum("views")).first() == (998, 1_002)
+    assert job.result().count() == 999
+
+
 def test_bounce_rate(spark, follow, log, in_time):
     assert_same_rows(follow(LiveBounceRate, log), bounce_rate_daily(spark, in_time))
 
