@@ -1,14 +1,13 @@
 """CSV in the legacy Korean encoding that the category tree and the score feeds are exchanged in.
 
 Everything is read as text, so codes keep their leading zeros. Empty text reads as null, and a character that the
-encoding lacks is written as ``?``.
+encoding lacks is written as ``?``. Spark accepts such encodings only with ``spark.sql.legacy.javaCharsets`` and
+checks that when tasks run, so the first use turns the setting on for the rest of the session.
 """
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -29,8 +28,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_ALLOW_ANY_CHARSET = "spark.sql.legacy.javaCharsets"
-_SETTING_IN_USE = threading.RLock()
+ALLOW_ANY_CHARSET = "spark.sql.legacy.javaCharsets"
+
 _COMPLETE = "_SUCCESS"
 
 
@@ -38,28 +37,26 @@ class IncompleteFeedError(FileNotFoundError):
     """A feed is missing, or its writer has not finished."""
 
 
-@contextmanager
-def legacy_charsets(spark: SparkSession) -> Iterator[None]:
-    """Let Spark use encodings such as EUC-KR. It checks when tasks run, so the action must be inside the block."""
-    with _SETTING_IN_USE:
-        previous = spark.conf.get(_ALLOW_ANY_CHARSET)
-        spark.conf.set(_ALLOW_ANY_CHARSET, "true")
-        try:
-            yield
-        finally:
-            spark.conf.set(_ALLOW_ANY_CHARSET, previous)
+def _options(spark: SparkSession, encoding: str) -> dict[str, str]:
+    spark.conf.set(ALLOW_ANY_CHARSET, "true")
+    return {**CSV_DIALECT, "encoding": encoding}
 
 
 def write_csv(rows: DataFrame, path: str, encoding: str = LEGACY_ENCODING) -> None:
     """Write a new folder of CSV files with a header each."""
-    with legacy_charsets(rows.sparkSession):
-        rows.write.options(**CSV_DIALECT, encoding=encoding).csv(path)
+    rows.write.options(**_options(rows.sparkSession, encoding)).csv(path)
     files.touch(rows.sparkSession, f"{path}/{_COMPLETE}")
 
 
 def _read_csv(spark: SparkSession, path: str, encoding: str, *, multiline: bool) -> DataFrame:
     # Without enforceSchema, Spark refuses a file whose header differs from that of the first.
-    return spark.read.options(**CSV_DIALECT, encoding=encoding, multiLine=multiline, enforceSchema=False).csv(path)
+    return spark.read.options(**_options(spark, encoding), multiLine=multiline, enforceSchema=False).csv(path)
+
+
+def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
+    """Whether any line ends inside quotes. A quote is the same byte in all encodings that extend ASCII."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
 @dataclass(frozen=True)
@@ -70,28 +67,27 @@ class TaxonomyCsv:
     encoding: str = LEGACY_ENCODING
 
     def load(self, spark: SparkSession) -> DataFrame:
-        with legacy_charsets(spark):
-            # A multi-line file is never split, so its records are numbered in file order and without gaps.
-            records = _read_csv(spark, self.path, self.encoding, multiline=True)
-            if len(records.inputFiles()) != 1:
-                raise ValueError(f"The category tree must be a single file, so that it has an order: {self.path}")
-            return materialize(records.withColumn("row_order", F.monotonically_increasing_id()))
+        # A multi-line file is never split, so its records are numbered in file order and without gaps.
+        records = _read_csv(spark, self.path, self.encoding, multiline=True)
+        if len(records.inputFiles()) != 1:
+            raise ValueError(f"The category tree must be a single file, so that it has an order: {self.path}")
+        return materialize(records.withColumn("row_order", F.monotonically_increasing_id()))
 
 
 @dataclass(frozen=True)
 class FeedCsv:
     """One delivery of a score feed: a CSV file, or a folder of them with a ``_SUCCESS`` marker.
 
+    Several tasks share a large file. Only if a value holds a line break does each file have to be read by one.
+
     Attributes:
         template: The path, with ``{dt}`` in place of the date; ``{dt:%Y%m%d}`` spells it without dashes.
         day: The delivery's date.
-        multiline: Whether values may hold line breaks. Turn it off to let several tasks share one large file.
     """
 
     template: str
     day: date
     encoding: str = LEGACY_ENCODING
-    multiline: bool = True
 
     @property
     def path(self) -> str:
@@ -102,8 +98,7 @@ class FeedCsv:
             raise IncompleteFeedError(f"There is no feed at {self.path}")
         if files.is_folder(spark, self.path) and not files.exists(spark, f"{self.path}/{_COMPLETE}"):
             raise IncompleteFeedError(f"The feed at {self.path} is half written: it has no {_COMPLETE} marker")
-        with legacy_charsets(spark):
-            return materialize(_read_csv(spark, self.path, self.encoding, multiline=self.multiline))
+        return _read_csv(spark, self.path, self.encoding, multiline=_has_quoted_line_break(spark, self.path))
 
 
 def feed_template(folder: str) -> str:
@@ -116,10 +111,8 @@ def deliver_feeds(rows: DataFrame, folder: str, days: Collection[str], encoding:
 
     A day without rows gets a feed with just the header, so that its reader can tell it from a missing one.
     """
-    spark, options = rows.sparkSession, {**CSV_DIALECT, "encoding": encoding}
-    dated = rows.withColumn("date", F.col("dt"))
-    with legacy_charsets(spark):
-        replace_partitions(dated, folder, days, "date", file_format="csv", options=options)
+    spark, dated = rows.sparkSession, rows.withColumn("date", F.col("dt"))
+    replace_partitions(dated, folder, days, "date", file_format="csv", options=_options(spark, encoding))
     for day in days:
         path = feed_template(folder).format(dt=day)
         if files.exists(spark, path):

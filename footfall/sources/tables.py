@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.period import ALL_DAYS, Period
+from footfall.sources.database import ShoppingDatabase
 from footfall.sources.schemas import TABLES, conform
 
 
@@ -69,12 +70,14 @@ class Inputs:
         return f"{self.folder}/{name}.parquet"
 
 
-def load_source(spark: SparkSession, inputs: Inputs | str, name: str) -> DataFrame:
-    """An input table with the columns and types that its source has."""
+def load_source(spark: SparkSession, inputs: Inputs | str, name: str, period: Period = ALL_DAYS) -> DataFrame:
+    """An input table with the columns and types that its source has. A database splits its reads by the period."""
     inputs = Inputs.of(inputs)
     source = inputs.sources.get(name)
     if source is None:
         return spark.read.parquet(inputs.path(name))
+    if isinstance(source, ShoppingDatabase):
+        return source.load(spark, period)
     return source if isinstance(source, DataFrame) else source.load(spark)
 
 
@@ -88,7 +91,7 @@ def read_table(
     """
     inputs, table = Inputs.of(inputs), TABLES[name]
     if strict or name in inputs.sources:
-        rows = conform(load_source(spark, inputs, name), name, strict=strict)
+        rows = conform(load_source(spark, inputs, name, period), name, strict=strict)
     else:
         rows = spark.read.schema(table.schema).parquet(inputs.path(name)).select(table.schema.names)
     return rows if period == ALL_DAYS else rows.where(period.contains("dt", table.day_format))

@@ -87,7 +87,6 @@ def test_the_ad_lookup_is_built_from_outside_sources_and_replaced_whole(spark, s
 @pytest.mark.parametrize("newline", ["\n", "\r\n"])
 def test_the_taxonomy_is_read_by_header_in_file_order(spark, tmp_path, newline):
     tree = load_taxonomy(spark, TaxonomyCsv(legacy_file(tmp_path / "tree.csv", TAXONOMY_FILE, newline)))
-    assert spark.conf.get("spark.sql.legacy.javaCharsets") == "false"
     assert tuples(tree.select("file_position", "code", "depth3", "depth4", "is_first")) == [
         (0, "002", None, ' 등산, "pro"', True),
         (1, "001", None, ' 등산, "pro"', False),
@@ -114,15 +113,22 @@ def test_text_survives_a_round_trip_except_what_the_format_cannot_hold(spark, tm
     )
 
 
+def test_several_tasks_read_one_large_feed_file_where_it_lies(spark, spark_setting, tmp_path):
+    spark_setting("spark.sql.files.maxPartitionBytes", "8k")
+    path = legacy_file(tmp_path / "feed.csv", "uida,code\n" + "".join(f'"회원, ""{n}""",01\n' for n in range(5_000)))
+    feed = FeedCsv(path, MONDAY).load(spark)
+    assert feed.select(F.spark_partition_id()).distinct().count() > 10
+    assert feed.inputFiles() == [f"file://{path}"]
+    assert tuples(feed) == sorted((f'회원, "{n}"', "01") for n in range(5_000))
+
+
 @pytest.fixture
 def feed_files(tmp_path) -> tuple[FeedCsv, FeedCsv]:
     legacy_file(
         tmp_path / "a_2023-07-03.csv", "code,uida,scoring,click,pageview\n001,회원, 1.5 ,1,2\n001,,1,1,1\n001,u,n/a,1,1\n"
     )
     legacy_file(tmp_path / "b_2023-07-02.csv", "uida,unique_key,scoring,quatile\n회원,001,2,05\nu,,1,\n")
-    return FeedCsv(str(tmp_path / "a_{dt}.csv"), MONDAY), FeedCsv(
-        str(tmp_path / "b_{dt}.csv"), date(2023, 7, 2), multiline=False
-    )
+    return FeedCsv(str(tmp_path / "a_{dt}.csv"), MONDAY), FeedCsv(str(tmp_path / "b_{dt}.csv"), date(2023, 7, 2))
 
 
 def test_faulty_feed_rows_are_quarantined_with_their_text(spark, feed_files, tmp_path):
@@ -183,6 +189,13 @@ def test_a_period_is_extracted_from_every_table_once(spark, database):
     ]
 
 
+def test_a_job_reads_each_database_table_over_several_connections(spark, database):
+    week = Period(date(2023, 6, 19), date(2023, 6, 25))
+    logs = read_table(spark, Inputs(shopping_logs=database), "shopping_logs", week)
+    assert physical_plan(logs).count("[numPartitions=3]") == len(database.tables)
+    assert logs.count() == 10
+
+
 def test_the_period_and_columns_are_sent_to_the_database(spark, spark_setting, database, empty_tables):
     spark_setting("spark.sql.maxMetadataStringLength", 1_000)
     signals = interest_signals(
