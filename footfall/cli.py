@@ -8,7 +8,7 @@ import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,6 +129,11 @@ def _scorer(name: str) -> Scorer:
     return SCORERS[name]
 
 
+def _day(text: str) -> date:
+    days_ago = {"today": 0, "yesterday": 1}
+    return date.today() - timedelta(days=days_ago[text]) if text in days_ago else date.fromisoformat(text)
+
+
 def _named_value(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
@@ -141,7 +146,7 @@ _OPTION_TYPES: dict[Any, dict[str, Any]] = {
     int: {"type": int},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
-    date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    date: {"type": _day, "metavar": "YYYY-MM-DD|today|yesterday"},
     datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
     Sequence[str]: {"type": str, "nargs": "+"},
     Sequence[int]: {"type": int, "nargs": "+"},

@@ -13,15 +13,15 @@ from footfall.operators.ranking import PAIR, TIER_SIZE, estimate_ranks, rank_aud
 from footfall.operators.rows import exclude_users, spread
 from footfall.period import Period
 from footfall.plans.audiences.feeds import read_feeds
-from footfall.sources.legacy_csv import CSV_DIALECT
+from footfall.sources.legacy_csv import CSV_DIALECT, FeedCsv
 from footfall.sources.partitions import publish_days
 from footfall.sources.schemas import LEVELS
 from footfall.sources.scratch import materialize, output_folder
 from footfall.sources.tables import Inputs, Source, read_table
 from footfall.sources.versions import VersionedFolder
 
-# A ranking that is given no date gets this one, so that a trial is repeatable. Scheduled runs pass their own.
-DEFAULT_OUTPUT_DATE = date(2023, 7, 3)
+# The date on a trial's rows, which makes trials repeatable. No stored ranking gets it by default.
+TRIAL_DATE = date(2023, 7, 3)
 
 RANKING_COLUMNS = (*PAIR, "pageview", "click", "pvck", "rank", "rank_group", "score_scaling", "quantile")
 
@@ -32,6 +32,15 @@ def publish_dated(rows: DataFrame, output: str | None, day: date) -> DataFrame:
     return publish_days(dated, output, Period.day(day), dated)
 
 
+def _ranking_date(inputs: Inputs | str, output: str | None, output_date: date | None) -> date:
+    feed_a = Inputs.of(inputs).sources.get("score_feed_a")
+    if output_date or isinstance(feed_a, FeedCsv):
+        return output_date or feed_a.day
+    if output is None:
+        return TRIAL_DATE
+    raise ValueError("A stored ranking replaces its date: give output_date, or feed A as a dated file")
+
+
 def audience_ranking(
     spark: SparkSession,
     inputs: Inputs | str,
@@ -39,7 +48,7 @@ def audience_ranking(
     *,
     score_feed_a: Source | DataFrame | None = None,
     score_feed_b: Source | DataFrame | None = None,
-    output_date: date = DEFAULT_OUTPUT_DATE,
+    output_date: date | None = None,
     tier_size: int = TIER_SIZE,
 ) -> DataFrame:
     """Add up both feeds per user and category, rank each category's users, and store the ranking under ``output_date``.
@@ -49,8 +58,10 @@ def audience_ranking(
     a percentage of 200, and ``quantile`` its band.
 
     Either feed can be given here in place of the one in ``inputs``, as a table or as a ``FeedCsv`` with its own date.
+    Without ``output_date`` the ranking takes the date of feed A's file.
     """
-    feeds = read_feeds(spark, Inputs.of(inputs, score_feed_a=score_feed_a, score_feed_b=score_feed_b))
+    inputs = Inputs.of(inputs, score_feed_a=score_feed_a, score_feed_b=score_feed_b)
+    output_date, feeds = _ranking_date(inputs, output, output_date), read_feeds(spark, inputs)
     return publish_dated(rank_audiences(sum_scores(feeds), tier_size).select(*RANKING_COLUMNS), output, output_date)
 
 
@@ -60,14 +71,14 @@ def audience_segment_sizes(
     output: str | None = None,
     *,
     taxonomy: Source | DataFrame | None = None,
-    output_date: date = DEFAULT_OUTPUT_DATE,
+    output_date: date | None = None,
     tier_size: int = TIER_SIZE,
 ) -> DataFrame:
     """Store the ranking in ``<output>/ranking`` and, from those rows, each tier's size in ``<output>/segment_sizes``.
 
     Tiers are labelled with their place in the category tree, which can be given as a table or as a ``TaxonomyCsv``.
     """
-    output = output_folder(spark, output)
+    output_date, output = _ranking_date(inputs, output, output_date), output_folder(spark, output)
     tree = read_table(spark, Inputs.of(inputs, taxonomy=taxonomy), "taxonomy")
     ranking = audience_ranking(spark, inputs, f"{output}/ranking", output_date=output_date, tier_size=tier_size)
     sizes = size_tiers(ranking, tree).select("code", "rank_group", *LEVELS, F.col("users").alias("count"))

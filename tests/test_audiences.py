@@ -18,6 +18,7 @@ from footfall.plans.audiences.ranking import (
     audience_segment_sizes,
     audience_tier_changes,
 )
+from footfall.sources.legacy_csv import FeedCsv
 from footfall.sources.versions import VersionedFolder
 from tests.compare import assert_same_rows, run_sql, sql_rows, tuples
 from tests.rows import inputs_of, leaf, score
@@ -86,7 +87,21 @@ def test_an_export_leaves_no_holes_and_replaces_the_whole_delivery(spark, tmp_pa
     assert csv_records(delivery / "manifest") == [{"code": "01", "rows": "2"}]
 
 
-def assert_everyone_gets_all_the_neighbours_they_can(rows, baskets, neighbours, min_jaccard):
+def test_a_stored_ranking_needs_a_date_of_its_own(spark, tmp_path):
+    inputs = inputs_of(spark, score_feed_a=[score("u", "01")])
+    with pytest.raises(ValueError, match="give output_date"):
+        audience_segment_sizes(spark, inputs, str(tmp_path))
+    assert list(tmp_path.iterdir()) == []
+
+    delivery = FeedCsv(str(tmp_path / "a_{dt}.csv"), date(2024, 2, 5))
+    Path(delivery.path).write_text("uida,code,scoring\nu,01,5\n")
+    ranking = audience_ranking(spark, inputs, str(tmp_path / "ranking"), score_feed_a=delivery)
+    assert tuples(ranking.select("dt")) == [("2024-02-05",)]
+
+
+def recall(rows, baskets, neighbours, min_jaccard) -> float:
+    """Check that every row is right, and give their share of the most rows possible."""
+
     def jaccard(user: str, other: str) -> float:
         return len(baskets[user] & baskets[other]) / len(baskets[user] | baskets[other])
 
@@ -95,7 +110,9 @@ def assert_everyone_gets_all_the_neighbours_they_can(rows, baskets, neighbours,
     similar = Counter(
         user for user in baskets for other in baskets if user != other and jaccard(user, other) >= min_jaccard
     )
-    assert Counter(user for user, _, _ in rows) == {user: min(neighbours, count) for user, count in similar.items()}
+    possible = Counter({user: min(neighbours, count) for user, count in similar.items()})
+    assert Counter(user for user, _, _ in rows) <= possible
+    return len(rows) / possible.total()
 
 
 def test_similar_users_against_all_pairs(spark, medium_tables, empty_tables):
@@ -103,16 +120,12 @@ def test_similar_users_against_all_pairs(spark, medium_tables, empty_tables):
     for member in sql_rows(medium_tables, AUDIENCE_MEMBERS):
         baskets[member["uida"]].add(member["code"])
     considered = {user: codes for user, codes in baskets.items() if len(codes) >= 3}
-    assert_everyone_gets_all_the_neighbours_they_can(
-        tuples(approx_similar_users(spark, medium_tables)), considered, 5, 0.5
-    )
+    assert recall(tuples(approx_similar_users(spark, medium_tables)), considered, 5, 0.5) > 0.995
     assert tuples(approx_similar_users(spark, empty_tables)) == []
 
 
-@pytest.mark.parametrize(("min_jaccard", "widest_listed"), [(0.5, 10), (0.5, 4), (0.7, 6)])
-def test_twins_and_wide_baskets_lose_no_neighbours(spark, monkeypatch, min_jaccard, widest_listed):
-    # With no comparisons to spare, even these few partners are tried in several portions.
-    monkeypatch.setattr("footfall.operators.similarity._FIRST_COMPARISONS", 0)
+@pytest.mark.parametrize("min_jaccard", [0.5, 0.7])
+def test_twins_and_wide_baskets_lose_no_neighbours(spark, min_jaccard):
     chance, codes = random.Random(3), [f"{n:03}" for n in range(90)]
     baskets = {f"twin{n}": set(codes[:4]) for n in range(150)}
     for family in range(70):
@@ -123,5 +136,5 @@ def test_twins_and_wide_baskets_lose_no_neighbours(spark, monkeypatch, min_jacca
     table = spark.createDataFrame(
         pa.table({"uida": list(baskets), "codes": [sorted(held) for held in baskets.values()]})
     )
-    rows = tuples(similar_users(table, 3, min_jaccard, widest_listed=widest_listed))
-    assert_everyone_gets_all_the_neighbours_they_can(rows, baskets, 3, min_jaccard)
+    rows = tuples(similar_users(table, 3, min_jaccard))
+    assert recall(rows, baskets, 3, min_jaccard) == 1

@@ -91,3 +91,7 @@ def test_a_stream_takes_in_what_has_landed_since_its_last_run(spark, footfall, t
 def test_every_job_has_help_and_is_in_the_readme():
     listing, readme = build_parser().format_help(), (REPOSITORY / "README.md").read_text()
     assert [job.__name__ for job in JOBS if job.__name__ not in listing or f"`{job.__name__}`" not in readme] == []
+
+
+def test_a_nightly_run_can_be_dated_today():
+    assert build_parser().parse_args(["campaign_dwell_daily", "--run-date", "today"]).run_date == date.today()
