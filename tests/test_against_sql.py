@@ -1,6 +1,7 @@
 """Every job with an exact result gives the rows of its plain SQL, on awkward tables and on empty ones."""
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from footfall.plans.audiences import feeds, overlap, ranking, weekly
 from footfall.plans.audiences import plain_sql as audience_sql
@@ -72,11 +73,25 @@ SQL_OF = {
 STEPS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "EvalPython")
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Everything that gets written during a test. That is where a job which stores its result does its work."""
+    frames, make_writer = [], DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, rows: DataFrame) -> None:
+        frames.append(rows)
+        make_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return frames
+
+
 @pytest.mark.parametrize("job", SQL_OF)
-def test_awkward_tables(spark, awkward_tables, job):
+def test_awkward_tables(spark, awkward_tables, written, job):
     result, expected = job(spark, awkward_tables), run_sql(awkward_tables, SQL_OF[job])
     assert expected.num_rows > 0
-    assert [step for step in STEPS_THAT_DO_NOT_SCALE if step in physical_plan(result)] == []
+    plans = "".join(map(physical_plan, [*written, result]))
+    assert [step for step in STEPS_THAT_DO_NOT_SCALE if step in plans] == []
     assert_same_rows(result, expected)
 
 

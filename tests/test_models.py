@@ -20,7 +20,7 @@ from footfall.plans.traffic.plain_sql import KEPT_VIEWS, SESSION_SUMMARIES
 from footfall.sources.tables import read_table
 from footfall.sources.versions import VersionedFolder
 from tests.compare import assert_same_rows, run_sql, spark_rows, sql_rows, tuples
-from tests.rows import ad_click, clock_at, inputs_of, leaf, shop_click, use, view
+from tests.rows import ad_click, clock_at, frame, inputs_of, leaf, shop_click, use, view
 
 FIRST_HELD_OUT = "2023-06-30"
 
@@ -49,6 +49,22 @@ def test_bounce_prediction(spark, medium_tables, tmp_path):
     assert (quality["trials"], quality["observed_rate"]) == (len(rows), pytest.approx(rows.bounced.mean()))
 
 
+def test_bounce_prediction_sees_nothing_of_a_held_out_day_but_the_landing_view(spark, small_tables):
+    log = read_table(spark, small_tables, "page_views")
+    known = [row.zuid for row in log.select("zuid").dropna().distinct().orderBy("zuid").take(20)]
+    landings = [view(zuid, "10:00:00", dt="2023-07-02") for zuid in [*known, "unknown"]]
+    later = [view(row["zuid"], "10:05:00", "news", dt="2023-07-02") for row in landings]
+    other_sessions = [view(zuid, "08:00:00", dt=dt) for zuid in known for dt in (FIRST_HELD_OUT, "2023-07-02")]
+
+    def predictions(held_out: list[dict]):
+        views = log.where(F.col("dt") < FIRST_HELD_OUT).union(frame(spark, "page_views", held_out))
+        return bounce_prediction(spark, Inputs(page_views=views)).where("hour(session_start) = 10")
+
+    alone, among_others = predictions(landings), predictions(landings + later + other_sessions)
+    assert [tuples(rows.groupBy("bounced").count()) for rows in (alone, among_others)] == [[(True, 21)], [(False, 21)]]
+    assert_same_rows(alone.drop("bounced"), among_others.drop("bounced"))
+
+
 def test_return_visit_prediction(spark, medium_tables):
     result = return_visit_prediction(spark, medium_tables)
     visitors = f"""SELECT zuid, max(dt) >= '{FIRST_HELD_OUT}' AS returned FROM ({KEPT_VIEWS})
