@@ -22,8 +22,8 @@ from footfall.operators.scoring import SCORERS, Scorer
 from footfall.period import Period
 from footfall.plans.audiences import feeds, overlap, purge, ranking, weekly
 from footfall.plans.campaigns import dwell, outcomes, touches
-from footfall.plans.interests import ads, loads, matrix, profiles, scores, signals
-from footfall.plans.traffic import bounce, estimates, journeys, quality, sessions, visitors
+from footfall.plans.interests import ads, conversions, loads, matrix, profiles, scores, signals
+from footfall.plans.traffic import anomalies, bounce, estimates, journeys, nightly, quality, sessions, visitors
 from footfall.rules import InterestRules, TrafficRules
 from footfall.session import build_session
 from footfall.sources.schemas import TABLES
@@ -51,6 +51,10 @@ JOBS: tuple[Job, ...] = (
     journeys.site_funnel,
     journeys.page_engagement,
     journeys.page_importance,
+    journeys.frequent_visit_paths,
+    anomalies.site_traffic_anomalies,
+    nightly.run_traffic_night,
+    nightly.nightly_traffic_run,
     visitors.visit_history_upsert,
     visitors.visitor_recency_segments,
     visitors.visitor_retention,
@@ -74,6 +78,7 @@ JOBS: tuple[Job, ...] = (
     ads.ad_dimension_load,
     ads.ad_click_losses,
     ads.ad_click_rates,
+    conversions.ad_shopping_conversions,
     signals.interest_signals,
     signals.interest_event_counts,
     signals.unmapped_categories,
@@ -100,6 +105,7 @@ JOBS: tuple[Job, ...] = (
     overlap.approx_audience_overlap,
     overlap.frequent_interest_sets,
     overlap.approx_similar_users,
+    overlap.audience_reach_plan,
     weekly.logs_to_audience_tiers,
     purge.excluded_user_purge,
     visitor_models.bounce_prediction,

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,3 +69,8 @@ def tier_number(rank: Column, inactive: Column, size: int) -> Column:
     """The tier of a zero-based rank: 1, 2, ... for active users and -1, -2, ... for inactive ones."""
     tier = whole_quotient(rank, size) + 1
     return F.when(inactive, -tier).otherwise(tier)
+
+
+def least_count(total: int, share: float, at_least: int = 0) -> int:
+    """The smallest count that is ``share`` of the total, read as the decimal that was meant, and ``at_least`` so many."""
+    return max(at_least, math.ceil(Fraction(str(share)) * total))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from fractions import Fraction
 from functools import reduce
 
 from pyspark.ml.feature import CountVectorizerModel
@@ -12,6 +11,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import least_count
 from footfall.functions.sketches import intersection_size, union_size
 from footfall.functions.text import is_filled
 from footfall.operators.rows import numbered, shuffle_partitions, spread
@@ -105,7 +105,7 @@ def frequent_sets(baskets: DataFrame, min_users: int, min_support: float) -> Dat
     leaves their baskets. Spark's FP-growth would instead keep a tree of all of a task's baskets in memory.
     """
     population = baskets.count()
-    needed = max(min_users, math.ceil(Fraction(str(min_support)) * population))
+    needed = least_count(population, min_support, min_users)
     extended = F.array_append("chosen", F.col("code"))
 
     nothing = F.array().cast("array<string>").alias("chosen")
@@ -127,3 +127,22 @@ def frequent_sets(baskets: DataFrame, min_users: int, min_support: float) -> Dat
     found = reduce(DataFrame.union, levels).select("chosen", F.inline("additions"))
     support = F.col("users") / population
     return found.select(extended.alias("codes"), F.size(extended).alias("set_size"), "users", support.alias("support"))
+
+
+def greedy_cover(baskets: DataFrame, wanted: int) -> list[tuple[str, int]]:
+    """Pick codes until ``wanted`` users hold one, each time that with the most new users. Gives each with their number.
+
+    Equal baskets are folded. Whenever half of the stored users have been reached, only the others are stored again.
+    """
+    folded = materialize(baskets.groupBy("codes").agg(F.count("*").alias("users")))
+    stored = left = folded.agg(F.sum("users")).first()[0] or 0
+    picks, spared = [], left - wanted
+    while left > spared:
+        unreached = folded.where(~F.arrays_overlap("codes", F.lit([code for code, _ in picks]).cast("array<string>")))
+        if 2 * left < stored:
+            folded = unreached = materialize(unreached)
+            stored = left
+        gains = unreached.withColumn("code", F.explode("codes")).groupBy("code").agg(F.sum("users").alias("added"))
+        picks.append(tuple(gains.orderBy(F.desc("added"), "code").first()))
+        left -= picks[-1][1]
+    return picks

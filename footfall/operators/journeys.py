@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.operators.rows import fingerprint, rank_rows
 from footfall.operators.sessions import mark_sessions
 from footfall.operators.visits import DEVICE_DAY
 
@@ -113,3 +114,18 @@ def page_moves(steps: DataFrame, timeout_s: int) -> DataFrame:
         .groupBy("origin", "target")
         .agg(F.count("*").alias("moves"))
     )
+
+
+def page_trails(steps: DataFrame, timeout_s: int) -> DataFrame:
+    """Each ``session``'s pages by ``position``, without a page that repeats the one before, and their ``length``."""
+    page_before = F.lag("last_page").over(Window.partitionBy(*DEVICE_DAY).orderBy("second"))
+    seconds = _busy_seconds(steps, timeout_s).select(
+        *DEVICE_DAY,
+        "second",
+        fingerprint([*DEVICE_DAY, "session_no"]).alias("session"),
+        F.when(~F.col("opens") & (page_before == F.col("first_page")), F.col("first_page")).alias("repeat"),
+    )
+    moves = steps.join(seconds, [*DEVICE_DAY, "second"]).where(~F.col("page").eqNullSafe(F.col("repeat")))
+    ranked = rank_rows(moves.select("session", "second", "page"), ["session"], ["second", "page"])
+    page = F.concat("page.host", "page.path").alias("page")
+    return ranked.select("session", F.col("rank").alias("position"), F.col("group_size").alias("length"), page)

@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import least_count
 from footfall.functions.sketches import set_sketch
-from footfall.operators.baskets import estimate_overlaps, frequent_sets, memberships, shared_users, user_baskets
+from footfall.operators.baskets import (
+    estimate_overlaps,
+    frequent_sets,
+    greedy_cover,
+    memberships,
+    shared_users,
+    user_baskets,
+)
+from footfall.operators.rows import exclude_users
 from footfall.operators.similarity import similar_users
 from footfall.plans.audiences.feeds import read_feeds
 from footfall.sources.scratch import materialize, output_folder
@@ -64,3 +76,24 @@ def approx_similar_users(
     """
     baskets = user_baskets(_members(spark, inputs)).where(F.size("codes") >= min_codes)
     return similar_users(baskets, neighbours, min_jaccard)
+
+
+def audience_reach_plan(spark: SparkSession, inputs: Inputs | str, *, share: float = 0.95) -> DataFrame:
+    """Choose audiences one by one, each adding the most new users, until ``share`` of all targetable users is reached."""
+    if not 0 < share <= 1:
+        raise ValueError(f"The share to reach must be above 0 and at most 1, not {share}")
+    members = exclude_users(user_baskets(_members(spark, inputs)), read_table(spark, inputs, "excluded_users"))
+    baskets = materialize(members.select("codes"))
+    population = baskets.count()
+    picks = greedy_cover(baskets, least_count(population, share))
+    codes, added = [code for code, _ in picks], [users for _, users in picks]
+    steps = {"step": range(1, len(picks) + 1), "code": codes, "added": added, "reached": list(accumulate(added))}
+    types = {"step": pa.int32(), "code": pa.string(), "added": pa.int64(), "reached": pa.int64()}
+
+    sizes = baskets.select(F.explode("codes").alias("code")).groupBy("code").agg(F.count("*").alias("audience"))
+    return (
+        spark.createDataFrame(pa.table(steps, pa.schema(types)))
+        .join(read_table(spark, inputs, "taxonomy"), "code")
+        .join(sizes, "code")
+        .select("step", "code", "depth4", "audience", "added", "reached", (F.col("reached") / population).alias("share"))
+    )

@@ -174,3 +174,25 @@ FROM ({AD_EVENTS}) JOIN ({AD_DIMENSION_LOAD}) USING (ads_id)
 WHERE event IN ('impression', 'click')
 GROUP BY week, category, prop_pos
 """
+
+AD_SHOPPING_CONVERSIONS = f"""
+WITH conversions AS (
+    SELECT DISTINCT day, uida, category
+    FROM ({_SERVICE_AND_SHOPPING})
+    WHERE type = 'Shopping MKTS' AND uida <> '' AND category IS NOT NULL
+), candidates AS (
+    SELECT day AS event_day, uida, event, ads_id, category, campaign
+    FROM ({AD_EVENTS}) JOIN ({AD_DIMENSION_LOAD}) USING (ads_id)
+), credited AS (
+    SELECT conversions.*, campaign, day - event_day AS days,
+           CASE event WHEN 'click' THEN 'click' WHEN 'impression' THEN 'view' ELSE 'none' END AS route
+    FROM conversions
+    LEFT JOIN candidates ON candidates.uida = conversions.uida AND candidates.category = conversions.category
+         AND (event = 'click' AND day - event_day BETWEEN 1 AND 7 OR event = 'impression' AND day - event_day = 1)
+    QUALIFY row_number() OVER (PARTITION BY day, conversions.uida, conversions.category ORDER BY route, days, ads_id) = 1
+)
+SELECT {_WEEK} AS week, category, route, campaign, count(*) AS conversions, count(DISTINCT uida) AS users,
+       avg(days) AS avg_days
+FROM credited
+GROUP BY ALL
+"""

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import least_count
 from footfall.operators.cleaning import clean_views, timed
-from footfall.operators.journeys import funnel_times, page_moves, page_steps, page_totals, site_moves
+from footfall.operators.journeys import funnel_times, page_moves, page_steps, page_totals, page_trails, site_moves
 from footfall.operators.pagerank import page_rank
+from footfall.operators.routes import frequent_routes
 from footfall.period import ALL_DAYS, Period
 from footfall.rules import FRONT_PAGE, SEARCH, SHOP, TRAFFIC, TrafficRules
 from footfall.sources.scratch import materialize
@@ -92,3 +94,20 @@ def page_importance(
     return page_rank(pages, edges, damping=damping).select(
         "page.*", F.col("weight_in").alias("moves_in"), F.col("weight_out").alias("moves_out"), "importance"
     )
+
+
+def frequent_visit_paths(
+    spark: SparkSession,
+    inputs: Inputs | str,
+    *,
+    period: Period = ALL_DAYS,
+    rules: TrafficRules = TRAFFIC,
+    min_sessions: int = 5,
+    min_support: float = 0.0002,
+) -> DataFrame:
+    """Find the page-by-page routes of any length that enough sessions follow, and how many begin or end with each."""
+    steps = materialize(page_steps(_timed_views(spark, inputs, period, rules)))
+    trails = materialize(page_trails(steps, rules.timeout_s))
+    sessions = trails.where("position = 0").count()
+    routes = frequent_routes(trails, least_count(sessions, min_support, min_sessions))
+    return routes.withColumn("support", F.col("sessions") / sessions)

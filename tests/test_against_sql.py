@@ -7,7 +7,7 @@ from footfall.plans.audiences import feeds, overlap, ranking, weekly
 from footfall.plans.audiences import plain_sql as audience_sql
 from footfall.plans.campaigns import dwell, outcomes, touches
 from footfall.plans.campaigns import plain_sql as campaign_sql
-from footfall.plans.interests import ads, matrix, profiles, scores, signals
+from footfall.plans.interests import ads, conversions, matrix, profiles, scores, signals
 from footfall.plans.interests import plain_sql as interest_sql
 from footfall.plans.traffic import bounce, journeys, quality, sessions, visitors
 from footfall.plans.traffic import plain_sql as traffic_sql
@@ -46,6 +46,7 @@ SQL_OF = {
     ads.ad_dimension_load: interest_sql.AD_DIMENSION_LOAD,
     ads.ad_click_losses: interest_sql.AD_CLICK_LOSSES,
     ads.ad_click_rates: interest_sql.AD_CLICK_RATES,
+    conversions.ad_shopping_conversions: interest_sql.AD_SHOPPING_CONVERSIONS,
     signals.interest_signals: interest_sql.INTEREST_SIGNALS,
     signals.interest_event_counts: interest_sql.INTEREST_EVENT_COUNTS,
     signals.unmapped_categories: interest_sql.UNMAPPED_CATEGORIES,
