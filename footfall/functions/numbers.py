@@ -72,5 +72,5 @@ def tier_number(rank: Column, inactive: Column, size: int) -> Column:
 
 
 def least_count(total: int, share: float, at_least: int = 0) -> int:
-    """The smallest count that is ``share`` of the total, read as the decimal that was meant, and ``at_least`` so many."""
+    """The smallest count that is ``share`` of the total, without rounding error, and ``at_least`` so many."""
     return max(at_least, math.ceil(Fraction(str(share)) * total))

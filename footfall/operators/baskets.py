@@ -86,7 +86,7 @@ def estimate_overlaps(sketches: DataFrame) -> DataFrame:
 
 
 def _choose_next(holders: DataFrame) -> DataFrame:
-    """Add each ``open`` code in turn to the ``chosen`` ones. Only greater codes stay open, and equal rows are folded."""
+    """Add each ``open`` code in turn to the ``chosen`` ones. Only greater codes stay open; equal rows fold."""
     return materialize(
         holders.select("*", F.posexplode("open").alias("position", "code"))
         .where(F.col("position") + 1 < F.size("open"))

@@ -36,7 +36,8 @@ def pivot_signals(signals: DataFrame, signals_per_feature: Mapping[str, int]) ->
     Only the filled cells are shuffled; the zeros are added afterwards.
     """
     features = sorted(signals_per_feature)
-    placed = signals.select("uida", "ck", _feature()).join(numbered(signals.sparkSession, features, "feature"), "feature")
+    positions = numbered(signals.sparkSession, features, "feature")
+    placed = signals.select("uida", "ck", _feature()).join(positions, "feature")
     filled = spread(placed, "uida", count=sum(signals_per_feature.values()))
     sparse = filled.groupBy("uida").agg(F.map_from_entries(F.collect_list(F.struct("position", "ck"))).alias("cells"))
     columns = (f"coalesce(cells[{position}], 0) AS f{position}" for position in range(len(features)))

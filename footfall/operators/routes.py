@@ -39,8 +39,8 @@ def frequent_routes(trails: DataFrame, needed: int) -> DataFrame:
     while not routes.where(F.col("n_pages") == width).isEmpty():
         heads = found.where(F.col("n_pages") == width).select("session", "position", F.col("route").alias("head"))
         tails = found.withColumn("position", F.col("position") - width).withColumnRenamed("route", "tail")
-        joined = heads.join(tails, ["session", "position"])
-        longer = materialize(joined.withColumns({"route": F.xxhash64("head", "tail"), "n_pages": F.col("n_pages") + width}))
+        joined = heads.join(tails, ["session", "position"]).withColumn("n_pages", F.col("n_pages") + width)
+        longer = materialize(joined.withColumn("route", F.xxhash64("head", "tail")))
         spelled = routes.select("route", "pages")
         added = materialize(
             _frequent(longer, needed, "head", "tail")

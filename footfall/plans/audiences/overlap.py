@@ -79,7 +79,7 @@ def approx_similar_users(
 
 
 def audience_reach_plan(spark: SparkSession, inputs: Inputs | str, *, share: float = 0.95) -> DataFrame:
-    """Choose audiences one by one, each adding the most new users, until ``share`` of all targetable users is reached."""
+    """Choose audiences one by one, each adding the most new users, to reach ``share`` of all targetable users."""
     if not 0 < share <= 1:
         raise ValueError(f"The share to reach must be above 0 and at most 1, not {share}")
     members = exclude_users(user_baskets(_members(spark, inputs)), read_table(spark, inputs, "excluded_users"))
@@ -95,5 +95,6 @@ def audience_reach_plan(spark: SparkSession, inputs: Inputs | str, *, share: flo
         spark.createDataFrame(pa.table(steps, pa.schema(types)))
         .join(read_table(spark, inputs, "taxonomy"), "code")
         .join(sizes, "code")
-        .select("step", "code", "depth4", "audience", "added", "reached", (F.col("reached") / population).alias("share"))
+        .select("step", "code", "depth4", "audience", "added", "reached")
+        .withColumn("share", F.col("reached") / population)
     )

@@ -36,7 +36,8 @@ def _credits(events: DataFrame, ads: DataFrame, click_days: int, view_days: int,
         .withColumn("days", F.explode(F.sequence(F.lit(1), reach)))
         .withColumns({"day": F.date_add(F.to_date("dt"), "days"), "route": F.when(is_click, "click").otherwise("view")})
     )
-    return first_rows(candidates, _CONVERSION, [is_click.desc(), "days"], 1).select(*_CONVERSION, "route", "ads_id", "days")
+    credited = first_rows(candidates, _CONVERSION, [is_click.desc(), "days"], 1)
+    return credited.select(*_CONVERSION, "route", "ads_id", "days")
 
 
 def ad_shopping_conversions(
@@ -61,12 +62,13 @@ def ad_shopping_conversions(
     ads = display_ads(read_table(spark, inputs, "ad_catalog"), rules).drop("company_name")
     categorised = ads.join(campaign_categories(read_table(spark, inputs, "campaign_catalog")), "campaign")
 
-    clicks = map_categories(shopping_clicks(shopping).where(is_filled("uida")), read_table(spark, inputs, "category_map"))
+    credits = _credits(events, categorised, click_days, view_days, rules).join(ads, "ads_id")
     conversions = (
-        clicks.dropna(subset="category")
+        map_categories(shopping_clicks(shopping).where(is_filled("uida")), read_table(spark, inputs, "category_map"))
+        .dropna(subset="category")
         .select(*_CONVERSION)
         .distinct()
-        .join(_credits(events, categorised, click_days, view_days, rules).join(ads, "ads_id"), list(_CONVERSION), "left")
+        .join(credits, list(_CONVERSION), "left")
         .fillna({"route": "none"})
         .withColumn("week", week_of(F.col("day")))
     )
@@ -77,5 +79,7 @@ def ad_shopping_conversions(
     return (
         read_partitions(spark, output, conversions.schema, weeks, "week")
         .groupBy("week", "category", "route", "campaign")
-        .agg(F.count("*").alias("conversions"), F.count_distinct("uida").alias("users"), F.avg("days").alias("avg_days"))
+        .agg(
+            F.count("*").alias("conversions"), F.count_distinct("uida").alias("users"), F.avg("days").alias("avg_days")
+        )
     )

@@ -189,7 +189,9 @@ WITH conversions AS (
     FROM conversions
     LEFT JOIN candidates ON candidates.uida = conversions.uida AND candidates.category = conversions.category
          AND (event = 'click' AND day - event_day BETWEEN 1 AND 7 OR event = 'impression' AND day - event_day = 1)
-    QUALIFY row_number() OVER (PARTITION BY day, conversions.uida, conversions.category ORDER BY route, days, ads_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY day, conversions.uida, conversions.category ORDER BY route, days, ads_id
+    ) = 1
 )
 SELECT {_WEEK} AS week, category, route, campaign, count(*) AS conversions, count(DISTINCT uida) AS users,
        avg(days) AS avg_days

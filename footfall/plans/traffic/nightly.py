@@ -36,7 +36,8 @@ _SCHEMAS = {
     "bounce": "dt string, url string, sess_url_cnt long, bounce long, bounce_rate double",
     "dwell": "dt string, user_seg string, utm_source string, utm_medium string, utm_campaign string, "
     "uv long, total_duration double, avg_duration double",
-    "checks/quarantine": ", ".join(f"{name} string" for name in PAGE_VIEW_TEXT) + ", received_at timestamp_ntz, verdict string",
+    "checks/quarantine": ", ".join(f"{name} string" for name in PAGE_VIEW_TEXT)
+    + ", received_at timestamp_ntz, verdict string",
 }
 
 
@@ -49,7 +50,8 @@ def read_nightly(
     spark: SparkSession, output: str, table: Literal["summary", "bounce", "dwell", "checks/quarantine"]
 ) -> DataFrame:
     """One of the chain's tables, without any day that a stopped run left unfinished."""
-    return read_partitions(spark, f"{output}/{table}", StructType.fromDDL(_SCHEMAS[table]), _finished_days(spark, output))
+    schema = StructType.fromDDL(_SCHEMAS[table])
+    return read_partitions(spark, f"{output}/{table}", schema, _finished_days(spark, output))
 
 
 def _unexpired(visits: DataFrame, day: str) -> DataFrame:
@@ -115,7 +117,8 @@ def run_traffic_night(
                 (dwell, {**visitors, "minutes": F.col("total_duration")}),
                 (spark.read.schema(before.schema).parquet(folder), {"history_size": F.lit(1)}),
             ]
-            overwrite_partitions(_summary(day, figures).withColumn("run_date", F.lit(run_date)), f"{output}/summary", "dt")
+            summary = _summary(day, figures).withColumn("run_date", F.lit(run_date))
+            overwrite_partitions(summary, f"{output}/summary", "dt")
         _logger.info("Finished %s", day)
     return read_nightly(spark, output, "summary")
 
@@ -123,7 +126,7 @@ def run_traffic_night(
 def nightly_traffic_run(
     spark: SparkSession, inputs: Inputs | str, output: str | None = None, *, rules: TrafficRules = TRAFFIC
 ) -> DataFrame:
-    """Start the nightly chain on an existing log: one run catches up to its last day, and the next night's does that day."""
+    """Start the nightly chain on an existing log: one run catches up to its last day, and a second does that day."""
     output, last = output_folder(spark, output), last_day(read_table(spark, inputs, "page_views"))
     for run_date in (last, last + timedelta(days=1)) if last else ():
         run_traffic_night(spark, inputs, output, run_date=run_date, rules=rules)

@@ -21,8 +21,9 @@ def test_frequent_paths_against_all_runs_of_all_trails(spark, small_tables):
     tour = [view(f"tour{n}", clock_at(step), path=f"/{step // 2 % 9}") for n in range(6) for step in range(n, 44)]
     inputs = inputs_of(spark, page_views=read_rows(small_tables, "page_views") + tour)
     views = timed(clean_views(read_table(spark, inputs, "page_views")))
+    in_order = tuples(views.select("zuid", "dt", "device", "second", "host", "path"))
     trails = []
-    for _, steps in groupby(tuples(views.select("zuid", "dt", "device", "second", "host", "path")), lambda row: row[:3]):
+    for _, steps in groupby(in_order, lambda row: row[:3]):
         last_second = -10_000
         for *_, second, host, path in steps:
             if second - last_second > 1800:

@@ -100,7 +100,8 @@ def test_sessions(spark, follow, log, in_time, tmp_path):
 
 def test_a_batch_writes_only_its_own_sessions_and_a_closed_day_is_one_piece(spark, tmp_path):
     job, day = LiveSessions(spark, str(tmp_path)), tmp_path / "sessions" / f"dt={DAY}"
-    job.process(frame(spark, "page_views", [view(str(n), at) for n in range(500) for at in ("10:00:00", "11:00:00")]), 0)
+    crowd = [view(str(n), clock) for n in range(500) for clock in ("10:00:00", "11:00:00")]
+    job.process(frame(spark, "page_views", crowd), 0)
     stored = set(day.rglob("part-*"))
     job.process(frame(spark, "page_views", [view("7", "10:30:00")]), 1)
     assert [pq.read_table(file).num_rows for file in set(day.rglob("part-*")) ^ stored] == [1]

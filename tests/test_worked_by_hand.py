@@ -37,7 +37,8 @@ def traffic(spark):
 
 
 def test_heavy_visitors(spark, traffic):
-    assert tuples(quality.heavy_visitors(spark, traffic)) == [(DAY, 1, "a", 5, 5 / 6, 2, 2), (DAY, 2, "b", 1, 1 / 6, 1, 1)]
+    expected = [(DAY, 1, "a", 5, 5 / 6, 2, 2), (DAY, 2, "b", 1, 1 / 6, 1, 1)]
+    assert tuples(quality.heavy_visitors(spark, traffic)) == expected
 
 
 def test_bounce_rate_breakdown(spark, traffic):
@@ -50,7 +51,8 @@ def test_bounce_rate_breakdown(spark, traffic):
         (None, FRONT_PAGE, 2, 1, 1, 50.0),
         (None, None, 3, 2, 2, pytest.approx(200 / 3)),
     ]
-    assert tuples(bounce.bounce_rate_breakdown(spark, traffic)) == [(dt, *row) for dt in (DAY, None) for row in of_the_day]
+    expected = [(dt, *row) for dt in (DAY, None) for row in of_the_day]
+    assert tuples(bounce.bounce_rate_breakdown(spark, traffic)) == expected
 
 
 def test_session_timeout_sweep(spark, traffic):
@@ -158,12 +160,12 @@ def test_unmapped_categories(spark):
 def interests(spark):
     first = [use("a", "W", 2), use("a", "X", 1), use("a", "Y", 5), use("a", "Z", 1), use("a", "?", 9), use("b", "X", 4)]
     second = [use(user, "X", value, "2023-06-27") for user, value in [("a", 1), ("b", 0), ("c", 1)]]
-    tree = [leaf("1", "W", 1), leaf("2", "X", 2), leaf("3", "Y", 3, None), leaf("4", "Z", 4, None), leaf("5", "X", 5, "p")]
+    tree = [leaf("1", "W", 1), leaf("2", "X", 2), leaf("3", "Y", 3, None), leaf("4", "Z", 4, None)]
     return inputs_of(
         spark,
         service_activity=first + second,
         shopping_logs=[shop_click("a", "X")],
-        taxonomy=tree,
+        taxonomy=[*tree, leaf("5", "X", 5, "listed again")],
         excluded_users=[{"uida": "b"}],
     )
 
@@ -208,7 +210,8 @@ def test_score_feed_agreement(spark):
 
 
 def test_audience_decile_profile(spark):
-    feed = [score("u", "01", 5, 1, 100), score("v", "01", 1, 1, 20), score("w", "01", None, 1, None), score("x", "01", 0)]
+    feed = [score("u", "01", 5, 1, 100), score("v", "01", 1, 1, 20), score("w", "01", None, 1, None)]
+    feed.append(score("inactive", "01", 0, 1))
     assert tuples(ranking.audience_decile_profile(spark, inputs_of(spark, score_feed_a=feed))) == [
         ("01", 1, 1, 6, 50.0, 0.75),
         ("01", 4, 1, 2, 10.0, 1.0),
