@@ -112,6 +112,7 @@ def drop_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BY
     """
     may_repeat = repeat_filter(materialize(docs.select(_digest())), max_filter_bytes)(F.col("digest"))
     rows = docs.select(*set_aside(docs), "doc_id", _digest())
-    best_first = Window.partitionBy("digest").orderBy(F.desc("doc_id"), F.xxhash64(F.struct(rows.columns).cast("string")))
+    row_hash = F.xxhash64(F.struct(rows.columns).cast("string"))
+    best_first = Window.partitionBy("digest").orderBy(F.desc("doc_id"), row_hash)
     winners = rows.where(may_repeat).withColumn("place", F.row_number().over(best_first)).where("place = 1")
     return restore(rows.where(~may_repeat).union(winners.drop("place")), docs)

@@ -42,7 +42,8 @@ def word_count() -> Column:
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` per ``source``: the cycle dealt over the sources in order of code points, null last."""
-    ranked = rank_rows(docs.select("source").distinct().withColumn("all", F.lit(0)), ["all"], [F.asc_nulls_last("source")])
+    sources = docs.select("source").distinct().withColumn("all", F.lit(0))
+    ranked = rank_rows(sources, ["all"], [F.asc_nulls_last("source")])
     return ranked.select("source", F.lit([float(each) for each in cycle])[F.col("rank") % len(cycle)].alias("weight"))
 
 

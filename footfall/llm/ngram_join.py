@@ -88,7 +88,7 @@ def find_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Of each component of ``find_near_duplicates``, the rows with the smallest id, unchanged. Rows without one stay."""
+    """The rows with the smallest id of each ``find_near_duplicates`` component, and those without an id, unchanged."""
     losers = find_near_duplicates(docs, words, threshold).where("doc_id != component_id").select("doc_id")
     losers = join_side(losers)
     return docs.join(losers, docs["doc_id"] == losers["doc_id"], "left_anti")

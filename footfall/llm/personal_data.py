@@ -87,12 +87,12 @@ def _located(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
         pairs = F.arrays_zip(gaps.alias("gap"), _matches("text", pattern).alias("value"))
         return F.struct(F.lit(kind).alias("kind"), pairs.alias("pairs"))
 
-    so_far = Window.partitionBy("digest", "kind").orderBy("pos")
+    end = F.sum(F.col("col.gap") + F.length("col.value")).over(Window.partitionBy("digest", "kind").orderBy("pos"))
     return (
         texts.select("digest", F.inline(F.array(*(matches_after_gaps(*entry) for entry in patterns.items()))))
         .select("digest", "kind", F.posexplode("pairs"))
         .where("col.value is not null")
-        .select("digest", "kind", "col.value", F.sum(F.col("col.gap") + F.length("col.value")).over(so_far).alias("end"))
+        .select("digest", "kind", "col.value", end.alias("end"))
         .withColumn("start", F.col("end") - F.length("value"))
     )
 
@@ -112,9 +112,10 @@ def _disclosing_terms(
 
     # Entities that occur in exactly the same texts, like those of one address list, have the same statistics.
     # One of them stands for all, so that such a text does not pair each of its entities with each of its words.
+    which_texts = F.bit_xor(F.xxhash64("digest")).alias("texts")
     protected = materialize(
         mentions.groupBy("entity")
-        .agg(F.bit_xor(F.xxhash64("digest")).alias("texts"), F.count("*").alias("n"), F.sum("copies").alias("documents"))
+        .agg(which_texts, F.count("*").alias("n"), F.sum("copies").alias("documents"))
         .where(F.col("n") >= min_texts)
         .groupBy("texts")
         .agg(F.min("entity").alias("entity"), F.min("documents").alias("with_entity"))
@@ -153,7 +154,8 @@ def _term_spans(texts: DataFrame, risky: DataFrame, generalise: Callable[[Column
 def _rewritten(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """Per ``digest``, its ``spans`` and the text with each of them replaced. A span inside another adds nothing."""
     order = F.array_position(F.lit([*(kind.name for kind in KINDS), "term"]), F.col("kind")).alias("order")
-    earlier = Window.partitionBy("digest").orderBy("start", F.desc("end"), order).rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("digest").orderBy("start", F.desc("end"), order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     is_new = F.col("end") > F.col("covered")
     per_text = (
         spans.withColumn("covered", F.zeroifnull(F.max("end").over(earlier)))

@@ -1,4 +1,4 @@
-"""The exact corpus jobs in plain DuckDB SQL, without filters, prefixes or hashes. The tests compare the jobs with it."""
+"""The exact corpus jobs in plain DuckDB SQL, without filters, prefixes or hashes. Tests compare the jobs with it."""
 
 EXACT_DUPLICATES = """
 WITH folded AS (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import exact_dedup, mixing, ngram_join, personal_data, sentence_pieces, sharding, toxicity
 from footfall.llm.cross_entropy import cross_entropy_difference
+from footfall.llm.spot_signatures import match_fingerprints
 from footfall.llm.token_counts import count_tokens
 from footfall.sources.scratch import output_folder
 
@@ -98,6 +99,11 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
     )
 
 
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of documents with nearly the same running prose, whatever surrounds it."""
+    return match_fingerprints(read_documents(spark, folder))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much better a model of the documents labelled as good predicts each document than a model of all does."""
     good = training_labels(spark, folder).where("quality = 1")

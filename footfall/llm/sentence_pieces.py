@@ -21,7 +21,7 @@ _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
 class PieceCodec:
-    """A model's tables. An id decodes to its entry in ``surfaces``, or at the start of a text to that in ``openings``."""
+    """A model's tables. An id decodes by ``surfaces``, or at the start of a text by ``openings``."""
 
     def __init__(
         self, segmenter: Segmenter, surfaces: list[bytes], openings: list[bytes], byte_ids: list[int], prefix: str

@@ -38,7 +38,7 @@ _SETS_PER_BLOCK = 500
 
 @dataclass(frozen=True)
 class OrderedSets:
-    """Sets with their tokens from rare to frequent. Tokens that no other set has are left out, but count in ``sizes``."""
+    """Sets with their tokens from rare to frequent. Those that no other set has count only in ``sizes``."""
 
     tokens: Lists
     levels: np.ndarray

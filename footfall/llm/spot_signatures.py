@@ -33,7 +33,7 @@ ANCHORS = (
 
 @dataclass(frozen=True)
 class SpotRules:
-    """A chain takes every ``spacing``-th content word after an anchor, up to ``chain_length`` or the end of the text."""
+    """A chain takes every ``spacing``-th content word after an anchor, up to ``chain_length`` or the text's end."""
 
     anchors: tuple[str, ...] = ANCHORS
     chain_length: int = 2

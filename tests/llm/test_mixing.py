@@ -38,10 +38,10 @@ def test_what_a_source_cannot_supply_is_shared_again_until_all_can(spark):
 
 def test_rates_are_tilted_to_keep_a_share_that_the_weights_would_shift(spark):
     draw = random.Random(3)
-    french_share = {"a": 0.6, "b": 0.2}
+    french_share = {"a": 0.6, "b": 0.2, "unweighted": 0.4}
     sources = draw.choices(["a", "b", "unweighted"], [5, 5, 1], k=3000)
     rows = [
-        (doc_id, "word " * draw.randrange(1, 40), "fr" if draw.random() < french_share.get(source, 0.4) else "en", source)
+        (doc_id, "word " * draw.randrange(1, 40), "fr" if draw.random() < french_share[source] else "en", source)
         for doc_id, source in enumerate(sources)
     ]
     docs, is_french = documents(spark, rows), F.col("lang") == "fr"
@@ -66,7 +66,7 @@ def test_rates_are_tilted_to_keep_a_share_that_the_weights_would_shift(spark):
 
 def test_the_job_meets_every_target_and_does_not_depend_on_partitioning(spark, medium_tables):
     mix = as_pandas(queries.source_mix(spark, medium_tables))
-    sources = mix.groupby(["source_size", "target"], as_index=False).agg(taken=("taken", "sum"), largest=("size", "max"))
+    sources = mix.groupby(["source_size", "target"]).agg(taken=("taken", "sum"), largest=("size", "max")).reset_index()
     assert sources["target"].sum() == pytest.approx(1.5 * mix["size"].sum())
     assert ((sources["taken"] - sources["target"]).abs() <= sources["largest"] / 2).all()
     assert (mix["taken"] <= 2 * mix["size"]).all()

@@ -30,11 +30,11 @@ def test_the_job_matches_its_sql(spark, medium_tables):
     assert_same_rows(queries.near_duplicates(spark, medium_tables), expected)
 
 
-@pytest.mark.parametrize(("words", "threshold", "class_levels"), [(3, 0.9, (2, 4)), (2, 0.8, (1, 1)), (1, 0.45, (4, 5))])
-def test_no_link_is_lost_when_most_keys_are_pairs_and_triples(spark, words, threshold, class_levels):
+@pytest.mark.parametrize(("words", "threshold", "levels"), [(3, 0.9, (2, 4)), (2, 0.8, (1, 1)), (1, 0.45, (4, 5))])
+def test_no_link_is_lost_when_most_keys_are_pairs_and_triples(spark, words, threshold, levels):
     texts = brute_force.drifting_texts(words, 400, [f"w{number}" for number in range(300)])
     sets = [shingle_set(text, words) for text in texts]
-    join = shingle_join(numbered(spark, texts), words, threshold, class_levels)
+    join = shingle_join(numbered(spark, texts), words, threshold, levels)
     is_first = [sets.index(each) == doc_id for doc_id, each in enumerate(sets)]
     expected = [(a, b) for a, b in brute_force.links(sets, threshold) if is_first[a] and is_first[b]]
     assert len(expected) > 300

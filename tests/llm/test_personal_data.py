@@ -56,8 +56,8 @@ def test_the_job_matches_its_sql_and_the_plain_spans(spark, medium_tables):
 
 
 def test_adjacent_overlapping_and_failing_matches(spark):
-    parts = ["a@b.c", "x_y", "@", ".", "-", "+", " ", "%", "😀", "é", "1.2.3.4", "256", "0", "007", "(", "+1 555 010 9999"]
-    parts += ["4111111111111111", "4111-1111-1111-1112", "+4222222222222", "99999999999"]
+    parts = ["a@b.c", "x_y", "@", ".", "-", "+", " ", "%", "😀", "é", "1.2.3.4", "256", "0", "007", "("]
+    parts += ["+1 555 010 9999", "4111111111111111", "4111-1111-1111-1112", "+4222222222222", "99999999999"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=draw.randrange(10))) for _ in range(3000)]
     result = sanitise(numbered(spark, texts), min_texts=10**6)

@@ -24,7 +24,7 @@ def signatures(text: str | None, rules: SpotRules = SpotRules()) -> set:
 
 
 def test_chains_skip_anchors_and_ignore_what_follows_no_anchor(spark):
-    texts = ["Home | Login | The cat is a hunter of mice", "menu the CAT, is a hunter of birds", "the dog is a hunter of"]
+    texts = ["Login | The cat is a hunter of mice", "menu the CAT, is a hunter of birds", "the dog is a hunter of"]
     prints = column(numbered(spark, texts).withColumn("print", fingerprint_text(fingerprint())), "print")
     assert prints[0] == prints[1] and len(prints[0].split()) == 3
     assert len(set(prints[0].split()) & set(prints[2].split())) == 2
