@@ -179,7 +179,7 @@ def _rewritten(texts: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def sanitise(
-    docs: DataFrame, *, alpha: float = 1.1, min_texts: int = 3, generalise: Callable[[Column], Column] = first_letters
+    docs: DataFrame, *, alpha: float = 1.1, min_texts: int = 2, generalise: Callable[[Column], Column] = first_letters
 ) -> DataFrame:
     """Add ``spans`` and the ``sanitised`` text to every row, replacing columns of those names.
 
