@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.operators.signals import SERVICE, SIGNAL, ActivityLogs, Catalogs, gather_evidence
 from footfall.rules import INTEREST, InterestRules
 from footfall.sources.versions import VersionedTable
-from footfall.streaming.runtime import start_batches
+from footfall.streaming.runtime import start_batches, upsert_batch
 
 
 class LiveInterestSignals:
@@ -40,13 +40,7 @@ class LiveInterestSignals:
         return start_batches(signals, self.process, self._output, every, mode="update")
 
     def process(self, changed: DataFrame, batch_id: int) -> None:
-        """Upsert the signals that a batch changed."""
-        label = f"batch-{batch_id}"
-        if self._table.has_applied(label):
-            # Spark only saves the aggregation's state when the batch is computed, so a repeat must be computed too.
-            changed.write.format("noop").mode("append").save()
-        else:
-            self._table.upsert(changed, label)
+        upsert_batch(self._table, changed, batch_id)
 
     def result(self) -> DataFrame:
         return self._table.read()

@@ -13,14 +13,14 @@ from pyspark.sql.types import StructType
 
 from footfall.functions.dates import arrived_after, recency_segment
 from footfall.operators.cleaning import CLEAN_COLUMNS, KEPT, check_views, clean_views, timed
-from footfall.operators.history import logged_visits, successive_visits
+from footfall.operators.history import logged_visits
 from footfall.operators.rows import fingerprint, maybe_among
 from footfall.operators.visits import landed_sessions, landing_spans, session_spans
 from footfall.rules import TRAFFIC, TrafficRules
 from footfall.sources.schemas import PAGE_VIEW_TEXT
 from footfall.sources.tables import distinct_days
 from footfall.sources.versions import VersionedTable
-from footfall.streaming.runtime import Journal, start_batches
+from footfall.streaming.runtime import Journal, start_batches, upsert_batch
 
 OPEN_HOURS = 48
 
@@ -39,7 +39,7 @@ class PageViewJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one batch of raw rows. Doing so again for the latest batch changes nothing."""
+        """Take in one batch. Doing so again for the latest batch changes nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -77,6 +77,7 @@ class PageViewIngest(PageViewJob):
             F.min("received_at").alias("first_received")
         )
         seen = journal.read(views.schema, days).where(F.col("batch") < batch_id).select("fingerprint")
+        seen = maybe_among(seen, rows.select(fingerprint(PAGE_VIEW_TEXT).alias("fingerprint")), ["fingerprint"])
         journal.append(views.join(seen, "fingerprint", "left_anti"), batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -127,7 +128,8 @@ class LiveSessions(PageViewJob):
 class LiveVisitHistory(PageViewJob):
     """Keep each visitor's latest and previous day in ``<output>/visitors``, starting from a visit history.
 
-    No row is too late and nobody expires. The segment says what the visitor was on their latest day.
+    No row is too late and nobody expires. The segment says what the visitor was on their latest day. Their days
+    are held in Spark's keyed state, into which the history is streamed once, so a batch touches only its own visitors.
     """
 
     def __init__(self, spark: SparkSession, output: str, history: DataFrame, rules: TrafficRules = TRAFFIC) -> None:
@@ -138,15 +140,16 @@ class LiveVisitHistory(PageViewJob):
         )
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
-        if not self._table.in_force():
-            self._table.replace(successive_visits(self._history).where("is_latest"), "start")
-        return super().start(log, every)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        visits = logged_visits(batch)
-        stored = self._table.read(only=lambda rows: maybe_among(rows, visits, ["zuid"]))
-        known = stored.select("zuid", F.explode(F.array("last_visit", "previous_visit")))
-        self._table.upsert(successive_visits(visits.union(known)).where("is_latest"), f"batch-{batch_id}")
+        known = VersionedTable(self.spark, f"{self.output}/start", "zuid string, last_visit date")
+        if not known.in_force():
+            known.replace(self._history, "start")
+        visits = logged_visits(log).union(self.spark.readStream.schema(known.schema).parquet(known.latest())).dropna()
+        days = F.sort_array(F.collect_set("last_visit"), asc=False)
+        latest = visits.groupBy("zuid").agg(F.get(days, 0).alias("last_visit"), F.get(days, 1).alias("previous_visit"))
+        return start_batches(latest, self.process, self.output, every, mode="update")
+
+    def process(self, changed: DataFrame, batch_id: int) -> None:
+        upsert_batch(self._table, changed, batch_id)
 
     def result(self) -> DataFrame:
         segment = recency_segment(F.col("previous_visit"), F.col("last_visit"), self.rules.active_days)

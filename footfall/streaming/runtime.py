@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from footfall.sources import files
 from footfall.sources.partitions import overwrite_partitions, read_partitions, replace_partitions, stored_partitions
 from footfall.sources.schemas import TABLES
+from footfall.sources.versions import VersionedTable
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -33,6 +34,16 @@ def start_batches(
     return writer.foreachBatch(process).trigger(**trigger).start()
 
 
+def upsert_batch(table: VersionedTable, changed: DataFrame, batch_id: int) -> None:
+    """Upsert the rows that a batch changed in a streaming aggregation."""
+    label = f"batch-{batch_id}"
+    if table.has_applied(label):
+        # Spark only saves the aggregation's state when the batch is computed, so a repeat must be computed too.
+        changed.write.format("noop").mode("append").save()
+    else:
+        table.upsert(changed, label)
+
+
 def _rewrite(rows: DataFrame, path: str, column: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
 
