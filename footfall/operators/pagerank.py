@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.rows import spread
 from footfall.sources.scratch import materialize
 
 _logger = logging.getLogger(__name__)
@@ -14,22 +15,48 @@ _logger = logging.getLogger(__name__)
 _STEPS_PER_CHECK = 6
 
 
+def _join_keys(hubs: DataFrame | None) -> list[str]:
+    return ["origin"] if hubs is None else ["origin", "part"]
+
+
 def _follow_links(inflow: DataFrame, links: DataFrame, hubs: DataFrame | None) -> DataFrame:
     """One step of the walk. A node's weight is 1, for the jumps that land on it, plus its ``inflow`` over links."""
-    senders, keys = inflow.withColumnRenamed("node", "origin"), ["origin"]
+    senders = inflow.withColumnRenamed("node", "origin")
     if hubs is not None:
         parts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
         senders = senders.join(hubs, "origin", "left").select("origin", "inflow", F.explode(parts).alias("part"))
-        keys.append("part")
     # Weights leave each step partitioned by node, so a hash join needs no further shuffle, sort or broadcast of them.
     sent = (1 + F.coalesce("inflow", F.lit(0.0))) * F.col("share")
     return (
-        links.join(senders.hint("shuffle_hash"), keys, "left")
+        links.join(senders.hint("shuffle_hash"), _join_keys(hubs), "left")
         .groupBy(F.col("target").alias("node"))
         .agg(F.sum(sent).alias("inflow"))
     )
 
 
+def _settled(nodes: DataFrame, links: DataFrame, hubs: DataFrame | None, damping: float, tolerance: float) -> DataFrame:
+    jump_chance = F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0)
+    state = nodes.select("node", jump_chance.alias("jump_chance"), F.lit(1.0).alias("weight"))
+    scale = 1.0
+    while True:
+        state = state.withColumn("previous", F.col("weight") * scale)
+        inflow = state.select("node", (F.col("previous") - 1).alias("inflow"))
+        for _ in range(_STEPS_PER_CHECK):
+            inflow = _follow_links(inflow, links, hubs)
+        weight = 1 + F.coalesce("inflow", F.lit(0.0))
+        state = materialize(
+            state.join(inflow.hint("shuffle_hash"), "node", "left").withColumn("weight", weight).drop("inflow")
+        )
+        total, scale, change = state.agg(
+            F.sum("weight"),
+            F.count("*") / F.sum(F.col("weight") * F.col("jump_chance")),
+            F.max(F.abs(1 - F.col("previous") / F.col("weight"))),
+        ).first()
+        _logger.info("PageRank weights changed by at most %s", change)
+        if change is None or change <= tolerance:
+            return nodes.join(state.select("node", (F.col("weight") / total).alias("importance")), "node")
+
+
 def page_rank(
     nodes: DataFrame,
     edges: DataFrame,
@@ -66,23 +93,9 @@ def page_rank(
     hubs = origins.where(F.col("parts") > 1).select("origin", "parts")
     hubs = None if hubs.isEmpty() else hubs
 
-    jump_chance = F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0)
-    state = nodes.select("node", jump_chance.alias("jump_chance"), F.lit(1.0).alias("weight"))
-    scale = 1.0
-    while True:
-        state = state.withColumn("previous", F.col("weight") * scale)
-        inflow = state.select("node", (F.col("previous") - 1).alias("inflow"))
-        for _ in range(_STEPS_PER_CHECK):
-            inflow = _follow_links(inflow, links, hubs)
-        weight = 1 + F.coalesce("inflow", F.lit(0.0))
-        state = materialize(
-            state.join(inflow.hint("shuffle_hash"), "node", "left").withColumn("weight", weight).drop("inflow")
-        )
-        total, scale, change = state.agg(
-            F.sum("weight"),
-            F.count("*") / F.sum(F.col("weight") * F.col("jump_chance")),
-            F.max(F.abs(1 - F.col("previous") / F.col("weight"))),
-        ).first()
-        _logger.info("PageRank weights changed by at most %s", change)
-        if change is None or change <= tolerance:
-            return nodes.join(state.select("node", (F.col("weight") / total).alias("importance")), "node")
+    # Cached in the joins' partitioning, the links are shuffled once. A lost part is read again from the stored table.
+    links = spread(links, *_join_keys(hubs)).persist()
+    try:
+        return _settled(nodes, links, hubs, damping, tolerance)
+    finally:
+        links.unpersist()

@@ -20,7 +20,7 @@ from footfall.plans.traffic.plain_sql import KEPT_VIEWS, SESSION_SUMMARIES
 from footfall.sources.tables import read_table
 from footfall.sources.versions import VersionedFolder
 from tests.compare import assert_same_rows, run_sql, spark_rows, sql_rows, tuples
-from tests.rows import ad_click, clock_at, frame, inputs_of, leaf, shop_click, use, view
+from tests.rows import ad_click, clock_at, frame, inputs_of, leaf, read_rows, shop_click, use, view
 
 FIRST_HELD_OUT = "2023-06-30"
 
@@ -252,3 +252,15 @@ def test_with_nothing_to_learn_from_every_row_still_gets_a_prediction(spark, job
     )
     predictions = job(spark, inputs).toArrow().to_pandas()[PREDICTED[job]]
     assert len(predictions) > 0 and predictions.notna().all()
+
+
+def test_detected_crawlers_are_those_that_hand_labels_name(spark, medium_tables):
+    opinions = defaultdict(set)
+    for label in read_rows(medium_tables, "visitor_labels"):
+        opinions[label["zuid"]].add(label["kind"])
+    verdicts = tuples(automated_visitor_detection(spark, medium_tables).select("zuid", "verdict"))
+    people, crawlers = (
+        [verdict == "crawler" for zuid, verdict in verdicts if opinions[zuid] == {kind}]
+        for kind in ("person", "crawler")
+    )
+    assert mean(people) < 0.03 and mean(crawlers) > 0.5
