@@ -24,6 +24,7 @@ _SLOT_BITS = 20
 _CHARACTERS_PER_MATRIX = 1 << 17
 # Longer words are rare, so their lengths are rounded up to powers of two to find them company.
 _EXACT_LENGTHS = 32
+_LONGEST_IN_COMPANY = 2048
 
 
 def code_points(texts: Sequence[str]) -> Lists:
@@ -114,7 +115,7 @@ class Segmenter:
         self._inner_pairs = pd.Index(np.unique(_pair(letters.values[:-1], letters.values[1:])[within]))
 
         numbers = np.fromiter(ids.values(), np.int32)
-        self._longest = letters.lengths.max()
+        self._longest = int(letters.lengths.max())
         keys = np.zeros(len(ids), np.uint64)
         for place in range(self._longest):
             longer = letters.lengths > place
@@ -166,6 +167,33 @@ class Segmenter:
             best[end], last[end] = totals[choice, words], pieces[reach - 1 - choice, words]
         return last
 
+    def _forbidden_pairs(self, lattice: np.ndarray) -> set[tuple[int, int]]:
+        """Of the pieces that meet anywhere in a word, those that BPE would not leave side by side."""
+        forbidden = set()
+        for size in range(1, self._longest + 1):
+            ends = np.flatnonzero(lattice[:, -size] != NO_PIECE)
+            for before in lattice[ends - size].T:
+                left, right = np.divmod(pd.unique(_pair(before, lattice[ends, -size])[before != NO_PIECE]), 1 << 32)
+                merging = ~self._merge_order.stay_apart(left, right)
+                forbidden.update(zip(left[merging].tolist(), right[merging].tolist()))
+        return forbidden
+
+    def _last_pieces_alone(self, characters: np.ndarray) -> list[int]:
+        """The same for one very long word, which has no company to share the cost of each array step."""
+        lattice, hashes = np.full((len(characters) + 1, self._longest), NO_PIECE, np.int32), np.uint64(0)
+        for size in range(1, self._longest + 1):
+            hashes = _extended(hashes, characters[size - 1 :])
+            lattice[size:, -size], hashes = self._probe(hashes), hashes[:-1]
+
+        best, last = [0.0] + [-np.inf] * len(characters), [NO_PIECE] * len(lattice)
+        scores, forbidden = self._score.tolist(), self._forbidden_pairs(lattice) if self._merge_order else set()
+        for end, pieces in enumerate(lattice):
+            for start, piece in enumerate(pieces.tolist(), end - self._longest):
+                is_better = piece != NO_PIECE and best[start] + scores[piece] > best[end]
+                if is_better and (last[start], piece) not in forbidden:
+                    best[end], last[end] = best[start] + scores[piece], piece
+        return last
+
     def segment(self, words: Lists) -> Lists:
         """The piece ids of each word. A character outside the vocabulary is a word by itself and gets ``NO_PIECE``."""
         lengths = words.lengths
@@ -177,7 +205,10 @@ class Segmenter:
             for part in portions(widths[alike], _CHARACTERS_PER_MATRIX):
                 starts, end = words.offsets[alike[part]], lengths[alike[part]]
                 matrix = words.values.take(ranges(starts, widths[alike[part]]), mode="clip").reshape(-1, width)
-                last = self._last_pieces(matrix.T.copy())
+                if width <= _LONGEST_IN_COMPANY:
+                    last = self._last_pieces(matrix.T.copy())
+                else:
+                    last = np.column_stack([self._last_pieces_alone(row) for row in matrix])
                 word = np.arange(len(starts))
                 while len(word):
                     piece = last[end, word]

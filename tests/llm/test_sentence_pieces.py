@@ -43,7 +43,7 @@ def test_the_job_gives_the_librarys_ids(spark, medium_tables, library):
 
 def test_tied_merges_long_words_and_byte_fallback_round_trip(spark, model_file, library):
     genome = "".join(random.Random(1).choices("acgt", k=3000))
-    texts = [*tokenizer_torture(3000), *(" " * count + "x" for count in range(70)), "a" * 3001, "=" * 999, genome]
+    texts = [*tokenizer_torture(3000), *(" " * count + "x" for count in range(70)), "a" * 200_001, "=" * 999, genome]
     encoded = encode_pieces(numbered(spark, texts), model_file)
     assert column(encoded, "piece_ids") == library.encode(texts)
     assert column(decode_pieces(encoded.drop("text"), model_file), "text") == texts
@@ -54,7 +54,7 @@ def test_a_unigram_model_gets_its_most_probable_path(spark, small_tables, model,
     model.trainer_spec.model_type, draw = TrainerSpec.UNIGRAM, random.Random(2)
     for entry in model.pieces:
         entry.score = -draw.randrange(256, 768) / 64
-    texts = [row["text"][:300] for row in read_rows(small_tables, "documents")]
+    texts = [row["text"][:300] for row in read_rows(small_tables, "documents")] + ["ab" * 1500]
     unigram = SentencePieceProcessor(model_file=saved(model, tmp_path))
     found = column(encode_pieces(numbered(spark, texts), saved(model, tmp_path)), "piece_ids")
     assert unigram.decode(found) == texts
