@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Lists, run_offsets, scramble
-from footfall.llm.frames import document_id, gathered, join_side, share, text_portions, whole_text
+from footfall.llm.frames import cell_portions, document_id, gathered, join_side, share, text_portions, whole_text
 from footfall.llm.packing import PACKED, bucket_count, bucket_of_id, pack, records_of, unpack
 from footfall.llm.words import Words
 from footfall.sources.scratch import materialize
@@ -44,7 +44,7 @@ _USE = np.dtype(
 _LOSS = np.dtype([("doc_id", np.int64), ("n_tokens", np.int64), ("target", np.int64), ("background", np.int64)])
 
 _TOKENS_PER_TASK = 2_000_000
-_RECORDS_AT_ONCE = 500_000
+_RECORDS_AT_ONCE = 250_000
 
 
 @dataclass(frozen=True)
@@ -179,15 +179,17 @@ def cross_entropy_difference(
             bucket, is_use = batch["bucket"].to_numpy(), np.asarray(batch["is_use"])
             runs = run_offsets(bucket, is_use)
             for start, stop in zip(runs, runs[1:]):
+                cells = batch["records"][start:stop]
                 if not is_use[start]:
-                    counts = unpack(batch["records"][start:stop], _COUNT)
+                    counts = unpack(cells, _COUNT)
                     rests = pd.Index(counts["rest"])
                     remainder = (bucket[start] - (scramble(counts["rest"]) >> 32).view(np.int64)) % buckets
                     bigrams = counts["rest"] * buckets + remainder
                     continue
-                uses = unpack(batch["records"][start:stop], _USE)
-                at = rests.get_indexer(uses["rest"])
-                yield _losses(uses, bigrams[at], counts.take(at), vocabulary.value, smoothing)
+                for rows in cell_portions(cells):
+                    uses = unpack(cells[rows], _USE)
+                    at = rests.get_indexer(uses["rest"])
+                    yield _losses(uses, bigrams[at], counts.take(at), vocabulary.value, smoothing)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parts in gathered(losses(batches), _RECORDS_AT_ONCE):

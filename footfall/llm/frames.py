@@ -20,6 +20,17 @@ PORTION_BYTES = 4 << 20
 
 BROADCAST_ROWS = 2_000_000
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_python_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a portion at a time for the rest of the session, unless it has a limit of its own.
+
+    Larger batches are only cut up again, and both the JVM and the worker would hold several copies of each.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, PORTION_BYTES)
+
 
 def whole_text(column: Column | str = "text") -> Column:
     """The text with null as empty, and with U+FFFD for bytes that are not UTF-8."""
@@ -44,19 +55,20 @@ def set_aside(docs: DataFrame) -> list[Column]:
 
 
 def restore(rows: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
-    """The columns of ``docs`` that were set aside in ``rows``, then the ``added`` ones, which replace their namesakes."""
+    """The columns of ``docs`` that were set aside in ``rows``, then the ``added`` ones, replacing namesakes."""
     kept = (F.col(f"aside_{place}").alias(name) for place, name in enumerate(docs.columns) if name.lower() not in added)
     return rows.select(*kept, *added)
 
 
-def _portions(cells: pa.Array, limit: int) -> Iterator[slice]:
+def cell_portions(cells: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
+    """Slices of an array of texts, bytes or lists that each hold about ``limit`` bytes or items."""
     sizes = pc.list_value_length(cells) if pa.types.is_nested(cells.type) else pc.binary_length(cells)
     return portions(sizes.to_numpy(), limit)
 
 
 def text_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's rows in portions with a bounded amount of ``text``. Texts are never cut."""
-    return (batch[rows] for batch in batches for rows in _portions(batch["text"], PORTION_BYTES))
+    return (batch[rows] for batch in batches for rows in cell_portions(batch["text"]))
 
 
 def gathered(parts: Iterable[Sized], rows: int) -> Iterator[list]:
@@ -78,7 +90,7 @@ def batch_function(
     """A column function that passes non-null texts or lists to ``compute`` in portions of bounded size."""
 
     def in_portions(cells: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(cells[rows]) for rows in _portions(cells, portion_size)])
+        return pa.concat_arrays([compute(cells[rows]) for rows in cell_portions(cells, portion_size)])
 
     return F.arrow_udf(in_portions, returns)
 

@@ -2,7 +2,8 @@
 
 A Spark row per word of the corpus would weigh several times as much as the corpus. A task therefore puts all records
 that go to the same bucket into one binary cell: first every record's first byte, then every second byte, and so on.
-Bytes that hardly vary, like the upper ones of counts and ids, then form runs that shuffle compression removes.
+Planes of bytes that are all zero, like the upper ones of counts and ids, are left out, and a header says which remain.
+Those that hardly vary form runs that shuffle compression removes.
 """
 
 from __future__ import annotations
@@ -11,16 +12,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from footfall.llm.arrays import Lists, ranges, run_offsets, scramble
+from footfall.llm.arrays import Lists, ranges, run_offsets, running_total, scramble
+from footfall.operators.rows import shuffle_partitions
 
 PACKED = "bucket long, records binary"
 
 _RECORDS_PER_BUCKET = 500_000
+# A bit per plane, so a record has at most 32 bytes.
+_HEADER_BYTES = 4
 
 
 def bucket_count(spark: SparkSession, records: int) -> int:
     """Enough buckets for each to fit in a task's memory, and for every shuffle partition to have work."""
-    return max(-(-records // _RECORDS_PER_BUCKET), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(-(-records // _RECORDS_PER_BUCKET), shuffle_partitions(spark))
 
 
 def bucket_of_hash(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -44,23 +48,32 @@ def pack(buckets: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     """One ``PACKED`` row per bucket that has records, which keep their order."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     offsets = run_offsets(buckets[order])
-    counts, width = np.diff(offsets), records.itemsize
-    cells = np.empty(len(records) * width, np.uint8)
-    position, stride = ranges(offsets[:-1] * width, counts), np.repeat(counts, counts)
-    for plane in records.take(order).view(np.uint8).reshape(-1, width).T:
-        cells[position] = plane
+    planes = records.take(order).view(np.uint8).reshape(-1, records.itemsize).T.copy()
+    # The first plane always stays, so that a cell's length tells its number of records.
+    is_kept = np.pad(np.append(True, planes[1:].any(axis=1)), (0, 8 * _HEADER_BYTES - len(planes)))
+    counts = np.diff(offsets)
+    starts = running_total(_HEADER_BYTES + counts * is_kept.sum())
+
+    cells = np.empty(starts[-1], np.uint8)
+    cells[starts[:-1, None] + np.arange(_HEADER_BYTES)] = np.packbits(is_kept)
+    position, stride = ranges(starts[:-1] + _HEADER_BYTES, counts), np.repeat(counts, counts)
+    for plane in np.flatnonzero(is_kept):
+        cells[position] = planes[plane]
         position += stride
     filled = buckets[order[offsets[:-1]]].astype(np.int64)
-    return pa.record_batch({"bucket": filled, "records": Lists(cells, offsets * width).to_binary()})
+    return pa.record_batch({"bucket": filled, "records": Lists(cells, starts).to_binary()})
 
 
 def unpack(column: pa.Array | pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
     """The records in some cells of the ``records`` column."""
     cells = Lists.of_bytes(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column)
-    counts = cells.lengths // layout.itemsize
-    planes = np.empty((layout.itemsize, counts.sum()), np.uint8)
-    position, stride = ranges(cells.offsets[:-1], counts), np.repeat(counts, counts)
-    for plane in planes:
-        plane[:] = cells.values[position]
-        position += stride
+    is_kept = np.unpackbits(cells.values[cells.offsets[:-1, None] + np.arange(_HEADER_BYTES)], axis=1).astype(bool)
+    counts = (cells.lengths - _HEADER_BYTES) // is_kept.sum(axis=1)
+
+    planes = np.zeros((layout.itemsize, counts.sum()), np.uint8)
+    position, stride = ranges(cells.offsets[:-1] + _HEADER_BYTES, counts), np.repeat(counts, counts)
+    for plane in np.flatnonzero(is_kept.any(axis=0)):
+        having = slice(None) if is_kept[:, plane].all() else np.repeat(is_kept[:, plane], counts)
+        planes[plane, having] = cells.values[position[having]]
+        position[having] += stride[having]
     return planes.T.flatten().view(layout)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm import exact_dedup, mixing, ngram_join, personal_data, sentence_pieces, sharding, toxicity
 from footfall.llm.cross_entropy import cross_entropy_difference
+from footfall.llm.frames import limit_python_batches
 from footfall.llm.spot_signatures import match_fingerprints
 from footfall.llm.token_counts import count_tokens
 from footfall.sources.scratch import output_folder
@@ -19,6 +20,8 @@ SOURCE_WEIGHTS = (3, 1, 2)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's documents. As every job starts here, this also sizes the session's Arrow batches for texts."""
+    limit_python_batches(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

@@ -36,6 +36,13 @@ def test_packed_records_come_back_in_their_buckets_and_order(rows):
     assert unpack(packed["records"], layout).tolist() == [row[1:] for row in sorted(rows, key=lambda row: row[0])]
 
 
+def test_cells_that_leave_out_different_planes_unpack_together():
+    layout, lists = np.dtype([("number", np.int64)]), [[0, 0], [1, 2], [-1], [1 << 40, 3]]
+    cells = [pack(np.zeros(len(each), int), records_of(layout, np.array(each)))["records"] for each in lists]
+    assert [len(cell[0].as_py()) for cell in cells] == [6, 6, 12, 8]
+    assert unpack(pa.chunked_array(cells), layout)["number"].tolist() == sum(lists, [])
+
+
 def test_batch_functions_get_bounded_portions_of_whole_texts(spark):
     portion_bytes = batch_function(lambda texts: pa.array([len("".join(texts.to_pylist()))] * len(texts)), "long", 100)
     docs = numbered(spark, ["x" * 30] * 50).coalesce(1)
