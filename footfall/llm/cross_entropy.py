@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -44,6 +45,7 @@ _USE = np.dtype(
 _LOSS = np.dtype([("doc_id", np.int64), ("n_tokens", np.int64), ("target", np.int64), ("background", np.int64)])
 
 _TOKENS_PER_TASK = 2_000_000
+_SPLIT_BUCKETS = 1_000_000
 _RECORDS_AT_ONCE = 250_000
 
 
@@ -72,10 +74,15 @@ def _summed(records: np.ndarray) -> np.ndarray:
     return records_of(records.dtype, records[key][runs[:-1]], *(Lists(records[name], runs).sums() for name in others))
 
 
+def _spin(numbers: np.ndarray) -> np.ndarray:
+    """A random-looking, non-negative offset for each number."""
+    return (scramble(numbers) >> 32).view(np.int64)
+
+
 def _to_buckets(records: np.ndarray, buckets: int) -> np.ndarray:
     """Turn the bigram numbers in ``rest`` into their rests, and give their buckets."""
     records["rest"], remainder = np.divmod(records["rest"], buckets)
-    return (remainder + (scramble(records["rest"]) >> 32).view(np.int64)) % buckets
+    return (remainder + _spin(records["rest"])) % buckets
 
 
 def _learn_vocabulary(texts: DataFrame, min_count: int, max_words: int) -> Vocabulary:
@@ -131,6 +138,45 @@ def _uses(batch: pa.RecordBatch, vocabulary: Vocabulary) -> np.ndarray:
     return records_of(_USE, bigrams.values, ids[row], in_target[row], uses, *own_counts)
 
 
+def _uses_and_counts(texts: DataFrame, model: DataFrame, vocabulary: Broadcast, buckets: int) -> DataFrame:
+    """The texts' uses, shuffled to their buckets, each bucket led by its row of the model.
+
+    A bucket with very frequent bigrams is split by document over several tasks, which each get a copy of its counts.
+    """
+    model = model.withColumn("tasks", F.ceil(F.col("tokens") / _TOKENS_PER_TASK))
+    busiest = model.where("tasks > 1").select("bucket", "tasks").orderBy(F.desc("tasks")).limit(_SPLIT_BUCKETS)
+    tasks_of = texts.sparkSession.sparkContext.broadcast(busiest.toArrow().to_pandas().set_index("bucket")["tasks"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_portions(batches):
+            uses = _uses(batch, vocabulary.value)
+            bucket = _to_buckets(uses, buckets)
+            tasks = tasks_of.value.reindex(bucket, fill_value=1).to_numpy()
+            yield pack(bucket + buckets * (_spin(uses["doc"]) % tasks), uses)
+
+    copy = F.explode(F.sequence("bucket", F.col("tasks") * buckets - 1, F.lit(buckets)))
+    counts = model.select(copy.alias("bucket"), "records", F.lit(False).alias("is_use"))
+    uses = texts.mapInArrow(send, PACKED).withColumn("is_use", F.lit(True))
+    return counts.union(uses).repartition("bucket").sortWithinPartitions("bucket", "is_use")
+
+
+def _with_counts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Follow a task's rows of ``_uses_and_counts``, giving portions of uses with their bigram numbers and counts."""
+    for batch in batches:
+        bucket, is_use = batch["bucket"].to_numpy(), np.asarray(batch["is_use"])
+        for start, stop in pairwise(run_offsets(bucket, is_use)):
+            cells = batch["records"][start:stop]
+            if not is_use[start]:
+                counts = unpack(cells, _COUNT)
+                rests = pd.Index(counts["rest"])
+                bigrams = counts["rest"] * buckets + (bucket[start] - _spin(counts["rest"])) % buckets
+                continue
+            for rows in cell_portions(cells):
+                uses = unpack(cells[rows], _USE)
+                at = rests.get_indexer(uses["rest"])
+                yield uses, bigrams[at], counts.take(at)
+
+
 def _losses(
     uses: np.ndarray, bigrams: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary, smoothing: float
 ) -> np.ndarray:
@@ -165,34 +211,11 @@ def cross_entropy_difference(
     learned = _learn_vocabulary(texts, min_count, max_words)
     vocabulary, buckets = share(spark, learned), bucket_count(spark, int(learned.counts["background"].sum()))
     model = materialize(_count_bigrams(texts, vocabulary, buckets))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_portions(batches):
-            uses = _uses(batch, vocabulary.value)
-            bucket = _to_buckets(uses, buckets)
-            tasks = tasks_of.value.reindex(bucket, fill_value=1).to_numpy()
-            yield pack(bucket + buckets * ((scramble(uses["doc"]) >> 1).view(np.int64) % tasks), uses)
-
-    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        """Follow rows that are sorted by bucket, in which each bucket's counts come before its uses."""
-        for batch in batches:
-            bucket, is_use = batch["bucket"].to_numpy(), np.asarray(batch["is_use"])
-            runs = run_offsets(bucket, is_use)
-            for start, stop in zip(runs, runs[1:]):
-                cells = batch["records"][start:stop]
-                if not is_use[start]:
-                    counts = unpack(cells, _COUNT)
-                    rests = pd.Index(counts["rest"])
-                    remainder = (bucket[start] - (scramble(counts["rest"]) >> 32).view(np.int64)) % buckets
-                    bigrams = counts["rest"] * buckets + remainder
-                    continue
-                for rows in cell_portions(cells):
-                    uses = unpack(cells[rows], _USE)
-                    at = rests.get_indexer(uses["rest"])
-                    yield _losses(uses, bigrams[at], counts.take(at), vocabulary.value, smoothing)
+    paired = _uses_and_counts(texts.where("doc_id is not null"), model, vocabulary, buckets)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parts in gathered(losses(batches), _RECORDS_AT_ONCE):
+        losses = (_losses(*found, vocabulary.value, smoothing) for found in _with_counts(batches, buckets))
+        for parts in gathered(losses, _RECORDS_AT_ONCE):
             sums = _summed(np.concatenate(parts))
             yield pack(bucket_of_id(sums["doc_id"], buckets), sums)
 
@@ -200,20 +223,7 @@ def cross_entropy_difference(
         sums = _summed(unpack(bucket["records"], _LOSS))
         return pa.table({name: sums[name] for name in _LOSS.names})
 
-    # A bucket with very frequent bigrams is served by several tasks, each with a copy of its counts.
-    model = model.withColumn("tasks", F.ceil(F.col("tokens") / _TOKENS_PER_TASK))
-    busiest = model.where("tasks > 1").select("bucket", "tasks").orderBy(F.desc("tasks"), "bucket").limit(1 << 20)
-    tasks_of = spark.sparkContext.broadcast(busiest.toArrow().to_pandas().set_index("bucket")["tasks"])
-    copy = F.explode(F.sequence("bucket", F.col("tasks") * buckets - 1, F.lit(buckets)))
-    counts = model.select(copy.alias("bucket"), "records", F.lit(False).alias("is_use"))
-    uses = texts.where("doc_id is not null").mapInArrow(send, PACKED).withColumn("is_use", F.lit(True))
-    sums = (
-        counts.union(uses)
-        .repartition("bucket")
-        .sortWithinPartitions("bucket", "is_use")
-        .mapInArrow(look_up, PACKED)
-        .groupBy("bucket")
-        .applyInArrow(add_up, "doc_id long, n_tokens long, target long, background long")
-    )
+    by_document = paired.mapInArrow(look_up, PACKED).groupBy("bucket")
+    totals = by_document.applyInArrow(add_up, "doc_id long, n_tokens long, target long, background long")
     bits = [(F.col(name) / F.col("n_tokens") / _UNITS_PER_BIT).alias(f"{name}_bits") for name in _MODELS]
-    return sums.select("doc_id", "n_tokens", *bits).withColumn("score", F.expr("target_bits - background_bits"))
+    return totals.select("doc_id", "n_tokens", *bits).withColumn("score", F.expr("target_bits - background_bits"))

@@ -52,9 +52,10 @@ def _key() -> Column:
     return F.struct(F.col("source").cast("string").alias("source")).alias("key")
 
 
-def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFrame:
-    """Share the budget by weight; what a source cannot supply is shared again among the others."""
+def _with_targets(sources: DataFrame, volume: float, max_copies: int) -> DataFrame:
+    """Share ``volume`` times all words by weight; what a source cannot supply is shared again among the others."""
     supply, weight = F.col("source_size") * max_copies, F.col("weight")
+    budget = volume * (sources.agg(F.sum("source_size")).first()[0] or 0)
     per_weight, exhausted = 0.0, -1
     while True:
         is_exhausted = weight * per_weight >= supply
@@ -66,6 +67,17 @@ def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFra
         per_weight, exhausted = (budget - (supplied or 0)) / open_weight, count
 
 
+def _standard_scores(rows: DataFrame, count: int) -> Column:
+    """The ``features`` in standard deviations from their means per word. A null or a constant feature is 0."""
+    scores = []
+    for feature in (F.col("features")[axis] for axis in range(count)):
+        words = F.sum(F.when(feature.isNotNull(), F.col("size")))
+        mean, square = rows.agg(*(F.try_divide(F.sum(F.col("size") * feature**n), words) for n in (1, 2))).first()
+        varies = mean is not None and square - mean**2 > 1e-12 * square
+        scores.append(F.zeroifnull((feature - mean) / math.sqrt(square - mean**2)) if varies else F.lit(0.0))
+    return F.array(*scores).cast("array<double>")
+
+
 def _dot(column: str, vector: np.ndarray) -> Column:
     return sum((F.col(column)[index] * float(value) for index, value in enumerate(vector)), F.lit(0.0))
 
@@ -199,15 +211,7 @@ def plan_mix(
     )
     narrow = materialize(rows.select("key", "size", "features", "draw"))
 
-    size, raw = F.col("size"), [F.col("features")[axis] for axis in range(len(hold))]
-    known = [F.sum(F.when(each.isNotNull(), size)) for each in raw]
-    moments = [F.array(*(F.try_divide(F.sum(size * x**power), n) for power in (1, 2))) for x, n in zip(raw, known)]
-    words, *moments = narrow.agg(F.zeroifnull(F.sum(size)), *moments).first()
-    scores = []
-    for each, (mean, square) in zip(raw, moments):
-        varies = mean is not None and square - mean**2 > 1e-12 * square
-        scores.append(F.zeroifnull((each - mean) / math.sqrt(square - mean**2)) if varies else F.lit(0.0))
-    standardised = F.array(*scores).cast("array<double>")
+    size, standardised = F.col("size"), _standard_scores(narrow, len(hold))
     rows, narrow = rows.withColumn("features", standardised), narrow.withColumn("features", standardised)
 
     cells = materialize(narrow.groupBy("key", "features").agg(F.sum(size).alias("words"), F.count("*").alias("rows")))
@@ -218,7 +222,7 @@ def plan_mix(
         .join(given, "key", "left")
         .withColumn("weight", F.greatest("weight", F.lit(0.0)))
     )
-    sources, slopes = _balance(cells, _with_targets(sources, volume * words, max_copies), len(hold), max_copies)
+    sources, slopes = _balance(cells, _with_targets(sources, volume, max_copies), len(hold), max_copies)
     sources = materialize(sources.join(_cutoffs(_with_rates(narrow, sources, slopes, max_copies)), "key", "left"))
 
     copies = F.floor("rate") + F.when(F.col("priority") <= F.col("cutoff"), 1).otherwise(0)

@@ -20,6 +20,13 @@ _SPACE = "▁"
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
 
+def _as_text(raw: pa.Array) -> pa.Array:
+    try:
+        return raw.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="surrogateescape").translate(_STRAY_BYTES) for text in raw.to_pylist()])
+
+
 class PieceCodec:
     """A model's tables. An id decodes by ``surfaces``, or at the start of a text by ``openings``."""
 
@@ -54,13 +61,14 @@ class PieceCodec:
     def decode(self, ids: Lists) -> pa.Array:
         if ((ids.values < 0) | (ids.values >= self._size)).any():
             raise ValueError(f"Piece ids must lie between 0 and {self._size - 1}")
-        shown = ids.where(self._surfaces.lengths[ids.values] > 0)
+        is_control = self._surfaces.lengths[ids.values] == 0
+        shown = ids.where(~is_control)
         shown.values[shown.offsets[:-1][shown.lengths > 0]] += self._size
-        raw = self._surfaces.take(shown.values).joined(shown.offsets).to_binary()
-        try:
-            return raw.cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array([text.decode(errors="surrogateescape").translate(_STRAY_BYTES) for text in raw.to_pylist()])
+        # Bytes on either side of a control piece do not form one character.
+        controls = np.flatnonzero(is_control)
+        stretches = np.union1d(shown.offsets, controls - np.arange(len(controls)))
+        text = Lists.of_bytes(_as_text(self._surfaces.take(shown.values).joined(stretches).to_binary()))
+        return text.joined(np.searchsorted(stretches, shown.offsets)).to_binary().view(pa.string())
 
 
 def load_codec(model_file: str) -> PieceCodec:

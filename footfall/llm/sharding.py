@@ -7,7 +7,7 @@ by narrowing histograms: each pass sums the bytes per bucket and goes on inside
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -131,6 +131,23 @@ def _descend(rows: DataFrame, level: list[_Node]) -> DataFrame:
     return evaluate_once(rows, "shard", F.when(goes_right, right).otherwise(F.col("shard")))
 
 
+def _grow_tree(points: DataFrame, axes: int, shards: int, shard_bytes: float, slack: float) -> Iterator[list[_Node]]:
+    """The cut nodes of each level. A width is measured against that of the whole table along the same axis."""
+    level, full_widths = [_Node(0, shards, 0)], None
+    while level := [node for node in level if node.leaves > 1]:
+        extents, open_ranges = _extents(points, level, axes), {}
+        for node in level:
+            node.bytes_before_cut = node.bytes_before
+            if node.first in extents:
+                widths = _widths(extents[node.first])
+                full_widths = full_widths or widths
+                node.axis = max(range(axes), key=lambda axis: widths[axis] / max(full_widths[axis], 1))
+                open_ranges[node.first] = extents[node.first][node.axis]
+        _cut_at_medians(points, level, open_ranges, shard_bytes, slack)
+        yield level
+        points, level = _descend(points, level), [child for node in level for child in node.children()]
+
+
 def assign_shards(
     docs: DataFrame,
     dimensions: Sequence[Column | str],
@@ -166,19 +183,8 @@ def assign_shards(
     shards = shards or -(-total // target_bytes)
     shard_bytes = total / shards
 
-    level, full_widths = [_Node(0, shards, 0)], None
-    while level := [node for node in level if node.leaves > 1]:
-        extents, open_ranges = _extents(points, level, len(dimensions)), {}
-        for node in level:
-            node.bytes_before_cut = node.bytes_before
-            if node.first in extents:
-                widths = _widths(extents[node.first])
-                full_widths = full_widths or widths
-                node.axis = max(range(len(widths)), key=lambda axis: widths[axis] / max(full_widths[axis], 1))
-                open_ranges[node.first] = extents[node.first][node.axis]
-        _cut_at_medians(points, level, open_ranges, shard_bytes, max(copy_slack * shard_bytes, largest / 2))
+    for level in _grow_tree(points, len(dimensions), shards, shard_bytes, max(copy_slack * shard_bytes, largest / 2)):
         points, rows = _descend(points, level), _descend(rows, level)
-        level = [child for node in level for child in node.children()]
 
     pieces = max(int(shard_bytes // piece_bytes), 2 * shuffle_partitions(docs.sparkSession) // shards) + 1
     piece = F.pmod(F.xxhash64("keys"), F.lit(pieces)).alias("piece")

@@ -50,7 +50,10 @@ def test_rates_are_tilted_to_keep_a_share_that_the_weights_would_shift(spark):
 
     french = plan["lang"] == "fr"
     shares = [plan[words][french].sum() / plan[words].sum() for words in ("expected", "size")]
-    assert shares[0] == pytest.approx(shares[1], abs=0.07) and shares[0] < 0.47
+    untilted = plan["size"] * plan["target"] / plan["source_size"]
+    # Source a has too little English to make up for its French, even with all of it taken twice.
+    assert shares[1] < shares[0] < untilted[french].sum() / untilted.sum() - 0.05
+    assert (plan[~french & (plan["source"] == "a")]["rate"] == 2).all()
     assert plan["rate"].max() == 2 and plan[plan["source"] == "unweighted"]["copies"].max() == 0
     assert ((plan["copies"] - plan["rate"]).abs() < 1).all()
     for _, source in plan.groupby("source"):
