@@ -25,7 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Lists, run_offsets, scramble
-from footfall.llm.frames import cell_portions, document_id, gathered, join_side, share, text_portions, whole_text
+from footfall.llm.frames import (
+    cell_portions,
+    document_id,
+    gathered,
+    join_side,
+    most_frequent,
+    share,
+    text_portions,
+    whole_text,
+)
 from footfall.llm.packing import PACKED, bucket_count, bucket_of_id, pack, records_of, unpack
 from footfall.llm.words import Words
 from footfall.sources.scratch import materialize
@@ -98,8 +107,7 @@ def _learn_vocabulary(texts: DataFrame, min_count: int, max_words: int) -> Vocab
     partial = texts.mapInArrow(count, "word long, target long, background long")
     counts = materialize(partial.groupBy("word").agg(*(F.sum(model).alias(model) for model in _MODELS)))
     is_word = F.col("word").isNotNull()
-    known = counts.where(is_word & (F.col("target") >= min_count)).orderBy(F.desc("target"), "word").limit(max_words)
-    known = known.toArrow()
+    known = most_frequent(counts.where(is_word & (F.col("target") >= max(min_count, 1))), "target", max_words)
     totals = {row[0]: row[1:] for row in counts.groupBy(is_word).sum(*_MODELS).collect()}
     by_model = {}
     for model, boundaries, words in zip(_MODELS, totals.get(False, (0, 0)), totals.get(True, (0, 0))):
@@ -144,8 +152,8 @@ def _uses_and_counts(texts: DataFrame, model: DataFrame, vocabulary: Broadcast,
     A bucket with very frequent bigrams is split by document over several tasks, which each get a copy of its counts.
     """
     model = model.withColumn("tasks", F.ceil(F.col("tokens") / _TOKENS_PER_TASK))
-    busiest = model.where("tasks > 1").select("bucket", "tasks").orderBy(F.desc("tasks")).limit(_SPLIT_BUCKETS)
-    tasks_of = texts.sparkSession.sparkContext.broadcast(busiest.toArrow().to_pandas().set_index("bucket")["tasks"])
+    busiest = most_frequent(model.where("tasks > 1").select("bucket", "tasks"), "tasks", _SPLIT_BUCKETS)
+    tasks_of = texts.sparkSession.sparkContext.broadcast(busiest.to_pandas().set_index("bucket")["tasks"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches):

@@ -132,3 +132,16 @@ def join_side(keys: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFram
     """
     stored = materialize(keys)
     return F.broadcast(stored) if stored.count() <= broadcast_rows else stored
+
+
+def most_frequent(counts: DataFrame, count: str, limit: int) -> pa.Table:
+    """Fetch the ``limit`` rows of a stored table with the highest positive ``count``; the first column breaks ties.
+
+    A histogram first tells how high a count must be. Otherwise every task would send its own best rows to one place.
+    """
+    band = F.floor(F.log2(count) * 16)
+    rows_so_far, lowest = 0, 0
+    for lowest, rows in sorted(counts.groupBy(band).count().collect(), reverse=True):
+        if (rows_so_far := rows_so_far + rows) >= limit:
+            break
+    return counts.where(band >= lowest).orderBy(F.desc(count), counts.columns[0]).limit(limit).toArrow()

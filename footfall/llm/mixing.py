@@ -25,6 +25,8 @@ from footfall.sources.scratch import materialize
 
 _TOLERANCE = 1e-7
 _MAX_STEPS = 100
+# After this many steps the slopes stay as they are, and the sources alone are brought to their targets.
+_MAX_SLOPE_STEPS = 50
 # The steepest slope per standard deviation. It keeps rates sensible if the targets rule out a feature's mean.
 _MAX_SLOPE = 1.0
 # Makes the Hessian invertible when a feature is constant or repeats another.
@@ -106,7 +108,7 @@ def _balance(cells: DataFrame, sources: DataFrame, features: int, max_copies: in
         return F.array(*(F.coalesce(F.sum(term), F.lit(0.0)) for term in terms)).cast("array<double>")
 
     stride, last_step = 0.5, np.zeros(features)
-    for _ in range(_MAX_STEPS):
+    for steps_taken in range(_MAX_STEPS):
         mass = F.col("words") * _rate(slopes, max_copies)
         free_mass = F.when(_rate(slopes, max_copies) < max_copies, mass).otherwise(0.0)
         moments = materialize(
@@ -128,6 +130,8 @@ def _balance(cells: DataFrame, sources: DataFrame, features: int, max_copies: in
             sums([F.col("hessian")[cell] - term for cell, term in enumerate(eliminated)]),
         ).first()
         step = _slope_step(slopes, np.array(gradient) / words, np.reshape(hessian, (features, features)) / words)
+        if steps_taken >= _MAX_SLOPE_STEPS:
+            step = np.zeros(features)
         if max(worst_gap, np.abs(step).max(initial=0)) < _TOLERANCE:
             # Sums differ in their last bits from run to run. Rounding keeps that out of the rates.
             return moments.select(sources.columns).withColumn("multiplier", F.round("multiplier", 8)), slopes.round(8)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Lists, ranges, run_offsets, scramble
 from footfall.llm.components import connected_components
-from footfall.llm.frames import document_id, join_side, text_portions, whole_text, with_text_columns
+from footfall.llm.frames import document_id, join_side, most_frequent, text_portions, whole_text, with_text_columns
 from footfall.llm.packing import PACKED, bucket_count, bucket_of_hash, bucket_of_id, pack, records_of, unpack
 from footfall.sources.scratch import materialize
 
@@ -89,7 +89,7 @@ def _hot_levels(texts: DataFrame, token_sets: TokenSets) -> pd.Series:
             yield pa.record_batch({"token": tokens[sets > 2].view(np.int64), "sets": sets[sets > 2]})
 
     counts = texts.mapInArrow(repeated, "token long, sets long").groupBy("token").agg(F.sum("sets").alias("sets"))
-    hot = counts.where("sets >= 256").orderBy(F.desc("sets"), "token").limit(_HOT_TOKENS).toArrow()
+    hot = most_frequent(materialize(counts.where("sets >= 256")), "sets", _HOT_TOKENS)
     return pd.Series(np.frexp(hot["sets"].to_numpy())[1], hot["token"].to_numpy().view(np.uint64))
 
 

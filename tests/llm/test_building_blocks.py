@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from footfall.llm import components
-from footfall.llm.frames import batch_function, join_side
+from footfall.llm.frames import batch_function, join_side, most_frequent
 from footfall.llm.packing import pack, records_of, unpack
 from footfall.llm.words import Words
 from tests.compare import physical_plan, tuples
@@ -57,6 +57,13 @@ def test_keys_are_broadcast_only_up_to_their_limit(spark, spark_setting, limit,
     assert tuples(others) == [(5,), (6,), (7,)]
 
 
+@pytest.mark.parametrize("limit", [1, 37, 5000])
+def test_the_most_frequent_rows_are_exact_also_among_ties(spark, limit):
+    counts = spark.range(1000).selectExpr("id", "id % 100 * 1000 + 1 as uses")
+    expected = sorted(range(1000), key=lambda number: -(number % 100))[:limit]
+    assert most_frequent(counts, "uses", limit)["id"].to_pylist() == expected
+
+
 def test_components_of_a_long_chain_and_a_star_that_no_task_holds_whole(spark, spark_setting):
     spark_setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     chain = random.Random(1).sample(range(200), 200)
