@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -110,9 +111,11 @@ def drop_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BY
     Among rows that tie on ``doc_id``, a hash of the whole row picks one. Each task sends on only its best row of a
     text, so a huge group of copies never meets in one place.
     """
-    may_repeat = repeat_filter(materialize(docs.select(_digest())), max_filter_bytes)(F.col("digest"))
-    rows = docs.select(*set_aside(docs), "doc_id", _digest())
+    may_repeat = repeat_filter(materialize(docs.select(_digest())), max_filter_bytes)(_digest())
+    rows = docs.select(*set_aside(docs), "doc_id", "text")
     row_hash = F.xxhash64(F.struct(rows.columns).cast("string"))
-    best_first = Window.partitionBy("digest").orderBy(F.desc("doc_id"), row_hash)
+    # Spark digests the suspects again, since taking the digest from Python too would cost each task a second worker.
+    digest = F.sha2(F.translate(whole_text(), ascii_uppercase, ascii_lowercase), 256)
+    best_first = Window.partitionBy(digest).orderBy(F.desc("doc_id"), row_hash)
     winners = rows.where(may_repeat).withColumn("place", F.row_number().over(best_first)).where("place = 1")
     return restore(rows.where(~may_repeat).union(winners.drop("place")), docs)
