@@ -10,22 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm import exact_dedup, mixing, ngram_join, queries, toxicity
-from footfall.llm.frames import restore, set_aside
+from footfall.llm.frames import limit_python_batches, restore, set_aside
 from footfall.sources.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the folder's labelled examples call toxic. Without labels, all stay."""
+    limit_python_batches(spark)
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, queries.training_labels(spark, sf_dir)))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, that with the largest id. Repeated rows become one."""
+    limit_python_batches(spark)
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by five-word shingles. Rows without words or without an id stay."""
+    limit_python_batches(spark)
     return ngram_join.drop_near_duplicates(docs, words=5, threshold=0.8)
 
 
@@ -37,6 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per row, copies included: ``doc_id``, ``piece_ids``, ``n_pieces`` and whether they decode to the text."""
+    limit_python_batches(spark)
     return queries.encode_for_training(docs)
 
 
