@@ -44,6 +44,7 @@ def follow_page_views(
     else:
         job = _FROM_LOG_ALONE[keep](spark, output, rules)
     job.start(read_stream(spark, f"{landing}/page_views", "page_views", files_per_batch), every).awaitTermination()
+    job.settle()
     return job.result()
 
 

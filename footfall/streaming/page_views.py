@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
@@ -20,7 +21,7 @@ from footfall.rules import TRAFFIC, TrafficRules
 from footfall.sources.schemas import PAGE_VIEW_TEXT
 from footfall.sources.tables import distinct_days
 from footfall.sources.versions import VersionedTable
-from footfall.streaming.runtime import Journal, start_batches, upsert_batch
+from footfall.streaming.runtime import Journal, has_unfinished_batch, start_batches, upsert_batch
 
 OPEN_HOURS = 48
 
@@ -45,6 +46,9 @@ class PageViewJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def settle(self) -> None:
+        """Tidy what is stored once the stream has ended. Most jobs have nothing to do."""
+
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The rows that came while their day was open. The others are put in ``<output>/too_late``.
 
@@ -112,13 +116,24 @@ class LiveSessions(PageViewJob):
     def _joined(self, days: Sequence[str]) -> DataFrame:
         return landed_sessions(session_spans(self._stored(days), self.rules), self.rules)
 
+    def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._table.recover()
+        return super().start(log, every)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spans = landing_spans(timed(clean_views(self.admit(batch, batch_id), self.rules)), self.rules)
         self._table.append(landed_sessions(spans, self.rules), batch_id)
 
         last_closed = batch.agg(F.to_date(F.max("received_at") - F.lit(timedelta(hours=OPEN_HOURS)))).first()[0]
         closed = [day for day in self._table.days_in_pieces() if last_closed and day <= str(last_closed)]
-        self._table.consolidate(closed, lambda: self._joined(closed), batch_id)
+        self._table.consolidate(closed, lambda: self._joined(closed), f"batch-{batch_id}")
+
+    def settle(self) -> None:
+        """Join the pieces of the open days too, so that the table can be read as it is."""
+        if not has_unfinished_batch(self.spark, self.output):
+            self._table.recover()
+            days = self._table.days_in_pieces()
+            self._table.consolidate(days, lambda: self._joined(days), uuid.uuid4().hex)
 
     def result(self) -> DataFrame:
         in_pieces = self._table.days_in_pieces()

@@ -18,6 +18,9 @@ from footfall.sources.partitions import overwrite_partitions, read_partitions, r
 from footfall.sources.schemas import TABLES
 from footfall.sources.versions import VersionedTable
 
+_STAGED = "_staged-"
+_PUBLISHED = "_published"
+
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, oldest first, in the declared schema of an input table."""
@@ -34,6 +37,12 @@ def start_batches(
     return writer.foreachBatch(process).trigger(**trigger).start()
 
 
+def has_unfinished_batch(spark: SparkSession, output: str) -> bool:
+    """Whether Spark will run the latest batch again when the job is next started."""
+    begun, done = (set(files.names_in(spark, f"{output}/checkpoint/{log}")) for log in ("offsets", "commits"))
+    return bool(begun - done)
+
+
 def upsert_batch(table: VersionedTable, changed: DataFrame, batch_id: int) -> None:
     """Upsert the rows that a batch changed in a streaming aggregation."""
     label = f"batch-{batch_id}"
@@ -54,6 +63,7 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
+        self._stage = f"{path}.next"
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         by_day = rows.hint("rebalance", "dt").withColumn("batch", F.lit(batch_id))
@@ -64,18 +74,26 @@ class Journal:
         days = stored_partitions(self._spark, self._path)
         return [day for day in days if len(stored_partitions(self._spark, f"{self._path}/dt={day}", "batch")) > 1]
 
-    def consolidate(self, days: Collection[str], merged: Callable[[], DataFrame], batch_id: int) -> None:
-        """Replace the pieces of some days by their ``merged`` rows, which are staged first as in ``DailyTable``."""
-        stage = f"{self._path}.next"
-        marker = f"{stage}/_batch-{batch_id}"
-        if not files.exists(self._spark, marker):
+    def consolidate(self, days: Collection[str], merged: Callable[[], DataFrame], label: str) -> None:
+        """Replace the pieces of some days by their ``merged`` rows. They are staged first, once per ``label``."""
+        if not files.exists(self._spark, f"{self._stage}/{_STAGED}{label}"):
             if not days:
                 return
-            _rewrite(merged().hint("rebalance", "dt"), stage, "dt")
-            files.touch(self._spark, marker)
-        for day in stored_partitions(self._spark, stage):
-            whole = self._spark.read.parquet(f"{stage}/dt={day}").withColumn("batch", F.lit(-1))
+            _rewrite(merged().hint("rebalance", "dt"), self._stage, "dt")
+            files.touch(self._spark, f"{self._stage}/{_STAGED}{label}")
+        self._publish()
+
+    def recover(self) -> None:
+        """Finish a consolidation that was stopped."""
+        names = files.names_in(self._spark, self._stage)
+        if any(name.startswith(_STAGED) for name in names) and _PUBLISHED not in names:
+            self._publish()
+
+    def _publish(self) -> None:
+        for day in stored_partitions(self._spark, self._stage):
+            whole = self._spark.read.parquet(f"{self._stage}/dt={day}").withColumn("batch", F.lit(-1))
             _rewrite(whole, f"{self._path}/dt={day}", "batch")
+        files.touch(self._spark, f"{self._stage}/{_PUBLISHED}")
 
     def days_of(self, batch_id: int) -> list[str]:
         """The days that a batch added rows to."""

@@ -117,6 +117,18 @@ def test_a_batch_writes_only_its_own_sessions_and_a_closed_day_is_one_piece(spar
     assert job.result().count() == 999
 
 
+def test_settling_that_stops_half_way_loses_no_session(spark, tmp_path):
+    job = LiveSessions(spark, str(tmp_path))
+    for batch_id, clock in enumerate(["10:00:00", "10:10:00"]):
+        job.process(frame(spark, "page_views", [view("a", clock)]), batch_id)
+    with stopped_at(runtime, "_rewrite", call=2):
+        job.settle()
+    # Stands for a rewrite that had emptied the day when it stopped.
+    spark.range(0).write.mode("overwrite").parquet(str(tmp_path / "sessions" / f"dt={DAY}"))
+    job.settle()
+    assert tuples(spark.read.parquet(str(tmp_path / "sessions")).select("zuid", "views")) == [("a", 2)]
+
+
 def test_bounce_rate(spark, follow, log, in_time):
     assert_same_rows(follow(LiveBounceRate, log), bounce_rate_daily(spark, in_time))
 
