@@ -83,6 +83,8 @@ def written(monkeypatch) -> list[DataFrame]:
         frames.append(rows)
         make_writer(writer, rows)
 
+    # Some steps choose their number of tasks by the rows, and must plan here as they would for many.
+    monkeypatch.setattr("footfall.operators.rows._ROWS_WORTH_A_TASK", 1)
     monkeypatch.setattr(DataFrameWriter, "__init__", recording)
     return frames
 
