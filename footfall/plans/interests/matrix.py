@@ -46,7 +46,10 @@ def interest_matrix_weekly(
     """
     output, period = output_folder(spark, output), period.whole_weeks()
     signals = materialize(interest_signals(spark, inputs, period=period, rules=rules), "week")
-    weeks, features = [str(monday) for monday in owned_weeks(spark, inputs, period)], weekly_features(signals)
+    features = weekly_features(signals)
+    weeks = sorted(features)
+    if period.is_closed or not set(stored_partitions(spark, output, "week")) <= set(weeks):
+        weeks = [str(monday) for monday in owned_weeks(spark, inputs, period)]
     for week in weeks:
         matrix = pivot_signals(signals.where(F.col("week") == week), features[week])
         replace_partitions(matrix.withColumn("week", F.lit(week)), output, [week], "week")
