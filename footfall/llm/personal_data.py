@@ -186,8 +186,8 @@ def sanitise(
     A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points. Spans are listed by kind (email, ip,
     card, phone, then ``term`` for disclosing words) and then by start. An entity is replaced by its kind, as in
     ``[EMAIL]``. With ``alpha`` 1 only words that never occur without the entity go, and a higher one protects more.
-    A word and an entity count as linked only if they meet in ``min_texts`` different texts, since every rare word of a
-    single text would look linked. ``generalise`` maps a word to a broader term, or to null if it has none.
+    A word and an entity count as linked only if they meet in ``min_texts`` different texts; with 1, the words that
+    only one text has go as well. ``generalise`` maps a word to a broader term, or to null if it has none.
 
     A document without an entity has no spans, keeps its text and is not shuffled. A null text counts as empty, long
     ones are searched whole, and equal texts are worked on once and get the same result. Only ``text`` is read, so

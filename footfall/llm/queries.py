@@ -114,7 +114,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's personal data by kind, its spans as ``kind:start:end``, and a digest of its sanitised text."""
+    """Every document's personal data by kind, its spans as ``kind:start:end``, and a digest of its sanitised text.
+
+    One text is evidence enough here: a word found nowhere else would let a search lead back to the unmasked original.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -123,7 +126,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     kinds = [kind.name for kind in personal_data.KINDS]
-    return personal_data.sanitise(read_documents(spark, folder).select("doc_id", "text")).select(
+    return personal_data.sanitise(read_documents(spark, folder).select("doc_id", "text"), min_texts=1).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 from footfall.llm import plain_sql, queries
 from footfall.llm.personal_data import sanitise
@@ -28,6 +29,7 @@ def passes_luhn(match: str) -> bool:
     return sum(sum(divmod(digit * (1 + at % 2), 10)) for at, digit in enumerate(digits(match)[::-1])) % 10 == 0
 
 
+WORD = r"[^\W\d_]+"
 RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda match: max(map(int, match.split("."))) <= 255),
@@ -50,9 +52,16 @@ def test_the_job_matches_its_sql_and_the_plain_spans(spark, medium_tables):
     expected = sql_over_documents(medium_tables, plain_sql.PERSONAL_DATA_COUNTS)
     assert_same_rows(result.select(expected.column_names), expected)
     texts = {row["doc_id"]: row["text"] for row in read_rows(medium_tables, "documents")}
+    documents_with = Counter(word for text in texts.values() for word in set(re.findall(WORD, text.lower())))
     for row in result.collect():
         listed = ",".join("{kind}:{start}:{end}".format(**span) for span in base_spans(texts[row.doc_id]))
         assert row.spans.startswith(listed) and row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        text, added = texts[row.doc_id], re.findall(r"term:(\d+):(\d+)", row.spans)
+        hidden = {text[int(start) : int(end)].lower() for start, end in added}
+        outside = re.sub(RULES["email"][0], " ", text).lower()
+        own_words = {word for word in re.findall(WORD, outside) if documents_with[word] == 1}
+        assert own_words <= hidden if listed else not hidden
+    assert result.where("spans like '%term%'").count() > 10
 
 
 def test_adjacent_overlapping_and_failing_matches(spark):
