@@ -7,13 +7,14 @@ The two are bigram models with one vocabulary and one smoothing rule, so only th
 Every text starts and ends with a boundary symbol. Its own counts of v, w and (v, w) are left out when it is scored, so
 that belonging to the target earns it nothing.
 
-The bigram counts grow with the corpus and stay on the cluster, in buckets. Each document's bigrams travel to their
-bucket, and only sums of losses travel back.
+Both the vocabulary and the bigram counts grow with the corpus. The commonest words are broadcast, and the rare ones are
+joined to the texts that have them. The bigram counts stay on the cluster, in buckets. Each document's bigrams travel to
+their bucket, and only sums of losses travel back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Lists, run_offsets, scramble
 from footfall.llm.frames import (
+    batch_function,
     cell_portions,
     document_id,
     gathered,
@@ -37,16 +39,22 @@ from footfall.llm.frames import (
 )
 from footfall.llm.packing import PACKED, bucket_count, bucket_of_id, pack, records_of, unpack
 from footfall.llm.words import Words
+from footfall.operators.rows import rank_rows
 from footfall.sources.scratch import materialize
 
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
 _MODELS = ("target", "background")
+_PLACES = ("first", "second")
 
 # Losses are summed as integers, so a score does not depend on how the work was cut up.
 _UNITS_PER_BIT = 1 << 16
 
 # A bigram's number is split into its bucket and a ``rest``, and only the rest is shipped with every record.
-_COUNT = np.dtype([("rest", np.int64), ("target", np.int64), ("background", np.int64)])
+# Its counts come with those of its rare words. For common words these fields are 0, which packing leaves out.
+_COUNT = np.dtype(
+    [(name, np.int64) for name in ("rest", *_MODELS)]
+    + [(f"{model}_{place}", np.int64) for model in _MODELS for place in _PLACES]
+)
 _USE = np.dtype(
     [("rest", np.int64), ("doc", np.int64), ("in_target", bool)]
     + [(count, np.uint32) for count in ("uses", "uses_of_first", "uses_of_second")]
@@ -60,27 +68,42 @@ _RECORDS_AT_ONCE = 250_000
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the known ``words``, and per model the ``counts`` of all symbols."""
+    """What every task knows of a vocabulary of ``size`` symbols, numbered from common to rare.
+
+    ``common`` has the hashes of the commonest words. Per model, ``counts`` has the counts of the symbols up to theirs,
+    then one 0 that stands for all rare ones, and ``tokens`` has the total of all symbols.
+    """
 
-    words: pd.Index
+    size: int
+    common: pd.Index
     counts: dict[str, np.ndarray]
+    tokens: dict[str, int]
 
-    def __len__(self) -> int:
-        return len(self.words) + _FIRST_WORD
+    def bigrams(self, batch: pa.RecordBatch) -> Lists:
+        """Each text's bigrams, numbered as ``first * size + second``."""
+        words = Words.between_spaces(batch["text"]).hashes()
+        symbols = self.common.get_indexer(words.values) + _FIRST_WORD
+        is_other, rare = symbols == _UNKNOWN, _rare_words(batch, "word")["symbol"]
+        symbols[is_other] = rare.reindex(words.values[is_other].view(np.int64), fill_value=_UNKNOWN)
+        symbols = np.insert(symbols, words.offsets, _BOUNDARY)
+        return Lists(symbols[:-1] * self.size + symbols[1:], words.offsets + np.arange(len(words) + 1))
 
-    def bigrams(self, texts: pa.Array) -> Lists:
-        """Each text's bigrams, numbered as ``first * len(self) + second``."""
-        words = Words.between_spaces(texts).hashes()
-        symbols = np.insert(self.words.get_indexer(words.values) + _FIRST_WORD, words.offsets, _BOUNDARY)
-        return Lists(symbols[:-1] * len(self) + symbols[1:], words.offsets + np.arange(len(words) + 1))
 
+def _rare_words(batch: pa.RecordBatch, key: str) -> pd.DataFrame:
+    """The rare words that were joined to some texts, by ``word`` or by ``symbol``."""
+    words = pa.RecordBatch.from_struct_array(batch["rare_words"].flatten())
+    return words.to_pandas().drop_duplicates(key).set_index(key)
 
-def _summed(records: np.ndarray) -> np.ndarray:
-    """One record per value of the first field, in its order, with the sums of the other fields."""
-    key, *others = records.dtype.names
-    records = records.take(np.argsort(records[key]))
-    runs = run_offsets(records[key])
-    return records_of(records.dtype, records[key][runs[:-1]], *(Lists(records[name], runs).sums() for name in others))
+
+def _summed(records: np.ndarray, fields: Sequence[str]) -> np.ndarray:
+    """One record per value of the first field, in its order, with the sums of the given fields."""
+    keys = records[records.dtype.names[0]]
+    order = np.argsort(keys)
+    runs = run_offsets(keys[order])
+    sums = records.take(order[runs[:-1]])
+    for name in fields:
+        sums[name] = Lists(records[name][order], runs).sums()
+    return sums
 
 
 def _spin(numbers: np.ndarray) -> np.ndarray:
@@ -94,7 +117,9 @@ def _to_buckets(records: np.ndarray, buckets: int) -> np.ndarray:
     return (remainder + _spin(records["rest"])) % buckets
 
 
-def _learn_vocabulary(texts: DataFrame, min_count: int, max_words: int) -> Vocabulary:
+def _count_words(texts: DataFrame) -> DataFrame:
+    """Each ``word`` with its count per model. The null word counts the documents, which each end with one boundary."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches):
             words, in_target = Words.between_spaces(batch["text"]).hashes(), np.asarray(batch["in_target"])
@@ -103,17 +128,43 @@ def _learn_vocabulary(texts: DataFrame, min_count: int, max_words: int) -> Vocab
             yield pa.record_batch([distinct.view(np.int64), target, np.bincount(word)], ["word", *_MODELS])
             yield pa.record_batch([pa.nulls(1, pa.int64()), [in_target.sum()], [len(batch)]], ["word", *_MODELS])
 
-    # The null word counts the documents, each of which ends with one boundary.
     partial = texts.mapInArrow(count, "word long, target long, background long")
-    counts = materialize(partial.groupBy("word").agg(*(F.sum(model).alias(model) for model in _MODELS)))
-    is_word = F.col("word").isNotNull()
-    known = most_frequent(counts.where(is_word & (F.col("target") >= max(min_count, 1))), "target", max_words)
-    totals = {row[0]: row[1:] for row in counts.groupBy(is_word).sum(*_MODELS).collect()}
-    by_model = {}
-    for model, boundaries, words in zip(_MODELS, totals.get(False, (0, 0)), totals.get(True, (0, 0))):
-        listed = known[model].to_numpy()
-        by_model[model] = np.concatenate([[boundaries, words - listed.sum()], listed])
-    return Vocabulary(pd.Index(known["word"].to_numpy().view(np.uint64)), by_model)
+    return materialize(partial.groupBy("word").agg(*(F.sum(model).alias(model) for model in _MODELS)))
+
+
+def _learn_vocabulary(texts: DataFrame, min_count: int, broadcast_words: int) -> tuple[Vocabulary, DataFrame]:
+    """The part to broadcast, and a table of the rare words with ``word``, ``symbol`` and their count per model."""
+    kind = F.when(F.isnull("word"), _BOUNDARY).when(F.col("target") < max(min_count, 1), _UNKNOWN)
+    counts = _count_words(texts).withColumn("kind", kind.otherwise(_FIRST_WORD))
+    kinds = counts.groupBy("kind").agg(F.count("*").alias("words"), *(F.sum(model).alias(model) for model in _MODELS))
+    totals = kinds.toArrow().to_pandas().set_index("kind").reindex([_BOUNDARY, _UNKNOWN, _FIRST_WORD], fill_value=0)
+
+    known = rank_rows(counts.where(F.col("kind") == _FIRST_WORD), ["kind"], [F.desc("background"), "word"])
+    is_common = F.col("rank") < broadcast_words
+    common = known.where(is_common).select("rank", "word", *_MODELS).toArrow().sort_by("rank")
+    vocabulary = Vocabulary(
+        size=_FIRST_WORD + int(totals["words"][_FIRST_WORD]),
+        common=pd.Index(common["word"].to_numpy().view(np.uint64)),
+        counts={model: np.concatenate([totals[model].iloc[:_FIRST_WORD], common[model], [0]]) for model in _MODELS},
+        tokens={model: int(totals[model].sum()) for model in _MODELS},
+    )
+    symbol = (F.col("rank") + _FIRST_WORD).alias("symbol")
+    return vocabulary, materialize(known.where(~is_common).select("word", symbol, *_MODELS))
+
+
+def _with_rare_words(texts: DataFrame, vocabulary: Broadcast, rare: DataFrame) -> DataFrame:
+    """Add to each text its own ``rare_words``. The joins are with stored tables, so Spark can split a hot key."""
+
+    def uncommon_words(batch: pa.Array) -> pa.Array:
+        words = Words.between_spaces(batch).hashes()
+        others = words.where(vocabulary.value.common.get_indexer(words.values) < 0)
+        return others.holding(others.values.view(np.int64)).distinct().to_arrow()
+
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    word = F.explode_outer(batch_function(uncommon_words, "array<long>")("text")).alias("word")
+    found = texts.select("text_hash", word).join(rare, "word")
+    per_text = found.groupBy("text_hash").agg(F.collect_set(F.struct(rare.columns)).alias("rare_words"))
+    return texts.join(materialize(per_text), "text_hash", "left").drop("text_hash")
 
 
 def _count_bigrams(texts: DataFrame, vocabulary: Broadcast, buckets: int) -> DataFrame:
@@ -121,14 +172,18 @@ def _count_bigrams(texts: DataFrame, vocabulary: Broadcast, buckets: int) -> Dat
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches):
-            bigrams = vocabulary.value.bigrams(batch["text"])
-            counts = _summed(records_of(_COUNT, bigrams.values, np.repeat(batch["in_target"], bigrams.lengths), 1))
+            bigrams, rare = vocabulary.value.bigrams(batch), _rare_words(batch, "symbol")
+            distinct, which, background = np.unique(bigrams.values, return_inverse=True, return_counts=True)
+            target = np.bincount(which, np.repeat(batch["in_target"], bigrams.lengths))
+            symbols = np.divmod(distinct, vocabulary.value.size)
+            of_words = (rare[model].reindex(symbol, fill_value=0) for model in _MODELS for symbol in symbols)
+            counts = records_of(_COUNT, distinct, target, background, *of_words)
             yield pack(_to_buckets(counts, buckets), counts)
 
     def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.empty(0, _COUNT)
         for batch in batches:
-            counts = _summed(np.concatenate([counts, unpack(batch["records"], _COUNT)]))
+            counts = _summed(np.concatenate([counts, unpack(batch["records"], _COUNT)]), _MODELS)
         yield pack(np.full(len(counts), key[0].as_py()), counts).append_column("tokens", [counts["background"].sum()])
 
     return texts.mapInArrow(count, PACKED).groupBy("bucket").applyInArrow(merge, f"{PACKED}, tokens long")
@@ -136,11 +191,11 @@ def _count_bigrams(texts: DataFrame, vocabulary: Broadcast, buckets: int) -> Dat
 
 def _uses(batch: pa.RecordBatch, vocabulary: Vocabulary) -> np.ndarray:
     """A record per document and distinct bigram, with the document's own counts."""
-    bigrams, uses = vocabulary.bigrams(batch["text"]).counted()
+    bigrams, uses = vocabulary.bigrams(batch).counted()
     row = bigrams.rows
     own_counts = []
-    for symbol in np.divmod(bigrams.values, len(vocabulary)):
-        group, _ = pd.factorize(row * len(vocabulary) + symbol)
+    for symbol in np.divmod(bigrams.values, vocabulary.size):
+        group, _ = pd.factorize(row * vocabulary.size + symbol)
         own_counts.append(np.bincount(group, uses)[group])
     ids, in_target = batch["doc_id"].to_numpy(), np.asarray(batch["in_target"])
     return records_of(_USE, bigrams.values, ids[row], in_target[row], uses, *own_counts)
@@ -189,25 +244,33 @@ def _losses(
     uses: np.ndarray, bigrams: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary, smoothing: float
 ) -> np.ndarray:
     """Per document, the losses of some of its ``uses``, given each one's bigram number and corpus ``counts``."""
-    first, second = np.divmod(bigrams, len(vocabulary))
-    losses = []
+    symbols, losses = np.divmod(bigrams, vocabulary.size), []
     for model, is_member in zip(_MODELS, (uses["in_target"], True)):
-        symbols = vocabulary.counts[model]
-        alone = (symbols[second] - is_member * uses["uses_of_second"] + 1) / (symbols.sum() + len(vocabulary))
-        after_first = counts[model] - is_member * uses["uses"] + smoothing * alone
-        chance = after_first / (symbols[first] - is_member * uses["uses_of_first"] + smoothing)
+        of_first, of_second = (
+            vocabulary.counts[model].take(symbol, mode="clip")
+            + counts[f"{model}_{place}"]
+            - is_member * uses[f"uses_of_{place}"]
+            for place, symbol in zip(_PLACES, symbols)
+        )
+        alone = (of_second + 1) / (vocabulary.tokens[model] + vocabulary.size)
+        chance = (counts[model] - is_member * uses["uses"] + smoothing * alone) / (of_first + smoothing)
         losses.append(np.rint(-np.log2(chance) * _UNITS_PER_BIT) * uses["uses"])
-    return _summed(records_of(_LOSS, uses["doc"], uses["uses"], *losses))
+    return _summed(records_of(_LOSS, uses["doc"], uses["uses"], *losses), _LOSS.names[1:])
 
 
 def cross_entropy_difference(
-    docs: DataFrame, target_ids: DataFrame, *, min_count: int = 2, max_words: int = 1 << 18, smoothing: float = 500.0
+    docs: DataFrame,
+    target_ids: DataFrame,
+    *,
+    min_count: int = 2,
+    smoothing: float = 500.0,
+    broadcast_words: int = 1 << 20,
 ) -> DataFrame:
     """Per ``doc_id``: ``n_tokens``, ``target_bits`` and ``background_bits`` per token, and their difference, ``score``.
 
     The lower the score, the more the document is like the target: the documents whose ``doc_id`` is in ``target_ids``.
-    The background is all documents. The vocabulary is the commonest ``max_words`` words that the target has at least
-    ``min_count`` times; all others are one unknown word, which is counted and scored like the rest.
+    The background is all documents. The vocabulary is every word that the target has at least ``min_count`` times; all
+    others are one unknown word, which is counted and scored like the rest. ``broadcast_words`` affects only the cost.
 
     A null or wordless text has one token, its end, and long texts are scored whole. Rows that repeat an id are pooled
     into one result, and rows without an id only add to the background. Other columns are ignored. An empty table gives
@@ -216,19 +279,20 @@ def cross_entropy_difference(
     spark = docs.sparkSession
     target = join_side(target_ids.select(document_id()).distinct().withColumn("in_target", F.lit(True)))
     texts = docs.select(document_id(), whole_text().alias("text")).join(target, "doc_id", "left").fillna(False)
-    learned = _learn_vocabulary(texts, min_count, max_words)
-    vocabulary, buckets = share(spark, learned), bucket_count(spark, int(learned.counts["background"].sum()))
+    learned, rare = _learn_vocabulary(texts, min_count, broadcast_words)
+    vocabulary, buckets = share(spark, learned), bucket_count(spark, learned.tokens["background"])
+    texts = _with_rare_words(texts, vocabulary, rare)
     model = materialize(_count_bigrams(texts, vocabulary, buckets))
     paired = _uses_and_counts(texts.where("doc_id is not null"), model, vocabulary, buckets)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         losses = (_losses(*found, vocabulary.value, smoothing) for found in _with_counts(batches, buckets))
         for parts in gathered(losses, _RECORDS_AT_ONCE):
-            sums = _summed(np.concatenate(parts))
+            sums = _summed(np.concatenate(parts), _LOSS.names[1:])
             yield pack(bucket_of_id(sums["doc_id"], buckets), sums)
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        sums = _summed(unpack(bucket["records"], _LOSS))
+        sums = _summed(unpack(bucket["records"], _LOSS), _LOSS.names[1:])
         return pa.table({name: sums[name] for name in _LOSS.names})
 
     by_document = paired.mapInArrow(look_up, PACKED).groupBy("bucket")

@@ -18,8 +18,6 @@ from footfall.operators.rows import shuffle_partitions
 PACKED = "bucket long, records binary"
 
 _RECORDS_PER_BUCKET = 500_000
-# A bit per plane, so a record has at most 32 bytes.
-_HEADER_BYTES = 4
 
 
 def bucket_count(spark: SparkSession, records: int) -> int:
@@ -50,13 +48,13 @@ def pack(buckets: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     offsets = run_offsets(buckets[order])
     planes = records.take(order).view(np.uint8).reshape(-1, records.itemsize).T.copy()
     # The first plane always stays, so that a cell's length tells its number of records.
-    is_kept = np.pad(np.append(True, planes[1:].any(axis=1)), (0, 8 * _HEADER_BYTES - len(planes)))
-    counts = np.diff(offsets)
-    starts = running_total(_HEADER_BYTES + counts * is_kept.sum())
+    is_kept = np.append(True, planes[1:].any(axis=1))
+    header, counts = np.packbits(is_kept), np.diff(offsets)
+    starts = running_total(len(header) + counts * is_kept.sum())
 
     cells = np.empty(starts[-1], np.uint8)
-    cells[starts[:-1, None] + np.arange(_HEADER_BYTES)] = np.packbits(is_kept)
-    position, stride = ranges(starts[:-1] + _HEADER_BYTES, counts), np.repeat(counts, counts)
+    cells[starts[:-1, None] + np.arange(len(header))] = header
+    position, stride = ranges(starts[:-1] + len(header), counts), np.repeat(counts, counts)
     for plane in np.flatnonzero(is_kept):
         cells[position] = planes[plane]
         position += stride
@@ -67,11 +65,12 @@ def pack(buckets: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
 def unpack(column: pa.Array | pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
     """The records in some cells of the ``records`` column."""
     cells = Lists.of_bytes(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column)
-    is_kept = np.unpackbits(cells.values[cells.offsets[:-1, None] + np.arange(_HEADER_BYTES)], axis=1).astype(bool)
-    counts = (cells.lengths - _HEADER_BYTES) // is_kept.sum(axis=1)
+    header_bytes = -(-layout.itemsize // 8)
+    is_kept = np.unpackbits(cells.values[cells.offsets[:-1, None] + np.arange(header_bytes)], axis=1).astype(bool)
+    counts = (cells.lengths - header_bytes) // is_kept.sum(axis=1)
 
     planes = np.zeros((layout.itemsize, counts.sum()), np.uint8)
-    position, stride = ranges(cells.offsets[:-1] + _HEADER_BYTES, counts), np.repeat(counts, counts)
+    position, stride = ranges(cells.offsets[:-1] + header_bytes, counts), np.repeat(counts, counts)
     for plane in np.flatnonzero(is_kept.any(axis=0)):
         having = slice(None) if is_kept[:, plane].all() else np.repeat(is_kept[:, plane], counts)
         planes[plane, having] = cells.values[position[having]]

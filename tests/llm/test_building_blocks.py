@@ -39,7 +39,7 @@ def test_packed_records_come_back_in_their_buckets_and_order(rows):
 def test_cells_that_leave_out_different_planes_unpack_together():
     layout, lists = np.dtype([("number", np.int64)]), [[0, 0], [1, 2], [-1], [1 << 40, 3]]
     cells = [pack(np.zeros(len(each), int), records_of(layout, np.array(each)))["records"] for each in lists]
-    assert [len(cell[0].as_py()) for cell in cells] == [6, 6, 12, 8]
+    assert [len(cell[0].as_py()) for cell in cells] == [3, 3, 9, 5]
     assert unpack(pa.chunked_array(cells), layout)["number"].tolist() == sum(lists, [])
 
 

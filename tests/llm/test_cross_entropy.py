@@ -33,9 +33,9 @@ def plain_scores(rows, target_ids, smoothing=500.0):
     return [(key, tokens[key], *(each[key] / tokens[key] for each in bits)) for key in sorted(set(tokens) - {None})]
 
 
-def assert_scores(spark, docs, rows, target_ids):
+def assert_scores(spark, docs, rows, target_ids, **options):
     target = spark.createDataFrame([(doc_id,) for doc_id in [*target_ids, *target_ids, None]], "doc_id long")
-    found = tuples(cross_entropy_difference(docs, target))
+    found = tuples(cross_entropy_difference(docs, target, **options))
     expected = [(*row, row[2] - row[3]) for row in plain_scores(rows, target_ids)]
     assert found == [pytest.approx(row, abs=1e-4) for row in expected]
 
@@ -47,8 +47,15 @@ def test_scores_are_those_of_the_plain_models_also_when_buckets_are_split(spark,
     assert_scores(spark, documents(spark, rows), rows, set(range(0, 60, 3)))
 
 
-def test_odd_rows_are_scored_by_id(spark):
-    assert_scores(spark, odd_documents(spark), ODD_ROWS, {1, 6, 99})
+def test_words_beyond_the_broadcast_ones_are_scored_as_themselves(spark, spark_setting):
+    spark_setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(doc_id, prose(doc_id % 40, doc_id * 3, vocabulary=300)) for doc_id in range(60)]
+    assert_scores(spark, documents(spark, rows), rows, set(range(0, 60, 3)), broadcast_words=20)
+
+
+@pytest.mark.parametrize("options", [{}, {"broadcast_words": 0}])
+def test_odd_rows_are_scored_by_id(spark, options):
+    assert_scores(spark, odd_documents(spark), ODD_ROWS, {1, 6, 99}, **options)
 
 
 def test_an_empty_target_and_an_empty_table(spark):
