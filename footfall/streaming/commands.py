@@ -15,14 +15,6 @@ from footfall.streaming.page_views import LiveSessions, LiveVisitHistory, PageVi
 from footfall.streaming.reports import LiveBounceRate, LiveCampaignDwell, LiveSiteTraffic
 from footfall.streaming.runtime import read_stream
 
-_FROM_LOG_ALONE = {
-    "views": PageViewIngest,
-    "sessions": LiveSessions,
-    "site_traffic": LiveSiteTraffic,
-    "bounce_rate": LiveBounceRate,
-}
-_WITH_HISTORY = {"campaign_dwell": LiveCampaignDwell, "visit_history": LiveVisitHistory}
-
 
 def follow_page_views(
     spark: SparkSession,
@@ -33,16 +25,26 @@ def follow_page_views(
     landing: str,
     every: str | None = None,
     files_per_batch: int | None = None,
+    in_order: bool = False,
     rules: TrafficRules = TRAFFIC,
 ) -> DataFrame:
     """Keep one table current from the page views that land in ``<landing>/page_views``.
 
     Runs a batch ``every`` so often, such as "5 minutes". Without that it takes in what has landed and stops.
+    If the files land ``in_order`` of ``received_at``, the three reports forget the visitors of closed days.
     """
-    if keep in _WITH_HISTORY:
-        job = _WITH_HISTORY[keep](spark, output, read_table(spark, inputs, "visit_history"), rules)
-    else:
-        job = _FROM_LOG_ALONE[keep](spark, output, rules)
+
+    def history() -> DataFrame:
+        return read_table(spark, inputs, "visit_history")
+
+    job = {
+        "views": lambda: PageViewIngest(spark, output, rules),
+        "sessions": lambda: LiveSessions(spark, output, rules),
+        "site_traffic": lambda: LiveSiteTraffic(spark, output, rules, in_order=in_order),
+        "bounce_rate": lambda: LiveBounceRate(spark, output, rules, in_order=in_order),
+        "campaign_dwell": lambda: LiveCampaignDwell(spark, output, history(), rules, in_order=in_order),
+        "visit_history": lambda: LiveVisitHistory(spark, output, history(), rules),
+    }[keep]()
     job.start(read_stream(spark, f"{landing}/page_views", "page_views", files_per_batch), every).awaitTermination()
     job.settle()
     return job.result()

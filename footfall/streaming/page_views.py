@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -15,17 +15,28 @@ from pyspark.sql.types import StructType
 from footfall.functions.dates import arrived_after, recency_segment
 from footfall.operators.cleaning import CLEAN_COLUMNS, KEPT, check_views, clean_views, timed
 from footfall.operators.history import logged_visits
-from footfall.operators.rows import fingerprint, maybe_among
+from footfall.operators.rows import fingerprint
 from footfall.operators.visits import landed_sessions, landing_spans, session_spans
 from footfall.rules import TRAFFIC, TrafficRules
 from footfall.sources.schemas import PAGE_VIEW_TEXT
-from footfall.sources.tables import distinct_days
 from footfall.sources.versions import VersionedTable
-from footfall.streaming.runtime import Journal, has_unfinished_batch, start_batches, upsert_batch
+from footfall.streaming.runtime import (
+    Journal,
+    has_unfinished_batch,
+    rows_and_totals,
+    start_batches,
+    upsert_batch,
+    with_totals,
+)
 
 OPEN_HOURS = 48
 
 
+def last_closed_day(log: DataFrame) -> str | None:
+    """The latest day that had closed when the last of these rows arrived; None without rows."""
+    return log.agg(F.to_date(F.max("received_at") - F.lit(timedelta(hours=OPEN_HOURS))).cast("string")).first()[0]
+
+
 class PageViewJob(ABC):
     """A job that follows the raw page-view log."""
 
@@ -49,13 +60,17 @@ class PageViewJob(ABC):
     def settle(self) -> None:
         """Tidy what is stored once the stream has ended. Most jobs have nothing to do."""
 
-    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The rows that came while their day was open. The others are put in ``<output>/too_late``.
+    def is_too_late(self, batch_id: int) -> Column:
+        """Whether a row came after its day had closed.
 
         A watermark would drop rows silently and by how the batches happened to fall, and one misdated row would
         close every open day. This rule looks at nothing but the row.
         """
-        is_too_late = arrived_after(OPEN_HOURS)
+        return arrived_after(OPEN_HOURS)
+
+    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that came while their day was open. The others are put in ``<output>/too_late``."""
+        is_too_late = self.is_too_late(batch_id)
         Journal(self.spark, f"{self.output}/too_late").append(batch.where(is_too_late), batch_id)
         return batch.where(~is_too_late)
 
@@ -63,8 +78,8 @@ class PageViewJob(ABC):
 class PageViewIngest(PageViewJob):
     """Append each view once, cleaned, to ``<output>/views``, or with its verdict to ``<output>/quarantine``.
 
-    Rows that differ in nothing but ``received_at`` are deliveries of one view, however far apart they come. Views
-    are recognised by the fingerprints stored with their own day, so no state grows with the age of the stream.
+    Rows that differ in nothing but ``received_at`` are deliveries of one view, however far apart they come. Spark's
+    keyed state therefore keeps a count per 128-bit fingerprint for good, and a batch looks up only its own.
     ``first_received`` is the earliest delivery, provided that the log is read in the order in which it arrived.
     """
 
@@ -73,22 +88,22 @@ class PageViewIngest(PageViewJob):
         "view_time timestamp_ntz, first_received timestamp_ntz"
     )
 
-    def _append_unseen(
-        self, rows: DataFrame, columns: Sequence[str], table: str, days: list[str], batch_id: int
-    ) -> None:
-        journal = Journal(self.spark, f"{self.output}/{table}")
-        views = rows.groupBy(fingerprint(PAGE_VIEW_TEXT).alias("fingerprint"), *columns).agg(
-            F.min("received_at").alias("first_received")
-        )
-        seen = journal.read(views.schema, days).where(F.col("batch") < batch_id).select("fingerprint")
-        seen = maybe_among(seen, rows.select(fingerprint(PAGE_VIEW_TEXT).alias("fingerprint")), ["fingerprint"])
-        journal.append(views.join(seen, "fingerprint", "left_anti"), batch_id)
+    def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
+        deliveries = log.groupBy(fingerprint(PAGE_VIEW_TEXT).alias("fingerprint")).count()
+        return start_batches(with_totals(log, deliveries), self.process, self.output, every, mode="update")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        days = distinct_days(batch)
-        rejects = check_views(batch, self.rules).where(F.col("verdict") != KEPT)
-        self._append_unseen(rejects, [*PAGE_VIEW_TEXT, "verdict"], "quarantine", days, batch_id)
-        self._append_unseen(clean_views(batch, self.rules), CLEAN_COLUMNS, "views", days, batch_id)
+        with rows_and_totals(batch) as (log, deliveries):
+            rejects = check_views(log, self.rules).where(F.col("verdict") != KEPT)
+            for table, rows, columns in (
+                ("quarantine", rejects, [*PAGE_VIEW_TEXT, "verdict"]),
+                ("views", clean_views(log, self.rules), CLEAN_COLUMNS),
+            ):
+                views = rows.groupBy(fingerprint(PAGE_VIEW_TEXT).alias("fingerprint"), *columns).agg(
+                    F.min("received_at").alias("first_received"), F.count("*").alias("count")
+                )
+                unseen = views.join(deliveries, deliveries.columns, "left_semi").drop(*deliveries.columns)
+                Journal(self.spark, f"{self.output}/{table}").append(unseen, batch_id)
 
     def result(self) -> DataFrame:
         return Journal(self.spark, f"{self.output}/views").read(StructType.fromDDL(self._SCHEMA)).drop("batch")
@@ -124,8 +139,8 @@ class LiveSessions(PageViewJob):
         spans = landing_spans(timed(clean_views(self.admit(batch, batch_id), self.rules)), self.rules)
         self._table.append(landed_sessions(spans, self.rules), batch_id)
 
-        last_closed = batch.agg(F.to_date(F.max("received_at") - F.lit(timedelta(hours=OPEN_HOURS)))).first()[0]
-        closed = [day for day in self._table.days_in_pieces() if last_closed and day <= str(last_closed)]
+        last_closed = last_closed_day(batch)
+        closed = [day for day in self._table.days_in_pieces() if last_closed and day <= last_closed]
         self._table.consolidate(closed, lambda: self._joined(closed), f"batch-{batch_id}")
 
     def settle(self) -> None:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from footfall.functions.dates import SECONDS_PER_DAY, arrived_after, day_number
 from footfall.functions.urls import UTM_TAGS
 from footfall.operators import attribution
 from footfall.operators.cleaning import campaign_views, clean_views, timed
@@ -14,16 +17,18 @@ from footfall.operators.history import latest_visits, with_segment
 from footfall.operators.rows import maybe_among
 from footfall.operators.visits import VISITOR_DAY, count_bounces, landing_spans, with_bounce_rate
 from footfall.rules import TRAFFIC, TrafficRules
-from footfall.streaming.page_views import PageViewJob
-from footfall.streaming.runtime import DailyTable, Journal
+from footfall.sources import files
+from footfall.sources.tables import distinct_days
+from footfall.streaming.page_views import OPEN_HOURS, PageViewJob, last_closed_day
+from footfall.streaming.runtime import DailyTable, Journal, rows_and_totals, start_batches, with_totals
 
 
 class LiveReport(PageViewJob):
     """A report in ``<output>/report`` that every batch corrects.
 
-    A late view can take figures away as well as add to them, which Spark's streaming aggregates cannot express. So
-    each batch is folded and added to a journal. What the batch's visitors had contributed is then subtracted
-    from the report and what they contribute now is added. The journal's other visitors are not shuffled.
+    ``in_order`` promises that the log is read in the order of ``received_at``. No row can then count for a day that has
+    closed, so the job forgets that day's visitors. A row that breaks the promise and comes for such a day is set aside.
+    Without the promise, the log may be read in any order and nothing is forgotten.
     """
 
     schema: str
@@ -31,6 +36,62 @@ class LiveReport(PageViewJob):
     figures: tuple[str, ...]
     """The columns that add up. A row whose first figure falls to 0 disappears."""
 
+    def __init__(
+        self, spark: SparkSession, output: str, rules: TrafficRules = TRAFFIC, *, in_order: bool = False
+    ) -> None:
+        super().__init__(spark, output, rules)
+        self.in_order = in_order
+        self._table = DailyTable(spark, f"{output}/report", self.schema)
+
+    def finish(self, totals: DataFrame) -> DataFrame:
+        """Add the columns that follow from the figures."""
+        return totals
+
+    def add(self, changes: DataFrame, days: Collection[str], batch_id: int) -> None:
+        """Add a batch's changes of the figures, which fall on these days, to the stored report."""
+
+        def correct(stored: DataFrame) -> DataFrame:
+            rows = stored.select(*self.keys, *self.figures).unionByName(changes)
+            totals = rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self.figures))
+            return self.finish(totals.where(F.col(self.figures[0]) > 0))
+
+        self._table.update(days, correct, batch_id)
+
+    def _forgotten_before(self, batch_id: int) -> str:
+        """The latest day that an earlier batch has closed, or "". A batch that is repeated gets the same answer."""
+        marks = (name.split("_") for name in files.names_in(self.spark, f"{self.output}/closed"))
+        return max((day for day, closed_by in marks if int(closed_by) < batch_id), default="")
+
+    def is_too_late(self, batch_id: int) -> Column:
+        return super().is_too_late(batch_id) | (F.col("dt") <= self._forgotten_before(batch_id))
+
+    def close_days(self, log: DataFrame, batch_id: int) -> str:
+        """Note the days that a batch's rows close, and give the latest day that may be forgotten, or ""."""
+        day = self._forgotten_before(batch_id)
+        if self.in_order and (closed := last_closed_day(log) or "") > day:
+            files.touch(self.spark, f"{self.output}/closed/{closed}_{batch_id}")
+            return closed
+        return day
+
+    def result(self) -> DataFrame:
+        return self._table.read()
+
+
+class JournalledReport(LiveReport):
+    """A report from which a late view can take figures away, which Spark's streaming aggregates cannot express.
+
+    Each batch is folded and added to a journal. What the batch's visitors had contributed is then subtracted from the
+    report and what they contribute now is added. The journal's other visitors are not shuffled. When a day is
+    forgotten, the pieces of its journal that this run wrote are removed.
+    """
+
+    def __init__(
+        self, spark: SparkSession, output: str, rules: TrafficRules = TRAFFIC, *, in_order: bool = False
+    ) -> None:
+        super().__init__(spark, output, rules, in_order=in_order)
+        self._journal = Journal(spark, f"{output}/journal")
+        self._own_files: dict[tuple[str, int], list[str]] = {}
+
     @abstractmethod
     def fold(self, log: DataFrame) -> DataFrame:
         """Reduce raw rows to what the report needs of each visitor and day, in a form that can be stacked."""
@@ -39,41 +100,29 @@ class LiveReport(PageViewJob):
     def count(self, folded: DataFrame) -> DataFrame:
         """The keys and figures that these folded rows contribute."""
 
-    def finish(self, totals: DataFrame) -> DataFrame:
-        """Add the columns that follow from the figures."""
-        return totals
-
-    @property
-    def _table(self) -> DailyTable:
-        return DailyTable(self.spark, f"{self.output}/report", self.schema)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        journal = Journal(self.spark, f"{self.output}/journal")
         folded = self.fold(self.admit(batch, batch_id))
-        journal.append(folded, batch_id)
-        days = journal.days_of(batch_id)
+        self._journal.append(folded, batch_id)
+        written = self._journal.written_by(batch_id)
+        self._own_files |= {(day, batch_id): paths for day, paths in written.items()}
 
-        known = journal.read(folded.schema, days)
+        known = self._journal.read(folded.schema, written)
         affected = maybe_among(known, known.where(F.col("batch") == batch_id), VISITOR_DAY)
         withdrawn = self.count(affected.where(F.col("batch") < batch_id))
         changes = self.count(affected).unionByName(withdrawn.withColumns({name: -F.col(name) for name in self.figures}))
-
-        def correct(stored: DataFrame) -> DataFrame:
-            rows = stored.select(*self.keys, *self.figures).unionByName(changes)
-            totals = rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self.figures))
-            return self.finish(totals.where(F.col(self.figures[0]) > 0))
-
         affected.persist()
         try:
-            self._table.update(days, correct, batch_id)
+            self.add(changes, list(written), batch_id)
         finally:
             affected.unpersist()
 
-    def result(self) -> DataFrame:
-        return self._table.read()
+        forgotten = self.close_days(batch, batch_id)
+        for day, writer in list(self._own_files):
+            if day <= forgotten:
+                files.remove_own_files(self.spark, self._own_files.pop((day, writer)))
 
 
-class LiveBounceRate(LiveReport):
+class LiveBounceRate(JournalledReport):
     """The daily bounce report, open days included. A later view can undo a bounce, join sessions or move a landing."""
 
     schema = "dt string, url string, sess_url_cnt bigint, bounce bigint, bounce_rate double"
@@ -90,7 +139,7 @@ class LiveBounceRate(LiveReport):
         return with_bounce_rate(totals)
 
 
-class LiveCampaignDwell(LiveReport):
+class LiveCampaignDwell(JournalledReport):
     """The daily dwell report, with a fixed visit history. A late touch takes over the views that followed it."""
 
     schema = (
@@ -100,8 +149,16 @@ class LiveCampaignDwell(LiveReport):
     keys = ("dt", "user_seg", *UTM_TAGS)
     figures = ("uv", "total_duration")
 
-    def __init__(self, spark: SparkSession, output: str, history: DataFrame, rules: TrafficRules = TRAFFIC) -> None:
-        super().__init__(spark, output, rules)
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        history: DataFrame,
+        rules: TrafficRules = TRAFFIC,
+        *,
+        in_order: bool = False,
+    ) -> None:
+        super().__init__(spark, output, rules, in_order=in_order)
         self._history = history
 
     def fold(self, log: DataFrame) -> DataFrame:
@@ -116,27 +173,58 @@ class LiveCampaignDwell(LiveReport):
         return attribution.with_average_duration(totals)
 
 
+def _hours_into_day_of(time: str, hours: int) -> Column:
+    """A watermark needs a timestamp with a zone. This one does not depend on the session's."""
+    return F.timestamp_seconds(day_number(time).cast("long") * SECONDS_PER_DAY + hours * 3600)
+
+
 class LiveSiteTraffic(LiveReport):
     """Views and exact distinct visitors per site in 30-minute windows that start every 10 minutes.
 
-    A window is stored under the day it starts on, also when it reaches past midnight.
+    A window is stored under the day it starts on, also when it reaches past midnight. Spark's keyed state counts each
+    visitor's views per window and site, so a batch touches only its own visitors.
+
+    With ``in_order``, a window's state expires when the day it ends on closes. This rests on Spark's default of taking
+    the least of a query's watermarks, which makes the one on arrivals hold back the one on closing times.
     """
 
     schema = "dt string, window_start timestamp_ntz, site string, views bigint, visitors bigint"
     keys = ("dt", "window_start", "site")
     figures = ("views", "visitors")
 
-    def fold(self, log: DataFrame) -> DataFrame:
-        window_start = F.col("window.start").alias("window_start")
-        return (
-            timed(clean_views(log, self.rules))
-            .groupBy("zuid", "site", F.window("view_time", "30 minutes", "10 minutes"))
-            .agg(F.count("*").alias("views"))
-            .select("zuid", F.to_date(window_start).cast("string").alias("dt"), window_start, "site", "views")
-        )
+    _VISITOR = ("zuid", "site", "window_start")
 
-    def count(self, folded: DataFrame) -> DataFrame:
-        return folded.groupBy(*self.keys).agg(F.sum("views").alias("views"), F.count_distinct("zuid").alias("visitors"))
+    def _views_per_visitor(self, log: DataFrame, name: str) -> DataFrame:
+        windows = F.window("view_time", "30 minutes", "10 minutes")
+        views = timed(clean_views(log, self.rules)).select("zuid", "site", windows)
+        closes_at = _hours_into_day_of("window.end", OPEN_HOURS).alias("closes_at")
+        views = views.select("zuid", "site", F.col("window.start").alias("window_start"), closes_at)
+        if self.in_order:
+            views = views.withWatermark("closes_at", "0 seconds")
+        return views.groupBy(*self._VISITOR, "closes_at").agg(F.count("*").alias(name)).drop("closes_at")
+
+    def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
+        totals = self._views_per_visitor(log.where(~arrived_after(OPEN_HOURS)), "views_so_far")
+        if self.in_order:
+            arrivals = log.withColumn("arrived_on", _hours_into_day_of("received_at", 0))
+            log = arrivals.withWatermark("arrived_on", "0 seconds").drop("arrived_on")
+        return start_batches(with_totals(log, totals), self.process, self.output, every, mode="update")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with rows_and_totals(batch) as (log, totals):
+            is_new = F.col("views") == F.col("views_so_far")
+            changes = (
+                self._views_per_visitor(self.admit(log, batch_id), "views")
+                .join(totals, list(self._VISITOR))
+                .groupBy(F.to_date("window_start").cast("string").alias("dt"), "window_start", "site")
+                .agg(F.sum("views").alias("views"), F.count_if(is_new).alias("visitors"))
+                .persist()
+            )
+            try:
+                self.add(changes, distinct_days(changes), batch_id)
+            finally:
+                changes.unpersist()
+            self.close_days(log, batch_id)
 
     def result(self) -> DataFrame:
         return super().result().drop("dt")

@@ -6,7 +6,8 @@ arranged so that doing it twice has the effect of doing it once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,26 @@ def start_batches(
     return writer.foreachBatch(process).trigger(**trigger).start()
 
 
+def with_totals(log: DataFrame, totals: DataFrame) -> DataFrame:
+    """One stream of a log and of an aggregation over it. In update mode, a batch has the totals that its rows changed.
+
+    A key is new if its count so far is its count in the batch. Unlike ``dropDuplicates``, counting folds the rows of a
+    hot key before they are shuffled to its state.
+    """
+    rows, changed = log.select(F.struct("*").alias("row")), totals.select(F.struct("*").alias("total"))
+    return rows.unionByName(changed, allowMissingColumns=True)
+
+
+@contextmanager
+def rows_and_totals(batch: DataFrame) -> Iterator[tuple[DataFrame, ...]]:
+    """The two parts of a batch of ``with_totals``. It is computed once and in full, so that Spark saves all state."""
+    try:
+        batch.persist().count()
+        yield tuple(batch.where(F.col(part).isNotNull()).select(f"{part}.*") for part in ("row", "total"))
+    finally:
+        batch.unpersist()
+
+
 def has_unfinished_batch(spark: SparkSession, output: str) -> bool:
     """Whether Spark will run the latest batch again when the job is next started."""
     begun, done = (set(files.names_in(spark, f"{output}/checkpoint/{log}")) for log in ("offsets", "commits"))
@@ -69,6 +90,16 @@ class Journal:
         by_day = rows.hint("rebalance", "dt").withColumn("batch", F.lit(batch_id))
         overwrite_partitions(by_day, self._path, "dt", "batch")
 
+    def written_by(self, batch_id: int) -> dict[str, list[str]]:
+        """For each day that a batch added rows to, the batch's files and then their folder."""
+        days = stored_partitions(self._spark, self._path)
+        folders = {day: f"{self._path}/dt={day}/batch={batch_id}" for day in days}
+        return {
+            day: [*(f"{folder}/{name}" for name in names), folder]
+            for day, folder in folders.items()
+            if (names := files.names_in(self._spark, folder))
+        }
+
     def days_in_pieces(self) -> list[str]:
         """The days that more than one batch has added rows to."""
         days = stored_partitions(self._spark, self._path)
@@ -95,11 +126,6 @@ class Journal:
             _rewrite(whole, f"{self._path}/dt={day}", "batch")
         files.touch(self._spark, f"{self._stage}/{_PUBLISHED}")
 
-    def days_of(self, batch_id: int) -> list[str]:
-        """The days that a batch added rows to."""
-        days = stored_partitions(self._spark, self._path)
-        return [day for day in days if files.exists(self._spark, f"{self._path}/dt={day}/batch={batch_id}")]
-
     def read(self, schema: StructType, days: Collection[str] | None = None) -> DataFrame:
         """The rows of the given days, or of all, with their ``batch``."""
         return read_partitions(self._spark, self._path, StructType([*schema, StructField("batch", LongType())]), days)

@@ -188,6 +188,31 @@ def test_a_late_view_joins_two_bounces_even_if_publishing_is_interrupted(spark,
     assert tuples(job.result()) == [(DAY, FRONT_PAGE, 1, 0, 0.0)]
 
 
+def test_a_closed_day_of_an_ordered_log_has_no_journal_and_takes_no_more_rows(spark, tmp_path):
+    job = LiveBounceRate(spark, str(tmp_path), in_order=True)
+    job.process(frame(spark, "page_views", [view("a", "10:00:00")]), 0)
+    closing = frame(spark, "page_views", [view("a", "10:10:00"), view("b", "00:00:00", dt="2023-06-22")])
+    for _ in range(2):
+        job.process(closing, 1)
+    job.process(frame(spark, "page_views", [view("out of order", "10:20:00")]), 2)
+
+    assert tuples(job.result()) == [(DAY, FRONT_PAGE, 1, 0, 0.0), ("2023-06-22", FRONT_PAGE, 1, 1, 100.0)]
+    assert [piece.parent.name for piece in tmp_path.glob("journal/dt=*/*")] == ["dt=2023-06-22"]
+    assert tuples(spark.read.parquet(str(tmp_path / "too_late")).select("zuid")) == [("out of order",)]
+
+
+def test_site_traffic_knows_its_visitors_until_their_day_closes_and_no_longer(spark, tmp_path):
+    just_in_time = datetime.fromisoformat(DAY) + timedelta(hours=48, seconds=-1)
+    rows = [view("a", clock) | {"received_at": just_in_time} for clock in ("10:00:00", "10:01:00", "10:02:00")]
+    source = land(spark, tmp_path / "landing", "page_views", [*rows, view("a", "10:00:00", dt="2023-06-22")], batches=4)
+    job = LiveSiteTraffic(spark, str(tmp_path), in_order=True)
+    query = job.start(source)
+    query.awaitTermination()
+
+    assert [row[2:] for row in tuples(job.result())] == [(3, 1)] * 3 + [(1, 1)] * 3
+    assert [batch.stateOperators[0].numRowsTotal for batch in query.recentProgress] == [3, 3, 3, 6, 3]
+
+
 def test_a_late_touch_can_empty_a_day(spark, tmp_path):
     job = LiveCampaignDwell(spark, str(tmp_path), frame(spark, "visit_history", []))
     job.process(frame(spark, "page_views", [view("a", "10:00:00", tags="s/m/first"), view("a", "10:05:00")]), 0)
