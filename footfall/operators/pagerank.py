@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.rows import spread
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import Iteration, materialize
 
 _logger = logging.getLogger(__name__)
 
@@ -37,14 +37,14 @@ def _follow_links(inflow: DataFrame, links: DataFrame, hubs: DataFrame | None) -
 def _settled(nodes: DataFrame, links: DataFrame, hubs: DataFrame | None, damping: float, tolerance: float) -> DataFrame:
     jump_chance = F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0)
     state = nodes.select("node", jump_chance.alias("jump_chance"), F.lit(1.0).alias("weight"))
-    scale = 1.0
+    scale, states = 1.0, Iteration()
     while True:
         state = state.withColumn("previous", F.col("weight") * scale)
         inflow = state.select("node", (F.col("previous") - 1).alias("inflow"))
         for _ in range(_STEPS_PER_CHECK):
             inflow = _follow_links(inflow, links, hubs)
         weight = 1 + F.coalesce("inflow", F.lit(0.0))
-        state = materialize(
+        state = states.advance(
             state.join(inflow.hint("shuffle_hash"), "node", "left").withColumn("weight", weight).drop("inflow")
         )
         total, scale, change = state.agg(

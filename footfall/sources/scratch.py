@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +44,17 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     path = f"{scratch_folder(spark, 'stage')}/rows"
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class Iteration:
+    """Stores the successive states of a loop, keeping only the latest."""
+
+    def __init__(self) -> None:
+        self._own_files: list[str] = []
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """Materialize the next state. The one before it can no longer be read."""
+        stored = materialize(state)
+        outdated, self._own_files = self._own_files, [unquote(file) for file in stored.inputFiles()]
+        files.remove_own_files(state.sparkSession, outdated)
+        return stored

@@ -17,7 +17,7 @@ from footfall.sources import files
 from footfall.sources.database import ShoppingDatabase
 from footfall.sources.legacy_csv import FeedCsv, IncompleteFeedError, TaxonomyCsv, write_csv
 from footfall.sources.schemas import SchemaError
-from footfall.sources.scratch import materialize, scratch_folder
+from footfall.sources.scratch import Iteration, materialize, scratch_folder
 from footfall.sources.tables import CatalogTable, External, read_table
 from tests.compare import assert_same_rows, physical_plan, tuples
 from tests.rows import DAY, frame, inputs_of, score, shop_click, view
@@ -223,3 +223,12 @@ def test_a_cluster_without_a_shared_folder_is_refused_rather_than_given_a_local_
 def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.make_temporary_folder(spark, str(tmp_path))
+
+
+def test_an_iteration_keeps_only_its_latest_state_and_leaves_its_input_alone(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given, states = spark.read.parquet(str(tmp_path / "input")), Iteration()
+    first = states.advance(given)
+    second = states.advance(first.selectExpr("id + 1 as id"))
+    assert not any(files.exists(spark, file) for file in first.inputFiles())
+    assert (tuples(given), tuples(second)) == ([(0,), (1,), (2,)], [(1,), (2,), (3,)])
