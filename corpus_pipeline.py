@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm import exact_dedup, mixing, ngram_join, queries, toxicity
 from footfall.llm.frames import limit_python_batches, restore, set_aside
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import Iteration
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +54,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet in the shared folder and reread."""
-    docs = queries.read_documents(spark, sf_dir)
+    """Apply the stages to the folder's documents.
+
+    Each result is stored as Parquet in the shared folder and reread, and is removed once the next one is stored.
+    """
+    docs, results = queries.read_documents(spark, sf_dir), Iteration()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.advance(stage(spark, docs, sf_dir))
     return docs

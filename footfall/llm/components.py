@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.frames import gathered
-from footfall.sources.scratch import materialize
+from footfall.sources.scratch import Iteration
 
 _LINKS_AT_ONCE = 1_000_000
 
@@ -38,11 +38,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest, and every link skips to its parent's parent, so long chains shrink geometrically. The joins are between
     stored tables, which lets Spark split a node with very many links.
     """
+    stored_stars, stored_parents, stored_links = Iteration(), Iteration(), Iteration()
     while True:
-        stars = materialize(links.hint("rebalance").mapInArrow(_contract, "node long, root long"))
-        parents = materialize(stars.groupBy("node").agg(F.min("root").alias("parent")))
+        stars = stored_stars.advance(links.hint("rebalance").mapInArrow(_contract, "node long, root long"))
+        parents = stored_parents.advance(stars.groupBy("node").agg(F.min("root").alias("parent")))
         is_extra = F.col("root") != F.col("parent")
-        moved = materialize(
+        moved = stored_links.advance(
             stars.join(parents, "node")
             .join(parents.toDF("parent", "grandparent"), "parent", "left")
             .select(
