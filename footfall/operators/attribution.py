Report missed days together in nightly_traffic_run

Symptom: Catching up scanned the log twice more for every day and ran the dwell report and the summary's report scans once per day.
Evidence: For 2,026,000 page views over 14 days it read 39,529,752 rows in 304 stages (154 reading a table) and 982 tasks, shuffled 230 MB, and peaked at 86.5 MB in a task.
Fix: List each day's visitors once, derive each day's last visits from that list, and make the reports and their totals for up to a month at a time. Attribution tasks multiply with the days, and a second aggregation on the same keys is gone. The list is a working table under spark.checkpoint.dir.
Effect: at 1 GB of input CPU 1464 -> 1274 s, shuffle 2.41 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 1.92 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4551 -> 3880 s, shuffle 14.01 -> 13.45 GB, spill 0.00 -> 0.00 GB, read 18.81 -> 11.65 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1386 -> 1195 s, shuffle 2.33 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 1.83 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -30,7 +30,7 @@ def view_minutes(views: DataFrame) -> DataFrame:
     return views.groupBy(*VISITOR_DAY, "host", minute, "utm").agg(F.bit_or(bit(F.col("second") % 60)).alias("seconds"))
 
 
-def attribute_last_touch(minutes: DataFrame, *, per_medium: bool = True) -> DataFrame:
+def attribute_last_touch(minutes: DataFrame, *, per_medium: bool = True, task_factor: int = 1) -> DataFrame:
     """A backward as-of join of the seconds in ``view_minutes`` with the touches among them.
 
     Every second takes the latest touch of each medium made on the same host and day, at or before it, so it can count
@@ -38,7 +38,7 @@ def attribute_last_touch(minutes: DataFrame, *, per_medium: bool = True) -> Data
     Returns the visitor, day, ``second``, ``touch_second`` and the three tags.
 
     A visitor's minutes are dealt to their mediums first and unfolded into seconds only there, so the tasks share a busy
-    visitor with many mediums.
+    visitor with many mediums. ``task_factor`` multiplies those tasks, to keep them as small for many days as for one.
     """
     own_channel = F.col("utm.utm_medium") if per_medium else F.when(F.col("utm").isNotNull(), "any")
     on_host = Window.partitionBy(*VISITOR_DAY, "host").orderBy("minute")
@@ -57,7 +57,7 @@ def attribute_last_touch(minutes: DataFrame, *, per_medium: bool = True) -> Data
     touch = F.struct(second.alias("touch_second"), "utm.*")
     is_touch = (own_channel == F.col("channel")) & (F.getbit("seconds", "place") == 1)
     by_channel = (
-        spread(dealt.drop("channels"), *VISITOR_DAY, "channel")
+        spread(dealt.drop("channels"), *VISITOR_DAY, "channel", factor=task_factor)
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(59))))
         .where(F.getbit("asking", "place") == 1)
         .select(*VISITOR_DAY, "channel", "host", second.alias("second"), F.when(is_touch, touch).alias("touch"))
@@ -96,7 +96,7 @@ def dwell_per_user(attributed: DataFrame, timeout_s: int, *, round_per_session:
     pauses = mark_sessions(attributed, CAMPAIGN_DAY, timeout_s).where(~F.col("opens"))
     rounded_over = [*CAMPAIGN_DAY, "session_no"] if round_per_session else CAMPAIGN_DAY
     rounded = pauses.groupBy(*rounded_over).agg(whole_minutes(F.sum("gap")).alias("minutes"))
-    return rounded.groupBy(*CAMPAIGN_DAY).agg(F.sum("minutes").alias("minutes"))
+    return rounded.groupBy(*CAMPAIGN_DAY).agg(F.sum("minutes").alias("minutes")) if round_per_session else rounded
 
 
 def dwell_per_campaign(users: DataFrame) -> DataFrame:

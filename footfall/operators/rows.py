@@ -21,12 +21,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *keys: str, count: int | None = None) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, count: int | None = None, factor: int = 1) -> DataFrame:
     """Share the rows among many tasks ahead of a step that is costly per row; fewer if their ``count`` is small.
 
     Adaptive execution sizes tasks by the bytes they read, and would otherwise give small rows to very few of them.
+    ``factor`` multiplies the session's number of tasks.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
+    tasks = shuffle_partitions(rows.sparkSession) * factor
     return rows.repartition(tasks if count is None else min(tasks, count // _ROWS_WORTH_A_TASK + 1), *keys)
 
 

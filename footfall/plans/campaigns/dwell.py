@@ -33,10 +33,11 @@ def dwell_report(
     *,
     per_medium: bool = True,
     round_per_session: bool = False,
+    task_factor: int = 1,
 ) -> DataFrame:
     """The rows of ``campaign_dwell_daily`` for any raw log. The history is joined once the views are summed up."""
     minutes = attribution.view_minutes(timed(campaign_views(log, rules)))
-    attributed = attribution.attribute_last_touch(minutes, per_medium=per_medium)
+    attributed = attribution.attribute_last_touch(minutes, per_medium=per_medium, task_factor=task_factor)
     users = attribution.dwell_per_user(attributed, rules.timeout_s, round_per_session=round_per_session)
     return attribution.with_average_duration(attribution.dwell_per_campaign(with_segment(users, last_visits, rules)))
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from datetime import date, timedelta
+from itertools import groupby
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.operators.cleaning import KEPT
 from footfall.operators.history import latest_visits, logged_visits
-from footfall.period import Period
+from footfall.period import ALL_DAYS, Period
 from footfall.plans.campaigns.dwell import DWELL_ORDER, dwell_report
 from footfall.plans.traffic.bounce import bounce_rate_daily
 from footfall.plans.traffic.quality import page_view_validation
@@ -20,7 +22,7 @@ from footfall.plans.traffic.visitors import HISTORY_MONTHS
 from footfall.rules import TRAFFIC, TrafficRules
 from footfall.sources.partitions import overwrite_partitions, publish_days, read_partitions
 from footfall.sources.schemas import PAGE_VIEW_TEXT, TABLES
-from footfall.sources.scratch import output_folder
+from footfall.sources.scratch import materialize, output_folder
 from footfall.sources.tables import Inputs, distinct_days, last_day, read_table
 from footfall.sources.versions import VersionedFolder
 
@@ -29,6 +31,8 @@ _logger = logging.getLogger(__name__)
 # The label of the history before any night. It sorts before every day.
 _START = "0-start"
 _SEGMENTS = ("new", "return", "active")
+# A long catch-up goes a month at a time, which bounds the size of its shuffles and the work that a stop loses.
+_DAYS_PER_STEP = 31
 
 _SCHEMAS = {
     "summary": "dt string, run_date date, views long, rejected long, sessions long, bounces long, "
@@ -54,8 +58,20 @@ def read_nightly(
     return read_partitions(spark, f"{output}/{table}", schema, _finished_days(spark, output))
 
 
+def _steps(days: list[str], finished: list[str]) -> Iterator[list[str]]:
+    """Cut sorted days into groups that start from one stored history, because no finished day lies between them."""
+    for _, group in groupby(days, key=lambda day: sum(other < day for other in finished)):
+        stretch = list(group)
+        for start in range(0, len(stretch), _DAYS_PER_STEP):
+            yield stretch[start : start + _DAYS_PER_STEP]
+
+
+def _is_kept_after(day: Column) -> Column:
+    return F.col("last_visit") >= F.add_months(day, -HISTORY_MONTHS)
+
+
 def _unexpired(visits: DataFrame, day: str) -> DataFrame:
-    return latest_visits(visits).where(F.col("last_visit") >= F.add_months(F.lit(day), -HISTORY_MONTHS))
+    return latest_visits(visits).where(_is_kept_after(F.lit(day)))
 
 
 def _history_before(history: VersionedFolder, day: str) -> DataFrame:
@@ -67,13 +83,52 @@ def _history_before(history: VersionedFolder, day: str) -> DataFrame:
     return visits if len(folders) == 1 else _unexpired(visits, latest.label)
 
 
-def _summary(day: str, figures: list[tuple[DataFrame, dict[str, Column]]]) -> DataFrame:
-    """One row with the total of each figure over its own table."""
-    names = [name for _, columns in figures for name in columns]
-    stacked = figures[0][0].sparkSession.range(1).select(*(F.lit(0).cast("long").alias(name) for name in names))
+def _history_by_day(before: DataFrame, visits: DataFrame, days: list[str]) -> DataFrame:
+    """What the history will hold on each day's visitors before that day, given the history ``before`` the first."""
+    if len(days) == 1:
+        return before
+    dated = visits.withColumn("dt", F.col("last_visit").cast("string"))
+    # The stored visit has no ``dt``, so it comes first.
+    earlier = Window.partitionBy("zuid").orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
+    previous_day = F.map_from_arrays(F.lit(days[1:]), F.lit(days[:-1]))[F.col("dt")]
+    return (
+        before.unionByName(dated, allowMissingColumns=True)
+        .withColumn("last_visit", F.max("last_visit").over(earlier))
+        .where((F.col("dt") == days[0]) | _is_kept_after(previous_day))
+    )
+
+
+def _summary(days: list[str], figures: list[tuple[DataFrame, dict[str, Column]]]) -> dict[str, dict[str, int]]:
+    """For each day, the total of each figure over its own table."""
+    totals = {day: {name: 0 for _, columns in figures for name in columns} for day in days}
     for table, columns in figures:
-        stacked = stacked.union(table.select(*(columns.get(name, F.lit(0)).cast("long") for name in names)))
-    return stacked.groupBy(F.lit(day).alias("dt")).agg(*(F.sum(name).alias(name) for name in names))
+        sums = (F.sum(column.cast("long")).alias(name) for name, column in columns.items())
+        for row in table.where(F.col("dt").isin(days)).groupBy("dt").agg(*sums).collect():
+            totals[row.dt] |= {name: row[name] or 0 for name in columns}
+    return totals
+
+
+def _publish_reports(
+    log: DataFrame, last_visits: DataFrame, days: list[str], output: str, rules: TrafficRules
+) -> dict[str, dict[str, int]]:
+    """Store the checks, the bounce report and the dwell report of one step's days, and give each day's totals."""
+    spark, inputs = log.sparkSession, Inputs(page_views=log)
+    first, last = date.fromisoformat(days[0]), date.fromisoformat(days[-1])
+    # Named days spare each report a scan for the days it owns, but a period's filter needs years of four digits.
+    period = Period(first, last) if first.year >= 1000 else ALL_DAYS
+    checks = page_view_validation(spark, inputs, f"{output}/checks", period=period, rules=rules)
+    bounces = bounce_rate_daily(spark, inputs, f"{output}/bounce", period=period, rules=rules)
+    report = dwell_report(log, last_visits, rules, task_factor=len(days))
+    dwell = publish_days(report, f"{output}/dwell", period, log, DWELL_ORDER)
+
+    rejected = F.when(F.col("verdict") != KEPT, F.col("views"))
+    visitors = {f"{name}_uv": F.when(F.col("user_seg") == name, F.col("uv")) for name in _SEGMENTS}
+    figures = [
+        (checks, {"views": F.col("views"), "rejected": rejected}),
+        (bounces, {"sessions": F.col("sess_url_cnt"), "bounces": F.col("bounce")}),
+        (dwell, {**visitors, "minutes": F.col("total_duration")}),
+    ]
+    return _summary(days, figures)
 
 
 def run_traffic_night(
@@ -89,6 +144,9 @@ def run_traffic_night(
     Under ``output``, ``checks``, ``bounce``, ``dwell`` and ``summary`` are tables by day, and ``history`` has a version
     per day. Days are finished in order, and each dwell report uses the history as it stood before its day. A repeated
     run changes nothing, and a stopped one resumes. ``read_nightly`` shows finished days only.
+
+    Missed days are reported together, so that catching up does not scan the log once per day. The history is advanced
+    from a working table of each day's visitors, under ``spark.checkpoint.dir``.
     """
     output, run_date = output_folder(spark, output), run_date or date.today()
     history = VersionedFolder(spark, f"{output}/history")
@@ -97,29 +155,29 @@ def run_traffic_night(
             latest_visits(read_table(spark, inputs, "visit_history")).write.parquet(folder)
 
     due = read_table(spark, inputs, "page_views", Period(end=run_date - timedelta(days=1)), strict=True)
-    days = distinct_days(due.where(~F.col("dt").isin(_finished_days(spark, output))))
+    finished = _finished_days(spark, output)
+    visitor_days = materialize(due.where(~F.col("dt").isin(finished)).select("zuid", "dt").distinct(), "dt")
+    days = distinct_days(visitor_days)
     log = due.where(F.col("dt").isin(days))
-    if days:
-        checks = page_view_validation(spark, Inputs(page_views=log), f"{output}/checks", rules=rules)
-        bounces = bounce_rate_daily(spark, Inputs(page_views=log), f"{output}/bounce", rules=rules)
-
-    for day in days:
-        on_day, before = F.col("dt") == day, _history_before(history, day)
-        report = dwell_report(log.where(on_day), before, rules)
-        dwell = publish_days(report, f"{output}/dwell", Period.day(date.fromisoformat(day)), log, DWELL_ORDER)
-        with history.writing(day) as folder:
-            _unexpired(before.union(logged_visits(log.where(on_day))), day).write.parquet(folder)
-            rejected = F.when(F.col("verdict") != KEPT, F.col("views"))
-            visitors = {f"{name}_uv": F.when(F.col("user_seg") == name, F.col("uv")) for name in _SEGMENTS}
-            figures = [
-                (checks.where(on_day), {"views": F.col("views"), "rejected": rejected}),
-                (bounces.where(on_day), {"sessions": F.col("sess_url_cnt"), "bounces": F.col("bounce")}),
-                (dwell, {**visitors, "minutes": F.col("total_duration")}),
-                (spark.read.schema(before.schema).parquet(folder), {"history_size": F.lit(1)}),
-            ]
-            summary = _summary(day, figures).withColumn("run_date", F.lit(run_date))
-            overwrite_partitions(summary, f"{output}/summary", "dt")
-        _logger.info("Finished %s", day)
+
+    for step in _steps(days, finished):
+        in_step, before = F.col("dt").isin(step), _history_before(history, step[0])
+        last_visits = _history_by_day(before, logged_visits(visitor_days.where(in_step)), step)
+        totals = _publish_reports(log.where(in_step), last_visits, step, output, rules)
+        for day in step:
+            with history.writing(day) as folder:
+                visits = logged_visits(visitor_days.where(F.col("dt") == day))
+                _unexpired(before.union(visits), day).write.parquet(folder)
+                after = spark.read.schema(before.schema).parquet(folder)
+                summary = after.select(
+                    F.lit(day).alias("dt"),
+                    *(F.lit(total).cast("long").alias(name) for name, total in totals[day].items()),
+                    F.count("*").alias("history_size"),
+                    F.lit(run_date).alias("run_date"),
+                )
+                overwrite_partitions(summary, f"{output}/summary", "dt")
+            _logger.info("Finished %s", day)
+            before = after
     return read_nightly(spark, output, "summary")
 
 

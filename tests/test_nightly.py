@@ -5,13 +5,13 @@ from datetime import date
 
 import pytest
 
-from footfall import Period
+from footfall import Inputs, Period
 from footfall.plans.traffic import nightly
 from footfall.plans.traffic.anomalies import site_traffic_anomalies
 from footfall.rules import FRONT_PAGE, NEWS
-from tests.compare import tuples
+from tests.compare import assert_same_rows, counting_reads, tuples
 from tests.faults import stopped_at
-from tests.rows import inputs_of, view
+from tests.rows import frame, inputs_of, view
 
 # Visitor "old" is still in the history after the first night, and has expired after the second.
 HISTORY = [{"zuid": "old", "last_visit": date(2022, 12, 19)}, {"zuid": "back", "last_visit": date(2023, 1, 1)}]
@@ -55,6 +55,42 @@ def test_a_day_that_arrives_late_sees_no_later_one_but_counts_from_then_on(spark
     assert [row[1:] for row in tuples(summary.select("dt", "new_uv", "active_uv"))] == [(2, 0), (1, 0), (0, 2)]
 
 
+def test_catching_up_scans_the_log_no_more_often_than_one_night(spark, tmp_path):
+    rows = [*LOG, *visit("a", 22)]
+    for run_day in (22, 23):
+        log, rows_read = counting_reads(frame(spark, "page_views", rows))
+        inputs = Inputs(page_views=log, visit_history=frame(spark, "visit_history", HISTORY))
+        nightly.run_traffic_night(spark, inputs, str(tmp_path), run_date=date(2023, 6, run_day))
+        assert rows_read.value == 5 * len(rows)
+
+
+def test_a_misdated_row_counts_on_its_own_day_and_spoils_no_other(spark):
+    log = [view(None, "10:00:00") | {"dt": "0999-01-01"}, *visit("a", 20)]
+    summary = nightly.run_traffic_night(spark, inputs_of(spark, page_views=log))
+    assert tuples(summary.select("dt", "views", "new_uv")) == [("0999-01-01", 1, 0), ("2023-06-20", 2, 1)]
+
+
+def test_days_done_together_store_what_single_days_store(spark, tmp_path, monkeypatch):
+    # "stale" counts on the first day only, and "gap" expires between two of their own visits.
+    seen = [("stale", date(2020, 1, 1)), ("ahead", date(2024, 1, 1)), ("undated", None), (None, date(2022, 11, 1))]
+    seen += [("twice", date(2022, 1, 1)), ("twice", date(2022, 9, 1)), ("gone", date(2020, 1, 1))]
+    visitors = {"2022-11-01": ["stale", "gap", "ahead"], "2023-06-18": ["twice", "twice", "gone", "undated", None]}
+    visitors |= {"2023-06-19": [None], "2023-06-20": ["gap", "ahead", "twice", ""]}
+    log = [row | {"dt": day} for day, zuids in visitors.items() for zuid in zuids for row in visit(zuid, 20)]
+    log.append(view("", "", dt="2023-06-18", prop_url=None, access_time=None, raw_json=None))
+    inputs = inputs_of(spark, page_views=log, visit_history=[{"zuid": zuid, "last_visit": day} for zuid, day in seen])
+
+    summary = nightly.run_traffic_night(spark, inputs, str(tmp_path / "together"))
+    segments = tuples(summary.select("dt", "new_uv", "return_uv", "active_uv", "history_size"))
+    assert [row[1:] for row in segments] == [(1, 1, 1, 4), (2, 1, 0, 5), (0, 0, 0, 5), (1, 0, 3, 6)]
+
+    monkeypatch.setattr(nightly, "_DAYS_PER_STEP", 1)
+    nightly.run_traffic_night(spark, inputs, str(tmp_path / "singly"))
+    for table in ("summary", "bounce", "dwell", "checks/report", "checks/quarantine", "history/*/part-*"):
+        together, singly = (spark.read.parquet(f"{tmp_path}/{run}/{table}") for run in ("together", "singly"))
+        assert_same_rows(together, singly)
+
+
 @pytest.mark.parametrize("job", [nightly.nightly_traffic_run, site_traffic_anomalies])
 def test_an_empty_log(spark, empty_tables, job):
     assert tuples(job(spark, empty_tables)) == []
