@@ -90,20 +90,32 @@ class PageViewIngest(PageViewJob):
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
         deliveries = log.groupBy(fingerprint(PAGE_VIEW_TEXT).alias("fingerprint")).count()
-        return start_batches(with_totals(log, deliveries), self.process, self.output, every, mode="update")
+        # A view that has been delivered once is new, so a batch needs the counts of the others only.
+        repeated = deliveries.where(F.col("count") > 1).select("fingerprint.*", F.col("count").alias("count_so_far"))
+        return start_batches(with_totals(log, repeated), self.process, self.output, every, mode="update")
+
+    @staticmethod
+    def _unseen(rows: DataFrame, columns: Sequence[str], repeated: DataFrame) -> DataFrame:
+        """The ``columns`` and ``first_received`` of each view that has had no deliveries but these rows."""
+        # The fingerprint settles the columns. Grouping by it alone leaves the views placed and sorted for the join.
+        view = fingerprint(PAGE_VIEW_TEXT)
+        views = rows.groupBy(view["high"].alias("high"), view["low"].alias("low")).agg(
+            *(F.first(name).alias(name) for name in columns),
+            F.min("received_at").alias("first_received"),
+            F.count("*").alias("count"),
+        )
+        same_view = (views["high"] == repeated["high"]) & (views["low"] == repeated["low"])
+        came_before = same_view & (views["count"] < repeated["count_so_far"])
+        return views.join(repeated, came_before, "left_anti").select(*columns, "first_received")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with rows_and_totals(batch) as (log, deliveries):
+        with rows_and_totals(batch) as (log, repeated):
             rejects = check_views(log, self.rules).where(F.col("verdict") != KEPT)
             for table, rows, columns in (
                 ("quarantine", rejects, [*PAGE_VIEW_TEXT, "verdict"]),
                 ("views", clean_views(log, self.rules), CLEAN_COLUMNS),
             ):
-                views = rows.groupBy(fingerprint(PAGE_VIEW_TEXT).alias("fingerprint"), *columns).agg(
-                    F.min("received_at").alias("first_received"), F.count("*").alias("count")
-                )
-                unseen = views.join(deliveries, deliveries.columns, "left_semi").drop(*deliveries.columns)
-                Journal(self.spark, f"{self.output}/{table}").append(unseen, batch_id)
+                Journal(self.spark, f"{self.output}/{table}").append(self._unseen(rows, columns, repeated), batch_id)
 
     def result(self) -> DataFrame:
         return Journal(self.spark, f"{self.output}/views").read(StructType.fromDDL(self._SCHEMA)).drop("batch")

@@ -52,7 +52,8 @@ def with_totals(log: DataFrame, totals: DataFrame) -> DataFrame:
 def rows_and_totals(batch: DataFrame) -> Iterator[tuple[DataFrame, ...]]:
     """The two parts of a batch of ``with_totals``. It is computed once and in full, so that Spark saves all state."""
     try:
-        batch.persist().count()
+        # Writing no columns to nowhere fills the cache in one stage.
+        batch.persist().select().write.format("noop").mode("append").save()
         yield tuple(batch.where(F.col(part).isNotNull()).select(f"{part}.*") for part in ("row", "total"))
     finally:
         batch.unpersist()

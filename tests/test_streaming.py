@@ -25,7 +25,7 @@ from footfall.streaming import runtime
 from footfall.streaming.interests import LiveInterestSignals
 from footfall.streaming.page_views import LiveSessions, LiveVisitHistory, PageViewIngest
 from footfall.streaming.reports import LiveBounceRate, LiveCampaignDwell, LiveSiteTraffic
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows, physical_plan, tuples
 from tests.faults import Stopped, stopped_at
 from tests.rows import DAY, arrow_table, frame, read_rows, view
 
@@ -57,6 +57,19 @@ def run_with_a_crash(new_job, source):
     return new_job().result()
 
 
+def totals_per_batch(job, source) -> list[int]:
+    """Run a job, and count the totals that its state hands to each batch."""
+    counts, process = [], job.process
+
+    def count_then_process(batch, batch_id):
+        counts.append(batch.persist().where(F.col("total").isNotNull()).count())
+        process(batch, batch_id)
+
+    job.process = count_then_process
+    job.start(source).awaitTermination()
+    return counts
+
+
 def is_in_time(row: dict) -> bool:
     return row["received_at"] < datetime.fromisoformat(row["dt"]) + timedelta(hours=48)
 
@@ -91,6 +104,31 @@ def test_ingest(spark, follow, log, tmp_path):
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == views.count() - result.count() > 0
 
 
+def test_ingest_shuffles_views_once_and_joins_only_the_counts_of_repeats(spark, tmp_path, monkeypatch, spark_setting):
+    spark_setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    shuffles, append = [], runtime.Journal.append
+
+    def note_shuffles(journal, rows, batch_id):
+        shuffles.append(physical_plan(rows).count("Exchange hashpartitioning"))
+        append(journal, rows, batch_id)
+
+    monkeypatch.setattr(runtime.Journal, "append", note_shuffles)
+    source = land(spark, tmp_path / "landing", "page_views", [view(zuid, "10:00:00") for zuid in "aabc"], batches=1)
+    assert totals_per_batch(PageViewIngest(spark, str(tmp_path)), source) == [1]
+    assert shuffles == [2, 2]
+
+
+def test_ingest_tells_nulls_apart_and_drops_repeats_within_and_across_batches(spark, follow, tmp_path):
+    odd = [view("a", "", access_time=None), view("a", "", raw_json=None), view(None, ""), view("", "", prop_url=None)]
+    first, later, last = (datetime.fromisoformat(f"{DAY} {hour}:00:00") for hour in (10, 11, 12))
+    deliveries = [(odd[0], first), (odd[0], later), (odd[2], first), (odd[0], later), (odd[1], last), (odd[1], later)]
+    deliveries += [(odd[2], last), (odd[2], last), (odd[3], last)]
+    result = follow(PageViewIngest, [row | {"received_at": time} for row, time in deliveries])
+    assert tuples(result.select("zuid", "view_time", "first_received")) == [("a", None, first), ("a", None, later)]
+    rejects = spark.read.parquet(str(tmp_path / "quarantine")).select("zuid", "verdict", "first_received")
+    assert tuples(rejects) == [("", "no_host", last), (None, "anonymous", first)]
+
+
 def test_sessions(spark, follow, log, in_time, tmp_path):
     result = follow(LiveSessions, log)
     assert_same_rows(result, session_summaries(spark, in_time).select(result.columns))
