@@ -194,32 +194,45 @@ class LiveSiteTraffic(LiveReport):
 
     _VISITOR = ("zuid", "site", "window_start")
 
-    def _views_per_visitor(self, log: DataFrame, name: str) -> DataFrame:
+    def _views_in_windows(self, log: DataFrame) -> DataFrame:
         windows = F.window("view_time", "30 minutes", "10 minutes")
         views = timed(clean_views(log, self.rules)).select("zuid", "site", windows)
         closes_at = _hours_into_day_of("window.end", OPEN_HOURS).alias("closes_at")
-        views = views.select("zuid", "site", F.col("window.start").alias("window_start"), closes_at)
+        return views.select("zuid", "site", F.col("window.start").alias("window_start"), closes_at)
+
+    def _views_per_visitor(self, log: DataFrame, name: str) -> DataFrame:
+        views = self._views_in_windows(log)
         if self.in_order:
             views = views.withWatermark("closes_at", "0 seconds")
         return views.groupBy(*self._VISITOR, "closes_at").agg(F.count("*").alias(name)).drop("closes_at")
 
+    def _changes(self, log: DataFrame, repeated: DataFrame) -> DataFrame:
+        """The views and visitors that these rows add. A visitor is new to a window if these are all their views."""
+        views = self._views_in_windows(log).select(*self._VISITOR, F.lit(1).alias("view"))
+        # Stacked, the views are counted and meet their totals in the same shuffle.
+        visitors = (
+            views.unionByName(repeated, allowMissingColumns=True)
+            .groupBy(*self._VISITOR)
+            .agg(F.count("view").alias("views"), F.max("views_so_far").alias("views_so_far"))
+            .where(F.col("views") > 0)
+        )
+        is_new = F.col("views") == F.coalesce("views_so_far", F.lit(1))
+        return visitors.groupBy(F.to_date("window_start").cast("string").alias("dt"), "window_start", "site").agg(
+            F.sum("views").alias("views"), F.count_if(is_new).alias("visitors")
+        )
+
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
         totals = self._views_per_visitor(log.where(~arrived_after(OPEN_HOURS)), "views_so_far")
+        # A total of 1 goes without saying, so a batch holds only the others.
+        repeated = totals.where(F.col("views_so_far") > 1)
         if self.in_order:
             arrivals = log.withColumn("arrived_on", _hours_into_day_of("received_at", 0))
             log = arrivals.withWatermark("arrived_on", "0 seconds").drop("arrived_on")
-        return start_batches(with_totals(log, totals), self.process, self.output, every, mode="update")
+        return start_batches(with_totals(log, repeated), self.process, self.output, every, mode="update")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with rows_and_totals(batch) as (log, totals):
-            is_new = F.col("views") == F.col("views_so_far")
-            changes = (
-                self._views_per_visitor(self.admit(log, batch_id), "views")
-                .join(totals, list(self._VISITOR))
-                .groupBy(F.to_date("window_start").cast("string").alias("dt"), "window_start", "site")
-                .agg(F.sum("views").alias("views"), F.count_if(is_new).alias("visitors"))
-                .persist()
-            )
+        with rows_and_totals(batch) as (log, repeated):
+            changes = self._changes(self.admit(log, batch_id), repeated).persist()
             try:
                 self.add(changes, distinct_days(changes), batch_id)
             finally:

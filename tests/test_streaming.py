@@ -189,6 +189,25 @@ def test_site_traffic(spark, follow, log, in_time):
     assert tuples(follow(LiveSiteTraffic, log)) == expected
 
 
+def test_site_traffic_meets_its_totals_in_the_shuffle_that_counts_views(spark, tmp_path, monkeypatch):
+    job, plans = LiveSiteTraffic(spark, str(tmp_path)), []
+    monkeypatch.setattr(job, "add", lambda changes, days, batch_id: plans.append(physical_plan(changes)))
+    source = land(spark, tmp_path / "landing", "page_views", [view(zuid, "10:00:00") for zuid in "aabc"], batches=1)
+    assert totals_per_batch(job, source) == [3]
+    assert "Join" not in plans[0] and plans[0].count("Exchange hashpartitioning(zuid") == 1
+
+
+def test_site_traffic_counts_repeats_and_leaves_out_odd_and_set_aside_rows(spark, tmp_path):
+    later = view("a", "10:00:00", dt="2023-06-22")
+    rows = [view("a", "10:00:00"), view("", "10:00:00"), view(None, "10:00:00"), later]
+    rows += [view("a", "10:01:00"), view("out of order", "10:01:00"), later | {"access_time": None}, later]
+    rows += [later | {"zuid": "b"}, later | {"zuid": "b"}, later | {"zuid": "c"}, later | {"prop_url": None}]
+    source = land(spark, tmp_path / "landing", "page_views", rows)
+    result = run_with_a_crash(lambda: LiveSiteTraffic(spark, str(tmp_path), in_order=True), source)
+    assert [row[2:] for row in tuples(result)] == [(2, 2)] * 3 + [(5, 3)] * 3
+    assert tuples(spark.read.parquet(str(tmp_path / "too_late")).select("zuid")) == [("a",), ("out of order",)]
+
+
 def test_visit_history(spark, follow, log, awkward_tables):
     days = defaultdict(set)
     for row in log + read_rows(awkward_tables, "visit_history"):
